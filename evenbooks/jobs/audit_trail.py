@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from evenbooks.functions.times import minutes_between, seconds_between
 from evenbooks.operators.matching import has_outcome, on_side, partner_value
 from evenbooks.plans.flows import STANDARD_FLOWS
-from evenbooks.plans.normalize import normalize, normalize_all
+from evenbooks.plans.normalize import PARTIES, normalize, normalize_all
 from evenbooks.plans.reconciliation import SORT_KEY, Reconciliation
 from evenbooks.plans.routing import first_flow_in_scope, routes_by_ledger
 from evenbooks.schema import DATE, FLOW, MATCH_KEY, PRIMARY, REVERSAL, REVERSED
 from evenbooks.sources.ledgers import BANK_RECORDS, CLEARING_LOGS, SCTEF
 from evenbooks.sources.tables import TableFolder
 
-PARTIES = ("origin_account", "destination_account", "origin_rut", "destination_rut")
 TIMES = ("transaction_date", "transaction_time", "event_time")
 
 

@@ -136,28 +136,13 @@ def partner_value(value: Column | str, side: str, keys: Sequence[str]) -> Column
 
 
 def break_runs(settled: DataFrame) -> DataFrame:
-    """One row per key and ``side`` that has ``breaks``, standing for all of them.
+    """The breaks of each settled key as up to three runs: ``side``, ``first_rn`` and ``size``.
 
-    :func:`nth_break` gives their occurrence numbers, so jobs that need no other field can
-    work on runs however many copies a key has.
+    Jobs that need no other field of a break can work on runs, however many copies a key has.
     """
-    sides = f"""stack(2,
-        '{PRIMARY}', primary_breaks, 0L, cancelled + matched,
-        '{COUNTERPART}', counterpart_breaks, passed_over, matched
-    ) AS (side, breaks, leading, skipped)"""
-    return settled.selectExpr("*", sides).where("breaks > 0")
-
-
-def nth_break(place: Column, run: Column | None = None) -> Column:
-    """The ``rn`` of a run's break number ``place``, from 1.
-
-    The ``leading`` breaks come first, then ``skipped`` cancelled or matched records, then
-    the other breaks. Both counts are read from the struct ``run`` if one is given.
-    """
-    leading, skipped = (F.col(name) if run is None else run[name] for name in ("leading", "skipped"))
-    return F.when(place <= leading, place).otherwise(place + skipped)
-
-
-def expand_runs(runs: DataFrame) -> DataFrame:
-    """One row per break, with its ``place`` in the run and its ``rn``."""
-    return explode_range(runs, F.lit(1), F.col("breaks"), "place").withColumn("rn", nth_break(F.col("place")))
+    runs = f"""stack(3,
+        '{PRIMARY}', cancelled + matched + 1, primary_breaks,
+        '{COUNTERPART}', 1L, passed_over,
+        '{COUNTERPART}', passed_over + matched + 1, counterpart_breaks - passed_over
+    ) AS (side, first_rn, size)"""
+    return settled.selectExpr("*", runs).where("size > 0")

@@ -78,6 +78,10 @@ class Flow:
         sides = {PRIMARY: self.primary, REVERSAL: self.reversal, COUNTERPART: self.counterpart}
         return {role: side for role, side in sides.items() if side}
 
+    @property
+    def screens(self) -> set[Screen]:
+        return {side.screen for side in self.sides.values() if side.screen}
+
     @property
     def statuses(self) -> dict[str, str]:
         """The status that reports give each stage, in report order."""

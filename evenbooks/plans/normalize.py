@@ -13,7 +13,7 @@ from evenbooks.schema import DATE
 from evenbooks.sources.ledgers import BANK_RECORD, CLEARING, PROCESSOR, Layout, Ledger
 from evenbooks.sources.tables import Tables, union_all
 
-OPTIONAL_FIELDS = ("bin", "origin_account", "destination_account", "origin_rut", "destination_rut", "response_code")
+PARTIES = ("origin_account", "destination_account", "origin_rut", "destination_rut")
 
 
 def _clearing_fields() -> dict[str, Column]:
@@ -59,7 +59,7 @@ def standard_fields(layout: Layout) -> Mapping[str, Column]:
         "short_id": short_id(trace),
         "amount": parse_amount(amount),
         "malformed": is_malformed(amount),
-        **dict.fromkeys(OPTIONAL_FIELDS, F.lit(None).cast("string")),
+        **dict.fromkeys(("bin", *PARTIES, "response_code"), F.lit(None).cast("string")),
         **own,
         "event_time": parse_event_time(own["transaction_date"], own["transaction_time"]),
     }
@@ -77,3 +77,8 @@ def normalize(staged: DataFrame, ledger: Ledger, *columns: str | Column) -> Data
 def normalize_all(staging: Tables, ledgers: Iterable[Ledger], *columns: str | Column) -> DataFrame:
     """:func:`normalize` over several staging tables, appended."""
     return union_all(normalize(staging[ledger.table], ledger, *columns) for ledger in ledgers)
+
+
+def with_event_time(records: DataFrame) -> DataFrame:
+    """Add ``event_time`` to standard transactions. It is derived late, so that shuffles need not carry it."""
+    return records.withColumn("event_time", parse_event_time(F.col("transaction_date"), F.col("transaction_time")))

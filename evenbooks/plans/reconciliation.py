@@ -1,18 +1,18 @@
 """A reconciliation of some flows over some staging tables, seen at the grain a job needs."""
 
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenbooks.functions.times import parse_event_time
 from evenbooks.operators import matching
 from evenbooks.operators.matching import has_outcome, on_side
 from evenbooks.plans import results
 from evenbooks.plans.flows import STANDARD_FLOWS, Flow, Screen
+from evenbooks.plans.normalize import with_event_time
 from evenbooks.plans.routing import flow_records, routes_by_ledger
 from evenbooks.plans.screening import ScreenedTraces
 from evenbooks.schema import BREAK, COUNTERPART, DATE, DETAIL_SCHEMA, FLOW, MATCH_KEY, MATCHED, PRIMARY, ROW_KEY, SIDES
@@ -49,6 +49,7 @@ class Reconciliation:
     flows: Sequence[Flow] = STANDARD_FLOWS
     dates: Collection[date] | None = None
     resequence: bool = False
+    known_screens: Mapping[Screen, ScreenedTraces] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if len({flow.name for flow in self.flows}) < max(len(self.flows), 1):
@@ -68,10 +69,11 @@ class Reconciliation:
         return replace(self, flows=[flow for flow in self.flows if wanted(flow)])
 
     @cached_property
-    def screens(self) -> dict[Screen, ScreenedTraces]:
-        """The test traces, which come from every staged date and not only the reconciled ones."""
-        used = {side.screen for flow in self.flows for side in flow.sides.values() if side.screen}
-        return {screen: ScreenedTraces.find(self.staging[EBRA.table], screen) for screen in used}
+    def screens(self) -> Mapping[Screen, ScreenedTraces]:
+        """The test traces. Unless they are known, they come from every staged date, reconciled or not."""
+        unknown = {screen for flow in self.flows for screen in flow.screens} - self.known_screens.keys()
+        found = {screen: ScreenedTraces.find(self.staging[EBRA.table], screen) for screen in unknown}
+        return {**self.known_screens, **found}
 
     def staged(self, ledger: Ledger) -> DataFrame:
         """A ledger's raw rows on the reconciled dates."""
@@ -85,6 +87,10 @@ class Reconciliation:
         staged = union_all(self.staged(ledger).select(DATE) for ledger in routes_by_ledger(self.flows))
         return {day for (day,) in staged.distinct().collect()}
 
+    def date_span(self, sides: Sequence[str] = SIDES) -> tuple[date | None, date | None]:
+        """The first and last date that have in-scope records."""
+        return tuple(self.records(sides).agg(F.min(DATE), F.max(DATE)).first())
+
     def records(self, sides: Sequence[str] = SIDES, keep: Sequence[str] = ()) -> DataFrame:
         """Every in-scope record as a standard transaction with its flow and side, without a shuffle.
 
@@ -101,8 +107,8 @@ class Reconciliation:
         return matching.settle(counts, matching.all_present(("id", "amount")), self.resequence)
 
     def break_runs(self) -> DataFrame:
-        """One row per match key and side that has breaks."""
-        return matching.break_runs(self.keys()).select(*MATCH_KEY, "side", "breaks", "leading", "skipped")
+        """The breaks as runs of consecutive occurrence numbers."""
+        return matching.break_runs(self.keys()).select(*MATCH_KEY, "side", "first_rn", "size")
 
     def totals(self) -> DataFrame:
         """One row per flow and date, with the count and amount of every stage."""
@@ -118,12 +124,11 @@ class Reconciliation:
         Tie-break columns after the last one asked for cannot change the result, so they are
         neither read nor shuffled.
         """
-        needed = ["transaction_time" if field == "event_time" else field for field in fields]
-        order = TIE_BREAK[: max((TIE_BREAK.index(field) + 1 for field in needed), default=0)]
+        needed = ["transaction_time" if name == "event_time" else name for name in fields]
+        order = TIE_BREAK[: max((TIE_BREAK.index(name) + 1 for name in needed), default=0)]
         classified = matching.classify(self.records(sides), SORT_KEY, order, self.resequence)
         if "event_time" in fields:
-            moment = parse_event_time(F.col("transaction_date"), F.col("transaction_time"))
-            classified = classified.withColumn("event_time", moment)
+            classified = with_event_time(classified)
         return classified.select(*ROW_KEY, "outcome", *fields)
 
     def breaks(self, *fields: str) -> DataFrame:
@@ -135,11 +140,11 @@ class Reconciliation:
         if self.resequence:
             raise ValueError("pairs are identified by equal occurrence numbers, which resequencing gives up")
         both = self.rows(*fields).where(has_outcome(MATCHED))
-        theirs = {f"counterpart_{field}": matching.partner_value(field, COUNTERPART, SORT_KEY) for field in fields}
-        ours = {field: f"primary_{field}" for field in fields}
+        theirs = {f"counterpart_{name}": matching.partner_value(name, COUNTERPART, SORT_KEY) for name in fields}
+        ours = {name: f"primary_{name}" for name in fields}
         return both.withColumns(theirs).where(on_side(PRIMARY)).withColumnsRenamed(ours).drop("side", "outcome")
 
     def detail(self) -> DataFrame:
         """The detail table: one row per matched pair and per unmatched record."""
-        fields = [field for field in TIE_BREAK if field in DETAIL_SCHEMA]
+        fields = [name for name in TIE_BREAK if name in DETAIL_SCHEMA]
         return results.detail_rows(self.rows(*fields), self.flows, SORT_KEY)

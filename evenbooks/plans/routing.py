@@ -45,6 +45,11 @@ def routes_by_ledger(flows: Iterable[Flow], roles: Sequence[str] = SIDES) -> dic
     return routes
 
 
+def with_scope_columns(staged: DataFrame, ledger: Ledger) -> DataFrame:
+    """Staging rows with the one derived column that scopes may use, ``bin``."""
+    return staged.withColumn("bin", standard_fields(ledger.layout)["bin"])
+
+
 def first_flow_in_scope(routes: Sequence[Route]) -> Column:
     """The first flow whose scope a staging row satisfies, before any screening; null if there is none."""
     return F.coalesce(*(F.when(F.expr(route.side.scope), route.flow) for route in routes))
@@ -52,21 +57,21 @@ def first_flow_in_scope(routes: Sequence[Route]) -> Column:
 
 def take_routes(staged: DataFrame, routes: Sequence[Route], screens: Mapping[Screen, ScreenedTraces]) -> DataFrame:
     """One raw row per staged row and route that has it in scope, tagged with flow and ``side``."""
-    layout = routes[0].side.ledger.layout
+    ledger = routes[0].side.ledger
     tags = (
         f"IF({route.side.scope}, named_struct('_route', {number}, '{FLOW}', {sql_text(route.flow)}, "
         f"'side', '{route.role}'), NULL)"
         for number, route in enumerate(routes)
     )
     routed = (
-        staged.withColumn("bin", standard_fields(layout)["bin"])
+        with_scope_columns(staged, ledger)
         .where(" OR ".join(f"({route.side.scope})" for route in routes))
         .selectExpr("*", f"inline(array({', '.join(tags)}))")
         .where("_route IS NOT NULL")
     )
     for screen in dict.fromkeys(route.side.screen for route in routes if route.side.screen):
         screened = F.col("_route").isin([number for number, route in enumerate(routes) if route.side.screen == screen])
-        flagged = screens[screen].flag(routed, layout.id_field)
+        flagged = screens[screen].flag(routed, ledger.layout.id_field)
         routed = flagged.where(~(screened & F.col("is_test"))).drop("is_test", "first_test_date")
     return routed
 

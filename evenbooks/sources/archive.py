@@ -4,11 +4,16 @@ The file tables are catalogs. They grow by a few rows a day and not with the tra
 they may be listed like a folder; the lines never leave the executors.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenbooks.functions.lines import is_blank, without_line_ending
-from evenbooks.sources.feeds import FeedFolder, describe_feed_files, parse_feed_name
+from evenbooks.schema import DATE
+from evenbooks.sources.feeds import FeedFolder, describe_feed_files, parse_feed_name, parse_lines
+from evenbooks.sources.ledgers import FEEDS, Ledger
 from evenbooks.sources.reports import ReportFolder
 from evenbooks.sources.scratch import scratch_folder
 from evenbooks.sources.tables import TableFolder, Tables
@@ -42,6 +47,18 @@ class DeliveryArchive:
         """The non-blank lines of all deliveries, each also as ``line``, without its line ending."""
         return self.lines.withColumn("line", without_line_ending(F.col("line_text"))).where(~is_blank(F.col("line")))
 
+    def complete_dates(self) -> list[date]:
+        """The business dates whose seven files all have a delivery."""
+        per_date = self.deliveries().where("is_current AND feed IS NOT NULL").groupBy(DATE).count()
+        return sorted(day for day, files in per_date.collect() if files == len(FEEDS))
+
+    def staging_rows(self, ledger: Ledger, dates: Sequence[date]) -> DataFrame:
+        """What loading these dates' current deliveries would stage, read without writing files."""
+        current = self.deliveries().where(F.col("is_current") & F.col(DATE).isin(list(dates)))
+        parsed = parse_lines(self.records().join(current, "delivery_id"), ledger)
+        is_loadable = F.assert_true(F.isnull("fault"), F.concat(F.lit("unloadable feed file "), "file_name"))
+        return parsed.where(is_loadable.isNull()).select(*ledger.schema)
+
     def restore(self, chosen: Column | str = "is_current", folder: str | None = None) -> FeedFolder:
         """Write the chosen deliveries out under their own names, by default into a working folder."""
         folder = folder or scratch_folder(self.spark, "feeds")
