@@ -33,7 +33,8 @@ def _bridge_amounts(*names: str) -> list[Column]:
 
 def ledger_bridge(reconciliation: Reconciliation) -> DataFrame:
     """Per flow and date, the amounts that lead from the primary's total to the counterpart's, and whether they do."""
-    steps = reconciliation.totals().select(FLOW, DATE, *_bridge_amounts(*BRIDGE), F.col("unpriced").alias("unpriced_rows"))
+    unpriced = F.col("unpriced").alias("unpriced_rows")
+    steps = reconciliation.totals().select(FLOW, DATE, *_bridge_amounts(*BRIDGE), unpriced)
     from_primary = F.expr("primary_amount - reversed_amount - primary_break_amount = matched_amount")
     from_counterpart = F.expr("counterpart_amount - counterpart_break_amount = matched_amount")
     return steps.withColumn("balanced", from_primary & from_counterpart)
@@ -55,7 +56,8 @@ def monthly_outcomes(reconciliation: Reconciliation) -> DataFrame:
 
 def running_suspense(reconciliation: Reconciliation) -> DataFrame:
     """Each flow's unreconciled balance on every calendar day: primary breaks raise it, counterpart breaks lower it."""
-    moves = materialize(reconciliation.totals().select(FLOW, DATE, "primary_breaks_amount", "counterpart_breaks_amount"))
+    totals = reconciliation.totals()
+    moves = materialize(totals.select(FLOW, DATE, "primary_breaks_amount", "counterpart_breaks_amount"))
     first, last = (F.lit(day).cast("date") for day in moves.agg(F.min(DATE), F.max(DATE)).first())
     days = moves.select(FLOW).distinct().withColumn(DATE, calendar_days(first, last))
     raised, lowered = or_zero("primary_breaks_amount"), or_zero("counterpart_breaks_amount")

@@ -60,13 +60,15 @@ def heavy_payers(originals: DataFrame, share: float = 0.005, error: float = 0.00
     ``error`` of the month's rows.
     """
     ship_with_tasks()
-    payers = normalize(originals, EBRA, month_of(DATE).alias("month"), "origin_account").where(non_empty("origin_account"))
+    messages = normalize(originals, EBRA, month_of(DATE).alias("month"), "origin_account")
+    payers = messages.where(non_empty("origin_account"))
     summarise = partial(_frequent_accounts, counters=round(1 / error))
     summaries = payers.mapInPandas(summarise, "month string, origin_account string, rows bigint")
     counts = summaries.groupBy("month", "origin_account").agg(F.sum("rows").alias("estimated_rows"))
     # The month's own total ranks first, and no more than 1 / (share - error) accounts can qualify.
     largest_first = Window.partitionBy("month").orderBy(F.desc("estimated_rows"))
-    leaders = counts.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") <= int(1 / (share - error)) + 2)
+    ranked = counts.withColumn("place", F.row_number().over(largest_first))
+    leaders = ranked.where(F.col("place") <= int(1 / (share - error)) + 2)
     return (
         leaders.withColumn("month_rows", F.first("estimated_rows").over(largest_first))
         .where(F.isnotnull("origin_account") & (F.col("estimated_rows") >= (share - error) * F.col("month_rows")))

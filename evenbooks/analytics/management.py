@@ -10,6 +10,7 @@ from evenbooks.operators.ordered import look_back
 from evenbooks.operators.skew import lookup
 from evenbooks.plans.flows import CLEARING_FLOWS
 from evenbooks.plans.reconciliation import SORT_KEY, Reconciliation
+from evenbooks.plans.results import outcome_stage
 from evenbooks.schema import BREAK, COUNTERPART, DATE, FLOW, MATCHED, PRIMARY, REVERSED
 from evenbooks.sources.scratch import materialize
 
@@ -23,7 +24,7 @@ def match_rates(reconciliation: Reconciliation, days: int = 28, min_breaks: int
     """
     before = Window.partitionBy(FLOW).orderBy(F.unix_date(DATE)).rangeBetween(-days, -1)
     approved, matched, breaks = map(F.col, ("survivors", "matched", "primary_breaks"))
-    approved_before, matched_before, breaks_before = (F.sum(count).over(before) for count in (approved, matched, breaks))
+    approved_before, matched_before, breaks_before = (F.sum(n).over(before) for n in (approved, matched, breaks))
     surged = money(breaks) * approved_before > money(breaks_before) * approved * surge
     return reconciliation.totals().where(approved > 0).select(
         FLOW,
@@ -43,11 +44,14 @@ def rolled_up_outcomes(reconciliation: Reconciliation) -> DataFrame:
     that small, rows are first reduced to one per account and month, with its days as a bit mask.
     """
     levels = ["month", FLOW, "kind"]
-    kind = F.when(has_outcome(BREAK), F.concat("side", F.lit("_break"))).when(on_side(PRIMARY) & has_outcome(MATCHED), MATCHED)
-    outcomes = reconciliation.rows("origin_account").withColumns({"month": month_of(DATE), "kind": kind}).dropna(subset="kind")
+    kind = F.replace(outcome_stage(), F.lit("_breaks"), F.lit("_break"))
+    rows = reconciliation.rows("origin_account").withColumns({"month": month_of(DATE), "kind": kind})
+    outcomes = rows.dropna(subset="kind")
     per_account = materialize(
         outcomes.groupBy(*levels, F.nullif("origin_account", F.lit("")).alias("account")).agg(
-            F.count("*").alias("total"), sum_amounts().alias("amount"), F.expr(f"bit_or(1L << day({DATE}))").alias("days")
+            F.count("*").alias("total"),
+            sum_amounts().alias("amount"),
+            F.expr(f"bit_or(1L << day({DATE}))").alias("days"),
         )
     )
     measures = (F.sum("total").alias("total"), sum_amounts().alias("amount"))
@@ -85,10 +89,11 @@ def bank_scorecard(reconciliation: Reconciliation) -> DataFrame:
         F.sum(F.when(has_outcome(BREAK), F.col("rows")).otherwise(0)).alias("breaks"),
     )
     rate = F.col("break_rate")
+    worst_first = Window.partitionBy("month").orderBy(rate.desc())
     return (
         counts.withColumn("break_rate", F.try_divide("breaks", F.expr("originals - reversed")))
         .join(_median_delays(histogram.dropna(subset="delay"), bank), bank, "left")
-        .withColumn("break_rank", F.when(rate.isNotNull(), F.rank().over(Window.partitionBy("month").orderBy(rate.desc()))))
+        .withColumn("break_rank", F.when(rate.isNotNull(), F.rank().over(worst_first)))
     )
 
 

@@ -3,7 +3,8 @@ usual AS (FROM candidates WHERE reconciliation IS NOT NULL AND approved),
 scoped AS (
     SELECT *, 'baseline' AS scenario FROM usual WHERE NOT is_test
     UNION ALL
-    SELECT *, 'approved_bank_records' FROM usual WHERE NOT is_test AND (source NOT LIKE 'RDAP%' OR response_code = '000')
+    SELECT *, 'approved_bank_records' FROM usual
+    WHERE NOT is_test AND (source NOT LIKE 'RDAP%' OR response_code = '000')
     UNION ALL
     SELECT * REPLACE (coalesce(reconciliation, 'OUTGOING EFT') AS reconciliation), 'any_bin_reversals'
     FROM candidates

@@ -65,7 +65,9 @@ def scenario_impact(baseline: Reconciliation, scenarios: Mapping[str, Sequence[F
     for scenario, changed in scenarios.items():
         proposed = {flow.name: flow for flow in (*baseline.flows, *changed)}.values()
         for is_proposed, flows in ((False, baseline.flows), (True, proposed)):
-            uses += [(versions.setdefault(flow, str(len(versions))), scenario, flow.name, is_proposed) for flow in flows]
+            for flow in flows:
+                version = versions.setdefault(flow, str(len(versions)))
+                uses.append((version, scenario, flow.name, is_proposed))
     totals = replace(baseline, flows=[replace(flow, name=version) for flow, version in versions.items()]).totals()
     roles = local_frame(totals.sparkSession, uses, f"version string, scenario string, {FLOW} string, proposed boolean")
     outcomes = ("matched", "primary_breaks", "counterpart_breaks")
@@ -86,7 +88,10 @@ def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = DeliveryArchive(before)
     reloaded = archive.complete_dates()
     kept = ~F.col(DATE).isin(reloaded)
-    after = {ledger.table: before[ledger.table].where(kept).unionByName(archive.staging_rows(ledger, reloaded)) for ledger in LEDGERS}
+    after = {
+        ledger.table: before[ledger.table].where(kept).unionByName(archive.staging_rows(ledger, reloaded))
+        for ledger in LEDGERS
+    }
     return restated_results(before, after, reloaded)
 
 

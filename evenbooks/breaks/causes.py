@@ -57,7 +57,8 @@ def likeliest_causes(reconciliation: Reconciliation, max_days: int = 7) -> DataF
 def postings_of_declines(reconciliation: Reconciliation) -> DataFrame:
     """The counterpart breaks for which the clearing log holds a declined attempt with the same key."""
     declined = reconciliation.staging[EBRA.table].where(F.col("response_code") != APPROVED_RESPONSE)
-    as_approved = declined.withColumns({"decline_code": F.col("response_code"), "response_code": F.lit(APPROVED_RESPONSE)})
+    codes = {"decline_code": F.col("response_code"), "response_code": F.lit(APPROVED_RESPONSE)}
+    as_approved = declined.withColumns(codes)
     had_they_passed = replace(reconciliation, staging={EBRA.table: as_approved}, known_screens=reconciliation.screens)
     attempts = (
         had_they_passed.records([PRIMARY], keep=["decline_code"])
@@ -76,7 +77,11 @@ def unposted_stretches(reconciliation: Reconciliation, min_breaks: int = 3, min_
         reconciliation.rows("event_time")
         .where(is_approved() & F.isnotnull("event_time"))
         .groupBy(FLOW, hour_start(F.col("event_time")).alias("hour"))
-        .agg(F.count("*").alias("rows"), F.count_if(is_break).alias("breaks"), sum_amounts(where=is_break).alias("amount"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(is_break).alias("breaks"),
+            sum_amounts(where=is_break).alias("amount"),
+        )
     )
     bad = hours.where((F.col("breaks") >= min_breaks) & (F.col("breaks") >= min_share * F.col("rows")))
     stretch = epoch_seconds(F.col("hour")) / 3600 - F.row_number().over(Window.partitionBy(FLOW).orderBy("hour"))

@@ -1,5 +1,6 @@
 SELECT reconciliation, reconciliation_date,
-    (row_number() OVER (one_day ORDER BY abs(amount::HUGEINT) DESC, side, id NULLS FIRST, amount, rn))::INTEGER AS place,
+    (row_number() OVER (one_day ORDER BY abs(amount::HUGEINT) DESC, side, id NULLS FIRST, amount, rn))::INTEGER
+        AS place,
     side, id, amount, rn, origin_account, event_time,
     abs(amount::HUGEINT) / nullif(sum(abs(amount::HUGEINT)) OVER one_day, 0) AS share
 FROM {{given_breaks}}

@@ -20,9 +20,12 @@ QUERY_PACKAGES = ("jobs", "quality", "breaks", "rematch", "analytics", "models",
 @cache
 def all_queries() -> dict[str, Query]:
     """Every query, package by package."""
-    packages = (import_module(f"evenbooks.{name}") for name in QUERY_PACKAGES)
-    modules = (import_module(f"{package.__name__}.{found.name}") for package in packages for found in iter_modules(package.__path__))
-    return {name: member for module in modules for name, member in vars(module).items() if _is_query(member, module.__name__)}
+    queries = {}
+    for package in (import_module(f"evenbooks.{name}") for name in QUERY_PACKAGES):
+        for found in iter_modules(package.__path__, prefix=f"{package.__name__}."):
+            members = vars(import_module(found.name))
+            queries.update({name: member for name, member in members.items() if _is_query(member, found.name)})
+    return queries
 
 
 def _is_query(member: object, module: str) -> bool:

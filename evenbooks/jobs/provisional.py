@@ -39,7 +39,7 @@ def reconcile_provisionally(
 
     parsed = dict(zip(LEDGERS, concurrently(store.spark, [partial(read, ledger) for ledger in LEDGERS])))
     staging = {ledger.table: rows.where("fault IS NULL") for ledger, rows in parsed.items()}
-    unloadable = parsed[SCTEF].where("fault IS NOT NULL").select("file_name", "line", DATE, F.col("fault").alias("reason"))
+    unloadable = parsed[SCTEF].where("fault IS NOT NULL").selectExpr("file_name", "line", DATE, "fault AS reason")
     unusable = Reconciliation(staging, [flow.narrowed("set_aside") for flow in flows])
     malformed = materialize(unusable.records(keep=("file_name", "line")).select(FLOW, DATE, "file_name", "line"))
     set_aside = unloadable.unionByName(malformed.drop(FLOW).withColumn("reason", F.lit("malformed_amount")))

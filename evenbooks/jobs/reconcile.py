@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenbooks.errors import MalformedAmountError
-from evenbooks.functions.amounts import money
 from evenbooks.jobs.loading import load_complete_dates, restore_history
-from evenbooks.operators.matching import SIDE_COUNTS, on_side
 from evenbooks.plans import results
 from evenbooks.plans.flows import BANK, STANDARD_FLOWS, Flow
 from evenbooks.plans.reconciliation import Reconciliation
@@ -43,14 +41,14 @@ def store_results(
     written one after the other; after a stop in between, run the same dates again.
     """
     flows = reconciliation.flows
-    count_sources = partial(materialize, source_totals(reconciliation.records()))
+    count_sources = partial(materialize, results.source_totals(reconciliation.records()))
     sources, detail = concurrently(store.spark, [count_sources, reconciliation.detail])
     if strict:
         refuse_malformed(sources)
     dates = _dates_to_replace(reconciliation, store.detail, store.summary)
     own_flows = F.col(FLOW).isin([flow.name for flow in flows])
     inserted_detail = store.detail.replace(detail, dates or (), keep=~own_flows)
-    outcomes = outcome_totals(store.detail.read(dates).where(own_flows), flows)
+    outcomes = results.outcome_totals(store.detail.read(dates).where(own_flows), flows)
     summary = results.summary_rows(sources.drop("malformed").unionByName(outcomes), flows)
     if more_summary is not None:
         summary = summary.unionByName(more_summary)
@@ -68,28 +66,6 @@ def store_summary(reconciliation: Reconciliation, store: Store) -> int:
     return store.summary.replace(summary, _dates_to_replace(reconciliation, store.summary) or (), keep=other_flows)
 
 
-def source_totals(records: DataFrame) -> DataFrame:
-    """The count and amount of each side's in-scope records per flow and date, and how many are ``malformed``."""
-    stage = F.coalesce(*(F.when(on_side(side), name) for name, side in SIDE_COUNTS.items()))
-    return records.groupBy(FLOW, DATE, stage.alias("stage")).agg(
-        F.count("*").alias("total"), F.sum(money("amount")).alias("amount"), F.count_if("malformed").alias("malformed")
-    )
-
-
-def outcome_totals(detail: DataFrame, flows: Sequence[Flow]) -> DataFrame:
-    """The count and amount of each outcome, and of the survivors: the pairs and primary breaks together."""
-    per_status = detail.groupBy(FLOW, DATE, "status").agg(
-        F.count("*").alias("total"), F.sum(money("amount")).alias("amount")
-    )
-    stage = results.stage_of_status(flows)
-    stages = F.array_compact(F.array(stage, F.when(stage != "counterpart_breaks", "survivors")))
-    return (
-        per_status.withColumn("stage", F.explode(stages))
-        .groupBy(FLOW, DATE, "stage")
-        .agg(F.sum("total").alias("total"), F.sum("amount").alias("amount"))
-    )
-
-
 def refuse_malformed(totals: DataFrame) -> None:
     """Fail, naming the flows and dates, if daily totals count any malformed amount."""
     if places := totals.where("malformed > 0").select(FLOW, DATE).collect():

@@ -33,15 +33,15 @@ def connected_components(edges: DataFrame, max_final_edges: int = MAX_FINAL_EDGE
     def ranked(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("name"))
 
-    leaders = materialize(
-        edges.select(F.explode(F.array("node", "other")).alias("end"), F.least(ranked("node"), ranked("other")).alias("best"))
-        .groupBy(F.col("end").alias("node"))
-        .agg(F.min("best")["name"].alias("leader"))
+    offers = edges.select(
+        F.explode(F.array("node", "other")).alias("node"), F.least(ranked("node"), ranked("other")).alias("offer")
     )
+    leaders = materialize(offers.groupBy("node").agg(F.min("offer")["name"].alias("leader")))
     half_merged = materialize(lookup(edges, leaders, ["node"]).selectExpr("other AS node", "leader AS other"))
     merged = lookup(half_merged, leaders, ["node"]).selectExpr("leader AS node", "other")
     labels = connected_components(merged, max_final_edges, seed + 1).withColumnRenamed("node", "leader")
-    return materialize(lookup(leaders, labels, ["leader"]).selectExpr("node", "coalesce(component, leader) AS component"))
+    labelled = lookup(leaders, labels, ["leader"])
+    return materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

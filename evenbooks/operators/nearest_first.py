@@ -105,7 +105,8 @@ def _still_undecided(
     heads = heads.select(*keys, side, "position", F.struct(*rank).alias("_head"), "used")
     remaining = lookup(runs, heads, [*keys, "side", "position"], "inner").where(F.struct(*rank) >= F.col("_head"))
     used = F.when(F.struct(*rank) == F.col("_head"), F.col("used")).otherwise(0)
-    return remaining.withColumns({"first_rn": F.col("first_rn") + used, "size": F.col("size") - used}).drop("_head", "used")
+    shortened = {"first_rn": F.col("first_rn") + used, "size": F.col("size") - used}
+    return remaining.withColumns(shortened).drop("_head", "used")
 
 
 def pair_queues(
@@ -122,7 +123,8 @@ def pair_queues(
     primaries, counterparts = queues[True], queues[False]
     line = sorted(counterparts)
     # For each primary queue, the next counterpart queue to look at below it and above it.
-    cursors = {position: {-1: bisect_left(line, position) - 1, 1: bisect_left(line, position)} for position in primaries}
+    starts = {position: bisect_left(line, position) for position in primaries}
+    cursors = {position: {-1: start - 1, 1: start} for position, start in starts.items()}
 
     def nearest(position: int) -> tuple[int, int, int] | None:
         """The distance, head run and direction of the best counterpart queue that is left in reach."""

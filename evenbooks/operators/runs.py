@@ -16,7 +16,9 @@ from evenbooks.schema import COUNTERPART, PRIMARY
 MAX_RUN_SIZE = 250_000
 
 # What a pairing function returns for a group: each run by its index in the group and an offset into it.
-PAIRINGS = "array<struct<primary: int, primary_offset: bigint, counterpart: int, counterpart_offset: bigint, size: bigint>>"
+PAIRINGS = (
+    "array<struct<primary: int, primary_offset: bigint, counterpart: int, counterpart_offset: bigint, size: bigint>>"
+)
 
 
 def runs_of(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -129,10 +129,14 @@ def one_of(column: str, values: Iterable[str]) -> str:
     return f"{column} IN ({', '.join(map(sql_text, values))})"
 
 
+def approved_messages(ledger: Ledger) -> str:
+    """The scope condition for the approved messages of the kind that a clearing log is for."""
+    return f"message_type = '{MESSAGE_TYPES[ledger]}' AND response_code = '{APPROVED_RESPONSE}'"
+
+
 def clearing_side(ledger: Ledger, scope: str, **options: Any) -> Side:
     """The approved messages of a clearing log that also satisfy ``scope``."""
-    approved = f"message_type = '{MESSAGE_TYPES[ledger]}' AND response_code = '{APPROVED_RESPONSE}'"
-    return Side(ledger, f"{approved} AND ({scope})", **options)
+    return Side(ledger, f"{approved_messages(ledger)} AND ({scope})", **options)
 
 
 @dataclass(frozen=True)

@@ -33,6 +33,7 @@ TIE_BREAK = (
     "other_bank",
     "response_code",
 )
+DETAIL_FIELDS = tuple(name for name in TIE_BREAK if name in DETAIL_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -146,5 +147,4 @@ class Reconciliation:
 
     def detail(self) -> DataFrame:
         """The detail table: one row per matched pair and per unmatched record."""
-        fields = [name for name in TIE_BREAK if name in DETAIL_SCHEMA]
-        return results.detail_rows(self.rows(*fields), self.flows, SORT_KEY)
+        return results.detail_rows(self.rows(*DETAIL_FIELDS), self.flows, SORT_KEY)

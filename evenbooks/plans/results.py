@@ -22,6 +22,17 @@ def _per_flow(cases: Iterable[tuple[str, str, str]], column: str) -> Column:
     return F.expr(f"CASE {' '.join(branches)} END")
 
 
+def source_stage() -> Column:
+    """The stage that counts every record of a row's side."""
+    return F.coalesce(*(F.when(on_side(side), stage) for stage, side in SIDE_COUNTS.items()))
+
+
+def outcome_stage() -> Column:
+    """The outcome stage that counts a classified row, if any. A pair is counted by its primary."""
+    is_pair = has_outcome(MATCHED) & on_side(PRIMARY)
+    return F.when(has_outcome(BREAK), F.concat("side", F.lit("_breaks"))).when(is_pair, "matched")
+
+
 def status_of_stage(flows: Sequence[Flow]) -> Column:
     """The status under which a row's flow reports its ``stage``; null if the flow does not report it."""
     cases = ((flow.name, stage, sql_text(status)) for flow in flows for stage, status in flow.statuses.items())
@@ -48,9 +59,7 @@ def detail_rows(classified: DataFrame, flows: Sequence[Flow], keys: Sequence[str
         borrows = F.col(FLOW).isin([flow.name for flow in flows if field in flow.borrowed]) & has_outcome(MATCHED)
         borrowed = partner_value(field, COUNTERPART, keys)
         classified = classified.withColumn(field, F.when(borrows, borrowed).otherwise(F.col(field)))
-    reported = classified.where(has_outcome(BREAK) | (has_outcome(MATCHED) & on_side(PRIMARY)))
-    stage = F.when(has_outcome(MATCHED), "matched").otherwise(F.concat("side", F.lit("_breaks")))
-    return label_detail(reported.withColumn("stage", stage), flows)
+    return label_detail(classified.withColumn("stage", outcome_stage()).dropna(subset="stage"), flows)
 
 
 def label_detail(staged: DataFrame, flows: Sequence[Flow]) -> DataFrame:
@@ -91,6 +100,27 @@ def stack_stages(totals: DataFrame) -> DataFrame:
     return totals.selectExpr(FLOW, DATE, f"stack({len(STAGES)}, {stages}) AS (stage, total, amount)").where("total > 0")
 
 
+def source_totals(records: DataFrame) -> DataFrame:
+    """The count and amount of each side's in-scope records per flow and date, and how many are ``malformed``."""
+    return records.groupBy(FLOW, DATE, source_stage().alias("stage")).agg(
+        F.count("*").alias("total"), F.sum(money("amount")).alias("amount"), F.count_if("malformed").alias("malformed")
+    )
+
+
+def outcome_totals(detail: DataFrame, flows: Sequence[Flow]) -> DataFrame:
+    """The count and amount of each outcome, and of the survivors: the pairs and primary breaks together."""
+    per_status = detail.groupBy(FLOW, DATE, "status").agg(
+        F.count("*").alias("total"), F.sum(money("amount")).alias("amount")
+    )
+    stage = stage_of_status(flows)
+    stages = F.array_compact(F.array(stage, F.when(stage != "counterpart_breaks", "survivors")))
+    return (
+        per_status.withColumn("stage", F.explode(stages))
+        .groupBy(FLOW, DATE, "stage")
+        .agg(F.sum("total").alias("total"), F.sum("amount").alias("amount"))
+    )
+
+
 def summary_rows(stages: DataFrame, flows: Sequence[Flow]) -> DataFrame:
     """Bring totals per flow, date and ``stage`` to the summary table's form."""
     labelled = stages.select(FLOW, DATE, status_of_stage(flows).alias("status"), "total", money("amount"))

@@ -48,7 +48,8 @@ def route_totals(staging: Tables, bank: Bank = BANK) -> DataFrame:
         flagged = traces.flag(with_scope_columns(staging[ledger.table], ledger))
         route = F.coalesce(_why_unrouted(ledger, bank), first_flow_in_scope(routes[ledger]), F.lit("wrong_bin"))
         routed.append(normalize(flagged, ledger, "source", DATE, route.alias("route"), "amount"))
-    return union_all(routed).groupBy("source", DATE, "route").agg(F.count("*").alias("total"), sum_amounts().alias("amount"))
+    totals = (F.count("*").alias("total"), sum_amounts().alias("amount"))
+    return union_all(routed).groupBy("source", DATE, "route").agg(*totals)
 
 
 def excluded_test_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

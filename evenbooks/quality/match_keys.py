@@ -36,10 +36,9 @@ def repeated_keys(reconciliation: Reconciliation) -> DataFrame:
     breaks = {PRIMARY: F.col("primary_breaks"), REVERSAL: F.expr("0L"), COUNTERPART: F.col("counterpart_breaks")}
     sides = F.inline(F.array(*(F.col(side).withField("breaks", count) for side, count in breaks.items())))
     repeated_amount = money(money("amount") * (F.col("copies") - 1)).alias("repeated_amount")
-    return (
-        settled.select(*MATCH_KEY, sides)
-        .where("copies > 1")
-        .select(FLOW, DATE, "side", "id", "amount", "copies", "variants", "breaks", "first_time", "last_time", repeated_amount)
+    repeated = settled.select(*MATCH_KEY, sides).where("copies > 1")
+    return repeated.select(
+        FLOW, DATE, "side", "id", "amount", "copies", "variants", "breaks", "first_time", "last_time", repeated_amount
     )
 
 

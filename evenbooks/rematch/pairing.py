@@ -49,32 +49,39 @@ def paired_breaks(pairs: DataFrame, relaxed: str) -> DataFrame:
 
 
 def across_flows(keys: DataFrame) -> DataFrame:
-    """Pair breaks of one date, id and amount that lie in different flows, given the settled match keys."""
-    one_sided = keys.where(non_empty("id") & F.expr("amount IS NOT NULL AND (primary_breaks > 0) <> (counterpart_breaks > 0)"))
+    """Pair breaks of one date, id and amount that lie in different flows, given the settled match keys.
+
+    Each side's breaks are numbered through all flows, and equal numbers pair. The numbering
+    is done on runs, of which a window holds at most two per flow.
+    """
     key = [DATE, "id", "amount"]
-    # These windows hold at most two runs per flow.
+    usable = keys.where(non_empty("id") & F.isnotnull("amount"))
+    one_sided = usable.where("(primary_breaks > 0) <> (counterpart_breaks > 0)")
     whole = Window.partitionBy(*key)
-    earlier = whole.orderBy(FLOW, "first_rn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sides = (PRIMARY, COUNTERPART)
-    so_far = F.coalesce(*(F.when(on_side(side), F.sum(F.when(on_side(side), F.col("size"))).over(earlier)) for side in sides))
-    runs = break_runs(one_sided).select(
-        *MATCH_KEY,
-        "side",
-        "first_rn",
-        "size",
-        (so_far - F.col("size") - F.col("first_rn")).alias("shift"),
-        (F.min("side").over(whole) != F.max("side").over(whole)).alias("has_both_sides"),
+    last_number = F.sum("size").over(Window.partitionBy(*key, "side").orderBy(FLOW, "first_rn"))
+    runs = (
+        break_runs(one_sided)
+        .withColumn("has_both_sides", F.min("side").over(whole) != F.max("side").over(whole))
+        .where("has_both_sides")
+        .withColumn("shift", last_number - F.col("size") - F.col("first_rn"))
+        .select(*MATCH_KEY, "side", "first_rn", "size", "shift")
+    )
+    ends = (F.max(F.when(on_side(side), F.struct(FLOW, "rn"))).alias(side) for side in (PRIMARY, COUNTERPART))
+    pairs = expand_runs(runs).groupBy(*key, F.col("rn") + F.col("shift")).agg(*ends).dropna()
+    return pairs.selectExpr(
+        *key,
+        f"primary.{FLOW} AS primary_flow",
+        "primary.rn AS primary_rn",
+        f"counterpart.{FLOW} AS counterpart_flow",
+        "counterpart.rn AS counterpart_rn",
     )
-    shown = {"flow": FLOW, "rn": "rn"}
-    ends = (F.max(F.when(on_side(side), F.col(source))).alias(f"{side}_{name}") for side in sides for name, source in shown.items())
-    numbered = expand_runs(runs.where("has_both_sides")).withColumn("number", F.col("rn") + F.col("shift"))
-    return numbered.groupBy(*key, "number").agg(*ends).dropna().drop("number")
 
 
 def carry_forward_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry open breaks forward and clear them, oldest first, when their partner arrives within a week."""
     pairs = carry_forward(Reconciliation.from_folder(spark, data_dir).break_runs())
-    ends = [F.expr(f"struct({side}.{DATE} AS day, '{side}' AS side, {side}_rn AS rn)") for side in (PRIMARY, COUNTERPART)]
+    sides = (PRIMARY, COUNTERPART)
+    ends = [F.expr(f"struct({side}.{DATE} AS day, '{side}' AS side, {side}_rn AS rn)") for side in sides]
     return pairs.withColumns({"earlier": F.least(*ends), "later": F.greatest(*ends)}).selectExpr(
         FLOW,
         "id",

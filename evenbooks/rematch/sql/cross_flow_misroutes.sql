@@ -3,7 +3,8 @@ WITH one_sided AS (
     WHERE id <> '' AND amount IS NOT NULL
     QUALIFY count(DISTINCT side) OVER (PARTITION BY reconciliation, reconciliation_date, id, amount) = 1
 ), numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY reconciliation_date, id, amount, side ORDER BY reconciliation, rn) AS number
+    SELECT *,
+        row_number() OVER (PARTITION BY reconciliation_date, id, amount, side ORDER BY reconciliation, rn) AS number
     FROM one_sided
 )
 SELECT reconciliation_date, id, amount, ours.reconciliation AS primary_flow, ours.rn AS primary_rn,

@@ -16,13 +16,14 @@ from evenbooks.sources.tables import union_all
 
 OPEN = "open"
 
-# A rule takes the open breaks and returns those that it resolves.
+# A rule takes the open breaks and returns the row key of those that it resolves, with any findings of its own.
 Rule = Callable[[DataFrame], DataFrame]
 
 
 def _in_balanced_split(breaks: DataFrame) -> DataFrame:
     priced = breaks.where("amount IS NOT NULL")
-    return lookup(priced, balanced_splits(priced.withColumn("size", F.lit(1))), [FLOW, DATE, "id"], "left_semi")
+    splits = balanced_splits(priced.withColumn("size", F.lit(1)))
+    return lookup(priced, splits, [FLOW, DATE, "id"], "left_semi").select(*ROW_KEY)
 
 
 STANDARD_RULES: Mapping[str, Rule] = {
@@ -38,12 +39,12 @@ def apply_rules(breaks: DataFrame, rules: Mapping[str, Rule] = STANDARD_RULES) -
     still_open = materialize(breaks)
     resolved = []
     for name, rule in rules.items():
-        verdicts = rule(still_open).select(*ROW_KEY, F.lit(name).alias("resolved_by"))
+        verdicts = rule(still_open).withColumn("resolved_by", F.lit(name))
         # Verdicts expand from runs, so no estimate of their size is to be trusted with a broadcast.
         judged = materialize(join_nulls_equal(still_open, verdicts.hint("merge"), ROW_KEY, "left"))
         resolved.append(judged.where("resolved_by IS NOT NULL"))
-        still_open = judged.where("resolved_by IS NULL").drop("resolved_by")
-    return union_all([*resolved, still_open.withColumn("resolved_by", F.lit(OPEN))])
+        still_open = judged.where("resolved_by IS NULL").select(*breaks.columns)
+    return union_all([*resolved, still_open.withColumn("resolved_by", F.lit(OPEN))], fill_missing=True)
 
 
 def waterfall_matching(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 READ_AHEAD_BYTES = 256
@@ -19,6 +20,11 @@ class Entry(NamedTuple):
     is_folder: bool
 
 
+def _as_entry(status: JavaObject) -> Entry:
+    path = status.getPath().toString()
+    return Entry(path.rpartition("/")[2], path, status.isDirectory())
+
+
 def is_hidden(name: str) -> bool:
     """True for the names that Spark's readers pass over, such as ``_SUCCESS``."""
     return name.startswith(("_", "."))
@@ -48,9 +54,11 @@ class FileSystem:
         """What lies directly in a folder, by name; nothing if the folder does not exist."""
         if not self.exists(folder):
             return []
-        statuses = self._fs.listStatus(self._path(folder))
-        found = [(status.getPath().toString(), status.isDirectory()) for status in statuses]
-        return sorted(Entry(path.rpartition("/")[2], path, is_folder) for path, is_folder in found)
+        return sorted(map(_as_entry, self._fs.listStatus(self._path(folder))))
+
+    def entry(self, path: str) -> Entry:
+        """One file or folder, which must exist."""
+        return _as_entry(self._fs.getFileStatus(self._path(path)))
 
     def uri(self, path: str) -> str:
         """A listed path as Spark's ``_metadata.file_path`` column spells it."""
@@ -103,3 +111,11 @@ class FileSystem:
         finally:
             self._fs.delete(self._path(path), True)
             self._fs.cancelDeleteOnExit(self._path(path))
+
+    @contextmanager
+    def recovery_folder(self, prefix: str) -> Iterator[str]:
+        """A new folder that is removed if the ``with`` block succeeds, and otherwise stays for a later run to use."""
+        path = f"{prefix}-{uuid4().hex}"
+        self.make_folder(path)
+        yield path
+        self._fs.delete(self._path(path), True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from evenbooks.schema import DATE, DETAIL_SCHEMA, SUMMARY_SCHEMA, ddl
 from evenbooks.session import concurrently, local_frame, task_count
 from evenbooks.sources.filesystem import FileSystem, is_hidden
-from evenbooks.sources.ledgers import LEDGERS
+from evenbooks.sources.ledgers import LEDGERS, Ledger
 from evenbooks.sources.scratch import scratch_folder
 from evenbooks.sources.tables import Tables
 
@@ -125,9 +125,9 @@ class Store:
         """The staging tables as they are now."""
         return dict(zip(self.staging, concurrently(self.spark, [table.read for table in self.staging.values()])))
 
-    def import_staging(self, tables: Tables) -> None:
+    def import_staging(self, tables: Tables, ledgers: Iterable[Ledger] = LEDGERS) -> None:
         """Take over staging tables from elsewhere, in place of the dates that they hold."""
-        concurrently(self.spark, [partial(self._import, name, tables[name]) for name in self.staging])
+        concurrently(self.spark, [partial(self._import, ledger.table, tables[ledger.table]) for ledger in ledgers])
 
     def _import(self, name: str, rows: DataFrame) -> None:
         self.staging[name].replace(rows.withColumn("file_name", F.lit(None).cast("string")))

@@ -32,9 +32,9 @@ class TableFolder(dict[str, DataFrame]):
         return self[name]
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Append frames by column name, keeping repeated rows."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """Append frames by column name, keeping repeated rows. With ``fill_missing``, absent columns are null."""
+    return reduce(lambda so_far, frame: so_far.unionByName(frame, fill_missing), frames)
 
 
 def across_ledgers(

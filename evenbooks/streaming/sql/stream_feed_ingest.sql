@@ -8,7 +8,8 @@ contents AS (
         count(*) FILTER (is_rejected) OVER (PARTITION BY file_name) AS rejected
     FROM {{feed_deliveries}} LEFT JOIN contents USING (delivery_id)
 )
-SELECT file_name, delivery_id, coalesce(row_count, 0) AS row_count, coalesce(amount, 0)::DECIMAL(38, 0) AS amount, rejected
+SELECT file_name, delivery_id, coalesce(row_count, 0) AS row_count, coalesce(amount, 0)::DECIMAL(38, 0) AS amount,
+    rejected
 FROM verdicts
 WHERE NOT is_rejected
 QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY received_at DESC, delivery_id DESC) = 1
