@@ -64,9 +64,9 @@ def quote(value: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The value of a field from :func:`split_fields`."""
-    inner = F.regexp_replace(field, f'^"({_INSIDE_QUOTES})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The value of a field from :func:`split_fields`. Text after the closing quote is kept as it is."""
+    inside, after = (F.regexp_extract(field, f'(?s)^"({_INSIDE_QUOTES})"?(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
 def has_open_quote(line: Column, separator: str) -> Column:

@@ -216,6 +216,19 @@ class Bank:
         )
 
 
+def read_settings(settings: Mapping[str, Any]) -> tuple[Bank, tuple[Flow, ...]]:
+    """The bank and flows that parsed JSON describes.
+
+    ``bank`` overrides fields of :class:`Bank`. Each of ``flows`` is added to that bank's four,
+    or replaces the one of its name.
+    """
+    given = settings.get("bank", {})
+    codes = {name: tuple(value) if isinstance(value, list) else value for name, value in given.items()}
+    bank = Bank(**{**codes, "screen": Screen(**codes.get("screen", {}))})
+    flows = (*bank.flows(), *map(Flow.from_dict, settings.get("flows", ())))
+    return bank, tuple({flow.name: flow for flow in flows}.values())
+
+
 BANK = Bank()
 STANDARD_FLOWS = BANK.flows()
 # The flows that pass through the central bank, and so have reversals and another bank.

@@ -1,4 +1,4 @@
-"""Input tables kept as ``<folder>/<name>.parquet``."""
+"""Input tables kept in one folder: as ``<name>.parquet``, or as ``<name>`` the way a store keeps them."""
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from evenbooks.schema import ddl
+from evenbooks.sources.filesystem import FileSystem
 from evenbooks.sources.ledgers import LEDGERS, Ledger
 
 Tables = Mapping[str, DataFrame]
@@ -26,9 +27,13 @@ class TableFolder(dict[str, DataFrame]):
         super().__init__()
         self.spark = spark
         self.folder = folder
+        self._fs = FileSystem(spark, folder)
 
     def __missing__(self, name: str) -> DataFrame:
-        self[name] = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        path = f"{self.folder}/{name}"
+        if not self._fs.exists(path):
+            path += ".parquet"
+        self[name] = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
         return self[name]
 
 
