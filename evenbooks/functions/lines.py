@@ -2,8 +2,9 @@
 
 import re
 import string
-from collections.abc import Iterable, Mapping
-from itertools import accumulate
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,18 +37,22 @@ def ascii_lower(name: Column) -> Column:
     return F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def null_if_word(field: Column) -> Column:
+def null_if_word(column: str) -> Column:
     """Turn a null word into a real null."""
-    return F.when(~field.isin(*NULL_WORDS), field)
+    return F.expr(f"IF({column} IN {NULL_WORDS}, NULL, {column})")
 
 
-def fixed_width_fields(line: Column, widths: Mapping[str, int]) -> dict[str, Column]:
-    """Cut a line by widths in characters and strip each field's padding."""
-    starts = accumulate(widths.values(), initial=1)
-    return {
-        name: F.btrim(F.substring(line, start, width), F.lit(PADDING))
-        for (name, width), start in zip(widths.items(), starts)
-    }
+def cut_by_widths(line: Column, widths: Sequence[int]) -> list[Column]:
+    """Cut a line by widths in characters and strip each field's padding.
+
+    Finding a character in UTF-8 means walking to it, so the line is halved again and again
+    instead of being walked from its start for every field.
+    """
+    if len(widths) == 1:
+        return [F.btrim(line, F.lit(PADDING))]
+    left, right = widths[: len(widths) // 2], widths[len(widths) // 2 :]
+    head, tail = F.substring(line, 1, sum(left)), F.substring(line, sum(left) + 1, sum(right))
+    return cut_by_widths(head, left) + cut_by_widths(tail, right)
 
 
 def split_fields(line: Column, separator: str) -> Column:
@@ -89,8 +94,11 @@ def header_places(names: Column, wanted: Iterable[str]) -> Column:
 
 def join_fields(columns: Iterable[str], separator: str) -> Column:
     """Write columns as one delimited line: untrimmed, null as nothing, quoted only where needed."""
-    fields = []
-    for name in columns:
-        text = F.coalesce(F.col(name).cast("string"), F.lit(""))
-        fields.append(F.when(text.rlike(f'["\r\n{re.escape(separator)}]'), quote(text)).otherwise(text))
-    return F.concat_ws(separator, *fields)
+
+    def needs_quotes(text: Column) -> Column:
+        return reduce(or_, (text.contains(special) for special in (separator, '"', "\r", "\n")))
+
+    plain = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns]
+    guarded = [F.when(needs_quotes(text), quote(text)).otherwise(text) for text in plain]
+    any_needs_quotes = needs_quotes(F.concat(*plain))
+    return F.when(any_needs_quotes, F.concat_ws(separator, *guarded)).otherwise(F.concat_ws(separator, *plain))

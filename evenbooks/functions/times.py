@@ -9,8 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-COMPACT_DATE = r"^(?!0000)[0-9]{8}\z"
-COMPACT_TIME = r"^(?:[01][0-9]|2[0-3])(?:[0-5][0-9]){1,2}\z"
+COMPACT_MOMENT = r"^(?!0000)[0-9]{8} (?:[0-9]{4}|[0-9]{4}[0-5][0-9])\z"
 
 
 def _slices(text: Column | str, *spans: tuple[int, int]) -> list[Column]:
@@ -30,18 +29,20 @@ def split_dayfirst_timestamp(stamp: Column | str) -> tuple[Column, Column]:
     return day, time
 
 
-def parse_compact_date(day: Column) -> Column:
-    """Read ``yyyyMMdd`` strictly; null if it is not a calendar day."""
-    dashed = F.concat_ws("-", *_slices(day, (1, 4), (5, 2), (7, 2)))
-    return F.when(day.rlike(COMPACT_DATE), dashed.try_cast("date"))
-
-
 def parse_event_time(day: Column, time: Column) -> Column:
     """Read ``yyyyMMdd`` with ``HHmm`` or ``HHmmss`` strictly; null if either is invalid."""
-    dashed = F.concat_ws("-", *_slices(day, (1, 4), (5, 2), (7, 2)))
-    clock = F.concat_ws(":", *_slices(F.rpad(time, 6, "0"), (1, 2), (3, 2), (5, 2)))
-    moment = F.concat_ws(" ", dashed, clock).try_cast("timestamp_ntz")
-    return F.when(day.rlike(COMPACT_DATE) & time.rlike(COMPACT_TIME), moment)
+
+    def in_three(digits: Column) -> list[Column]:
+        number = digits.try_cast("int")
+        return [(number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100]
+
+    well_formed = F.when(F.concat(day, F.lit(" "), time).rlike(COMPACT_MOMENT), day)
+    return F.try_make_timestamp_ntz(*in_three(well_formed), *in_three(F.rpad(time, 6, "0")))
+
+
+def parse_compact_date(day: Column) -> Column:
+    """Read ``yyyyMMdd`` strictly; null if it is not a calendar day."""
+    return parse_event_time(day, F.lit("0000")).cast("date")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

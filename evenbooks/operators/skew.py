@@ -6,7 +6,7 @@ Usually there are none and they use the plain plan; otherwise only the hot keys
 second, spread-out path. Both paths are exact, so the sample decides speed and never results.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -25,8 +25,11 @@ SAMPLE_HITS = 100
 MAX_BROADCAST_ROWS = 200_000
 EXPLODE_BLOCK = 65_536
 
+# Draws a fraction of some rows more cheaply than sampling them would, by sampling what they are computed from.
+Sampler = Callable[[float], DataFrame]
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], sampler: Sampler | None = None) -> DataFrame | None:
     """The keys that would overload a task, ready to broadcast, or None if there are none.
 
     Reads a thin sample of the key columns. At most ``tasks / HOT_TASK_SHARE`` keys are
@@ -36,10 +39,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, SAMPLE_HITS / least_rows)
     most_keys = int(task_count(spark) / HOT_TASK_SHARE)
+    sample = sampler(fraction) if sampler else rows.select(*keys).sample(fraction, seed=0)
     largest = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupingSets([list(keys), []], *keys)
+        sample.groupingSets([list(keys), []], *keys)
         .agg(F.count("*").alias("_hits"), (F.grouping_id() != 0).alias("_is_total"))
         .where(F.col("_hits") >= least_rows * fraction)
         .orderBy(F.desc("_hits"))

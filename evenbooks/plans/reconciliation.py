@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,7 +127,8 @@ class Reconciliation:
         """
         needed = ["transaction_time" if name == "event_time" else name for name in fields]
         order = TIE_BREAK[: max((TIE_BREAK.index(name) + 1 for name in needed), default=0)]
-        classified = matching.classify(self.records(sides), SORT_KEY, order, self.resequence)
+        sampler = partial(self._sample_records, sides)
+        classified = matching.classify(self.records(sides), SORT_KEY, order, self.resequence, sampler)
         if "event_time" in fields:
             classified = with_event_time(classified)
         return classified.select(*ROW_KEY, "outcome", *fields)
@@ -148,3 +149,8 @@ class Reconciliation:
     def detail(self) -> DataFrame:
         """The detail table: one row per matched pair and per unmatched record."""
         return results.detail_rows(self.rows(*DETAIL_FIELDS), self.flows, SORT_KEY)
+
+    def _sample_records(self, sides: Sequence[str], fraction: float) -> DataFrame:
+        ledgers = routes_by_ledger(self.flows, sides)
+        thinned = {ledger.table: self.staged(ledger).sample(fraction, seed=0) for ledger in ledgers}
+        return Reconciliation(thinned, self.flows, known_screens=self.screens).records(sides)

@@ -7,10 +7,11 @@ from evenbooks.functions.amounts import is_malformed
 from evenbooks.operators.ordered import look_back
 from evenbooks.schema import ddl
 from evenbooks.sources.archive import DeliveryArchive
-from evenbooks.sources.feeds import line_fields
+from evenbooks.sources.feeds import with_fields
 from evenbooks.sources.filesystem import FileSystem
-from evenbooks.sources.ledgers import FEEDS, Layout
+from evenbooks.sources.ledgers import FEEDS, LAYOUTS, Layout
 from evenbooks.sources.scratch import scratch_folder
+from evenbooks.sources.tables import union_all
 
 QUARANTINE_SCHEMA = {
     "line_id": "bigint",
@@ -22,41 +23,37 @@ QUARANTINE_SCHEMA = {
 }
 
 
-def _first_fault(layout: Layout) -> Column:
-    fields = line_fields(layout)
-    amount, length = fields[layout.amount_field], F.length("line")
+def _check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The lines of one layout, each with the first ``reason`` to set it aside, if any."""
+    length, amount = F.length("line"), F.col(layout.amount_field)
     if layout.delimited:
-        misshapen = fields["fault"]
+        misshapen = F.col("fault")
     else:
         misshapen = F.when(length < sum(layout.widths), "short_line").when(length > sum(layout.widths), "long_line")
     unusable = (
-        F.when(fields[layout.id_field].isNull(), "missing_id")
+        F.when(F.isnull(layout.id_field), "missing_id")
         .when(amount.isNull(), "missing_amount")
         .when(is_malformed(amount), "malformed_amount")
     )
-    return F.coalesce(misshapen, unusable)
+    own_lines = lines.where(F.col("feed").isin([feed for feed, ledger in FEEDS.items() if ledger.layout == layout]))
+    # Dropping sound lines by a generator, unlike by a filter, keeps Spark from cutting each line once per test.
+    reason = F.explode(F.array_compact(F.array(F.coalesce(misshapen, unusable)))).alias("reason")
+    header_lines = F.lit(int(layout.delimited)).alias("header_lines")
+    checked = with_fields(own_lines, layout)
+    return checked.select("line_id", "delivery_id", "file_name", "line_text", reason, header_lines)
 
 
 def faulty_lines(archive: DeliveryArchive) -> DataFrame:
     """The faulty lines of every feed file's deliveries, each with its first fault and its place in the file.
 
-    All layouts are checked in one scan, and only line ids are sorted to find the places.
+    Only line ids are sorted to find the places.
     """
-    feeds_by_layout: dict[Layout, list[str]] = {}
-    for feed, ledger in FEEDS.items():
-        feeds_by_layout.setdefault(ledger.layout, []).append(feed)
-    feed = F.col("feed")
-    reason = F.coalesce(*(F.when(feed.isin(feeds), _first_fault(layout)) for layout, feeds in feeds_by_layout.items()))
-    checked = archive.records().join(archive.deliveries(), "delivery_id").withColumn("reason", reason)
+    lines = archive.records().join(archive.deliveries(), "delivery_id")
+    faulty = union_all(_check_lines(lines, layout) for layout in LAYOUTS)
     ids = archive.lines.select("delivery_id", "line_id", F.lit(1).alias("one"))
     places = look_back(ids, ["delivery_id"], ["line_id"], {"lines_before": "one"}).select("line_id", "lines_before")
-    header_lines = feed.isin([name for name, ledger in FEEDS.items() if ledger.layout.delimited]).cast("int")
-    return (
-        checked.where("reason IS NOT NULL")
-        .join(places, "line_id")
-        .withColumn("line_no", header_lines + F.col("lines_before") + 1)
-        .select(*QUARANTINE_SCHEMA)
-    )
+    placed = faulty.join(places, "line_id").withColumn("line_no", F.expr("header_lines + lines_before + 1"))
+    return placed.select(*QUARANTINE_SCHEMA)
 
 
 def quarantine_lines(archive: DeliveryArchive, table: str) -> DataFrame:

@@ -14,10 +14,16 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
+# A run is many short jobs with wide expressions, so building and compiling plans is worth saving on.
+SESSION_DEFAULTS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Return a session. Without arguments, everything comes from ``spark-submit``."""
-    builder = SparkSession.builder.appName("evenbooks").config(map=settings or {})
+    """Return a session. Without arguments, the cluster and its settings come from ``spark-submit``."""
+    builder = SparkSession.builder.appName("evenbooks").config(map=SESSION_DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

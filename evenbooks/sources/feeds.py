@@ -3,7 +3,6 @@
 import re
 from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,24 +67,26 @@ def describe_feed_files(files: DataFrame) -> DataFrame:
     )
 
 
-@cache
-def line_fields(layout: Layout) -> dict[str, Column]:
-    """How a described file's ``line`` gives each staging field, and the ``fault`` that forbids loading it."""
+def with_fields(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Add the staging fields of a described file's ``line``, and the ``fault`` that forbids loading it.
+
+    The line is cut in a step of its own, so that this happens once however often its pieces are used.
+    """
     line = F.col("line")
     if layout.delimited:
-        cells = text.split_fields(line, SEPARATOR)
-        fields = {name: text.unquote(F.get(cells, F.col("places")[place])) for place, name in enumerate(layout.fields)}
-        unreadable = (F.size(cells) > F.col("width")) | text.has_open_quote(line, SEPARATOR)
+        lines = lines.withColumn("cells", text.split_fields(line, SEPARATOR))
+        values = [text.unquote(F.expr(f"get(cells, places[{place}])")) for place in range(len(layout.fields))]
+        unreadable = (F.size("cells") > F.col("width")) | text.has_open_quote(line, SEPARATOR)
         fault = F.when(F.col(BAD_HEADER), BAD_HEADER).when(unreadable, BAD_RECORD)
     else:
-        fields = text.fixed_width_fields(line, dict(zip(layout.fields, layout.widths)))
-        fault = F.lit(None).cast("string")
-    return {**{name: text.null_if_word(field) for name, field in fields.items()}, "fault": fault}
+        values, fault = text.cut_by_widths(line, layout.widths), F.lit(None).cast("string")
+    cut = lines.withColumns({**dict(zip(layout.fields, values)), "fault": fault}).drop("cells")
+    return cut.withColumns({name: text.null_if_word(name) for name in layout.fields})
 
 
 def parse_lines(lines: DataFrame, ledger: Ledger) -> DataFrame:
     """The lines of a ledger's files with their staging fields and ``fault``. Nothing fails here."""
-    return lines.where(F.col("feed").isin(*ledger.feeds)).withColumns(line_fields(ledger.layout))
+    return with_fields(lines.where(F.col("feed").isin(*ledger.feeds)), ledger.layout)
 
 
 def read_feed_parts(spark: SparkSession, parts: Sequence[TextPart], ledger: Ledger) -> DataFrame:

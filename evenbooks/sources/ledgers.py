@@ -67,6 +67,8 @@ PROCESSOR = Layout(
     amount_field="txn_amt",
 )
 
+LAYOUTS = (CLEARING, BANK_RECORD, PROCESSOR)
+
 
 @dataclass(frozen=True)
 class Ledger:

@@ -19,8 +19,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.log.level": "ERROR",
     }
     session = build_session("local[*]", settings)
