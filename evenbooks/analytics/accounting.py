@@ -12,7 +12,7 @@ from evenbooks.plans.reconciliation import Reconciliation
 from evenbooks.plans.results import stage_totals
 from evenbooks.schema import BREAK, DATE, FLOW
 from evenbooks.sources.ledgers import BANK_RECORDS
-from evenbooks.sources.scratch import materialize
+from evenbooks.sources.scratch import pin
 from evenbooks.sources.tables import TableFolder, Tables
 
 # The steps from one ledger's total to the other's, and the stage whose amount each one is.
@@ -57,7 +57,7 @@ def monthly_outcomes(reconciliation: Reconciliation) -> DataFrame:
 def running_suspense(reconciliation: Reconciliation) -> DataFrame:
     """Each flow's unreconciled balance on every calendar day: primary breaks raise it, counterpart breaks lower it."""
     totals = reconciliation.totals()
-    moves = materialize(totals.select(FLOW, DATE, "primary_breaks_amount", "counterpart_breaks_amount"))
+    moves = pin(totals.select(FLOW, DATE, "primary_breaks_amount", "counterpart_breaks_amount"))
     first, last = (F.lit(day).cast("date") for day in moves.agg(F.min(DATE), F.max(DATE)).first())
     days = moves.select(FLOW).distinct().withColumn(DATE, calendar_days(first, last))
     raised, lowered = or_zero("primary_breaks_amount"), or_zero("counterpart_breaks_amount")

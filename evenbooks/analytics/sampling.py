@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from evenbooks.functions.amounts import money, whole_quotient
 from evenbooks.functions.times import month_of
 from evenbooks.operators.ordered import look_back
-from evenbooks.operators.skew import broadcast_if_small
 from evenbooks.plans.reconciliation import Reconciliation
 from evenbooks.schema import DATE, FLOW, MATCH_KEY
-from evenbooks.sources.scratch import materialize
+from evenbooks.sources.scratch import broadcast_if_small, materialize
 
 
 def monetary_unit_sample(reconciliation: Reconciliation, points: int = 60) -> DataFrame:

@@ -14,7 +14,7 @@ from evenbooks.plans.results import OUTCOME_STAGES, status_of_stage
 from evenbooks.schema import COUNTERPART, DATE, FLOW, MATCH_KEY
 from evenbooks.session import local_frame
 from evenbooks.sources.archive import DeliveryArchive
-from evenbooks.sources.ledgers import EBRV, LEDGERS
+from evenbooks.sources.ledgers import EBRV
 from evenbooks.sources.tables import TableFolder, Tables, union_all
 
 
@@ -88,10 +88,7 @@ def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = DeliveryArchive(before)
     reloaded = archive.complete_dates()
     kept = ~F.col(DATE).isin(reloaded)
-    after = {
-        ledger.table: before[ledger.table].where(kept).unionByName(archive.staging_rows(ledger, reloaded))
-        for ledger in LEDGERS
-    }
+    after = {name: before[name].where(kept).unionByName(new) for name, new in archive.staging_rows(reloaded).items()}
     return restated_results(before, after, reloaded)
 
 

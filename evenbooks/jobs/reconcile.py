@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from evenbooks.errors import MalformedAmountError
 from evenbooks.jobs.loading import load_complete_dates, restore_history
+from evenbooks.jobs.trace_index import indexed_traces
 from evenbooks.plans import results
-from evenbooks.plans.flows import BANK, STANDARD_FLOWS, Flow
+from evenbooks.plans.flows import BANK, STANDARD_FLOWS, Flow, screens_of
 from evenbooks.plans.reconciliation import Reconciliation
 from evenbooks.schema import DATE, FLOW
 from evenbooks.session import concurrently
 from evenbooks.sources.feeds import FeedFolder
-from evenbooks.sources.scratch import materialize
+from evenbooks.sources.ledgers import EBRA
+from evenbooks.sources.scratch import pin
 from evenbooks.sources.store import DatedTable, Store
 
 log = logging.getLogger(__name__)
@@ -41,7 +43,7 @@ def store_results(
     written one after the other; after a stop in between, run the same dates again.
     """
     flows = reconciliation.flows
-    count_sources = partial(materialize, results.source_totals(reconciliation.records()))
+    count_sources = partial(pin, results.source_totals(reconciliation.records()))
     sources, detail = concurrently(store.spark, [count_sources, reconciliation.detail])
     if strict:
         refuse_malformed(sources)
@@ -59,7 +61,7 @@ def store_results(
 
 def store_summary(reconciliation: Reconciliation, store: Store) -> int:
     """Replace only the summary, strictly. It needs counts alone, so no record is sorted."""
-    totals = materialize(reconciliation.totals())
+    totals = pin(reconciliation.totals())
     refuse_malformed(totals)
     summary = results.summary_rows(results.stack_stages(totals), reconciliation.flows)
     other_flows = ~F.col(FLOW).isin([flow.name for flow in reconciliation.flows])
@@ -80,8 +82,10 @@ def _dates_to_replace(reconciliation: Reconciliation, *tables: DatedTable) -> se
 def reconcile_dates(
     store: Store, dates: Collection[date], flows: Sequence[Flow] = STANDARD_FLOWS, resequence: bool = False
 ) -> WriteCounts:
-    """Reconcile staged dates strictly and replace their stored results."""
-    return store_results(Reconciliation(store.staged(), flows, dates, resequence), store)
+    """Reconcile staged dates strictly and replace their stored results, reading no other date that is indexed."""
+    history, index = store.staging[EBRA.table].read(), f"{store.folder}/test_traces"
+    screens = {screen: indexed_traces(history, screen, index) for screen in screens_of(flows)}
+    return store_results(Reconciliation(store.staged(dates), flows, dates, resequence, screens), store)
 
 
 def reload_and_rerun(store: Store, feeds: FeedFolder, flows: Sequence[Flow] = STANDARD_FLOWS) -> WriteCounts:

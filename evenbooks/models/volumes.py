@@ -9,7 +9,7 @@ from evenbooks.plans.normalize import normalize, standard_fields
 from evenbooks.plans.reconciliation import Reconciliation
 from evenbooks.schema import DATE, FLOW, PRIMARY
 from evenbooks.sources.ledgers import Ledger
-from evenbooks.sources.scratch import materialize
+from evenbooks.sources.scratch import pin
 from evenbooks.sources.tables import TableFolder, Tables, across_ledgers
 
 ASPECTS = ("amount", "code", "bank", "time")
@@ -33,7 +33,7 @@ def forecast_volumes(reconciliation: Reconciliation, days: int = HELD_OUT_DAYS,
     The forecast is a level times two factors, one for the weekday and one for the pay days at
     the turn of the month. The level follows recent days, whose weight halves every ``half_life``.
     """
-    volumes = materialize(reconciliation.records([PRIMARY]).groupBy(FLOW, DATE).agg(F.count("*").alias("actual")))
+    volumes = pin(reconciliation.records([PRIMARY]).groupBy(FLOW, DATE).agg(F.count("*").alias("actual")))
     first, last = volumes.agg(F.min(DATE), F.max(DATE)).first()
     known = ~is_held_out(last, days)
     calendar = calendar_days(F.lit(first).cast("date"), F.lit(last).cast("date"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenbooks.operators.ordered import cut_into_slices, look_back_across_slices
-from evenbooks.operators.skew import Sampler, explode_range, hot_keys, join_nulls_equal, split_by_keys
+from evenbooks.operators.skew import explode_range, join_nulls_equal, split_by_keys
 from evenbooks.schema import APPLIED, BREAK, COUNTERPART, MATCHED, ORPHAN, PRIMARY, REVERSAL, REVERSED
 
 SIDE_COUNTS = {"originals": PRIMARY, "reversals": REVERSAL, "postings": COUNTERPART}
@@ -67,20 +67,17 @@ def settle(counts: DataFrame, matchable: Column, resequence: bool = False) -> Da
 
 
 def classify(
-    records: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    resequence: bool = False,
-    sampler: Sampler | None = None,
+    records: DataFrame, keys: Sequence[str], order: Sequence[str], hot: DataFrame | None, resequence: bool = False
 ) -> DataFrame:
     """Give each record its occurrence number ``rn`` and its ``outcome``, in one shuffle.
 
     ``order`` decides which of several records under one key is the first. The result has
     only the key, ``side`` and ``order`` columns, so records that tie are interchangeable and
-    the result does not depend on the input's order.
+    the result does not depend on the input's order. ``hot`` is what
+    :func:`~evenbooks.operators.skew.hot_keys` says of the records.
     """
     records = records.select(*keys, "side", *order)
-    settled = settle(number_records(records, keys, order, sampler), all_present(keys), resequence)
+    settled = settle(number_records(records, keys, order, hot), all_present(keys), resequence)
     rn, cancelled, passed_over, matched = map(F.col, ("rn", "cancelled", "passed_over", "matched"))
     before_pairs = F.when(on_side(PRIMARY), cancelled).otherwise(passed_over)
     outcome = (
@@ -92,11 +89,8 @@ def classify(
     return settled.select(*records.columns, "rn", outcome.alias("outcome"))
 
 
-def number_records(
-    records: DataFrame, keys: Sequence[str], order: Sequence[str], sampler: Sampler | None = None
-) -> DataFrame:
+def number_records(records: DataFrame, keys: Sequence[str], order: Sequence[str], hot: DataFrame | None) -> DataFrame:
     """Add ``rn`` and the key's three counts to records of key, ``side`` and ``order`` columns."""
-    hot = hot_keys(records, keys, sampler)
     if hot is None:
         return _number_in_window(records, keys, order)
     usual, crowded = split_by_keys(records, hot)

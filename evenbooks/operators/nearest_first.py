@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from evenbooks.operators.ordered import look_back
 from evenbooks.operators.per_group import on_arrays
 from evenbooks.operators.runs import PAIRINGS, expand_pairings, gather_runs
-from evenbooks.operators.skew import broadcast_if_small, lookup, split_by_keys
+from evenbooks.operators.skew import lookup, split_by_keys
 from evenbooks.schema import COUNTERPART, PRIMARY
-from evenbooks.sources.scratch import materialize
+from evenbooks.sources.scratch import broadcast_if_small, materialize
 from evenbooks.sources.tables import union_all
 
 MAX_GROUP_RUNS = 200_000

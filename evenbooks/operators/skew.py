@@ -6,10 +6,10 @@ Usually there are none and they use the plain plan; otherwise only the hot keys
 second, spread-out path. Both paths are exact, so the sample decides speed and never results.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenbooks.session import task_count
@@ -22,37 +22,41 @@ HOT_TASK_SHARE = 0.5
 # How often the smallest hot key is expected to show up in the sample.
 SAMPLE_HITS = 100
 
-MAX_BROADCAST_ROWS = 200_000
 EXPLODE_BLOCK = 65_536
 
-# Draws a fraction of some rows more cheaply than sampling them would, by sampling what they are computed from.
-Sampler = Callable[[float], DataFrame]
 
+def sample_fraction(spark: SparkSession) -> float:
+    """The share of all rows that is enough to tell which keys are hot."""
+    return min(1.0, SAMPLE_HITS / _least_hot_rows(spark))
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], sampler: Sampler | None = None) -> DataFrame | None:
+
+def _least_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that would overload a task, ready to broadcast, or None if there are none.
 
-    Reads a thin sample of the key columns. At most ``tasks / HOT_TASK_SHARE`` keys are
-    returned, however large the input is.
+    At most ``tasks / HOT_TASK_SHARE`` keys are returned, however large the input is.
     """
-    spark = rows.sparkSession
-    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, SAMPLE_HITS / least_rows)
+    return hot_keys_in_sample(rows.select(*keys).sample(sample_fraction(rows.sparkSession), seed=0))
+
+
+def hot_keys_in_sample(sample: DataFrame) -> DataFrame | None:
+    """:func:`hot_keys` for a caller that has a cheaper way to draw :func:`sample_fraction` of the keys."""
+    spark, keys = sample.sparkSession, sample.columns
     most_keys = int(task_count(spark) / HOT_TASK_SHARE)
-    sample = sampler(fraction) if sampler else rows.select(*keys).sample(fraction, seed=0)
     largest = (
-        sample.groupingSets([list(keys), []], *keys)
+        sample.groupingSets([keys, []], *keys)
         .agg(F.count("*").alias("_hits"), (F.grouping_id() != 0).alias("_is_total"))
-        .where(F.col("_hits") >= least_rows * fraction)
+        .where(F.col("_hits") >= _least_hot_rows(spark) * sample_fraction(spark))
         .orderBy(F.desc("_hits"))
         .limit(most_keys + 1)
         .toArrow()
     )
     sample_size = pc.max(largest["_hits"]).as_py() or 0
     hot = largest.filter(~pc.field("_is_total") & (pc.field("_hits") >= sample_size / most_keys))
-    if hot.num_rows == 0:
-        return None
-    return F.broadcast(spark.createDataFrame(hot.select(list(keys)), rows.select(*keys).schema))
+    return F.broadcast(spark.createDataFrame(hot.select(keys), sample.schema)) if hot.num_rows else None
 
 
 def split_by_keys(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -82,17 +86,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return usual.join(table, keys, how).unionByName(crowded.join(hot_entries, keys, how))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute a join side once: as a broadcast if it has few rows, otherwise as a working table.
-
-    A working table is joined by a plain shuffle, whose skewed partitions Spark splits at run time.
-    """
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS:
-        return materialize(rows)
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
-
-
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """Repeat each row once per number from ``first`` to ``last``; long ranges go to many tasks."""
     blocks = rows.where(first <= last).select(

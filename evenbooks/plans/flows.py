@@ -119,6 +119,10 @@ class Flow:
         return cls(**{**settings, **sides, **fields})
 
 
+def screens_of(flows: Iterable[Flow]) -> set[Screen]:
+    return {screen for flow in flows for screen in flow.screens}
+
+
 def sql_text(value: str) -> str:
     """A string as a Spark SQL literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from evenbooks.operators import matching
 from evenbooks.operators.matching import has_outcome, on_side
+from evenbooks.operators.skew import hot_keys_in_sample, sample_fraction
 from evenbooks.plans import results
-from evenbooks.plans.flows import STANDARD_FLOWS, Flow, Screen
+from evenbooks.plans.flows import STANDARD_FLOWS, Flow, Screen, screens_of
 from evenbooks.plans.normalize import with_event_time
 from evenbooks.plans.routing import flow_records, routes_by_ledger
 from evenbooks.plans.screening import ScreenedTraces
 from evenbooks.schema import BREAK, COUNTERPART, DATE, DETAIL_SCHEMA, FLOW, MATCH_KEY, MATCHED, PRIMARY, ROW_KEY, SIDES
+from evenbooks.session import concurrently
 from evenbooks.sources.ledgers import EBRA, Ledger
 from evenbooks.sources.tables import TableFolder, Tables, union_all
 
@@ -69,10 +71,14 @@ class Reconciliation:
         """The same reconciliation with fewer flows, which then reads only their tables."""
         return replace(self, flows=[flow for flow in self.flows if wanted(flow)])
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.staging[self.flows[0].primary.ledger.table].sparkSession
+
     @cached_property
     def screens(self) -> Mapping[Screen, ScreenedTraces]:
         """The test traces. Unless they are known, they come from every staged date, reconciled or not."""
-        unknown = {screen for flow in self.flows for screen in flow.screens} - self.known_screens.keys()
+        unknown = screens_of(self.flows) - self.known_screens.keys()
         found = {screen: ScreenedTraces.find(self.staging[EBRA.table], screen) for screen in unknown}
         return {**self.known_screens, **found}
 
@@ -102,6 +108,15 @@ class Reconciliation:
             for ledger, routes in routes_by_ledger(self.flows, sides).items()
         )
 
+    def hot_keys(self, sides: Sequence[str] = SIDES) -> DataFrame | None:
+        """The match keys that would overload a task. Rows are sampled raw, and test traffic is not screened out."""
+        fraction = sample_fraction(self.spark)
+        sample = union_all(
+            flow_records(self.staged(ledger).sample(fraction, seed=0), routes, screens={})
+            for ledger, routes in routes_by_ledger(self.flows, sides).items()
+        )
+        return hot_keys_in_sample(sample.select(*SORT_KEY))
+
     def keys(self, sides: Sequence[str] = SIDES) -> DataFrame:
         """One row per match key, with how many of its records are in each state."""
         counts = matching.count_sides(self.records(sides), MATCH_KEY)
@@ -127,8 +142,8 @@ class Reconciliation:
         """
         needed = ["transaction_time" if name == "event_time" else name for name in fields]
         order = TIE_BREAK[: max((TIE_BREAK.index(name) + 1 for name in needed), default=0)]
-        sampler = partial(self._sample_records, sides)
-        classified = matching.classify(self.records(sides), SORT_KEY, order, self.resequence, sampler)
+        records, hot = concurrently(self.spark, [partial(self.records, sides), partial(self.hot_keys, sides)])
+        classified = matching.classify(records, SORT_KEY, order, hot, self.resequence)
         if "event_time" in fields:
             classified = with_event_time(classified)
         return classified.select(*ROW_KEY, "outcome", *fields)
@@ -149,8 +164,3 @@ class Reconciliation:
     def detail(self) -> DataFrame:
         """The detail table: one row per matched pair and per unmatched record."""
         return results.detail_rows(self.rows(*DETAIL_FIELDS), self.flows, SORT_KEY)
-
-    def _sample_records(self, sides: Sequence[str], fraction: float) -> DataFrame:
-        ledgers = routes_by_ledger(self.flows, sides)
-        thinned = {ledger.table: self.staged(ledger).sample(fraction, seed=0) for ledger in ledgers}
-        return Reconciliation(thinned, self.flows, known_screens=self.screens).records(sides)

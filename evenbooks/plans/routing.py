@@ -56,7 +56,10 @@ def first_flow_in_scope(routes: Sequence[Route]) -> Column:
 
 
 def take_routes(staged: DataFrame, routes: Sequence[Route], screens: Mapping[Screen, ScreenedTraces]) -> DataFrame:
-    """One raw row per staged row and route that has it in scope, tagged with flow and ``side``."""
+    """One raw row per staged row and route that has it in scope, tagged with flow and ``side``.
+
+    A route's screen is applied if ``screens`` has its traces.
+    """
     ledger = routes[0].side.ledger
     tags = (
         f"IF({route.side.scope}, named_struct('_route', {number}, '{FLOW}', {sql_text(route.flow)}, "
@@ -69,10 +72,11 @@ def take_routes(staged: DataFrame, routes: Sequence[Route], screens: Mapping[Scr
         .selectExpr("*", f"inline(array({', '.join(tags)}))")
         .where("_route IS NOT NULL")
     )
-    for screen in dict.fromkeys(route.side.screen for route in routes if route.side.screen):
-        screened = F.col("_route").isin([number for number, route in enumerate(routes) if route.side.screen == screen])
-        flagged = screens[screen].flag(routed, ledger.layout.id_field)
-        routed = flagged.where(~(screened & F.col("is_test"))).drop("is_test", "first_test_date")
+    for screen, traces in screens.items():
+        if screened := [number for number, route in enumerate(routes) if route.side.screen == screen]:
+            flagged = traces.flag(routed, ledger.layout.id_field)
+            routed = flagged.where(~(F.col("_route").isin(screened) & F.col("is_test")))
+            routed = routed.drop("is_test", "first_test_date")
     return routed
 
 

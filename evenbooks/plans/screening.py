@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenbooks.operators.skew import broadcast_if_small
 from evenbooks.plans.flows import Screen
 from evenbooks.schema import DATE
+from evenbooks.sources.scratch import broadcast_if_small
 
 
 def sent_by_originator(screen: Screen) -> Column:
@@ -28,9 +28,14 @@ class ScreenedTraces:
 
     @classmethod
     def find(cls, originals: DataFrame, screen: Screen) -> "ScreenedTraces":
+        """Search a raw log of originals."""
+        return cls.of(originals.where(sent_by_originator(screen)), screen)
+
+    @classmethod
+    def of(cls, tests: DataFrame, screen: Screen) -> "ScreenedTraces":
+        """Take the ``trace_id`` and business date of rows that are known to be the test originator's."""
         keys = ["trace_id", DATE] if screen.same_day else ["trace_id"]
-        traces = originals.where(sent_by_originator(screen)).groupBy(*keys).agg(F.min(DATE).alias("first_test_date"))
-        return cls(screen, broadcast_if_small(traces))
+        return cls(screen, broadcast_if_small(tests.groupBy(*keys).agg(F.min(DATE).alias("first_test_date"))))
 
     def flag(self, staged: DataFrame, trace: str = "trace_id") -> DataFrame:
         """Add ``is_test`` and ``first_test_date`` to raw staging rows.

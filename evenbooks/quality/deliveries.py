@@ -8,6 +8,7 @@ from evenbooks.functions.times import calendar_days
 from evenbooks.schema import DATE
 from evenbooks.sources.archive import DeliveryArchive
 from evenbooks.sources.ledgers import FEEDS
+from evenbooks.sources.scratch import broadcast_if_small
 
 
 def delivery_calendar(archive: DeliveryArchive) -> DataFrame:
@@ -65,7 +66,7 @@ def corrected_lines(archive: DeliveryArchive) -> DataFrame:
     lines = archive.records().selectExpr("delivery_id AS member", "line AS line_text")
     is_new = F.expr("member = delivery_id")
     return (
-        lines.join(members, "member")
+        lines.join(broadcast_if_small(members), "member")
         .groupBy("delivery_id", "line_text", "file_name", "previous_delivery_id")
         .agg(F.count_if(~is_new).alias("count_before"), F.count_if(is_new).alias("count_after"))
         .where("count_before <> count_after")

@@ -1,6 +1,6 @@
 """Checking every delivered line against its layout, and keeping the faulty ones in quarantine."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenbooks.functions.amounts import is_malformed
@@ -10,7 +10,7 @@ from evenbooks.sources.archive import DeliveryArchive
 from evenbooks.sources.feeds import with_fields
 from evenbooks.sources.filesystem import FileSystem
 from evenbooks.sources.ledgers import FEEDS, LAYOUTS, Layout
-from evenbooks.sources.scratch import scratch_folder
+from evenbooks.sources.scratch import broadcast_if_small, scratch_folder
 from evenbooks.sources.tables import union_all
 
 QUARANTINE_SCHEMA = {
@@ -48,7 +48,7 @@ def faulty_lines(archive: DeliveryArchive) -> DataFrame:
 
     Only line ids are sorted to find the places.
     """
-    lines = archive.records().join(archive.deliveries(), "delivery_id")
+    lines = archive.records().join(broadcast_if_small(archive.deliveries()), "delivery_id")
     faulty = union_all(_check_lines(lines, layout) for layout in LAYOUTS)
     ids = archive.lines.select("delivery_id", "line_id", F.lit(1).alias("one"))
     places = look_back(ids, ["delivery_id"], ["line_id"], {"lines_before": "one"}).select("line_id", "lines_before")

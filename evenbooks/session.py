@@ -28,8 +28,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use where work is spread out explicitly."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks to use where work is spread out explicitly: one per core, or the shuffle setting if higher."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from evenbooks.functions.lines import is_blank, without_line_ending
 from evenbooks.schema import DATE
 from evenbooks.sources.feeds import FeedFolder, describe_feed_files, parse_feed_name, parse_lines
-from evenbooks.sources.ledgers import FEEDS, Ledger
+from evenbooks.sources.ledgers import FEEDS, LEDGERS
 from evenbooks.sources.reports import ReportFolder
-from evenbooks.sources.scratch import scratch_folder
+from evenbooks.sources.scratch import broadcast_if_small, scratch_folder
 from evenbooks.sources.tables import TableFolder, Tables
 from evenbooks.sources.text_files import write_text_files
 
@@ -52,12 +52,13 @@ class DeliveryArchive:
         per_date = self.deliveries().where("is_current AND feed IS NOT NULL").groupBy(DATE).count()
         return sorted(day for day, files in per_date.collect() if files == len(FEEDS))
 
-    def staging_rows(self, ledger: Ledger, dates: Sequence[date]) -> DataFrame:
-        """What loading these dates' current deliveries would stage, read without writing files."""
+    def staging_rows(self, dates: Sequence[date]) -> dict[str, DataFrame]:
+        """What loading these dates' current deliveries would put in each staging table, read without writing files."""
         current = self.deliveries().where(F.col("is_current") & F.col(DATE).isin(list(dates)))
-        parsed = parse_lines(self.records().join(current, "delivery_id"), ledger)
-        is_loadable = F.assert_true(F.isnull("fault"), F.concat(F.lit("unloadable feed file "), "file_name"))
-        return parsed.where(is_loadable.isNull()).select(*ledger.schema)
+        lines = self.records().join(broadcast_if_small(current), "delivery_id")
+        is_loadable = F.assert_true(F.isnull("fault"), F.concat(F.lit("unloadable feed file "), "file_name")).isNull()
+        parsed = {ledger: parse_lines(lines, ledger).where(is_loadable) for ledger in LEDGERS}
+        return {ledger.table: rows.select(*ledger.schema) for ledger, rows in parsed.items()}
 
     def restore(self, chosen: Column | str = "is_current", folder: str | None = None) -> FeedFolder:
         """Write the chosen deliveries out under their own names, by default into a working folder."""

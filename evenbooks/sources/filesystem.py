@@ -96,26 +96,29 @@ class FileSystem:
         self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._settings).rename(old, new, options)
 
     def new_folder(self, prefix: str) -> str:
-        """Create a folder named ``prefix`` plus a random suffix, which is removed when the application ends."""
+        """Create a folder named ``prefix`` plus a random suffix."""
         path = f"{prefix}-{uuid4().hex}"
         self.make_folder(path)
+        return path
+
+    def folder_until_exit(self, prefix: str) -> str:
+        """A :meth:`new_folder` that is removed when the application ends."""
+        path = self.new_folder(prefix)
         self._fs.deleteOnExit(self._path(path))
         return path
 
     @contextmanager
     def temporary_folder(self, prefix: str) -> Iterator[str]:
-        """A :meth:`new_folder` that is removed as soon as the ``with`` block ends."""
+        """A :meth:`new_folder` that is removed when the ``with`` block ends."""
         path = self.new_folder(prefix)
         try:
             yield path
         finally:
             self._fs.delete(self._path(path), True)
-            self._fs.cancelDeleteOnExit(self._path(path))
 
     @contextmanager
     def recovery_folder(self, prefix: str) -> Iterator[str]:
-        """A new folder that is removed if the ``with`` block succeeds, and otherwise stays for a later run to use."""
-        path = f"{prefix}-{uuid4().hex}"
-        self.make_folder(path)
+        """A :meth:`new_folder` that is removed if the ``with`` block succeeds, and otherwise stays for a retry."""
+        path = self.new_folder(prefix)
         yield path
         self._fs.delete(self._path(path), True)

@@ -5,16 +5,39 @@ and removed when the application ends.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evenbooks.sources.filesystem import FileSystem
 
+MAX_PINNED_ROWS = 200_000
+
+# A property of the thread and those it starts, like a job group.
+_SCOPE_PROPERTY = "evenbooks.scratchScope"
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make an empty working folder and return its path."""
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY):
+        return FileSystem(spark, scope).new_folder(f"{scope}/{purpose}")
     shared = _shared_folder(spark)
-    return FileSystem(spark, shared).new_folder(f"{shared.rstrip('/')}/evenbooks-{purpose}")
+    return FileSystem(spark, shared).folder_until_exit(f"{shared}/evenbooks-{purpose}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the working folders made within a ``with`` block when it ends, for work that a stream repeats."""
+    context, shared = spark.sparkContext, _shared_folder(spark)
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with FileSystem(spark, shared).temporary_folder(f"{shared}/evenbooks-scope") as folder:
+        context.setLocalProperty(_SCOPE_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -25,10 +48,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute rows that are usually few once. Up to a bound they become part of the plan, beyond it a table."""
+    few = _if_few(rows)
+    return materialize(rows) if few is None else few
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """:func:`pin` one side of a join, and broadcast it if it is within the bound.
+
+    Beyond the bound it is joined by a plain shuffle, whose skewed partitions Spark splits at run time.
+    """
+    few = _if_few(rows)
+    return materialize(rows) if few is None else F.broadcast(few)
+
+
+def _if_few(rows: DataFrame) -> DataFrame | None:
+    head = rows.limit(MAX_PINNED_ROWS + 1).toArrow()
+    return rows.sparkSession.createDataFrame(head, rows.schema) if head.num_rows <= MAX_PINNED_ROWS else None
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
-        return configured
+        return configured.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return tempfile.gettempdir()

@@ -121,9 +121,10 @@ class Store:
         """Recreate the staging and result tables without rows, whether or not they exist."""
         concurrently(self.spark, [table.reset for table in self.tables.values()])
 
-    def staged(self) -> dict[str, DataFrame]:
-        """The staging tables as they are now."""
-        return dict(zip(self.staging, concurrently(self.spark, [table.read for table in self.staging.values()])))
+    def staged(self, dates: Collection[date] | None = None) -> dict[str, DataFrame]:
+        """The staging tables as they are now, on some dates or on all."""
+        reads = [partial(table.read, dates) for table in self.staging.values()]
+        return dict(zip(self.staging, concurrently(self.spark, reads)))
 
     def import_staging(self, tables: Tables, ledgers: Iterable[Ledger] = LEDGERS) -> None:
         """Take over staging tables from elsewhere, in place of the dates that they hold."""

@@ -24,7 +24,8 @@ NUMBERED_KEY = [*MATCH_KEY, "rn"]
 def numbered_records(reconciliation: Reconciliation) -> DataFrame:
     """Every in-scope record with its occurrence number among those of its side and match key."""
     records = reconciliation.records().select(*SORT_KEY, "side", *DETAIL_FIELDS)
-    return number_records(records, SORT_KEY, DETAIL_FIELDS).select(*ROW_KEY, *DETAIL_FIELDS)
+    numbered = number_records(records, SORT_KEY, DETAIL_FIELDS, reconciliation.hot_keys())
+    return numbered.select(*ROW_KEY, *DETAIL_FIELDS)
 
 
 @dataclass(frozen=True)

@@ -31,7 +31,7 @@ from evenbooks.sources.scratch import scratch_folder
 from evenbooks.sources.store import DatedTable
 from evenbooks.sources.tables import TableFolder, Tables
 from evenbooks.streaming.replay import replay_staging
-from evenbooks.streaming.running import Upsert
+from evenbooks.streaming.running import Upsert, first_sightings
 
 UNSCREENED_FLOWS = tuple(flow for flow in STANDARD_FLOWS if not flow.screens)
 
@@ -139,21 +139,22 @@ def watch_replays(streams: Tables, checkpoint: str, table: DatedTable) -> DataSt
 def watch_reversals(streams: Tables, checkpoint: str, table: str, max_hours: int = 72) -> DataStreamWriter:
     """Append a link for each reversal and each original of its id and amount in the ``max_hours`` before it.
 
-    The join also matches on a period of that length, in which an original stands twice: in
-    its own and the next. So a key that recurs all year is spread over many tasks, and is
-    compared only with what is near it in time.
+    The join also matches on a period of that length, in which a reversal stands twice: in
+    its own and the one before. So a key that recurs all year is spread over many tasks, and
+    is compared only with what is near it in time.
     """
 
     def messages(ledger: Ledger, time: str) -> DataFrame:
         raw = streams[ledger.table].where(approved_messages(ledger))
         approved = normalize(raw, ledger, "id", "amount", "event_time")
         period = whole_quotient(epoch_seconds(F.col("event_time")), F.lit(max_hours * 3600))
-        distinct = approved.dropna().where(non_empty("id")).dropDuplicates()
+        distinct = first_sightings(approved.dropna().where(non_empty("id")))
         return distinct.withColumn("period", period).withColumnRenamed("event_time", time)
 
-    originals = messages(EBRA, "original_time").withColumn("period", F.expr("explode(array(period, period + 1))"))
+    originals = messages(EBRA, "original_time")
+    reversals = messages(EBRV, "reversal_time").withColumn("period", F.expr("explode(array(period - 1, period))"))
     links = (
-        originals.join(messages(EBRV, "reversal_time"), ["id", "amount", "period"])
+        originals.join(reversals, ["id", "amount", "period"])
         .withColumn("minutes_apart", minutes_between(F.col("original_time"), F.col("reversal_time")))
         .where(F.col("minutes_apart").between(0, max_hours * 60))
     )

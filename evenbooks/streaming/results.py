@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from evenbooks.jobs.reconcile import store_results
-from evenbooks.plans.flows import STANDARD_FLOWS, Flow
+from evenbooks.plans.flows import STANDARD_FLOWS, Flow, screens_of
 from evenbooks.plans.reconciliation import Reconciliation
 from evenbooks.plans.screening import ScreenedTraces, sent_by_originator
 from evenbooks.schema import DATE
 from evenbooks.sources.ledgers import EBRA, LEDGERS
+from evenbooks.sources.scratch import scratch_scope
 from evenbooks.sources.store import Store
 from evenbooks.sources.tables import TableFolder, Tables, union_all
 from evenbooks.streaming.replay import replay_staging
@@ -43,7 +44,7 @@ class _Refresh:
     flows: Sequence[Flow]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        screens = {screen for flow in self.flows for screen in flow.screens}
+        screens = screens_of(self.flows)
         # The test originator's rows get a partition of their own, so finding its traces reads only them.
         by_originator = F.array_contains(F.array(F.lit(False), *map(sent_by_originator, screens)), True)
         marked = batch.withColumn("origin", F.when(by_originator, "test").otherwise("customer"))
@@ -66,7 +67,8 @@ class _Refresh:
             before = ScreenedTraces.find(tests.where(F.col("batch") < batch_id), screen)
             if batch_id > 0 and now.traces.count() > before.traces.count():
                 dates |= self._newly_screened_dates(staging, before, now)
-        store_results(Reconciliation(staging, self.flows, dates, known_screens=traces), self.store, strict=False)
+        with scratch_scope(self.store.spark):
+            store_results(Reconciliation(staging, self.flows, dates, known_screens=traces), self.store, strict=False)
 
     def _newly_screened_dates(self, staging: Tables, before: ScreenedTraces, now: ScreenedTraces) -> set[date]:
         """The dates with a row that passed the earlier test traces and fails the present ones."""

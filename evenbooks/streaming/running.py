@@ -5,15 +5,18 @@ resume with the batch that was in progress, and every sink here gives the same t
 batch is applied twice, so a stop loses and doubles nothing.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from threading import Lock
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from evenbooks.operators.per_group import ship_with_tasks
 from evenbooks.schema import ddl
+from evenbooks.session import task_count
 from evenbooks.sources.filesystem import FileSystem
 from evenbooks.sources.ledgers import LEDGERS, Ledger
 from evenbooks.sources.store import DatedTable
@@ -40,12 +43,28 @@ def staging_streams(spark: SparkSession, inbox: str, ledgers: Iterable[Ledger] =
     return streams
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """A stream without repeated rows.
+
+    Spark's own deduplication shuffles every copy of a row to one task, so each task first drops
+    the copies within its own Arrow batches.
+    """
+    ship_with_tasks()
+    return stream.mapInArrow(_distinct_within_batches, stream.schema).dropDuplicates()
+
+
+def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def start(spark: SparkSession, job: DataStreamWriter, **trigger: Any) -> StreamingQuery:
-    """Start a job with :data:`STATE_DEFAULTS`, unless the session has settings of its own for them."""
+    """Start a job with :data:`STATE_DEFAULTS` and a state store per core, unless the session says otherwise."""
     with _starting:
-        unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        defaults = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(task_count(spark))}
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, STATE_DEFAULTS[name])
+            spark.conf.set(name, defaults[name])
         try:
             return job.trigger(**trigger).start()
         finally:

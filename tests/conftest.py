@@ -6,6 +6,7 @@ import pytest
 from evenbooks.catalog import all_queries
 from evenbooks.operators import skew
 from evenbooks.session import build_session
+from evenbooks.sources import scratch
 from evenbooks.sources.store import Store
 from tests.support.tangled import write_tables, write_tangled_tables
 
@@ -65,7 +66,7 @@ def everything_hot(spark):
     spark.conf.set(skew.HOT_KEY_ROWS_SETTING, "4")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "HOT_TASK_SHARE", 0.001)
-        patch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
+        patch.setattr(scratch, "MAX_PINNED_ROWS", 1)
         patch.setattr(skew, "EXPLODE_BLOCK", 2)
         yield
     spark.conf.unset(skew.HOT_KEY_ROWS_SETTING)

@@ -57,7 +57,7 @@ def test_every_small_mix_of_originals_reversals_and_postings(spark, resequence):
             expected.append((str(counts), "counterpart", rn, "matched" if rn in number.values() else "break"))
     expected += [(None, "primary", 1, "break"), (None, "reversal", 1, "orphan"), (None, "counterpart", 1, "break")]
     records = local_frame(spark, [row[:2] for row in expected], "key string, side string")
-    assert_same_rows(classify(records, ["key"], [], resequence), expected)
+    assert_same_rows(classify(records, ["key"], order=[], hot=None, resequence=resequence), expected)
 
 
 def test_detail_and_summary_of_a_match_and_a_break(spark):

@@ -9,7 +9,9 @@ from evenbooks.operators.matching import classify
 from evenbooks.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys
 from evenbooks.plans.flows import BANK
 from evenbooks.plans.reconciliation import Reconciliation
-from evenbooks.sources.scratch import materialize
+from evenbooks.session import concurrently
+from evenbooks.sources.filesystem import FileSystem
+from evenbooks.sources.scratch import materialize, scratch_scope
 from tests.support.compare import plan_of, rows
 from tests.support.records import DAY, NEXT_DAY, original, staging_of
 
@@ -61,7 +63,8 @@ def test_no_task_gets_a_hot_keys_rows_whole(spark, configure, payload):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     size, side = 900_000, "IF(id % 2 = 0, 'primary', 'counterpart') AS side"
     records = spark.range(size).selectExpr("IF(id % 3 = 0, -1, id) AS key", side, f"{payload} AS payload")
-    hot = classify(records, ["key"], ["payload"]).withColumn("task", F.spark_partition_id()).where("key = -1")
+    classified = classify(records, ["key"], ["payload"], hot_keys(records, ["key"]))
+    hot = classified.withColumn("task", F.spark_partition_id()).where("key = -1")
     per_task = rows(hot.groupBy("task").agg(F.count_if(F.expr("outcome = 'matched'")), F.sum("rn")))
     assert sum(matched for _, matched, _ in per_task) == size // 3
     assert sum(numbers for _, _, numbers in per_task) == size // 6 * (size // 6 + 1)
@@ -71,3 +74,12 @@ def test_no_task_gets_a_hot_keys_rows_whole(spark, configure, payload):
 def test_working_tables_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_scope_removes_only_the_working_tables_made_within_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, [lambda: materialize(spark.range(3))])
+    files = FileSystem(spark, outside.inputFiles()[0])
+    assert all(map(files.exists, outside.inputFiles()))
+    assert not any(map(files.exists, inside.inputFiles()))

@@ -7,7 +7,7 @@ import pytest
 from evenbooks.errors import MalformedAmountError, MissingFeedError
 from evenbooks.jobs.backfill import close_date, run_backfill
 from evenbooks.jobs.provisional import reconcile_provisionally
-from evenbooks.jobs.reconcile import store_results, store_summary
+from evenbooks.jobs.reconcile import reconcile_dates, store_results, store_summary
 from evenbooks.plans.flows import BANK
 from evenbooks.plans.reconciliation import Reconciliation
 from evenbooks.sources.feeds import FeedFolder
@@ -18,6 +18,8 @@ from tests.support.records import (
     DAY,
     HEADER,
     NEXT_DAY,
+    OUTGOING,
+    TESTER,
     bank_record,
     line_of,
     original,
@@ -111,6 +113,20 @@ def test_stages_run_one_at_a_time_and_a_close_leaves_other_dates_alone(spark, st
     assert not any(table.dates() for table in store.tables.values())
 
 
+def test_test_traces_of_other_dates_come_from_the_index_until_those_dates_are_reloaded(spark, store):
+    transfers = [original(n, day=NEXT_DAY, **OUTGOING) for n in (1, 2)]
+    store.import_staging(staging_of(spark, original(1, **TESTER), *transfers))
+    reconcile_dates(store, [NEXT_DAY])
+    assert stored_ids(store) == ["2"]
+    for path in files_of(store.folder, DAY):
+        path.write_bytes(b"corrupted on purpose, so that reading it would fail")
+    reconcile_dates(store, [NEXT_DAY])
+    assert stored_ids(store) == ["2"]
+    store.import_staging(staging_of(spark, original(2, **TESTER)))
+    reconcile_dates(store, [NEXT_DAY])
+    assert stored_ids(store) == ["1"]
+
+
 def test_a_provisional_run_keeps_what_it_sets_aside(spark, store, tmp_path):
     bad_amount, declined = line_of(original(2, "12.5")), line_of(original(3, "ABC", response_code="051"))
     write_file(tmp_path / f"EBRA_C1_{DAY}.txt", line_of(original(1)), bad_amount, declined)
