@@ -35,7 +35,11 @@ STREAMING_JOBS = ("ingest", "results", "open_items", "hourly_totals", "replay_al
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Faulty input is reported in a line and gives exit status 1."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    for stage, folder in (("load", "feeds"), ("export", "reports")):
+        if getattr(args, stage, False) and not getattr(args, folder):
+            parser.error(f"give --{folder} or --no-{stage}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("evenbooks").setLevel(logging.INFO)
     try:

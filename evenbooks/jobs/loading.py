@@ -14,7 +14,7 @@ from evenbooks.plans.normalize import normalize
 from evenbooks.schema import DATE
 from evenbooks.session import concurrently
 from evenbooks.sources.archive import DeliveryArchive
-from evenbooks.sources.feeds import FeedFolder, find_faults
+from evenbooks.sources.feeds import FeedFolder, check_processor_parts, read_feed_parts
 from evenbooks.sources.ledgers import BANK_RECORDS, CLEARING_LOGS, LEDGERS, SCTEF, Ledger
 from evenbooks.sources.store import Store
 from evenbooks.sources.tables import TableFolder, Tables, across_ledgers
@@ -29,12 +29,15 @@ def stage_files(
 
     An unloadable file stops the load before any table has changed.
     """
-    faults = find_faults(store.spark, feeds.parts(SCTEF, dates)) if SCTEF in ledgers else {}
-    if faults:
-        raise UnloadableFeedError({part.file_name: fault for part, fault in faults.items()})
+    parts = {ledger: feeds.parts(ledger, dates) for ledger in ledgers}
+    if SCTEF in parts:
+        parts[SCTEF] = check_processor_parts(store.spark, parts[SCTEF])
+        if faults := {part.file_name: part.finding for part in parts[SCTEF] if part.finding}:
+            raise UnloadableFeedError(faults)
 
     def stage(ledger: Ledger) -> int:
-        return store.staging[ledger.table].replace(feeds.read(ledger, dates), dates, clustered=True)
+        rows = read_feed_parts(store.spark, parts[ledger], ledger)
+        return store.staging[ledger.table].replace(rows, dates, clustered=True)
 
     counts = concurrently(store.spark, [partial(stage, ledger) for ledger in ledgers])
     loaded = {ledger.table: count for ledger, count in zip(ledgers, counts)}

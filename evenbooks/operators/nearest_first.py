@@ -27,7 +27,7 @@ from evenbooks.operators.per_group import on_arrays
 from evenbooks.operators.runs import PAIRINGS, expand_pairings, gather_runs
 from evenbooks.operators.skew import lookup, split_by_keys
 from evenbooks.schema import COUNTERPART, PRIMARY
-from evenbooks.sources.scratch import broadcast_if_small, materialize
+from evenbooks.sources.scratch import broadcast_if_small, materialize, pin
 from evenbooks.sources.tables import union_all
 
 MAX_GROUP_RUNS = 200_000
@@ -55,8 +55,8 @@ def pair_nearest_first(
     solved = []
     for attempt in count():
         runs = materialize(runs)
-        large = broadcast_if_small(runs.groupBy(*keys).count().where(F.col("count") > max_runs).select(*keys))
-        small, crowded = (runs, None) if large.isEmpty() else split_by_keys(runs, large)
+        large = pin(runs.groupBy(*keys).count().where(F.col("count") > max_runs).select(*keys))
+        small, crowded = (runs, None) if large.isEmpty() else split_by_keys(runs, broadcast_if_small(large))
         solved.append(solve(small.withColumn("doubtful", F.lit(False)), keys))
         if crowded is None:
             return expand_pairings(union_all(solved), keys, F.col("solution.pairings"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from evenbooks.plans.flows import Screen
 from evenbooks.schema import DATE
-from evenbooks.sources.scratch import broadcast_if_small
+from evenbooks.sources.scratch import broadcast_if_small, pin
 
 
 def sent_by_originator(screen: Screen) -> Column:
@@ -35,7 +35,7 @@ class ScreenedTraces:
     def of(cls, tests: DataFrame, screen: Screen) -> "ScreenedTraces":
         """Take the ``trace_id`` and business date of rows that are known to be the test originator's."""
         keys = ["trace_id", DATE] if screen.same_day else ["trace_id"]
-        return cls(screen, broadcast_if_small(tests.groupBy(*keys).agg(F.min(DATE).alias("first_test_date"))))
+        return cls(screen, pin(tests.groupBy(*keys).agg(F.min(DATE).alias("first_test_date"))))
 
     def flag(self, staged: DataFrame, trace: str = "trace_id") -> DataFrame:
         """Add ``is_test`` and ``first_test_date`` to raw staging rows.
@@ -49,7 +49,7 @@ class ScreenedTraces:
             | (F.isnull(trace) & self._in_force(self.traces))
             | self._in_force(self.traces.where("trace_id IS NULL"))
         )
-        listed = self.traces.withColumnRenamed("trace_id", trace)
+        listed = broadcast_if_small(self.traces).withColumnRenamed("trace_id", trace)
         return staged.join(listed, keys, "left").withColumn("is_test", is_test)
 
     def _in_force(self, traces: DataFrame) -> Column:

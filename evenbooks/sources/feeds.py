@@ -11,7 +11,7 @@ from evenbooks.functions import lines as text
 from evenbooks.schema import DATE
 from evenbooks.sources.filesystem import FileSystem
 from evenbooks.sources.ledgers import FEEDS, LEDGERS, PROCESSOR, SCTEF, Layout, Ledger
-from evenbooks.sources.text_files import TextPart, catalog_of, parts_of, read_lines
+from evenbooks.sources.text_files import TextPart, catalog_of, inspect_parts, parts_of, read_lines
 
 SEPARATOR = ";"
 # The two header names that the processor spells with a space.
@@ -67,6 +67,11 @@ def describe_feed_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _record_fault(cells: Column) -> Column:
+    unreadable = (F.size(cells) > F.col("width")) | text.has_open_quote(F.col("line"), SEPARATOR)
+    return F.when(F.col(BAD_HEADER), BAD_HEADER).when(unreadable, BAD_RECORD)
+
+
 def with_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the staging fields of a described file's ``line``, and the ``fault`` that forbids loading it.
 
@@ -76,8 +81,7 @@ def with_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     if layout.delimited:
         lines = lines.withColumn("cells", text.split_fields(line, SEPARATOR))
         values = [text.unquote(F.expr(f"get(cells, places[{place}])")) for place in range(len(layout.fields))]
-        unreadable = (F.size("cells") > F.col("width")) | text.has_open_quote(line, SEPARATOR)
-        fault = F.when(F.col(BAD_HEADER), BAD_HEADER).when(unreadable, BAD_RECORD)
+        fault = _record_fault(F.col("cells"))
     else:
         values, fault = text.cut_by_widths(line, layout.widths), F.lit(None).cast("string")
     cut = lines.withColumns({**dict(zip(layout.fields, values)), "fault": fault}).drop("cells")
@@ -94,15 +98,15 @@ def read_feed_parts(spark: SparkSession, parts: Sequence[TextPart], ledger: Ledg
     return parse_lines(read_lines(parts, describe_feed_files(catalog_of(spark, parts))), ledger)
 
 
-def find_faults(spark: SparkSession, parts: Sequence[TextPart]) -> dict[TextPart, str]:
-    """The processor files that cannot be loaded, and why. A bad header counts even without lines."""
+def check_processor_parts(spark: SparkSession, parts: Sequence[TextPart]) -> list[TextPart]:
+    """The processor's files, each with the fault that forbids loading it as its ``finding``.
+
+    A bad header counts even in a file without lines.
+    """
     catalog = describe_feed_files(catalog_of(spark, parts))
-    faults = {uri: BAD_HEADER for (uri,) in catalog.where(BAD_HEADER).select("uri").collect()}
-    readable = [part for part in parts if part.uri not in faults]
-    if readable:
-        faulty_lines = parse_lines(read_lines(readable, catalog), SCTEF).where("fault IS NOT NULL")
-        faults.update(faulty_lines.select("uri", "fault").distinct().collect())
-    return {part: faults[part.uri] for part in parts if part.uri in faults}
+    bad_headers = {uri for (uri,) in catalog.where(BAD_HEADER).select("uri").collect()}
+    checked = inspect_parts(parts, catalog, _record_fault(text.split_fields(F.col("line"), SEPARATOR)))
+    return [part._replace(finding=BAD_HEADER) if part.uri in bad_headers else part for part in checked]
 
 
 class FeedFolder:

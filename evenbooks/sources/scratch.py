@@ -50,8 +50,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def pin(rows: DataFrame) -> DataFrame:
     """Compute rows that are usually few once. Up to a bound they become part of the plan, beyond it a table."""
-    few = _if_few(rows)
-    return materialize(rows) if few is None else few
+    if rows.isLocal():
+        return rows
+    head = rows.limit(MAX_PINNED_ROWS + 1).toArrow()
+    if head.num_rows > MAX_PINNED_ROWS:
+        return materialize(rows)
+    return rows.sparkSession.createDataFrame(head, rows.schema)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -59,13 +63,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Beyond the bound it is joined by a plain shuffle, whose skewed partitions Spark splits at run time.
     """
-    few = _if_few(rows)
-    return materialize(rows) if few is None else F.broadcast(few)
-
-
-def _if_few(rows: DataFrame) -> DataFrame | None:
-    head = rows.limit(MAX_PINNED_ROWS + 1).toArrow()
-    return rows.sparkSession.createDataFrame(head, rows.schema) if head.num_rows <= MAX_PINNED_ROWS else None
+    pinned = pin(rows)
+    return F.broadcast(pinned) if pinned.isLocal() else pinned
 
 
 def _shared_folder(spark: SparkSession) -> str:

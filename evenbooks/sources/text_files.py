@@ -10,34 +10,30 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenbooks.functions.lines import BYTE_ORDER_MARK, is_blank, without_line_ending
+from evenbooks.functions.lines import is_blank, without_line_ending
+from evenbooks.operators.skew import explode_range
 from evenbooks.session import concurrently, local_frame, task_count
 from evenbooks.sources.filesystem import Entry, FileSystem, is_hidden
-from evenbooks.sources.tables import union_all
 
 MAX_FILE_LINES_SETTING = "spark.evenbooks.maxFileLines"
 DEFAULT_MAX_FILE_LINES = 5_000_000
 
-# Only the CSV reader can skip each file's header and still split the file among tasks. With two
-# Unicode noncharacters as separator and quote, it hands over every other line untouched.
-_WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": chr(0xFDD0), "quote": chr(0xFDD1)}
-_CONTROL_CHARACTERS = "".join(map(chr, range(33)))
-
 
 class TextPart(NamedTuple):
-    """A physical file, the name under which it is known, and its header line if it has one."""
+    """A physical file, the name under which it is known, and its header line if it has one.
+
+    :func:`inspect_parts` fills in the ``finding``, and says whether the header's text may recur as a record.
+    """
 
     file_name: str
     path: str
     uri: str
     header_line: str | None = None
-
-    @property
-    def has_header(self) -> bool:
-        return bool((self.header_line or "").removeprefix(BYTE_ORDER_MARK).strip(_CONTROL_CHARACTERS))
+    finding: str | None = None
+    may_repeat_header: bool = True
 
     @property
     def literal_path(self) -> str:
@@ -47,34 +43,53 @@ class TextPart(NamedTuple):
 
 def parts_of(fs: FileSystem, entry: Entry, headed: bool) -> list[TextPart]:
     """The physical files behind a listed name, with their first lines if they are ``headed``."""
-    inside = fs.entries(entry.path) if entry.is_folder else None
-    paths = [entry.path] if inside is None else [e.path for e in inside if not e.is_folder and not is_hidden(e.name)]
-    return [
-        TextPart(entry.name, path, fs.uri(path), fs.first_line(path).decode(errors="replace") if headed else None)
-        for path in paths
-    ]
+
+    def part(path: str) -> TextPart:
+        header = fs.first_line(path).decode("utf-8-sig", errors="replace") if headed else None
+        return TextPart(entry.name, path, fs.uri(path), header)
+
+    if not entry.is_folder:
+        return [part(entry.path)]
+    return [part(inner.path) for inner in fs.entries(entry.path) if not inner.is_folder and not is_hidden(inner.name)]
 
 
 def catalog_of(spark: SparkSession, parts: Iterable[TextPart]) -> DataFrame:
     """The parts as a DataFrame, on which whatever holds for a whole file is worked out once."""
-    return local_frame(spark, parts, "file_name string, path string, uri string, header_line string").drop("path")
+    listed = [(part.uri, part.file_name, part.header_line) for part in parts]
+    return local_frame(spark, listed, "uri string, file_name string, header_line string")
 
 
 def read_lines(parts: Sequence[TextPart], catalog: DataFrame) -> DataFrame:
     """Every non-blank ``line`` after the header, with its file's columns from ``catalog``.
 
-    The catalog has one row for each of ``parts``, so it is broadcast and lines are not shuffled.
+    The catalog has one row per part, so it is broadcast and lines are not shuffled. A task
+    cannot tell which line is a file's first, so the header is known by its text. Where that
+    text recurs, as in a file that was appended to itself, the further copies are put back.
     """
-    spark = catalog.sparkSession
-    headed = [part.literal_path for part in parts if part.has_header]
-    bare = [part.literal_path for part in parts if not part.has_header]
-    scans = [spark.read.csv(headed, schema="value string", **_WHOLE_LINES)] if headed else []
-    scans += [spark.read.text(bare, lineSep="\n")] if bare else []
-    if not scans:
-        return catalog.withColumn("line", F.lit(None).cast("string"))
-    columns = (F.col("_metadata.file_path").alias("uri"), without_line_ending(F.col("value")).alias("line"))
-    lines = union_all(scan.select(*columns) for scan in scans).where(~is_blank(F.col("line")))
-    return with_file_columns(lines, catalog)
+    records = _scan(parts, catalog).where("NOT is_header").drop("is_header")
+    doubtful = [part for part in parts if part.header_line and part.may_repeat_header]
+    if not doubtful:
+        return records
+    copies = _scan(doubtful, catalog).where("is_header").groupBy("uri", "line").count()
+    repeats = explode_range(copies, F.lit(2), F.col("count"), "copy").select("uri", "line")
+    return records.unionByName(with_file_columns(repeats, catalog))
+
+
+def inspect_parts(parts: Sequence[TextPart], catalog: DataFrame, finding: Column) -> list[TextPart]:
+    """Look at every line once, and note on each part any ``finding`` and whether its header recurs."""
+    per_part = _scan(parts, catalog).groupBy("uri").agg(
+        F.max(finding).alias("finding"), (F.count_if("is_header") > 1).alias("repeats")
+    )
+    found = {uri: (text, repeats) for uri, text, repeats in per_part.where("finding IS NOT NULL OR repeats").collect()}
+    notes = (found.get(part.uri, (None, False)) for part in parts)
+    return [part._replace(finding=text, may_repeat_header=repeats) for part, (text, repeats) in zip(parts, notes)]
+
+
+def _scan(parts: Sequence[TextPart], catalog: DataFrame) -> DataFrame:
+    text = catalog.sparkSession.read.text([part.literal_path for part in parts], lineSep="\n")
+    lines = text.select(F.col("_metadata.file_path").alias("uri"), without_line_ending(F.col("value")).alias("line"))
+    is_header = F.col("line").eqNullSafe(without_line_ending(F.col("header_line")))
+    return with_file_columns(lines.where(~is_blank(F.col("line"))), catalog).withColumn("is_header", is_header)
 
 
 def with_file_columns(rows: DataFrame, catalog: DataFrame) -> DataFrame:

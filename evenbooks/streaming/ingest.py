@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,9 +19,9 @@ from evenbooks.functions.amounts import or_zero, sum_amounts
 from evenbooks.plans.normalize import normalize_all
 from evenbooks.session import concurrently, local_frame
 from evenbooks.sources.archive import DeliveryArchive
-from evenbooks.sources.feeds import find_faults, parse_feed_name, read_feed_parts
+from evenbooks.sources.feeds import check_processor_parts, parse_feed_name, read_feed_parts
 from evenbooks.sources.filesystem import FileSystem
-from evenbooks.sources.ledgers import LEDGERS, Ledger
+from evenbooks.sources.ledgers import LEDGERS, SCTEF, Ledger
 from evenbooks.sources.scratch import scratch_folder
 from evenbooks.sources.store import Store
 from evenbooks.sources.text_files import TextPart, parts_of
@@ -76,16 +76,10 @@ class _Stage:
         spark = self.store.spark
         receipts = [receipt for receipt in batch.collect() if parse_feed_name(receipt.file_name)]
         touched: dict[Ledger, set[date]] = {}
-        delivery_of: dict[TextPart, int] = {}
-        for delivery_id, file_name, _ in receipts:
-            ledger, day = parse_feed_name(file_name)
+        for receipt in receipts:
+            ledger, day = parse_feed_name(receipt.file_name)
             touched.setdefault(ledger, set()).add(day)
-            if ledger.layout.delimited:
-                delivery_of.update(dict.fromkeys(self._parts(ledger, [(file_name, delivery_id)]), delivery_id))
-        faults = {}
-        for part, fault in find_faults(spark, list(delivery_of)).items():
-            log.warning("rejected delivery %d of %s: %s", delivery_of[part], part.file_name, fault)
-            faults[delivery_of[part]] = fault
+        faults = self._faults([receipt for receipt in receipts if parse_feed_name(receipt.file_name)[0] == SCTEF])
         judged = [(*receipt, faults.get(receipt.delivery_id)) for receipt in receipts]
         verdicts = local_frame(spark, judged, VERDICT_SCHEMA)
         verdicts.write.parquet(f"{self.store.folder}/deliveries/batch={batch_id}", mode="overwrite")
@@ -94,6 +88,17 @@ class _Stage:
         in_force = dict(files_in_force(self.store).where(F.col("file_name").isin(names)).drop("rejected").collect())
         concurrently(spark, [partial(self._restage, ledger, dates, in_force) for ledger, dates in touched.items()])
 
+    def _faults(self, extracts: Sequence[Row]) -> dict[int, str]:
+        """The fault of each of the processor's deliveries that has one. Fixed-width files always load."""
+        listed = [(part, number) for number, name, _ in extracts for part in self._parts(SCTEF, [(name, number)])]
+        checked = check_processor_parts(self.store.spark, [part for part, _ in listed])
+        faults = {}
+        for part, (_, delivery_id) in zip(checked, listed):
+            if part.finding:
+                log.warning("rejected delivery %d of %s: %s", delivery_id, part.file_name, part.finding)
+                faults[delivery_id] = part.finding
+        return faults
+
     def _restage(self, ledger: Ledger, dates: set[date], in_force: dict[str, int]) -> None:
         files = [(name, in_force[name]) for day in dates for name in ledger.file_names(day) if name in in_force]
         rows = read_feed_parts(self.store.spark, self._parts(ledger, files), ledger)

@@ -53,7 +53,8 @@ def test_fixed_width_lines_of_every_shape(landing, feeds):
 
 
 def test_processor_columns_bind_by_each_files_own_header(landing, feeds):
-    write_file(landing / f"SCTEF_{DAY}.csv", f"{BOM}{HEADER}\r", '1; 5 ;"NULL";"a;""b""";;x\r', "2;6", HEADER)
+    lines = ['1; 5 ;"NULL";"a;""b""";;x\r', "2;6", HEADER, "\f"]
+    write_file(landing / f"SCTEF_{DAY}.csv", f"{BOM}{HEADER}\r", *lines)
     write_file(landing / f"SCTEF_{NEXT_DAY}.csv", "Proc_Code;TXN AMT;rrn", "222123;7;3")
     assert_same_rows(
         feeds().read(SCTEF, [DAY, NEXT_DAY]).select(*SCTEF.schema),
@@ -61,6 +62,7 @@ def test_processor_columns_bind_by_each_files_own_header(landing, feeds):
             ("1", " 5 ", None, 'a;"b"', None, "x", DAY),
             ("2", "6", None, None, None, None, DAY),
             (*HEADER.split(";"), DAY),
+            ("\f", None, None, None, None, None, DAY),
             ("3", "7", "222123", None, None, None, NEXT_DAY),
         ],
     )
