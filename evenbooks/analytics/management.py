@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from evenbooks.functions.amounts import money, sum_amounts
 from evenbooks.functions.times import month_of, seconds_between
-from evenbooks.operators.matching import has_outcome, on_side, partner_value
+from evenbooks.operators.matching import has_outcome, on_side
 from evenbooks.operators.ordered import look_back
 from evenbooks.operators.skew import lookup
 from evenbooks.plans.flows import CLEARING_FLOWS
-from evenbooks.plans.reconciliation import SORT_KEY, Reconciliation
+from evenbooks.plans.reconciliation import Reconciliation, partner
 from evenbooks.plans.results import outcome_stage
 from evenbooks.schema import BREAK, COUNTERPART, DATE, FLOW, MATCHED, PRIMARY, REVERSED
 from evenbooks.sources.scratch import materialize
@@ -74,11 +74,10 @@ def bank_scorecard(reconciliation: Reconciliation) -> DataFrame:
     The median is read off a histogram of delays, so the largest bank's pairs are never gathered.
     """
     bank = ["month", "other_bank"]
-    posted_at = partner_value("event_time", COUNTERPART, SORT_KEY)
+    posted_at = partner(COUNTERPART, "event_time")
     delay = F.when(has_outcome(MATCHED), seconds_between(F.col("event_time"), posted_at))
     histogram = materialize(
-        reconciliation.rows("event_time", "other_bank")
-        .withColumns({"month": month_of(DATE), "delay": delay})
+        reconciliation.rows("event_time", "other_bank", extend={"month": month_of(DATE), "delay": delay})
         .where(on_side(PRIMARY) & F.isnotnull("other_bank"))
         .groupBy(*bank, "outcome", "delay")
         .agg(F.count("*").alias("rows"))

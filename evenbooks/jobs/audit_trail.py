@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenbooks.functions.times import minutes_between, seconds_between
-from evenbooks.operators.matching import has_outcome, on_side, partner_value
+from evenbooks.operators.matching import has_outcome, on_side
 from evenbooks.plans.flows import STANDARD_FLOWS
 from evenbooks.plans.normalize import PARTIES, normalize, normalize_all
-from evenbooks.plans.reconciliation import SORT_KEY, Reconciliation
+from evenbooks.plans.reconciliation import Reconciliation, partner
 from evenbooks.plans.routing import first_flow_in_scope, routes_by_ledger
 from evenbooks.schema import DATE, FLOW, MATCH_KEY, PRIMARY, REVERSAL, REVERSED
 from evenbooks.sources.ledgers import BANK_RECORDS, CLEARING_LOGS, SCTEF
@@ -43,10 +43,10 @@ def classify_flow_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def netted_originals(reconciliation: Reconciliation) -> DataFrame:
     """The originals of the flows that have reversals, each with the time at which it was undone, if it was."""
     netting = reconciliation.only(lambda flow: flow.reversal is not None)
-    rows = netting.rows("origin_account", "event_time", sides=(PRIMARY, REVERSAL))
-    undone_at = F.when(has_outcome(REVERSED), partner_value("event_time", REVERSAL, SORT_KEY))
+    cancelled = has_outcome(REVERSED)
+    undone = {"cancelled": cancelled, "reversal_time": F.when(cancelled, partner(REVERSAL, "event_time"))}
     return (
-        rows.withColumns({"cancelled": has_outcome(REVERSED), "reversal_time": undone_at})
+        netting.rows("origin_account", "event_time", sides=(PRIMARY, REVERSAL), extend=undone)
         .where(on_side(PRIMARY))
         .withColumn("minutes_to_reversal", minutes_between(F.col("event_time"), F.col("reversal_time")))
         .drop("side", "outcome")

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Collection, Sequence
 from datetime import date
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,6 @@ from evenbooks.plans import results
 from evenbooks.plans.flows import BANK, STANDARD_FLOWS, Flow, screens_of
 from evenbooks.plans.reconciliation import Reconciliation
 from evenbooks.schema import DATE, FLOW
-from evenbooks.session import concurrently
 from evenbooks.sources.feeds import FeedFolder
 from evenbooks.sources.ledgers import EBRA
 from evenbooks.sources.scratch import pin
@@ -43,13 +41,12 @@ def store_results(
     written one after the other; after a stop in between, run the same dates again.
     """
     flows = reconciliation.flows
-    count_sources = partial(pin, results.source_totals(reconciliation.records()))
-    sources, detail = concurrently(store.spark, [count_sources, reconciliation.detail])
+    detail, sources = reconciliation.detail(clustered=True), reconciliation.source_totals
     if strict:
         refuse_malformed(sources)
     dates = _dates_to_replace(reconciliation, store.detail, store.summary)
     own_flows = F.col(FLOW).isin([flow.name for flow in flows])
-    inserted_detail = store.detail.replace(detail, dates or (), keep=~own_flows)
+    inserted_detail = store.detail.replace(detail, dates or (), keep=~own_flows, clustered=True)
     outcomes = results.outcome_totals(store.detail.read(dates).where(own_flows), flows)
     summary = results.summary_rows(sources.drop("malformed").unionByName(outcomes), flows)
     if more_summary is not None:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenbooks.operators.ordered import cut_into_slices, look_back_across_slices
-from evenbooks.operators.skew import explode_range, join_nulls_equal, split_by_keys
+from evenbooks.operators.skew import explode_range, hot_keys, join_nulls_equal, split_by_keys
 from evenbooks.schema import APPLIED, BREAK, COUNTERPART, MATCHED, ORPHAN, PRIMARY, REVERSAL, REVERSED
 
 SIDE_COUNTS = {"originals": PRIMARY, "reversals": REVERSAL, "postings": COUNTERPART}
@@ -66,72 +66,63 @@ def settle(counts: DataFrame, matchable: Column, resequence: bool = False) -> Da
     )
 
 
-def classify(
-    records: DataFrame, keys: Sequence[str], order: Sequence[str], hot: DataFrame | None, resequence: bool = False
-) -> DataFrame:
-    """Give each record its occurrence number ``rn`` and its ``outcome``, in one shuffle.
+def classify(records: DataFrame, keys: Sequence[str], order: Sequence[str], resequence: bool = False) -> DataFrame:
+    """Give each record its occurrence number ``rn`` and its ``outcome``.
 
     ``order`` decides which of several records under one key is the first. The result has
     only the key, ``side`` and ``order`` columns, so records that tie are interchangeable and
-    the result does not depend on the input's order. ``hot`` is what
-    :func:`~evenbooks.operators.skew.hot_keys` says of the records.
+    the result does not depend on the input's order.
     """
-    records = records.select(*keys, "side", *order)
-    settled = settle(number_records(records, keys, order, hot), all_present(keys), resequence)
-    rn, cancelled, passed_over, matched = map(F.col, ("rn", "cancelled", "passed_over", "matched"))
-    before_pairs = F.when(on_side(PRIMARY), cancelled).otherwise(passed_over)
-    outcome = (
-        F.when(on_side(REVERSAL), F.when(rn <= cancelled, APPLIED).otherwise(ORPHAN))
-        .when(on_side(PRIMARY) & (rn <= cancelled), REVERSED)
-        .when((rn - before_pairs).between(1, matched), MATCHED)
-        .otherwise(BREAK)
-    )
-    return settled.select(*records.columns, "rn", outcome.alias("outcome"))
-
-
-def number_records(records: DataFrame, keys: Sequence[str], order: Sequence[str], hot: DataFrame | None) -> DataFrame:
-    """Add ``rn`` and the key's three counts to records of key, ``side`` and ``order`` columns."""
+    hot = hot_keys(records, keys)
     if hot is None:
-        return _number_in_window(records, keys, order)
+        return classify_usual(records, keys, order, resequence)
     usual, crowded = split_by_keys(records, hot)
-    return _number_in_window(usual, keys, order).unionByName(_number_in_slices(crowded, keys, order))
+    return classify_usual(usual, keys, order, resequence).unionByName(classify_hot(crowded, keys, order, resequence))
 
 
-def _number_in_window(records: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One sort serves counts and numbers: the sides follow each other in alphabetical order."""
+def classify_usual(records: DataFrame, keys: Sequence[str], order: Sequence[str], resequence: bool) -> DataFrame:
+    """:func:`classify` in one shuffle and one sort, in which the sides follow each other alphabetically."""
     ordered = Window.partitionBy(*keys).orderBy("side", *order)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counted = records.select(
-        "*",
+        *keys,
+        "side",
+        *order,
         F.row_number().over(ordered).alias("rn"),
         *(F.count_if(on_side(side)).over(whole).alias(name) for name, side in SIDE_COUNTS.items()),
     )
-    on_earlier_sides = (
-        F.when(on_side(COUNTERPART), 0)
-        .when(on_side(PRIMARY), F.col("postings"))
-        .otherwise(F.col("postings") + F.col("originals"))
-    )
-    return counted.withColumn("rn", F.col("rn") - on_earlier_sides)
+    rn = f"rn - CASE side WHEN '{COUNTERPART}' THEN 0 WHEN '{PRIMARY}' THEN postings ELSE postings + originals END"
+    return _with_outcomes(counted.withColumn("rn", F.expr(rn)), keys, order, resequence)
 
 
-def _number_in_slices(crowded: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number hot keys: exact copies are counted before the shuffle, and the rest is cut into ranges."""
+def classify_hot(records: DataFrame, keys: Sequence[str], order: Sequence[str], resequence: bool) -> DataFrame:
+    """:func:`classify` for a few huge keys: copies are counted before the shuffle, and the rest is cut into ranges."""
     side_keys = [*keys, "side"]
-    distinct = crowded.groupBy(*side_keys, *order).agg(F.count("*").alias("_copies"))
+    distinct = records.groupBy(*side_keys, *order).agg(F.count("*").alias("_copies"))
     sliced = cut_into_slices(distinct, side_keys, order)
     counts = sliced.groupBy(*keys).agg(
         *(F.sum(F.when(on_side(side), F.col("_copies")).otherwise(0)).alias(name) for name, side in SIDE_COUNTS.items())
     )
     placed = look_back_across_slices(sliced, side_keys, order or ["side"], {"_before": "_copies"}, {})
     counted = join_nulls_equal(placed, F.broadcast(counts), keys)
-    before = F.col("_before")
-    return explode_range(counted, before + 1, before + F.col("_copies"), "rn").drop("_before", "_copies")
+    numbered = explode_range(counted, F.expr("_before + 1"), F.expr("_before + _copies"), "rn")
+    return _with_outcomes(numbered, keys, order, resequence)
+
+
+def _with_outcomes(numbered: DataFrame, keys: Sequence[str], order: Sequence[str], resequence: bool) -> DataFrame:
+    outcome = f"""CASE
+        WHEN side = '{REVERSAL}' THEN IF(rn <= cancelled, '{APPLIED}', '{ORPHAN}')
+        WHEN side = '{PRIMARY}' AND rn <= cancelled THEN '{REVERSED}'
+        WHEN rn - IF(side = '{PRIMARY}', cancelled, passed_over) BETWEEN 1 AND matched THEN '{MATCHED}'
+        ELSE '{BREAK}'
+    END AS outcome"""
+    return settle(numbered, all_present(keys), resequence).select(*keys, "side", *order, "rn", F.expr(outcome))
 
 
 def partner_value(value: Column | str, side: str, keys: Sequence[str]) -> Column:
     """A value from the record on ``side`` that has this record's key and number.
 
-    At most three records share both, and they are together already after :func:`classify`.
+    At most three records share both, and they are together already after :func:`classify_usual`.
     """
     chosen = F.when(on_side(side), F.col(value) if isinstance(value, str) else value)
     return F.max(chosen).over(Window.partitionBy(*keys, "rn"))

@@ -60,7 +60,8 @@ def look_back_across_slices(
     carried_sums = {f"_carried_{name}": name for name in sums}
     carried_latest = {f"_carried_{name}": name for name in latest}
     carried = _look_back_in_window(per_slice, keys, ["_slice"], carried_sums, carried_latest).drop(*sums, *latest)
-    within = _look_back_in_window(sliced, slice_keys, order, sums, latest)
+    one_per_task = sliced.repartitionById(task_count(sliced.sparkSession), "_slice")
+    within = _look_back_in_window(one_per_task, slice_keys, order, sums, latest)
     return (
         join_nulls_equal(within, F.broadcast(carried), slice_keys)
         .withColumns({name: F.col(name) + F.col(carry) for carry, name in carried_sums.items()})

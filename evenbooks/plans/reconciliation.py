@@ -1,28 +1,31 @@
 """A reconciliation of some flows over some staging tables, seen at the grain a job needs."""
 
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenbooks.operators import matching
 from evenbooks.operators.matching import has_outcome, on_side
-from evenbooks.operators.skew import hot_keys_in_sample, sample_fraction
+from evenbooks.operators.placement import TASK, place_by_date
+from evenbooks.operators.skew import hot_keys_in_sample, sample_fraction, split_by_keys
 from evenbooks.plans import results
 from evenbooks.plans.flows import STANDARD_FLOWS, Flow, Screen, screens_of
 from evenbooks.plans.normalize import with_event_time
 from evenbooks.plans.routing import flow_records, routes_by_ledger
 from evenbooks.plans.screening import ScreenedTraces
 from evenbooks.schema import BREAK, COUNTERPART, DATE, DETAIL_SCHEMA, FLOW, MATCH_KEY, MATCHED, PRIMARY, ROW_KEY, SIDES
-from evenbooks.session import concurrently
+from evenbooks.session import concurrently, task_count
 from evenbooks.sources.ledgers import EBRA, Ledger
+from evenbooks.sources.scratch import pin
 from evenbooks.sources.tables import TableFolder, Tables, union_all
 
-# The match key with its most telling column first, which lets Spark sort on prefixes.
-SORT_KEY = ("id", "amount", DATE, FLOW)
+# The match key with its most telling column first, which lets Spark sort on prefixes. The task follows from the key.
+WINDOW_KEY = ("id", "amount", DATE, FLOW, TASK)
 
 # Records that share a match key are numbered in this order.
 TIE_BREAK = (
@@ -38,6 +41,17 @@ TIE_BREAK = (
 DETAIL_FIELDS = tuple(name for name in TIE_BREAK if name in DETAIL_SCHEMA)
 
 
+def partner(side: str, name: str) -> Column:
+    """A field of the record on ``side`` that has this record's match key and number."""
+    return matching.partner_value(name, side, WINDOW_KEY)
+
+
+def _tie_break_for(fields: Sequence[str]) -> Sequence[str]:
+    """Tie-break columns after the last one asked for cannot change a result, so they need not be read or shuffled."""
+    places = (TIE_BREAK.index("transaction_time" if name == "event_time" else name) for name in fields)
+    return TIE_BREAK[: max(places, default=-1) + 1]
+
+
 @dataclass(frozen=True)
 class Reconciliation:
     """All ``flows`` on all ``dates`` (every staged date if None) as one Spark plan.
@@ -108,14 +122,10 @@ class Reconciliation:
             for ledger, routes in routes_by_ledger(self.flows, sides).items()
         )
 
-    def hot_keys(self, sides: Sequence[str] = SIDES) -> DataFrame | None:
-        """The match keys that would overload a task. Rows are sampled raw, and test traffic is not screened out."""
-        fraction = sample_fraction(self.spark)
-        sample = union_all(
-            flow_records(self.staged(ledger).sample(fraction, seed=0), routes, screens={})
-            for ledger, routes in routes_by_ledger(self.flows, sides).items()
-        )
-        return hot_keys_in_sample(sample.select(*SORT_KEY))
+    @cached_property
+    def source_totals(self) -> DataFrame:
+        """Each side's count, amount and ``malformed`` amounts per flow and date, from one scan."""
+        return pin(results.source_totals(self.records()))
 
     def keys(self, sides: Sequence[str] = SIDES) -> DataFrame:
         """One row per match key, with how many of its records are in each state."""
@@ -134,19 +144,41 @@ class Reconciliation:
         """The summary table: control totals and outcomes per flow, date and status."""
         return results.summary_rows(results.stack_stages(self.totals()), self.flows)
 
-    def rows(self, *fields: str, sides: Sequence[str] = SIDES) -> DataFrame:
+    def rows(
+        self,
+        *fields: str,
+        sides: Sequence[str] = SIDES,
+        extend: dict[str, Column] | None = None,
+        clustered: bool = False,
+    ) -> DataFrame:
         """Every record with its ``rn`` and ``outcome``, and fields of :data:`TIE_BREAK` or ``event_time``.
 
-        Tie-break columns after the last one asked for cannot change the result, so they are
-        neither read nor shuffled.
+        The columns in ``extend`` are added while a key's records are still together, so they can
+        use :func:`partner` without another shuffle. If ``clustered``, the matching shuffle also lays
+        the rows out by date, ready to be written.
         """
-        needed = ["transaction_time" if name == "event_time" else name for name in fields]
-        order = TIE_BREAK[: max((TIE_BREAK.index(name) + 1 for name in needed), default=0)]
-        records, hot = concurrently(self.spark, [partial(self.records, sides), partial(self.hot_keys, sides)])
-        classified = matching.classify(records, SORT_KEY, order, hot, self.resequence)
-        if "event_time" in fields:
-            classified = with_event_time(classified)
-        return classified.select(*ROW_KEY, "outcome", *fields)
+        order, extend = _tie_break_for(fields), extend or {}
+
+        def prepare() -> tuple[DataFrame, Counter[date] | None]:
+            return self.records(sides).withColumn(TASK, F.lit(0)), self._date_sizes() if clustered else None
+
+        def finish(classified: DataFrame) -> DataFrame:
+            timed = with_event_time(classified) if "event_time" in fields else classified
+            return timed.withColumns(extend).select(*dict.fromkeys((*ROW_KEY, "outcome", *fields, *extend)))
+
+        (records, sizes), hot = concurrently(self.spark, [prepare, partial(self._hot_keys, sides)])
+        usual, crowded = (records, None) if hot is None else split_by_keys(records, hot)
+        if clustered:
+            usual = place_by_date(usual, DATE, ("id", "amount"), sizes)
+        rows = finish(matching.classify_usual(usual, WINDOW_KEY, order, self.resequence))
+        if crowded is None:
+            return rows
+        crowded = matching.classify_hot(crowded, WINDOW_KEY, order, self.resequence)
+        if clustered:
+            crowded = place_by_date(crowded, DATE, ("id", "amount", "rn"), sizes)
+        elif extend:
+            crowded = crowded.repartition(task_count(self.spark), *MATCH_KEY, "rn")
+        return rows.unionByName(finish(crowded))
 
     def breaks(self, *fields: str) -> DataFrame:
         """The records that found no partner."""
@@ -156,11 +188,26 @@ class Reconciliation:
         """One row per match, with each field as ``primary_<field>`` and ``counterpart_<field>``."""
         if self.resequence:
             raise ValueError("pairs are identified by equal occurrence numbers, which resequencing gives up")
-        both = self.rows(*fields).where(has_outcome(MATCHED))
-        theirs = {f"counterpart_{name}": matching.partner_value(name, COUNTERPART, SORT_KEY) for name in fields}
-        ours = {name: f"primary_{name}" for name in fields}
-        return both.withColumns(theirs).where(on_side(PRIMARY)).withColumnsRenamed(ours).drop("side", "outcome")
+        theirs = {f"counterpart_{name}": partner(COUNTERPART, name) for name in fields}
+        matched = self.rows(*fields, extend=theirs).where(has_outcome(MATCHED) & on_side(PRIMARY))
+        return matched.withColumnsRenamed({name: f"primary_{name}" for name in fields}).drop("side", "outcome")
 
-    def detail(self) -> DataFrame:
+    def detail(self, clustered: bool = False) -> DataFrame:
         """The detail table: one row per matched pair and per unmatched record."""
-        return results.detail_rows(self.rows(*DETAIL_FIELDS), self.flows, SORT_KEY)
+        borrowed = results.borrowed_fields(self.flows, WINDOW_KEY)
+        return results.detail_rows(self.rows(*DETAIL_FIELDS, extend=borrowed, clustered=clustered), self.flows)
+
+    def _hot_keys(self, sides: Sequence[str]) -> DataFrame | None:
+        """Rows are sampled raw, which is cheaper, and test traffic is not screened out."""
+        fraction = sample_fraction(self.spark)
+        sample = union_all(
+            flow_records(self.staged(ledger).sample(fraction, seed=0), routes, screens={})
+            for ledger, routes in routes_by_ledger(self.flows, sides).items()
+        )
+        return hot_keys_in_sample(sample.select(*MATCH_KEY))
+
+    def _date_sizes(self) -> Counter[date]:
+        sizes: Counter[date] = Counter()
+        for day, total in self.source_totals.select(DATE, "total").collect():
+            sizes[day] += total
+        return sizes

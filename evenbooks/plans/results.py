@@ -53,12 +53,17 @@ def report_order(flows: Sequence[Flow]) -> Column:
     return _per_flow(cases, "status")
 
 
-def detail_rows(classified: DataFrame, flows: Sequence[Flow], keys: Sequence[str]) -> DataFrame:
-    """One row per matched pair and per break, from rows that were classified by ``keys``."""
+def borrowed_fields(flows: Sequence[Flow], keys: Sequence[str]) -> dict[str, Column]:
+    """The fields that some flow's pairs take from the counterpart, for rows that were classified by ``keys``."""
+    fields = {}
     for field in sorted({field for flow in flows for field in flow.borrowed}):
         borrows = F.col(FLOW).isin([flow.name for flow in flows if field in flow.borrowed]) & has_outcome(MATCHED)
-        borrowed = partner_value(field, COUNTERPART, keys)
-        classified = classified.withColumn(field, F.when(borrows, borrowed).otherwise(F.col(field)))
+        fields[field] = F.when(borrows, partner_value(field, COUNTERPART, keys)).otherwise(F.col(field))
+    return fields
+
+
+def detail_rows(classified: DataFrame, flows: Sequence[Flow]) -> DataFrame:
+    """One row per matched pair and per break."""
     return label_detail(classified.withColumn("stage", outcome_stage()).dropna(subset="stage"), flows)
 
 

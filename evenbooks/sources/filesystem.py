@@ -1,5 +1,6 @@
 """Listing, naming and peeking at files on any file system that Spark can reach."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -30,6 +31,11 @@ def is_hidden(name: str) -> bool:
     return name.startswith(("_", "."))
 
 
+def escape_pattern(path: str) -> str:
+    """A path with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``. Records never pass through this class.
 
@@ -60,6 +66,10 @@ class FileSystem:
         """One file or folder, which must exist."""
         return _as_entry(self._fs.getFileStatus(self._path(path)))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern))]
+
     def uri(self, path: str) -> str:
         """A listed path as Spark's ``_metadata.file_path`` column spells it."""
         return self._path(path).toUri().toString()

@@ -5,9 +5,9 @@ is a folder of that name instead, whose parts each start with the header. Both f
 read alike, and a large single file is read by many tasks.
 """
 
-import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from evenbooks.functions.lines import is_blank, without_line_ending
 from evenbooks.operators.skew import explode_range
 from evenbooks.session import concurrently, local_frame, task_count
-from evenbooks.sources.filesystem import Entry, FileSystem, is_hidden
+from evenbooks.sources.filesystem import Entry, FileSystem, escape_pattern
 
 MAX_FILE_LINES_SETTING = "spark.evenbooks.maxFileLines"
 DEFAULT_MAX_FILE_LINES = 5_000_000
+# A file that is over the limit gets parts well below it.
+PARTS_PER_LIMIT = 4
 
 
 class TextPart(NamedTuple):
@@ -35,11 +37,6 @@ class TextPart(NamedTuple):
     finding: str | None = None
     may_repeat_header: bool = True
 
-    @property
-    def literal_path(self) -> str:
-        """The path with the characters escaped that Spark's readers would take for a pattern."""
-        return re.sub(r"([\\{}\[\]*?])", r"\\\1", self.path)
-
 
 def parts_of(fs: FileSystem, entry: Entry, headed: bool) -> list[TextPart]:
     """The physical files behind a listed name, with their first lines if they are ``headed``."""
@@ -50,7 +47,7 @@ def parts_of(fs: FileSystem, entry: Entry, headed: bool) -> list[TextPart]:
 
     if not entry.is_folder:
         return [part(entry.path)]
-    return [part(inner.path) for inner in fs.entries(entry.path) if not inner.is_folder and not is_hidden(inner.name)]
+    return [part(inner.path) for inner in fs.entries(entry.path) if inner.name.startswith("part-")]
 
 
 def catalog_of(spark: SparkSession, parts: Iterable[TextPart]) -> DataFrame:
@@ -86,7 +83,7 @@ def inspect_parts(parts: Sequence[TextPart], catalog: DataFrame, finding: Column
 
 
 def _scan(parts: Sequence[TextPart], catalog: DataFrame) -> DataFrame:
-    text = catalog.sparkSession.read.text([part.literal_path for part in parts], lineSep="\n")
+    text = catalog.sparkSession.read.text([escape_pattern(part.path) for part in parts], lineSep="\n")
     lines = text.select(F.col("_metadata.file_path").alias("uri"), without_line_ending(F.col("value")).alias("line"))
     is_header = F.col("line").eqNullSafe(without_line_ending(F.col("header_line")))
     return with_file_columns(lines.where(~is_blank(F.col("line"))), catalog).withColumn("is_header", is_header)
@@ -104,7 +101,8 @@ def write_text_files(
     """Write each ``line`` to its ``file_name`` in order of ``place``, and count the lines of each file.
 
     The files named in ``always`` are written even without lines. Earlier files of the same
-    names are replaced. A file that becomes a folder of parts keeps no order.
+    names are replaced. One job writes them all. An oversized file's lines are dealt out to its
+    parts by ``place``, which should therefore differ from line to line.
     """
     spark = lines.sparkSession
     fs = FileSystem(spark, folder)
@@ -114,13 +112,22 @@ def write_text_files(
             raise ValueError(f"{name!r} does not name a file inside the folder")
     most_lines = int(spark.conf.get(MAX_FILE_LINES_SETTING, str(DEFAULT_MAX_FILE_LINES)))
     folders = {entry.name for entry in fs.entries(folder) if entry.is_folder}
-    in_parts = {name for name, size in sizes.items() if size > most_lines or name in folders}
-    single = {name: header_of(name) for name in sizes if name not in in_parts}
-    writes = [partial(_write_single_files, lines, fs, folder, single)] if single else []
-    for name in in_parts:
-        own_lines = lines.where(F.col("file_name") == name)
-        writes.append(partial(write_in_parts, own_lines, f"{folder}/{name}", header_of(name)))
-    concurrently(spark, writes)
+    oversized = [name for name, size in sizes.items() if size > most_lines or name in folders]
+    targets = {name: [name] for name in sizes}
+    for name in oversized:
+        targets[name] = [f"{name}/part-{part:05}" for part in range(sizes[name] * PARTS_PER_LIMIT // most_lines + 1)]
+    with fs.temporary_folder(f"{folder}/_writing") as working:
+        written = _write_targets(lines, targets, header_of, fs, f"{working}/files")
+        no_lines = local_frame(spark, [], "line string")
+        emptied = [partial(write_in_parts, no_lines, f"{folder}/{name}", header_of(name)) for name in oversized]
+        concurrently(spark, emptied)
+        for subfolder in {name.rpartition("/")[0] for name in sizes}:
+            fs.make_folder(f"{folder}/{subfolder}")
+        for target in chain.from_iterable(targets.values()):
+            if target in written:
+                fs.publish(written[target], f"{folder}/{target}")
+            else:
+                fs.write_empty(f"{folder}/{target}")
     return sizes
 
 
@@ -135,28 +142,31 @@ def write_in_parts(lines: DataFrame, path: str, header: str | None) -> None:
     text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
 
 
-def _write_single_files(lines: DataFrame, fs: FileSystem, folder: str, headers: Mapping[str, str | None]) -> None:
-    """Tasks write the files side by side in a working folder; each then only needs renaming."""
+def _write_targets(
+    lines: DataFrame,
+    targets: Mapping[str, Sequence[str]],
+    header_of: Callable[[str], str | None],
+    fs: FileSystem,
+    working: str,
+) -> dict[str, str]:
+    """Write each name's physical files side by side, and say where those that have any text lie."""
     spark = lines.sparkSession
-    numbered = [(number, name, header) for number, (name, header) in enumerate(headers.items())]
-    files = local_frame(spark, numbered, "file_no int, file_name string, line string")
-    body = lines.join(F.broadcast(files.drop("line")), "file_name").withColumn("is_body", F.lit(True))
-    text = body.unionByName(files.where("line IS NOT NULL"), allowMissingColumns=True)
-    for subfolder in {name.rpartition("/")[0] for name in headers}:
-        fs.make_folder(f"{folder}/{subfolder}")
-    with fs.temporary_folder(f"{folder}/_writing") as working:
-        (
-            text.repartition(task_count(spark), "file_no")
-            .sortWithinPartitions("file_no", "is_body", "place")
-            .select("file_no", "line")
-            .write.partitionBy("file_no")
-            .options(maxRecordsPerFile=0)
-            .text(f"{working}/files")
-        )
-        for number, name, _ in numbered:
-            written = [entry for entry in fs.entries(f"{working}/files/file_no={number}") if not is_hidden(entry.name)]
-            if written:
-                (part,) = written
-                fs.publish(part.path, f"{folder}/{name}")
-            else:
-                fs.write_empty(f"{folder}/{name}")
+    firsts = accumulate(map(len, targets.values()), initial=0)
+    listed = [(name, first, len(own), header_of(name)) for (name, own), first in zip(targets.items(), firsts)]
+    files = local_frame(spark, listed, "file_name string, first int, parts int, header string")
+    body = lines.join(F.broadcast(files), "file_name").selectExpr(
+        "first + pmod(hash(place), parts) AS slot", "true AS is_body", "place", "line"
+    )
+    headers = files.dropna().selectExpr("explode(sequence(first, first + parts - 1)) AS slot", "header AS line")
+    (
+        body.unionByName(headers, allowMissingColumns=True)
+        .repartitionById(task_count(spark), "slot")
+        .sortWithinPartitions("slot", "is_body", "place")
+        .select("slot", "line")
+        .write.partitionBy("slot")
+        .options(maxRecordsPerFile=0)
+        .text(working)
+    )
+    by_slot = list(chain.from_iterable(targets.values()))
+    paths = fs.matching(f"{escape_pattern(working)}/slot=*/part-*")
+    return {by_slot[int(path.rsplit("/", 2)[1].removeprefix("slot="))]: path for path in paths}

@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenbooks.operators.matching import number_records, on_side
+from evenbooks.operators.matching import classify, on_side
 from evenbooks.plans.flows import BANK
-from evenbooks.plans.reconciliation import DETAIL_FIELDS, SORT_KEY, Reconciliation
+from evenbooks.plans.reconciliation import DETAIL_FIELDS, Reconciliation
 from evenbooks.plans.results import label_detail
 from evenbooks.schema import COUNTERPART, MATCH_KEY, PRIMARY, REVERSAL, ROW_KEY
 from evenbooks.sources.scratch import materialize
@@ -23,9 +23,7 @@ NUMBERED_KEY = [*MATCH_KEY, "rn"]
 
 def numbered_records(reconciliation: Reconciliation) -> DataFrame:
     """Every in-scope record with its occurrence number among those of its side and match key."""
-    records = reconciliation.records().select(*SORT_KEY, "side", *DETAIL_FIELDS)
-    numbered = number_records(records, SORT_KEY, DETAIL_FIELDS, reconciliation.hot_keys())
-    return numbered.select(*ROW_KEY, *DETAIL_FIELDS)
+    return classify(reconciliation.records(), MATCH_KEY, DETAIL_FIELDS).select(*ROW_KEY, *DETAIL_FIELDS)
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenbooks.operators.matching import classify
+from evenbooks.operators.placement import place_by_date
 from evenbooks.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys
 from evenbooks.plans.flows import BANK
 from evenbooks.plans.reconciliation import Reconciliation
@@ -23,10 +24,10 @@ def reconciliation(spark, data_dirs, configure):
 
 
 def shuffles(plan):
-    return len(re.findall(r"Exchange (?:hash|range|RoundRobin|Single)", plan))
+    return len(re.findall(r"\bExchange ", plan))
 
 
-@pytest.mark.parametrize("view", [Reconciliation.detail, Reconciliation.keys, lambda r: r.pairs("event_time")])
+@pytest.mark.parametrize("view", [lambda r: r.detail(True), lambda r: r.pairs("event_time"), Reconciliation.keys])
 def test_all_flows_take_one_scan_per_table_and_one_shuffle_in_the_jvm(reconciliation, view):
     plan = plan_of(view(reconciliation))
     assert (plan.count("FileScan"), shuffles(plan)) == (5, 1)
@@ -51,6 +52,15 @@ def test_reconciling_one_date_prunes_the_others(spark, store):
     assert re.search(rf"PartitionFilters: \[[^\]]*{DAY}", plan)
 
 
+def test_placing_by_date_fills_tasks_evenly_with_few_dates_each(spark, configure):
+    configure("spark.sql.shuffle.partitions", 300)
+    records = spark.range(300_000).select("id", F.date_add(F.lit(DAY), F.expr("int(least(id % 30, 20))")).alias("day"))
+    placed = place_by_date(records, "day", ["id"], dict(rows(records.groupBy("day").count())))
+    tasks = rows(placed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_distinct("day")))
+    assert len(tasks) == 300
+    assert all(800 < size < 1200 and dates <= 2 for _, size, dates in tasks)
+
+
 def test_even_keys_are_not_hot_however_many_rows_they_have(spark, configure):
     configure(HOT_KEY_ROWS_SETTING, 1000)
     assert hot_keys(spark.range(200_000).selectExpr("id % 50 AS key"), ["key"]) is None
@@ -63,7 +73,7 @@ def test_no_task_gets_a_hot_keys_rows_whole(spark, configure, payload):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     size, side = 900_000, "IF(id % 2 = 0, 'primary', 'counterpart') AS side"
     records = spark.range(size).selectExpr("IF(id % 3 = 0, -1, id) AS key", side, f"{payload} AS payload")
-    classified = classify(records, ["key"], ["payload"], hot_keys(records, ["key"]))
+    classified = classify(records, ["key"], ["payload"])
     hot = classified.withColumn("task", F.spark_partition_id()).where("key = -1")
     per_task = rows(hot.groupBy("task").agg(F.count_if(F.expr("outcome = 'matched'")), F.sum("rn")))
     assert sum(matched for _, matched, _ in per_task) == size // 3
