@@ -15,10 +15,12 @@ from evenbooks.catalog import all_queries
 from evenbooks.errors import ReconciliationError
 from evenbooks.functions.times import date_range
 from evenbooks.jobs.backfill import close_date, run_backfill
+from evenbooks.jobs.integrity import results_to_rerun
 from evenbooks.jobs.provisional import reconcile_provisionally
 from evenbooks.jobs.reconcile import reload_and_rerun
 from evenbooks.jobs.reporting import consolidate_reports, restore_detail
 from evenbooks.plans.flows import BANK, STANDARD_FLOWS, read_settings
+from evenbooks.schema import DATE
 from evenbooks.session import build_session
 from evenbooks.sources.feeds import FeedFolder
 from evenbooks.sources.reports import ReportFolder
@@ -72,6 +74,12 @@ def _provisional(args: argparse.Namespace) -> None:
     reconcile_provisionally(_store(args), _feeds(args), date_range(args.start, args.end), args.flows)
 
 
+def _verify(args: argparse.Namespace) -> None:
+    """Fail if any stored results are half written or outdated, naming the dates to run again."""
+    if doubtful := results_to_rerun(_store(args), flows=args.flows).select(DATE).distinct().collect():
+        raise ReconciliationError("results need a rerun on " + ", ".join(str(day) for (day,) in sorted(doubtful)))
+
+
 def _consolidate(args: argparse.Namespace) -> None:
     """Rewrite the monthly and overall reports from the daily ones."""
     consolidate_reports(_reports(args))
@@ -133,7 +141,7 @@ def _feeds(args: argparse.Namespace) -> FeedFolder:
 
 
 def _reports(args: argparse.Namespace) -> ReportFolder:
-    return ReportFolder(build_session(), args.reports, args.separator)
+    return ReportFolder(build_session(), args.reports, args.separator, args.single_files)
 
 
 class _ReadSettings(argparse.Action):
@@ -147,6 +155,7 @@ _OPTIONS = {
     "feeds": {"required": True, "help": "folder of the daily feed files"},
     "reports": {"required": True, "help": "folder of the CSV reports"},
     "separator": {"default": ",", "help": "between the fields of a report"},
+    "single-files": {"action": "store_true", "help": "write each consolidated report as one file"},
     "settings": {"action": _ReadSettings, "help": "JSON file with the bank's codes and further flows"},
     "start": {**_DAY, "help": "first business date"},
     "end": {**_DAY, "help": "last business date"},
@@ -160,12 +169,12 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(function: Callable[[argparse.Namespace], None], *options: str) -> argparse.ArgumentParser:
         added = commands.add_parser(function.__name__.lstrip("_"), help=function.__doc__, description=function.__doc__)
-        added.set_defaults(command=function, bank=BANK, flows=STANDARD_FLOWS)
+        added.set_defaults(command=function, bank=BANK, flows=STANDARD_FLOWS, single_files=False)
         for option in options:
             added.add_argument(f"--{option}", **_OPTIONS[option])
         return added
 
-    run = command(_run, "store", "start", "end", "separator", "settings")
+    run = command(_run, "store", "start", "end", "separator", "single-files", "settings")
     for folder in ("feeds", "reports"):
         run.add_argument(f"--{folder}", help=_OPTIONS[folder]["help"])
     for stage in ("load", "reconcile", "export"):
@@ -175,7 +184,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_close, "store", "feeds", "reports", "date", "separator", "settings")
     command(_reload, "store", "feeds", "settings")
     command(_provisional, "store", "feeds", "start", "end", "settings")
-    command(_consolidate, "reports", "separator")
+    command(_verify, "store", "settings")
+    command(_consolidate, "reports", "separator", "single-files")
     command(_restore, "store", "reports", "separator")
     command(_queries)
     query = command(_query)

@@ -12,7 +12,7 @@ from evenbooks.errors import MalformedAmountError
 from evenbooks.jobs.loading import load_complete_dates, restore_history
 from evenbooks.jobs.trace_index import indexed_traces
 from evenbooks.plans import results
-from evenbooks.plans.flows import BANK, STANDARD_FLOWS, Flow, screens_of
+from evenbooks.plans.flows import BANK, OTHER_PRODUCTS, STANDARD_FLOWS, Flow, screens_of
 from evenbooks.plans.reconciliation import Reconciliation
 from evenbooks.schema import DATE, FLOW
 from evenbooks.sources.feeds import FeedFolder
@@ -76,13 +76,20 @@ def _dates_to_replace(reconciliation: Reconciliation, *tables: DatedTable) -> se
     return reconciliation.business_dates() if any(table.dates() for table in tables) else None
 
 
+def stored_reconciliation(
+    store: Store, dates: Collection[date] | None, flows: Sequence[Flow] = STANDARD_FLOWS, resequence: bool = False
+) -> Reconciliation:
+    """A reconciliation of some staged dates. It takes the other dates' test traces from their index."""
+    history, index = store.staging[EBRA.table].read(), f"{store.folder}/test_traces"
+    screens = {screen: indexed_traces(history, screen, index) for screen in screens_of(flows)}
+    return Reconciliation(store.staged(dates), flows, dates, resequence, screens)
+
+
 def reconcile_dates(
     store: Store, dates: Collection[date], flows: Sequence[Flow] = STANDARD_FLOWS, resequence: bool = False
 ) -> WriteCounts:
-    """Reconcile staged dates strictly and replace their stored results, reading no other date that is indexed."""
-    history, index = store.staging[EBRA.table].read(), f"{store.folder}/test_traces"
-    screens = {screen: indexed_traces(history, screen, index) for screen in screens_of(flows)}
-    return store_results(Reconciliation(store.staged(dates), flows, dates, resequence, screens), store)
+    """Reconcile staged dates strictly and replace their stored results."""
+    return store_results(stored_reconciliation(store, dates, flows, resequence), store)
 
 
 def reload_and_rerun(store: Store, feeds: FeedFolder, flows: Sequence[Flow] = STANDARD_FLOWS) -> WriteCounts:
@@ -124,7 +131,7 @@ def recon_all_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciled_store(spark, data_dir).detail.read()
 
 
-def recon_custom_flow(spark: SparkSession, data_dir: str, flow: Flow = BANK.other_products()) -> DataFrame:
+def recon_custom_flow(spark: SparkSession, data_dir: str, flow: Flow = OTHER_PRODUCTS) -> DataFrame:
     """Reconcile a flow that exists only as configuration, by default the products that no standard flow takes."""
     return reconciled_store(spark, data_dir, [flow], strict=False).detail.read()
 

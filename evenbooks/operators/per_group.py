@@ -25,5 +25,4 @@ def on_arrays(function: Callable[..., object], result: str) -> Callable[..., Col
     def apply(*columns: pa.Array) -> pa.Array:
         return pa.array(list(map(function, *(column.to_pylist() for column in columns))), arrow_type)
 
-    # Marked only so that Spark evaluates it once, however often a plan refers to its result.
-    return F.arrow_udf(apply, result_type).asNondeterministic()
+    return F.arrow_udf(apply, result_type)

@@ -30,6 +30,11 @@ def sample_fraction(spark: SparkSession) -> float:
     return min(1.0, SAMPLE_HITS / _least_hot_rows(spark))
 
 
+def hot_size(spark: SparkSession, all_rows: int) -> int:
+    """How many of ``all_rows`` one key must hold to be hot."""
+    return max(_least_hot_rows(spark), int(all_rows * HOT_TASK_SHARE / task_count(spark)))
+
+
 def _least_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 

@@ -235,5 +235,6 @@ def read_settings(settings: Mapping[str, Any]) -> tuple[Bank, tuple[Flow, ...]]:
 
 BANK = Bank()
 STANDARD_FLOWS = BANK.flows()
+OTHER_PRODUCTS = BANK.other_products()
 # The flows that pass through the central bank, and so have reversals and another bank.
 CLEARING_FLOWS = tuple(flow for flow in STANDARD_FLOWS if flow.reversal)

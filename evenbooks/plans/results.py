@@ -112,15 +112,18 @@ def source_totals(records: DataFrame) -> DataFrame:
     )
 
 
+def status_totals(detail: DataFrame) -> DataFrame:
+    """Detail rows counted and summed into the summary table's form."""
+    return detail.groupBy(FLOW, DATE, "status").agg(F.count("*").alias("total"), F.sum(money("amount")).alias("amount"))
+
+
 def outcome_totals(detail: DataFrame, flows: Sequence[Flow]) -> DataFrame:
     """The count and amount of each outcome, and of the survivors: the pairs and primary breaks together."""
-    per_status = detail.groupBy(FLOW, DATE, "status").agg(
-        F.count("*").alias("total"), F.sum(money("amount")).alias("amount")
-    )
     stage = stage_of_status(flows)
     stages = F.array_compact(F.array(stage, F.when(stage != "counterpart_breaks", "survivors")))
     return (
-        per_status.withColumn("stage", F.explode(stages))
+        status_totals(detail)
+        .withColumn("stage", F.explode(stages))
         .groupBy(FLOW, DATE, "stage")
         .agg(F.sum("total").alias("total"), F.sum("amount").alias("amount"))
     )

@@ -72,7 +72,7 @@ class DeliveryArchive:
         headers = {file["target"]: _header_of(file["file_name"], file["header_line"]) for file in files.to_pylist()}
         lines = self.lines.join(F.broadcast(self.spark.createDataFrame(files)), "delivery_id")
         named = lines.selectExpr("target AS file_name", "line_id AS place", "line_text AS line")
-        write_text_files(named, folder, headers.get, always=headers)
+        write_text_files(named, folder, headers.get, always=headers, split_hot=True)
 
 
 def _header_of(file_name: str, header_line: str) -> str | None:
@@ -92,5 +92,5 @@ def restore_report_folder(spark: SparkSession, data_dir: str) -> ReportFolder:
     with_content = spark.createDataFrame(files).where("header_line IS NOT NULL")
     lines = tables["report_lines"].join(F.broadcast(with_content), "report_id")
     named = lines.selectExpr("file_name", "line_id AS place", "line_text AS line")
-    write_text_files(named, folder, headers.get, always=headers)
+    write_text_files(named, folder, headers.get, always=headers, split_hot=True)
     return ReportFolder(spark, folder)

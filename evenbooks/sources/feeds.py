@@ -3,13 +3,14 @@
 import re
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenbooks.functions import lines as text
+from evenbooks.functions import lines, lines as text
 from evenbooks.schema import DATE
-from evenbooks.sources.filesystem import FileSystem
+from evenbooks.sources.filesystem import FileSystem, for_each_file
 from evenbooks.sources.ledgers import FEEDS, LEDGERS, PROCESSOR, SCTEF, Layout, Ledger
 from evenbooks.sources.text_files import TextPart, catalog_of, inspect_parts, parts_of, read_lines
 
@@ -130,7 +131,8 @@ class FeedFolder:
     def parts(self, ledger: Ledger, dates: Iterable[date]) -> list[TextPart]:
         """The files of a ledger that have arrived for these dates, both cycles together."""
         entries = (self._entries[name] for day in dates for name in ledger.file_names(day) if name in self._entries)
-        return [part for entry in entries for part in parts_of(self._fs, entry, ledger.layout.delimited)]
+        found = for_each_file(partial(parts_of, self._fs, headed=ledger.layout.delimited), entries)
+        return [part for parts in found for part in parts]
 
     def read(self, ledger: Ledger, dates: Iterable[date]) -> DataFrame:
         """A ledger's lines for these dates, with their staging fields, ``file_name`` and ``fault``."""

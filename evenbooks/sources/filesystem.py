@@ -1,14 +1,19 @@
 """Listing, naming and peeking at files on any file system that Spark can reach."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+R = TypeVar("R")
+
+CONCURRENT_CALLS = 8
 READ_AHEAD_BYTES = 256
 MAX_HEADER_BYTES = 1 << 20
 
@@ -36,6 +41,12 @@ def escape_pattern(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+def for_each_file(action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Make one small file system call per item, several at a time, because each mostly waits."""
+    with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
+        return list(pool.map(action, items))
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``. Records never pass through this class.
 

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenbooks.functions.lines import is_blank, without_line_ending
-from evenbooks.operators.skew import explode_range
+from evenbooks.operators.skew import explode_range, hot_size
 from evenbooks.session import concurrently, local_frame, task_count
-from evenbooks.sources.filesystem import Entry, FileSystem, escape_pattern
+from evenbooks.sources.filesystem import Entry, FileSystem, escape_pattern, for_each_file
 
 MAX_FILE_LINES_SETTING = "spark.evenbooks.maxFileLines"
 DEFAULT_MAX_FILE_LINES = 5_000_000
@@ -47,7 +47,7 @@ def parts_of(fs: FileSystem, entry: Entry, headed: bool) -> list[TextPart]:
 
     if not entry.is_folder:
         return [part(entry.path)]
-    return [part(inner.path) for inner in fs.entries(entry.path) if inner.name.startswith("part-")]
+    return for_each_file(part, [inner.path for inner in fs.entries(entry.path) if inner.name.startswith("part-")])
 
 
 def catalog_of(spark: SparkSession, parts: Iterable[TextPart]) -> DataFrame:
@@ -96,13 +96,18 @@ def with_file_columns(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def write_text_files(
-    lines: DataFrame, folder: str, header_of: Callable[[str], str | None], always: Iterable[str] = ()
+    lines: DataFrame,
+    folder: str,
+    header_of: Callable[[str], str | None],
+    always: Iterable[str] = (),
+    split_hot: bool = False,
 ) -> dict[str, int]:
     """Write each ``line`` to its ``file_name`` in order of ``place``, and count the lines of each file.
 
     The files named in ``always`` are written even without lines. Earlier files of the same
     names are replaced. One job writes them all. An oversized file's lines are dealt out to its
-    parts by ``place``, which should therefore differ from line to line.
+    parts by ``place``, which should therefore differ from line to line. With ``split_hot``,
+    meant for files that no person opens, a file is also oversized if it would overload a task.
     """
     spark = lines.sparkSession
     fs = FileSystem(spark, folder)
@@ -111,6 +116,8 @@ def write_text_files(
         if {"", ".", ".."} & set(name.split("/")):
             raise ValueError(f"{name!r} does not name a file inside the folder")
     most_lines = int(spark.conf.get(MAX_FILE_LINES_SETTING, str(DEFAULT_MAX_FILE_LINES)))
+    if split_hot:
+        most_lines = min(most_lines, hot_size(spark, sum(sizes.values())))
     folders = {entry.name for entry in fs.entries(folder) if entry.is_folder}
     oversized = [name for name, size in sizes.items() if size > most_lines or name in folders]
     targets = {name: [name] for name in sizes}
@@ -123,11 +130,9 @@ def write_text_files(
         concurrently(spark, emptied)
         for subfolder in {name.rpartition("/")[0] for name in sizes}:
             fs.make_folder(f"{folder}/{subfolder}")
-        for target in chain.from_iterable(targets.values()):
-            if target in written:
-                fs.publish(written[target], f"{folder}/{target}")
-            else:
-                fs.write_empty(f"{folder}/{target}")
+        for_each_file(lambda target: fs.publish(written[target], f"{folder}/{target}"), written)
+        textless = set(chain.from_iterable(targets.values())) - written.keys()
+        for_each_file(fs.write_empty, [f"{folder}/{target}" for target in textless])
     return sizes
 
 

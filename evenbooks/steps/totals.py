@@ -15,8 +15,7 @@ from evenbooks.sources.store import Store
 
 def summary_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail's rows counted and summed per flow, date and status."""
-    totals = results.outcome_totals(Reconciliation.from_folder(spark, data_dir).detail(), STANDARD_FLOWS)
-    return results.summary_rows(totals.where(F.col("stage").isin(*results.OUTCOME_STAGES)), STANDARD_FLOWS)
+    return results.status_totals(Reconciliation.from_folder(spark, data_dir).detail())
 
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from evenbooks.functions.times import date_range
 from evenbooks.schema import DETAIL_SCHEMA
 from evenbooks.sources.ledgers import EBRA, EBRV, LEDGERS, RDAP_1178, SCTEF
 from evenbooks.sources.tables import TABLE_SCHEMAS
-from tests.support import records as made
+from tests.support import records, records as made
 
 DAYS = [date(2025, 8, 30), date(2025, 9, 7), *date_range(date(2025, 9, 28), date(2025, 10, 2)), date(2025, 10, 9)]
 SERIALS = [12, 12, 12, 12, 21, 112, 13, 2, 122, 0, 40]

@@ -19,6 +19,7 @@ pytestmark = pytest.mark.usefixtures("everything_hot")
 
 WITH_HOT_PATHS = [
     "classify_flow_rows",
+    "recon_all_flows",
     "recon_resequenced",
     "union_stages",
     "double_charge_suspects",

@@ -10,6 +10,7 @@ from evenbooks.operators.placement import place_by_date
 from evenbooks.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys
 from evenbooks.plans.flows import BANK
 from evenbooks.plans.reconciliation import Reconciliation
+from evenbooks.rematch.pairing import carry_forward, within_tolerance
 from evenbooks.session import concurrently
 from evenbooks.sources.filesystem import FileSystem
 from evenbooks.sources.scratch import materialize, scratch_scope
@@ -40,6 +41,11 @@ def test_the_summary_aggregates_before_it_shuffles_and_reads_no_payload(reconcil
     assert not re.search("Window|Sort|origin_rut|purge_date|transdtime", plan)
 
 
+@pytest.mark.parametrize("rule", [carry_forward, within_tolerance])
+def test_a_sequential_rule_calls_python_once_and_in_batches(reconciliation, rule):
+    assert re.findall(r"\w+EvalPython", plan_of(rule(reconciliation.break_runs()))) == ["ArrowEvalPython"]
+
+
 def test_scopes_reach_the_scan(reconciliation):
     plan = plan_of(Reconciliation(reconciliation.staging, [BANK.incoming_eft()]).detail())
     for pushed in ("EqualTo(message_type,0210)", "EqualTo(destination_bank,0051)", "In(proc_code"):

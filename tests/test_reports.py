@@ -1,6 +1,7 @@
 """Report files as they lie on disk."""
 
 import csv
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -111,6 +112,13 @@ def test_consolidation_reads_the_right_files_and_is_repeatable(reports, caplog):
     assert "DETAIL_EMPTY_2025-08-01.csv" in caplog.text and "DETAIL_UTF16_2025-08-01.csv" in caplog.text
 
 
+def test_consolidated_reports_can_be_single_files(reports):
+    write_file(Path(reports.path) / DAILY, BOM + HEADER, "1,5")
+    consolidate_reports(replace(reports, single_files=True))
+    written = contents(reports)
+    assert written["DETAIL_2025-10.csv"] == written[OVERALL_REPORT] == f"{HEADER}\n1,5{',' * 9}\n"
+
+
 def test_consolidating_nothing_writes_nothing(reports):
     assert consolidate_reports(reports) == []
     assert not reports.names()

@@ -6,6 +6,7 @@ import pytest
 
 from evenbooks.errors import MalformedAmountError, MissingFeedError
 from evenbooks.jobs.backfill import close_date, run_backfill
+from evenbooks.jobs.integrity import results_to_rerun
 from evenbooks.jobs.provisional import reconcile_provisionally
 from evenbooks.jobs.reconcile import reconcile_dates, store_results, store_summary
 from evenbooks.plans.flows import BANK
@@ -86,11 +87,14 @@ def test_a_backfill_that_stopped_between_detail_and_summary_resumes(spark, store
         patch.setattr(store.summary, "replace", fail)
         backfill(store, original(1), bank_record(2, day=NEXT_DAY), reset=True)
     assert stored_ids(store) == ["1", "2"]
+    doubtful = [("INCOMING EFT", DAY, True, True), ("INCOMING PAYMENTS", NEXT_DAY, True, True)]
+    assert_same_rows(results_to_rerun(store), doubtful)
     clean = Store(spark, str(tmp_path / "clean"))
     for target in (store, clean):
         backfill(target, original(3), posting(3))
     for name, table in clean.tables.items():
         assert_same_rows(store.tables[name].read(), table.read())
+    assert not rows(results_to_rerun(store))
 
 
 def test_stages_run_one_at_a_time_and_a_close_leaves_other_dates_alone(spark, store, tmp_path):
