@@ -34,12 +34,15 @@ def partner_candidates(reconciliation: Reconciliation) -> DataFrame:
     postings = records.where(on_side(COUNTERPART)).groupBy(FLOW, DATE, "amount", "side", "payer", "second")
     candidates = postings.agg(F.struct(F.min("id").alias("id"), "payer", "second").alias("candidate"))
     searches = "stack(4, false, 1, false, -1, true, 1, true, -1) AS (own_payer, direction)"
+    # Records without a time sort first. Such a transaction stands last in one direction, to see timed candidates too.
+    last_place = F.when(on_side(PRIMARY) & (F.col("direction") < 0), 2**63 - 1)
+    position = F.coalesce(F.col("second") * F.col("direction"), last_place)
     timeline = (
         records.where(on_side(PRIMARY))
         .unionByName(candidates, allowMissingColumns=True)
         .selectExpr("*", searches)
         .where("payer IS NOT NULL OR NOT own_payer")
-        .selectExpr("*", "IF(own_payer, payer, '') AS among", "second * direction AS position")
+        .withColumns({"among": F.expr("IF(own_payer, payer, '')"), "position": position})
     )
     keys, order = ["amount", "among", DATE, FLOW, "direction"], ["position", "side", "payer", "id", "rn"]
     nearest = look_back(timeline, keys, order, latest={"nearest": "candidate"}).where(on_side(PRIMARY))

@@ -152,6 +152,15 @@ def test_suggestions_keep_up_with_choosing_the_nearest_posting(result, classifie
     assert mean(row.score for row in pairs) > 0.9 > 0.5 > mean(row.score for row in breaks)
 
 
+@on("learned_match_suggestions", "tangled")
+def test_exactly_the_transactions_with_a_posting_of_their_amount_get_a_suggestion(result, classified):
+    postings = groups([row for row in classified if row.side == "counterpart"], lambda row: (*row[:2], row.amount))
+    for row in result:
+        ids = {other.id for other in postings[(*row[:2], row.amount)]}
+        assert (row.score > 0) == bool(ids)
+        assert row.suggested_id in (ids or {None})
+
+
 @on("daily_volume_forecast", "medium")
 def test_the_forecast_beats_the_mean(result, classified):
     primaries = [row for row in classified if row.side == "primary"]
