@@ -13,7 +13,7 @@ from evenbooks.operators.matching import on_side
 from evenbooks.operators.skew import explode_range
 from evenbooks.schema import COUNTERPART, PRIMARY
 
-MAX_RUN_SIZE = 250_000
+MAX_RUN_SIZE = 100_000
 
 # What a pairing function returns for a group: each run by its index in the group and an offset into it.
 PAIRINGS = (
@@ -22,15 +22,19 @@ PAIRINGS = (
 
 
 def runs_of(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fold records that agree in ``columns`` and ``side`` and have consecutive ``rn`` into runs."""
-    blocked = rows.select(*columns, "side", "rn", F.expr(f"rn div {MAX_RUN_SIZE}").alias("_block"))
+    """Fold a table's records that agree in ``columns`` and ``side`` and have consecutive ``rn`` into runs.
+
+    Nearly all records are their key's first. Those become runs of one as they are, and only the rest is shuffled.
+    """
+    firsts = rows.where("rn = 1").selectExpr(*columns, "side", "rn AS first_rn", "1L AS size")
+    repeats = rows.where("rn > 1").selectExpr(*columns, "side", "rn", f"rn div {MAX_RUN_SIZE} AS _block")
     place = F.row_number().over(Window.partitionBy(*columns, "side", "_block").orderBy("rn"))
-    return (
-        blocked.withColumn("_island", F.col("rn") - place)
+    folded = (
+        repeats.withColumn("_island", F.col("rn") - place)
         .groupBy(*columns, "side", "_block", "_island")
         .agg(F.min("rn").alias("first_rn"), F.count("*").alias("size"))
-        .drop("_block", "_island")
     )
+    return firsts.unionByName(folded.drop("_block", "_island"))
 
 
 def expand_runs(runs: DataFrame) -> DataFrame:

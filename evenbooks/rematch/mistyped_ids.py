@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from evenbooks.functions.identifiers import non_empty
 from evenbooks.plans.reconciliation import Reconciliation
-from evenbooks.schema import DATE, FLOW, MATCH_KEY
+from evenbooks.schema import COUNTERPART, DATE, FLOW, MATCH_KEY, PRIMARY
 from evenbooks.sources.scratch import materialize
 
 GROUP = (FLOW, DATE, "amount")
@@ -14,34 +14,29 @@ GROUP = (FLOW, DATE, "amount")
 def one_edit_apart(keys: DataFrame) -> DataFrame:
     """All pairs of a primary and a counterpart break's ids, of equal amount, that one edit turns into each other.
 
-    Ids are never compared with each other. A counterpart id is indexed whole (``cut`` 0) and
-    with each character cut out. A primary id works out which entry each edit would lead to,
-    so an equi-join meets only true pairs, however many breaks share an amount.
+    Each id is listed whole (``cut`` 0) and with each of its characters cut out. Ids one edit
+    apart then share an entry, and where each was cut tells the edit. Only as many ids can share an
+    entry as its length times the size of the alphabet, however many breaks have one amount.
     """
     usable = non_empty("id") & F.expr("amount IS NOT NULL AND primary_breaks + counterpart_breaks > 0")
     broken = materialize(keys.where(usable).select(*MATCH_KEY, "primary_breaks", "counterpart_breaks"))
-    without_character = "overlay(id PLACING '' FROM place FOR 1)"
-    swapped = "overlay(id PLACING reverse(substr(id, place, 2)) FROM place FOR 2)"
-    index = (
-        broken.where("counterpart_breaks > 0")
-        .withColumn("place", F.expr("explode(sequence(0, length(id)))"))
-        .selectExpr(*GROUP, "id AS counterpart_id", "place AS cut", f"IF(place = 0, id, {without_character}) AS rest")
-    )
-    edits = f"""stack(4,
-        'substitution', place, IF(place <= length(id), {without_character}, NULL),
-        'insertion', place, id,
-        'deletion', 0, IF(place <= length(id), {without_character}, NULL),
-        'swap', 0, IF(place < length(id), {swapped}, NULL)
-    ) AS (edit_kind, cut, rest)"""
-    probes = (
-        broken.where("primary_breaks > 0")
-        .withColumn("place", F.expr("explode(sequence(1, length(id) + 1))"))
-        .selectExpr(*GROUP, "id AS primary_id", edits)
-    )
+
+    def entries(side: str) -> DataFrame:
+        cuts = broken.where(f"{side}_breaks > 0").withColumn("cut", F.expr("explode(sequence(0, length(id)))"))
+        rest = "IF(cut = 0, id, overlay(id PLACING '' FROM cut FOR 1)) AS rest"
+        return cuts.selectExpr(*GROUP, rest, f"id AS {side}_id", f"cut AS {side}_cut")
+
+    edit_kind = """CASE
+        WHEN primary_id = counterpart_id THEN NULL
+        WHEN primary_cut = 0 THEN 'insertion'
+        WHEN counterpart_cut = 0 THEN 'deletion'
+        WHEN counterpart_cut = primary_cut THEN 'substitution'
+        WHEN counterpart_cut = primary_cut + 1
+            AND substr(primary_id, primary_cut, 1) = substr(counterpart_id, counterpart_cut, 1) THEN 'swap'
+    END AS edit_kind"""
     # Both sides are many times their table's size, which a broadcast decision would go by.
-    found = probes.join(index.hint("merge"), ["rest", "cut", *GROUP]).where("primary_id <> counterpart_id")
-    pairs = found.select(*GROUP, "primary_id", "counterpart_id", "edit_kind").distinct()
-    # An id has no more neighbours than its length times the size of the alphabet.
+    met = entries(PRIMARY).join(entries(COUNTERPART).hint("merge"), ["rest", *GROUP])
+    pairs = met.selectExpr(*GROUP, "primary_id", "counterpart_id", edit_kind).dropna().distinct()
     rivals = [F.count("*").over(Window.partitionBy(name, *GROUP)) for name in ("primary_id", "counterpart_id")]
     return pairs.withColumn("unambiguous", F.greatest(*rivals) == 1)
 

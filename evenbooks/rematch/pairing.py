@@ -12,6 +12,7 @@ from evenbooks.operators.runs import expand_runs, runs_of
 from evenbooks.plans.flows import CLEARING_FLOWS, INCOMING_PAYMENTS
 from evenbooks.plans.reconciliation import Reconciliation
 from evenbooks.schema import COUNTERPART, DATE, FLOW, MATCH_KEY, PRIMARY
+from evenbooks.sources.scratch import materialize
 
 # The fields of a break that pairing by payer and time needs.
 PAYER_FIELDS = ("origin_account", "origin_rut", "event_time")
@@ -19,13 +20,13 @@ PAYER_FIELDS = ("origin_account", "origin_rut", "event_time")
 
 def carry_forward(runs: DataFrame, max_days: int = 7) -> DataFrame:
     """Pair break runs of one flow, id and amount across dates, clearing the oldest first."""
-    return pair_oldest_first(runs.dropna(subset=["id", "amount"]), [FLOW, "id", "amount"], DATE, max_days)
+    return pair_oldest_first(runs.dropna(subset=["id", "amount"]), ["id", "amount", FLOW], DATE, max_days)
 
 
 def within_tolerance(runs: DataFrame, tolerance: int = 100) -> DataFrame:
     """Pair break runs of one flow, date and id whose amounts are close, closest first."""
     priced = runs.where(non_empty("id") & F.isnotnull("amount")).withColumn("position", F.col("amount"))
-    return pair_nearest_first(priced, [FLOW, DATE, "id"], ["amount"], tolerance, tile_width=32_768)
+    return pair_nearest_first(priced, ["id", DATE, FLOW], ["amount"], tolerance, tile_width=32_768)
 
 
 def payer() -> Column:
@@ -35,7 +36,7 @@ def payer() -> Column:
 
 def by_payer_and_time(breaks: DataFrame, max_seconds: int = 300) -> DataFrame:
     """Pair breaks of one flow, date, payer and amount that are close in time, closest first, whatever their ids."""
-    keys = [FLOW, DATE, "payer", "amount"]
+    keys = ["amount", "payer", DATE, FLOW]
     timed = breaks.withColumns({"payer": payer(), "position": epoch_seconds(F.col("event_time"))})
     usable = timed.where(non_empty("payer")).dropna(subset=["amount", "position"])
     return pair_nearest_first(runs_of(usable, [*keys, "id", "position"]), keys, ["id"], max_seconds, tile_width=2_048)
@@ -112,7 +113,7 @@ def amount_tolerance_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def payer_time_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair breaks whose id was lost or replaced, by payer, amount and nearness in time."""
     breaks = Reconciliation.from_folder(spark, data_dir, CLEARING_FLOWS).breaks(*PAYER_FIELDS)
-    return by_payer_and_time(breaks).selectExpr(
+    return by_payer_and_time(materialize(breaks)).selectExpr(
         FLOW,
         DATE,
         "amount",

@@ -15,6 +15,8 @@ from evenbooks.sources.scratch import materialize
 from evenbooks.sources.tables import union_all
 
 OPEN = "open"
+# The row key with its most telling column first, which lets Spark sort on prefixes.
+JOIN_KEY = ("id", "rn", "amount", "side", DATE, FLOW)
 
 # A rule takes the open breaks and returns the row key of those that it resolves, with any findings of its own.
 Rule = Callable[[DataFrame], DataFrame]
@@ -41,7 +43,7 @@ def apply_rules(breaks: DataFrame, rules: Mapping[str, Rule] = STANDARD_RULES) -
     for name, rule in rules.items():
         verdicts = rule(still_open).withColumn("resolved_by", F.lit(name))
         # Verdicts expand from runs, so no estimate of their size is to be trusted with a broadcast.
-        judged = materialize(join_nulls_equal(still_open, verdicts.hint("merge"), ROW_KEY, "left"))
+        judged = materialize(join_nulls_equal(still_open, verdicts.hint("merge"), JOIN_KEY, "left"))
         resolved.append(judged.where("resolved_by IS NOT NULL"))
         still_open = judged.where("resolved_by IS NULL").select(*breaks.columns)
     return union_all([*resolved, still_open.withColumn("resolved_by", F.lit(OPEN))], fill_missing=True)
