@@ -26,12 +26,11 @@ def account_bin(account: Column | str) -> Column:
     return F.substring(account, 10, 9)
 
 
-def format_tax_id(raw: Column | str) -> Column:
+def format_tax_id(raw: Column) -> Column:
     """Write a tax id as body, hyphen and check character. Blank gives null; nothing is verified."""
-    digits = strip_zeros(raw)
+    digits = strip_zeros(F.when(F.trim(raw) != "", raw))
     size = F.length(digits)
-    hyphenated = F.when(size >= 2, F.overlay(digits, F.lit("-"), size, F.lit(0))).otherwise(digits)
-    return F.when(F.trim(raw) != "", hyphenated)
+    return F.overlay(digits, F.when(size >= 2, "-").otherwise(""), size, F.lit(0))
 
 
 def fold_check_letter(tax_id: Column | str) -> Column:

@@ -22,8 +22,8 @@ def _clearing_fields() -> dict[str, Column]:
         "bin": account_bin("destination_account"),
         "origin_account": strip_zeros("origin_account"),
         "destination_account": strip_zeros("destination_account"),
-        "origin_rut": format_tax_id("origin_rut"),
-        "destination_rut": format_tax_id("destination_rut"),
+        "origin_rut": format_tax_id(F.col("origin_rut")),
+        "destination_rut": format_tax_id(F.col("destination_rut")),
         "transaction_date": day,
         "transaction_time": time,
         "response_code": F.col("response_code"),
@@ -37,7 +37,7 @@ def _processor_fields() -> dict[str, Column]:
 
 def _bank_record_fields() -> dict[str, Column]:
     unchanged = {name: F.col(name) for name in ("transaction_date", "transaction_time", "response_code")}
-    return {"origin_rut": format_tax_id("rut"), **unchanged}
+    return {"origin_rut": format_tax_id(F.col("rut")), **unchanged}
 
 
 _OWN_FIELDS = {CLEARING: _clearing_fields, PROCESSOR: _processor_fields, BANK_RECORD: _bank_record_fields}

@@ -164,5 +164,7 @@ def write_tangled_tables(folder: Path, seed: int = 0, size: int = 700) -> str:
     records += dice.sample(records, size // 8)
     for trace, day in zip((13, 40, 40), DAYS[3:]):
         records.append(made.original(trace, 100, day, **made.OUTGOING, **made.TESTER))
+    for trace, fee in enumerate((30, 30, 30, 7, 7), 500):
+        records += [made.original(trace, 900, DAYS[1]), made.posting(trace, 900 - fee, DAYS[1])]
     staging = {ledger.table: made.rows_of(ledger, records) for ledger in LEDGERS}
     return write_tables(folder, {**staging, **_feed_tables(dice), **_report_tables(dice)})

@@ -8,13 +8,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from evenbooks.breaks.patterns import id_shifts
 from evenbooks.plans.reconciliation import Reconciliation
 from evenbooks.rematch.balanced_groups import balanced_subsets, group_balanced
 from evenbooks.rematch.pairing import PAYER_FIELDS
 from tests.support import brute_force
 from tests.support.brute_force import gap, groups, payer, row_key
 from tests.support.compare import assert_same_rows, rows, run_sql
-from tests.support.records import original, posting, staging_of
+from tests.support.records import DAY, original, posting, staging_of
 
 
 @cache
@@ -133,6 +134,26 @@ def test_free_groups_are_found_by_payer_then_by_total_then_by_time(spark):
     }
 
 
+def test_a_run_of_postings_under_their_neighbours_ids_is_one_finding(spark):
+    slipped = [record for n in range(10, 14) for record in (original(n, 100 * n), posting(n + 1, 100 * n))]
+    mistyped = [original(50, 7), posting(58, 7), original("A1", 8), posting("A2", 8), original(0, 9), posting(1, 9)]
+    breaks = Reconciliation(staging_of(spark, *slipped, *mistyped)).breaks(*PAYER_FIELDS)
+    assert rows(id_shifts(breaks)) == [("INCOMING EFT", DAY, 1, 4, 10, 13, 4600)]
+
+
+@pytest.mark.parametrize(("query", "tables"), [("shifted_id_runs", "medium")])
+def test_id_shifts_are_those_of_the_literal_pairs(query_results, data_dirs, query, tables):
+    pairs = brute_force.payer_time(breaks_in(data_dirs[tables]))
+    numeric = [(p, int(c.id) - int(p.id)) for p, c in pairs if all((row.id or "").isdecimal() for row in (p, c))]
+    expected = []
+    for key, group in groups(numeric, lambda pair: (*pair[0][:2], pair[1] or None)).items():
+        ids = [int(p.id) for p, _ in group]
+        if len(ids) >= 3:
+            expected.append((*key, len(ids), min(ids), max(ids), sum(p.amount for p, _ in group)))
+    assert expected
+    assert_same_rows(query_results(query, tables), expected)
+
+
 @given(st.lists(st.tuples(st.booleans(), st.integers(-3, 12).filter(bool)), max_size=9))
 def test_a_block_search_leaves_no_balanced_group_behind(members):
     def balances(indices):
