@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from evenbooks.schema import DATE, DETAIL_SCHEMA, SUMMARY_SCHEMA, ddl
 from evenbooks.session import concurrently, local_frame, task_count
-from evenbooks.sources.filesystem import FileSystem, is_hidden
+from evenbooks.sources.filesystem import FileSystem, escape_pattern, is_hidden
 from evenbooks.sources.ledgers import LEDGERS, Ledger
 from evenbooks.sources.scratch import scratch_folder
 from evenbooks.sources.tables import Tables
@@ -40,7 +40,7 @@ class DatedTable:
         if not chosen:
             return self._no_rows()
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
-        return reader.parquet(*map(self._partition, sorted(chosen))).select(*self.schema)
+        return reader.parquet(*(escape_pattern(self._partition(day)) for day in sorted(chosen))).select(*self.schema)
 
     def replace(
         self, rows: DataFrame, dates: Collection[date] = (), keep: Column | None = None, clustered: bool = False

@@ -26,7 +26,7 @@ from evenbooks.sources.scratch import scratch_folder
 from evenbooks.sources.store import Store
 from evenbooks.sources.text_files import TextPart, parts_of
 from evenbooks.streaming.replay import REPLAY_BATCHES
-from evenbooks.streaming.running import catch_up
+from evenbooks.streaming.running import ANY_FILE_AGE, catch_up
 
 log = logging.getLogger(__name__)
 
@@ -41,8 +41,8 @@ def ingest_deliveries(inbox: str, checkpoint: str, store: Store) -> DataStreamWr
     A delivery that cannot be loaded is rejected whole and recorded, and the stream goes on.
     """
     FileSystem(store.spark, inbox).make_folder(f"{inbox}/receipts")
-    reader = store.spark.readStream.schema(RECEIPT_SCHEMA).option("maxFilesPerTrigger", MAX_RECEIPT_FILES_PER_BATCH)
-    receipts = reader.json(f"{inbox}/receipts", mode="FAILFAST")
+    reader = store.spark.readStream.options(maxFilesPerTrigger=MAX_RECEIPT_FILES_PER_BATCH, **ANY_FILE_AGE)
+    receipts = reader.json(f"{inbox}/receipts", RECEIPT_SCHEMA, mode="FAILFAST")
     return receipts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_Stage(inbox, store))
 
 

@@ -30,6 +30,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark would pass over a file that is dated a week before the newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 _starting = Lock()
 
 
@@ -39,7 +42,8 @@ def staging_streams(spark: SparkSession, inbox: str, ledgers: Iterable[Ledger] =
     for ledger in ledgers:
         folder = f"{inbox}/{ledger.table}"
         FileSystem(spark, folder).make_folder(folder)
-        streams[ledger.table] = spark.readStream.schema(ddl(ledger.schema)).parquet(folder, recursiveFileLookup=True)
+        reader = spark.readStream.schema(ddl(ledger.schema)).options(recursiveFileLookup=True, **ANY_FILE_AGE)
+        streams[ledger.table] = reader.parquet(folder)
     return streams
 
 

@@ -1,6 +1,7 @@
 """Incremental jobs under late data, repeated batches and stops at the worst moment."""
 
 import json
+import os
 from contextlib import contextmanager
 from datetime import timedelta
 from itertools import count
@@ -96,6 +97,17 @@ def test_a_repeated_batch_is_no_replayed_message(spark, tmp_path):
     assert_same_rows(table.read().drop("month"), [("1", 25000, "202510011430", "0210", 2, 2, DAY, much_later)])
 
 
+def test_a_file_that_is_dated_long_ago_is_still_read(spark, tmp_path):
+    table = monitors.hourly_table(spark, str(tmp_path / "table"))
+    stream = Stream(spark, tmp_path, monitors.watch_hourly_traffic, table)
+    stream.receive(original(1))
+    staging_of(spark, original(2))["ebra_raw"].write.parquet(f"{stream.inbox}/ebra_raw/from-backup")
+    for path in stream.inbox.glob("ebra_raw/from-backup/*"):
+        os.utime(path, (10**9, 10**9))
+    stream.receive()
+    assert [row.messages for row in rows(table.read())] == [2]
+
+
 def test_a_late_message_counts_once_in_its_own_hour(spark, tmp_path):
     table = monitors.hourly_table(spark, str(tmp_path / "table"))
     stream = Stream(spark, tmp_path, monitors.watch_hourly_traffic, table)

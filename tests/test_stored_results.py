@@ -131,6 +131,18 @@ def test_test_traces_of_other_dates_come_from_the_index_until_those_dates_are_re
     assert stored_ids(store) == ["1"]
 
 
+def test_a_run_and_its_repeat_work_on_a_file_system_other_than_the_local_one(spark, tmp_path, configure):
+    configure("fs.viewfs.mounttable.books.link./mount", tmp_path.as_uri())
+    root = "viewfs://books/mount"
+    store, reports = Store(spark, f"{root}/the store"), ReportFolder(spark, f"{root}/the reports")
+    for number in (1, 2):
+        write_feeds(tmp_path / "feeds", [DAY], original(number), posting(number))
+        run_backfill(store, FeedFolder(spark, f"{root}/feeds"), reports, DAY, DAY)
+    assert stored_ids(store) == ["2"]
+    reported = reports.open(lambda name: name.startswith("DETAIL")).read(["id"])
+    assert [row.id for row in rows(reported)] == ["2"] * 3
+
+
 def test_a_provisional_run_keeps_what_it_sets_aside(spark, store, tmp_path):
     bad_amount, declined = line_of(original(2, "12.5")), line_of(original(3, "ABC", response_code="051"))
     write_file(tmp_path / f"EBRA_C1_{DAY}.txt", line_of(original(1)), bad_amount, declined)
