@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenbooks.session import local_frame, task_count
+from evenbooks.session import local_frame, tasks_for
 
 TASK = "_task"
 
@@ -20,7 +20,8 @@ def place_by_date(rows: DataFrame, day: str, spread: Sequence[str], sizes: Mappi
     in date and ``spread`` share a task, and a window whose keys include :data:`TASK` needs no shuffle.
     """
     spark = rows.sparkSession
-    tasks, total = task_count(spark), max(sum(sizes.values()), 1)
+    total = max(sum(sizes.values()), 1)
+    tasks = tasks_for(spark, total)
     days = sorted(sizes)
     widths = [tasks * sizes[one] / total for one in days]
     starts = accumulate(widths, initial=0.0)

@@ -16,13 +16,11 @@ from evenbooks.session import task_count
 from evenbooks.sources.scratch import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.evenbooks.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 250_000
+DEFAULT_HOT_KEY_ROWS = 25_000
 # A hot key also holds at least this share of an average task's rows.
 HOT_TASK_SHARE = 0.5
 # How often the smallest hot key is expected to show up in the sample.
-SAMPLE_HITS = 100
-
-EXPLODE_BLOCK = 65_536
+SAMPLE_HITS = 50
 
 
 def sample_fraction(spark: SparkSession) -> float:
@@ -92,15 +90,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
-    """Repeat each row once per number from ``first`` to ``last``; long ranges go to many tasks."""
-    blocks = rows.where(first <= last).select(
-        "*",
-        last.cast("bigint").alias("_last"),
-        F.explode(F.sequence(first.cast("bigint"), last.cast("bigint"), F.lit(EXPLODE_BLOCK))).alias("_start"),
-    )
-    block_end = F.least(F.col("_start") + (EXPLODE_BLOCK - 1), "_last")
+    """Repeat each row once per number from ``first`` to ``last``.
+
+    A range of n numbers is first cut into about √n blocks of √n, which are dealt out to the tasks.
+    """
+    block_size = F.ceil(F.sqrt(last - first + 1))
+    ranges = rows.where(first <= last).withColumns({"_last": last.cast("bigint"), "_size": block_size})
+    blocks = ranges.withColumn("_start", F.explode(F.sequence(first.cast("bigint"), "_last", "_size")))
     return (
         blocks.repartition(task_count(rows.sparkSession), *blocks.columns)
-        .withColumn(name, F.explode(F.sequence("_start", block_end)))
-        .drop("_start", "_last")
+        .withColumn(name, F.expr("explode(sequence(_start, least(_start + _size - 1, _last)))"))
+        .drop("_start", "_size", "_last")
     )

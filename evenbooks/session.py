@@ -1,5 +1,6 @@
 """Starting a Spark session, and small helpers that depend only on one."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
+ROWS_PER_TASK = 2_000_000
 
 # A run is many short jobs with wide expressions, so building and compiling plans is worth saving on.
 SESSION_DEFAULTS = {
@@ -32,6 +34,12 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks to use for a known number of rows: whole waves of cores, with tasks that fit in memory."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(rows / (cores * ROWS_PER_TASK)))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a short list of tuples into a DataFrame that needs no Python worker to read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

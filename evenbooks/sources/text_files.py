@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from evenbooks.functions.lines import is_blank, without_line_ending
 from evenbooks.operators.skew import explode_range, hot_size
-from evenbooks.session import concurrently, local_frame, task_count
+from evenbooks.session import concurrently, local_frame, tasks_for
 from evenbooks.sources.filesystem import Entry, FileSystem, escape_pattern, for_each_file
 
 MAX_FILE_LINES_SETTING = "spark.evenbooks.maxFileLines"
@@ -115,16 +115,17 @@ def write_text_files(
     for name in sizes:
         if {"", ".", ".."} & set(name.split("/")):
             raise ValueError(f"{name!r} does not name a file inside the folder")
+    all_lines = sum(sizes.values())
     most_lines = int(spark.conf.get(MAX_FILE_LINES_SETTING, str(DEFAULT_MAX_FILE_LINES)))
     if split_hot:
-        most_lines = min(most_lines, hot_size(spark, sum(sizes.values())))
+        most_lines = min(most_lines, hot_size(spark, all_lines))
     folders = {entry.name for entry in fs.entries(folder) if entry.is_folder}
     oversized = [name for name, size in sizes.items() if size > most_lines or name in folders]
     targets = {name: [name] for name in sizes}
     for name in oversized:
         targets[name] = [f"{name}/part-{part:05}" for part in range(sizes[name] * PARTS_PER_LIMIT // most_lines + 1)]
     with fs.temporary_folder(f"{folder}/_writing") as working:
-        written = _write_targets(lines, targets, header_of, fs, f"{working}/files")
+        written = _write_targets(lines, targets, header_of, tasks_for(spark, all_lines), f"{working}/files")
         no_lines = local_frame(spark, [], "line string")
         emptied = [partial(write_in_parts, no_lines, f"{folder}/{name}", header_of(name)) for name in oversized]
         concurrently(spark, emptied)
@@ -151,7 +152,7 @@ def _write_targets(
     lines: DataFrame,
     targets: Mapping[str, Sequence[str]],
     header_of: Callable[[str], str | None],
-    fs: FileSystem,
+    tasks: int,
     working: str,
 ) -> dict[str, str]:
     """Write each name's physical files side by side, and say where those that have any text lie."""
@@ -165,7 +166,7 @@ def _write_targets(
     headers = files.dropna().selectExpr("explode(sequence(first, first + parts - 1)) AS slot", "header AS line")
     (
         body.unionByName(headers, allowMissingColumns=True)
-        .repartitionById(task_count(spark), "slot")
+        .repartitionById(tasks, "slot")
         .sortWithinPartitions("slot", "is_body", "place")
         .select("slot", "line")
         .write.partitionBy("slot")
@@ -173,5 +174,5 @@ def _write_targets(
         .text(working)
     )
     by_slot = list(chain.from_iterable(targets.values()))
-    paths = fs.matching(f"{escape_pattern(working)}/slot=*/part-*")
+    paths = FileSystem(spark, working).matching(f"{escape_pattern(working)}/slot=*/part-*")
     return {by_slot[int(path.rsplit("/", 2)[1].removeprefix("slot="))]: path for path in paths}

@@ -67,7 +67,6 @@ def everything_hot(spark):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "HOT_TASK_SHARE", 0.001)
         patch.setattr(scratch, "MAX_PINNED_ROWS", 1)
-        patch.setattr(skew, "EXPLODE_BLOCK", 2)
         yield
     spark.conf.unset(skew.HOT_KEY_ROWS_SETTING)
 

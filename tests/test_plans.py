@@ -58,13 +58,13 @@ def test_reconciling_one_date_prunes_the_others(spark, store):
     assert re.search(rf"PartitionFilters: \[[^\]]*{DAY}", plan)
 
 
-def test_placing_by_date_fills_tasks_evenly_with_few_dates_each(spark, configure):
-    configure("spark.sql.shuffle.partitions", 300)
+def test_placing_by_date_fills_tasks_evenly_with_few_dates_each(spark, monkeypatch):
+    monkeypatch.setattr("evenbooks.session.ROWS_PER_TASK", 1000)
     records = spark.range(300_000).select("id", F.date_add(F.lit(DAY), F.expr("int(least(id % 30, 20))")).alias("day"))
     placed = place_by_date(records, "day", ["id"], dict(rows(records.groupBy("day").count())))
     tasks = rows(placed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_distinct("day")))
-    assert len(tasks) == 300
-    assert all(800 < size < 1200 and dates <= 2 for _, size, dates in tasks)
+    assert 300 <= len(tasks) < 300 + spark.sparkContext.defaultParallelism
+    assert all(size == pytest.approx(300_000 / len(tasks), rel=0.2) and dates <= 2 for _, size, dates in tasks)
 
 
 def test_even_keys_are_not_hot_however_many_rows_they_have(spark, configure):
