@@ -11,7 +11,7 @@ from evenbooks.operators.skew import lookup
 from evenbooks.plans.flows import CLEARING_FLOWS
 from evenbooks.plans.reconciliation import Reconciliation, partner
 from evenbooks.plans.results import outcome_stage
-from evenbooks.schema import BREAK, COUNTERPART, DATE, FLOW, MATCHED, PRIMARY, REVERSED
+from evenbooks.schema import BREAK, COUNTERPART, DATE, FLOW, PRIMARY, REVERSED
 from evenbooks.sources.scratch import materialize
 
 ALL = "ALL"
@@ -74,8 +74,7 @@ def bank_scorecard(reconciliation: Reconciliation) -> DataFrame:
     The median is read off a histogram of delays, so the largest bank's pairs are never gathered.
     """
     bank = ["month", "other_bank"]
-    posted_at = partner(COUNTERPART, "event_time")
-    delay = F.when(has_outcome(MATCHED), seconds_between(F.col("event_time"), posted_at))
+    delay = seconds_between(F.col("event_time"), partner(COUNTERPART, "event_time"))
     histogram = materialize(
         reconciliation.rows("event_time", "other_bank", extend={"month": month_of(DATE), "delay": delay})
         .where(on_side(PRIMARY) & F.isnotnull("other_bank"))

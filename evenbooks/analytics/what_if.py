@@ -43,7 +43,11 @@ def restated_results(
 
 
 def proposed_rule_changes(bank: Bank = BANK) -> dict[str, list[Flow]]:
-    """Three changes that would each remove a known oddity of the standard flows, as the flows they alter."""
+    """Three changes that would each remove a known oddity of the standard flows, as the flows they alter.
+
+    Outgoing reversals could count whatever their BIN, a test trace could apply only on its own
+    date, and the bank's declined records could be left out.
+    """
     outgoing = bank.outgoing_eft()
     any_bin = replace(outgoing.reversal, scope=clearing_side(EBRV, bank.outgoing).scope)
     approved = f"response_code = '{APPROVED_RESPONSE}'"

@@ -21,6 +21,15 @@ from evenbooks.sources.scratch import materialize
 def likeliest_causes(reconciliation: Reconciliation, max_days: int = 7) -> DataFrame:
     """Every break with the first ``cause`` that can explain it.
 
+    ``missing_key``     it has no id or no amount, so it could never match;
+    ``placeholder_id``  its id is all zeros;
+    ``reversal``        a reversal cancelled an original under its key;
+    ``surplus_repeat``  its key has a match, and this is one copy too many;
+    ``other_date``      the other ledger has a break of its id and amount within ``max_days``;
+    ``other_amount``    the other ledger has a break of its id that day;
+    ``other_flow``      another flow has an opposite break of its id and amount that day;
+    ``unexplained``     none of these.
+
     All breaks on one side of a match key share their cause, so it is found once per key.
     The windows hold one row per date or per flow; an id's amounts, which have no such
     bound, are aggregated instead.
@@ -71,7 +80,11 @@ def postings_of_declines(reconciliation: Reconciliation) -> DataFrame:
 
 
 def unposted_stretches(reconciliation: Reconciliation, min_breaks: int = 3, min_share: float = 0.75) -> DataFrame:
-    """Each flow's runs of consecutive hours in which most approved transactions went unposted."""
+    """Each flow's runs of consecutive hours in which most approved transactions went unposted.
+
+    An hour counts if it has ``min_breaks`` breaks and they are ``min_share`` of its transactions.
+    Hours go by the transactions' own times, so a run can cross midnight.
+    """
     is_break = has_outcome(BREAK)
     hours = (
         reconciliation.rows("event_time")

@@ -12,7 +12,11 @@ from evenbooks.schema import DATE, FLOW, MATCH_KEY, PRIMARY, REVERSAL
 
 
 def unapplied_reversals(reconciliation: Reconciliation) -> DataFrame:
-    """The reversals that cancelled nothing, each with the latest date so far on which its original appears."""
+    """The reversals that cancelled nothing, each with the latest date so far on which its original appears.
+
+    The ``kind`` is ``surplus`` if that is the reversal's own date, ``late`` if it is an earlier
+    one, and ``no_original`` if there is none.
+    """
     history = Window.partitionBy("id", "amount", FLOW).orderBy(DATE)
     has_original = non_empty("id") & F.isnotnull("amount") & (F.col("originals") > 0)
     runs = (

@@ -1 +1 @@
-"""The daily work: load feed files, reconcile, store the results and write reports."""
+"""Loading feed files, reconciling them, storing the results and writing reports."""

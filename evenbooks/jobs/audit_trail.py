@@ -43,8 +43,7 @@ def classify_flow_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def netted_originals(reconciliation: Reconciliation) -> DataFrame:
     """The originals of the flows that have reversals, each with the time at which it was undone, if it was."""
     netting = reconciliation.only(lambda flow: flow.reversal is not None)
-    cancelled = has_outcome(REVERSED)
-    undone = {"cancelled": cancelled, "reversal_time": F.when(cancelled, partner(REVERSAL, "event_time"))}
+    undone = {"cancelled": has_outcome(REVERSED), "reversal_time": partner(REVERSAL, "event_time")}
     return (
         netting.rows("origin_account", "event_time", sides=(PRIMARY, REVERSAL), extend=undone)
         .where(on_side(PRIMARY))

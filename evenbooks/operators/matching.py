@@ -67,7 +67,7 @@ def settle(counts: DataFrame, matchable: Column, resequence: bool = False) -> Da
 
 
 def classify(records: DataFrame, keys: Sequence[str], order: Sequence[str], resequence: bool = False) -> DataFrame:
-    """Give each record its occurrence number ``rn`` and its ``outcome``.
+    """Give each record its occurrence number ``rn``, its ``outcome``, and a ``link`` that its partner shares.
 
     ``order`` decides which of several records under one key is the first. The result has
     only the key, ``side`` and ``order`` columns, so records that tie are interchangeable and
@@ -116,16 +116,21 @@ def _with_outcomes(numbered: DataFrame, keys: Sequence[str], order: Sequence[str
         WHEN rn - IF(side = '{PRIMARY}', cancelled, passed_over) BETWEEN 1 AND matched THEN '{MATCHED}'
         ELSE '{BREAK}'
     END AS outcome"""
-    return settle(numbered, all_present(keys), resequence).select(*keys, "side", *order, "rn", F.expr(outcome))
+    link = f"""CASE
+        WHEN side = '{COUNTERPART}' THEN rn
+        WHEN side = '{PRIMARY}' AND rn > cancelled THEN rn - cancelled + passed_over
+        ELSE -rn
+    END AS link"""
+    return settle(numbered, all_present(keys), resequence).selectExpr(*keys, "side", *order, "rn", outcome, link)
 
 
-def partner_value(value: Column | str, side: str, keys: Sequence[str]) -> Column:
-    """A value from the record on ``side`` that has this record's key and number.
+def partner_value(column: str, side: str, keys: Sequence[str]) -> Column:
+    """A column of the record on ``side`` that a classified record matches or is cancelled by; null if there is none.
 
-    At most three records share both, and they are together already after :func:`classify_usual`.
+    At most two records share a key and link, and they are together already after :func:`classify_usual`.
     """
-    chosen = F.when(on_side(side), F.col(value) if isinstance(value, str) else value)
-    return F.max(chosen).over(Window.partitionBy(*keys, "rn"))
+    is_partner = on_side(side) & ~F.col("outcome").isin(BREAK, ORPHAN)
+    return F.max(F.when(is_partner, F.col(column))).over(Window.partitionBy(*keys, "link"))
 
 
 def break_runs(settled: DataFrame) -> DataFrame:

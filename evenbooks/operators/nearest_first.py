@@ -15,13 +15,14 @@ result is exactly that of the greedy rule, and no task holds more than a bounded
 import heapq
 from bisect import bisect_left
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import count
+from itertools import count, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from evenbooks.operators.matching import on_side
 from evenbooks.operators.ordered import look_back
 from evenbooks.operators.per_group import on_arrays
 from evenbooks.operators.runs import PAIRINGS, expand_pairings, gather_runs
@@ -32,6 +33,9 @@ from evenbooks.sources.tables import union_all
 
 MAX_GROUP_RUNS = 200_000
 
+# Gives the tile that holds the position so many steps from a row's own.
+TileOf = Callable[[int], Column]
+
 _SOLUTION = f"struct<pairings: {PAIRINGS}, undecided: array<struct<run: int, used: bigint>>>"
 
 
@@ -80,20 +84,36 @@ def _tile_of(step: int, half_tile_bits: int, shift: int) -> Column:
 
 
 def _cut_into_tiles(
-    runs: DataFrame, keys: Sequence[str], order: Sequence[str], tile_of: partial, reach: int, max_runs: int
+    runs: DataFrame, keys: Sequence[str], order: Sequence[str], tile_of: TileOf, reach: int, max_runs: int
 ) -> DataFrame:
-    """Give each tile an equal share of its queues, one doubtful run for the rest of each, and its neighbours' heads."""
+    """Give each tile a share of each of its queues, a doubtful run for the rest of each, and its neighbours' heads."""
     queue = [*keys, "side", "position"]
     placed = materialize(look_back(runs.withColumn("_one", F.lit(1)), queue, [*order, "first_rn"], {"_ahead": "_one"}))
     heads = placed.where("_ahead = 0")
-    queues_in_tile = F.count("*").over(Window.partitionBy(*keys, "side", tile_of(0)))
-    shares = heads.select(*queue, F.ceil(max_runs / queues_in_tile).alias("_share"))
+    shares = _queue_shares(placed.groupBy(*queue).count().withColumn("tile", tile_of(0)), keys, max_runs)
     own = lookup(placed, shares, queue, "inner").where("_ahead <= _share")
     own = own.withColumns({"tile": tile_of(0), "doubtful": F.expr("_ahead = _share")}).drop("_share")
     other_tiles = F.array_except(F.array(tile_of(-reach), tile_of(reach)), F.array(tile_of(0)))
     return own.unionByName(heads.withColumn("tile", F.explode(other_tiles)).withColumn("doubtful", F.lit(True)))
 
 
+def _queue_shares(queues: DataFrame, keys: Sequence[str], max_runs: int) -> DataFrame:
+    """How many runs of each queue its tile may see.
+
+    Each side of a tile has ``max_runs`` to share out equally, and as many again for the queues
+    that lie nearest to the other side, because those are used up first.
+    """
+    tile, side_of_tile = Window.partitionBy(*keys, "tile"), Window.partitionBy(*keys, "tile", "side")
+    position = F.col("position")
+    distances = []
+    for other, direction in product((PRIMARY, COUNTERPART), (position.asc(), position.desc())):
+        last_seen = F.last(F.when(on_side(other), position), ignorenulls=True).over(tile.orderBy(direction))
+        distances.append(F.when(~on_side(other), F.abs(position - last_seen)))
+    nearer_runs = F.sum("count").over(side_of_tile.orderBy(F.asc_nulls_last("distance"), position)) - F.col("count")
+    share = F.greatest(F.ceil(max_runs / F.count("*").over(side_of_tile)), max_runs - nearer_runs)
+    return queues.withColumn("distance", F.least(*distances)).select(*keys, "side", position, share.alias("_share"))
+
+
 def _still_undecided(
     runs: DataFrame, tiles: DataFrame, keys: Sequence[str], order: Sequence[str], own_tile: Column
 ) -> DataFrame:

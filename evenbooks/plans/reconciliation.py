@@ -42,7 +42,7 @@ DETAIL_FIELDS = tuple(name for name in TIE_BREAK if name in DETAIL_SCHEMA)
 
 
 def partner(side: str, name: str) -> Column:
-    """A field of the record on ``side`` that has this record's match key and number."""
+    """A field of the record on ``side`` that this record matches or is cancelled by; null if there is none."""
     return matching.partner_value(name, side, WINDOW_KEY)
 
 
@@ -71,8 +71,6 @@ class Reconciliation:
     def __post_init__(self) -> None:
         if len({flow.name for flow in self.flows}) < max(len(self.flows), 1):
             raise ValueError("a reconciliation needs at least one flow, each with its own name")
-        if self.resequence and any(flow.reversal and flow.borrowed for flow in self.flows):
-            raise ValueError("a resequenced flow with reversals cannot borrow fields from its counterpart")
 
     @classmethod
     def from_folder(
@@ -175,9 +173,9 @@ class Reconciliation:
             return rows
         crowded = matching.classify_hot(crowded, WINDOW_KEY, order, self.resequence)
         if clustered:
-            crowded = place_by_date(crowded, DATE, ("id", "amount", "rn"), sizes)
+            crowded = place_by_date(crowded, DATE, ("id", "amount", "link"), sizes)
         elif extend:
-            crowded = crowded.repartition(task_count(self.spark), *MATCH_KEY, "rn")
+            crowded = crowded.repartition(task_count(self.spark), *MATCH_KEY, "link")
         return rows.unionByName(finish(crowded))
 
     def breaks(self, *fields: str) -> DataFrame:
@@ -185,9 +183,7 @@ class Reconciliation:
         return self.rows(*fields).where(has_outcome(BREAK)).drop("outcome")
 
     def pairs(self, *fields: str) -> DataFrame:
-        """One row per match, with each field as ``primary_<field>`` and ``counterpart_<field>``."""
-        if self.resequence:
-            raise ValueError("pairs are identified by equal occurrence numbers, which resequencing gives up")
+        """Each match under its primary's ``rn``, with each field as ``primary_<name>`` and ``counterpart_<name>``."""
         theirs = {f"counterpart_{name}": partner(COUNTERPART, name) for name in fields}
         matched = self.rows(*fields, extend=theirs).where(has_outcome(MATCHED) & on_side(PRIMARY))
         return matched.withColumnsRenamed({name: f"primary_{name}" for name in fields}).drop("side", "outcome")

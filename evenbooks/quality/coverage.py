@@ -39,7 +39,11 @@ def _why_unrouted(ledger: Ledger, bank: Bank) -> Column:
 
 
 def route_totals(staging: Tables, bank: Bank = BANK) -> DataFrame:
-    """Per source and date, how many rows each flow takes and why none takes the others."""
+    """Per source and date, how many rows each flow takes and why none takes the others.
+
+    A ``route`` is a flow's name or the first reason that keeps a row out, so a source's totals
+    add up to its row count. ``wrong_bin`` is what remains: a product sent to the wrong kind of account.
+    """
     traces = ScreenedTraces.find(staging[EBRA.table], bank.screen)
     routes = routes_by_ledger(bank.flows())
     route = F.coalesce(first_flow_in_scope(routes[SCTEF]), F.lit("unknown_code"))

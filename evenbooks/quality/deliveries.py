@@ -12,7 +12,10 @@ from evenbooks.sources.scratch import broadcast_if_small
 
 
 def delivery_calendar(archive: DeliveryArchive) -> DataFrame:
-    """For every day between the first and last delivered date, the state of each of its seven files."""
+    """For every day between the first and last delivered date, the state of each of its seven files.
+
+    Time and record count are those of the current delivery. An ``empty`` file does not make its date incomplete.
+    """
     deliveries = archive.deliveries().where("feed IS NOT NULL")
     sizes = archive.records().groupBy("delivery_id").agg(F.count("*").alias("records"))
     current = F.col("is_current")

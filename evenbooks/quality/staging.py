@@ -59,7 +59,11 @@ def rule_violations(staging: Tables, rules: dict[str, str] = MATCHING_RULES) ->
 
 
 def tax_id_verdicts(staging: Tables) -> DataFrame:
-    """Every distinct tax id with its uses and whether its check character is right. Each is verified once."""
+    """Every distinct tax id with its uses and whether its check character is right. Each is verified once.
+
+    The ``verdict`` is ``valid``, ``wrong_check``, or ``bad_shape`` if the id is not digits, a
+    hyphen and one check character.
+    """
     rows = normalize_all(staging, CLEARING_LOGS + BANK_RECORDS, DATE, "origin_rut", "destination_rut")
     uses = rows.select(DATE, F.explode(F.array("origin_rut", "destination_rut")).alias("written")).dropna()
     tax_id, expected = F.col("tax_id"), F.col("expected_check")

@@ -19,7 +19,10 @@ PAYER_FIELDS = ("origin_account", "origin_rut", "event_time")
 
 
 def carry_forward(runs: DataFrame, max_days: int = 7) -> DataFrame:
-    """Pair break runs of one flow, id and amount across dates, clearing the oldest first."""
+    """Pair break runs of one flow, id and amount across dates, clearing the oldest first.
+
+    This is for postings that come late. Breaks of one date never pair, and later dates never undo a pair.
+    """
     return pair_oldest_first(runs.dropna(subset=["id", "amount"]), ["id", "amount", FLOW], DATE, max_days)
 
 

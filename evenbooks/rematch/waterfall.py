@@ -1,4 +1,8 @@
-"""The second-chance rules one after another, from the safest to the loosest."""
+"""The second-chance rules one after another, from the safest to the loosest.
+
+Late postings go first, because they agree in id and amount. Splits and small differences
+keep at least the id. Pairing by payer and time gives up the id and so comes last.
+"""
 
 from collections.abc import Callable, Mapping
 

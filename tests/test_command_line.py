@@ -1,5 +1,8 @@
 import json
+import re
+from pathlib import Path
 
+from evenbooks.catalog import all_queries
 from evenbooks.cli import main
 from tests.support.compare import rows
 from tests.support.records import DAY, NEXT_DAY, original, posting, write_feeds
@@ -32,3 +35,8 @@ def test_every_query_says_what_it_does(capsys):
     listed = capsys.readouterr().out.splitlines()
     assert any(line.startswith("recon_all_flows") for line in listed)
     assert all(line.endswith(".") for line in listed)
+
+
+def test_the_documented_queries_are_the_ones_there_are():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| \[`(\w+)`\]", guide, re.MULTILINE)) == sorted(all_queries())

@@ -1,7 +1,6 @@
 """The daily match on hand-made records, where the right answer is known without computing it."""
 
 from collections import Counter
-from dataclasses import replace
 from itertools import product
 
 import pytest
@@ -57,7 +56,7 @@ def test_every_small_mix_of_originals_reversals_and_postings(spark, resequence):
             expected.append((str(counts), "counterpart", rn, "matched" if rn in number.values() else "break"))
     expected += [(None, "primary", 1, "break"), (None, "reversal", 1, "orphan"), (None, "counterpart", 1, "break")]
     records = local_frame(spark, [row[:2] for row in expected], "key string, side string")
-    assert_same_rows(classify(records, ["key"], [], resequence), expected)
+    assert_same_rows(classify(records, ["key"], [], resequence).drop("link"), expected)
 
 
 def test_detail_and_summary_of_a_match_and_a_break(spark):
@@ -84,6 +83,13 @@ def test_a_retry_after_a_reversal_matches_only_when_resequenced(statuses):
     assert statuses(*retry, resequence=True) == {("1", MATCHED): 1}
 
 
+@pytest.mark.parametrize(("resequence", "account"), [(False, "2"), (True, "1")])
+def test_a_survivor_is_shown_beside_the_posting_that_it_matched(spark, resequence, account):
+    retry = (original(), original(), reversal(), posting(from_acc="1"), posting(from_acc="2"))
+    (pair,) = rows(Reconciliation(staging_of(spark, *retry), resequence=resequence).pairs("origin_account"))
+    assert (pair.rn, pair.counterpart_origin_account) == (2, account)
+
+
 def test_the_earlier_of_two_originals_gets_the_posting(spark):
     early, late = original(txn_timestamp="202510010900"), original(txn_timestamp="202510011000")
     detail = Reconciliation(staging_of(spark, late, early, posting())).detail()
@@ -165,5 +171,3 @@ def test_contradictory_configuration_is_refused():
         Flow("twice", primary=Side(SCTEF), counterpart=Side(SCTEF))
     with pytest.raises(ValueError, match="own name"):
         Reconciliation({}, [BANK.incoming_eft(), BANK.incoming_eft()])
-    with pytest.raises(ValueError, match="cannot borrow"):
-        Reconciliation({}, [replace(BANK.incoming_eft(), borrowed=("origin_account",))], resequence=True)
