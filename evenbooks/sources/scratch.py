@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from evenbooks.sources.filesystem import FileSystem
 
 MAX_PINNED_ROWS = 200_000
+# For tables that are soon read and dropped: giving up early on dictionaries of ids and accounts halves the writing.
+WORKING_TABLE_OPTIONS = {"parquet.dictionary.page.size": 65_536}
 
 # A property of the thread and those it starts, like a job group.
 _SCOPE_PROPERTY = "evenbooks.scratchScope"
@@ -40,11 +42,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute rows once into a working table, for plans that read them several times or loop."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
+    path = path or f"{scratch_folder(spark, 'table')}/rows"
+    rows.write.options(**WORKING_TABLE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -11,7 +11,7 @@ from evenbooks.schema import DATE
 from evenbooks.session import concurrently
 from evenbooks.sources.filesystem import FileSystem
 from evenbooks.sources.ledgers import Ledger
-from evenbooks.sources.scratch import scratch_folder
+from evenbooks.sources.scratch import WORKING_TABLE_OPTIONS, scratch_folder
 from evenbooks.sources.tables import Tables, union_all
 from evenbooks.streaming.running import catch_up, staging_streams
 
@@ -40,7 +40,7 @@ def replay_staging(
         days_late = MAX_DAYS_LATE * F.pow(F.xxhash64(*rows.columns) / 2.0**63, 8)
         batch = F.floor((F.datediff(DATE, first) + days_late) * batches / (F.datediff(last, first) + 1))
         batched = rows.withColumn("batch", F.least(batch, F.lit(batches - 1)))
-        batched.write.parquet(f"{folder}/held/{name}", partitionBy="batch")
+        batched.write.options(**WORKING_TABLE_OPTIONS).parquet(f"{folder}/held/{name}", partitionBy="batch")
 
     concurrently(spark, [partial(hold_back, name, rows) for name, rows in tables.items()])
     writer = job(staging_streams(spark, f"{folder}/inbox", ledgers), f"{folder}/checkpoint")

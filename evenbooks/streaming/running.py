@@ -19,6 +19,7 @@ from evenbooks.schema import ddl
 from evenbooks.session import task_count
 from evenbooks.sources.filesystem import FileSystem
 from evenbooks.sources.ledgers import LEDGERS, Ledger
+from evenbooks.sources.scratch import materialize
 from evenbooks.sources.store import DatedTable
 
 # No record is ever too late, so state grows with history and belongs on disk.
@@ -101,18 +102,15 @@ class Upsert:
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
         """The merged dates are saved before the table is touched, so a retry can finish a half-made replacement."""
-        spark, table = changes.sparkSession, self.table
+        spark, table = self.table.spark, self.table
         fs = FileSystem(spark, self.checkpoint)
-        changes.persist()
-        try:
-            dates = [day for (day,) in changes.select(table.by).distinct().collect()]
-            attempts = (e.path for e in fs.entries(f"{self.checkpoint}/merged") if e.name.startswith(f"{batch_id}-"))
-            saved = next((path for path in attempts if fs.exists(f"{path}/complete")), None)
-            with fs.recovery_folder(f"{self.checkpoint}/merged/{batch_id}") as folder:
-                if saved is None:
-                    unchanged = table.read(dates).join(changes, list(self.keys), "left_anti")
-                    changes.where(self.keep).unionByName(unchanged).write.parquet(f"{folder}/rows")
-                    fs.write_empty(f"{folder}/complete")
-                table.replace(spark.read.schema(ddl(table.schema)).parquet(f"{saved or folder}/rows"), dates)
-        finally:
-            changes.unpersist()
+        attempts = (e.path for e in fs.entries(f"{self.checkpoint}/merged") if e.name.startswith(f"{batch_id}-"))
+        saved = next((path for path in attempts if fs.exists(f"{path}/complete")), None)
+        with fs.recovery_folder(f"{self.checkpoint}/merged/{batch_id}") as folder:
+            changed = materialize(changes, f"{folder}/changes")
+            dates = [day for (day,) in changed.select(table.by).distinct().collect()]
+            if saved is None:
+                unchanged = table.read(dates).join(changed, list(self.keys), "left_anti")
+                materialize(unchanged.unionByName(changed.where(self.keep)), f"{folder}/rows")
+                fs.write_empty(f"{folder}/complete")
+            table.replace(spark.read.schema(ddl(table.schema)).parquet(f"{saved or folder}/rows"), dates)
