@@ -15,7 +15,7 @@ result is exactly that of the greedy rule, and no task holds more than a bounded
 import heapq
 from bisect import bisect_left
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 from itertools import count, product
 
@@ -33,9 +33,6 @@ from evenbooks.sources.tables import union_all
 
 MAX_GROUP_RUNS = 200_000
 
-# Gives the tile that holds the position so many steps from a row's own.
-TileOf = Callable[[int], Column]
-
 _SOLUTION = f"struct<pairings: {PAIRINGS}, undecided: array<struct<run: int, used: bigint>>>"
 
 
@@ -44,61 +41,68 @@ def pair_nearest_first(
     keys: Sequence[str],
     order: Sequence[str],
     reach: int,
-    tile_width: int,
+    tile_queues: int,
     max_runs: int = MAX_GROUP_RUNS,
 ) -> DataFrame:
     """Pair records whose whole-number ``position`` differs by at most ``reach``, within non-null ``keys``.
 
-    ``order``, then the occurrence number, ranks the records of a side. ``tile_width`` is
-    about how many positions a task takes of a group with more than ``max_runs`` runs. The
+    ``order``, then the occurrence number, ranks the records of a side. ``tile_queues`` is
+    how many queues a task takes of a group with more than ``max_runs`` runs. The
     result is that of :func:`~evenbooks.operators.runs.expand_pairings`.
     """
     solve = partial(_solve, order=order, reach=reach)
-    half_tile_bits = max(tile_width // 2 - 1, reach, 1).bit_length()
     runs = runs.select(*keys, *order, "side", "first_rn", "size", "position")
     solved = []
     for attempt in count():
         runs = materialize(runs)
         large = pin(runs.groupBy(*keys).count().where(F.col("count") > max_runs).select(*keys))
         small, crowded = (runs, None) if large.isEmpty() else split_by_keys(runs, broadcast_if_small(large))
-        solved.append(solve(small.withColumn("doubtful", F.lit(False)), keys))
+        solved.append(solve(small.selectExpr("*", "true AS is_own", "false AS doubtful"), keys))
         if crowded is None:
             return expand_pairings(union_all(solved), keys, F.col("solution.pairings"))
-        tile_of = partial(_tile_of, half_tile_bits=half_tile_bits, shift=attempt % 2)
-        tiles = materialize(solve(_cut_into_tiles(crowded, keys, order, tile_of, reach, max_runs), [*keys, "tile"]))
+        cut = _cut_into_tiles(crowded, keys, order, reach, tile_queues, max_runs, shifted=attempt % 2 == 1)
+        tiles = materialize(solve(cut, [*keys, "tile"]))
         solved.append(tiles.drop("tile"))
-        runs = _still_undecided(crowded, tiles, keys, order, tile_of(0))
+        runs = _still_undecided(crowded, tiles, keys, order)
 
 
 def _solve(runs: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int) -> DataFrame:
     pair_up = on_arrays(partial(pair_queues, reach=reach), _SOLUTION)
     solution = pair_up("runs.is_primary", "runs.position", "runs.size", "runs.doubtful")
-    return gather_runs(runs, keys, order, "position", "doubtful").withColumn("solution", solution)
-
-
-def _tile_of(step: int, half_tile_bits: int, shift: int) -> Column:
-    """The tile that holds ``position + step``, computed without adding to a position that may be extreme."""
-    within_half = F.col("position").bitwiseAND((1 << half_tile_bits) - 1)
-    half = F.shiftright("position", half_tile_bits) + F.shiftright(within_half + step, half_tile_bits)
-    return F.shiftright(half + shift, 1)
+    return gather_runs(runs, keys, order, "position", "is_own", "doubtful").withColumn("solution", solution)
 
 
 def _cut_into_tiles(
-    runs: DataFrame, keys: Sequence[str], order: Sequence[str], tile_of: TileOf, reach: int, max_runs: int
+    runs: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int, size: int, max_runs: int, shifted: bool
 ) -> DataFrame:
-    """Give each tile a share of each of its queues, a doubtful run for the rest of each, and its neighbours' heads."""
-    queue = [*keys, "side", "position"]
-    placed = materialize(look_back(runs.withColumn("_one", F.lit(1)), queue, [*order, "first_rn"], {"_ahead": "_one"}))
-    heads = placed.where("_ahead = 0")
-    shares = _queue_shares(placed.groupBy(*queue).count().withColumn("tile", tile_of(0)), keys, max_runs)
-    own = lookup(placed, shares, queue, "inner").where("_ahead <= _share")
-    own = own.withColumns({"tile": tile_of(0), "doubtful": F.expr("_ahead = _share")}).drop("_share")
-    other_tiles = F.array_except(F.array(tile_of(-reach), tile_of(reach)), F.array(tile_of(0)))
-    return own.unionByName(heads.withColumn("tile", F.explode(other_tiles)).withColumn("doubtful", F.lit(True)))
+    """Give each tile a share of each of its queues, a doubtful run for the rest of each, and its neighbours' heads.
 
-
-def _queue_shares(queues: DataFrame, keys: Sequence[str], max_runs: int) -> DataFrame:
-    """How many runs of each queue its tile may see.
+    Queues are numbered along the line. A position has at most two, so all within reach lie
+    within ``halo`` numbers, and any two of those share a tile in the plain or the shifted cut.
+    """
+    halo = 2 * reach + 1
+    size = max(size, 2 * halo)
+
+    def tile_of(step: int) -> Column:
+        return F.floor((F.col("_number") + step + (size // 2 if shifted else 0)) / size)
+
+    queue, one = [*keys, "side", "position"], F.lit(1).alias("_one")
+    placed = materialize(look_back(runs.select("*", one), queue, [*order, "first_rn"], {"_ahead": "_one"}))
+    queues = materialize(placed.groupBy(*queue).count().select("*", one))
+    numbered = look_back(queues, keys, ["position", "side"], {"_number": "_one"}).withColumn("tile", tile_of(0))
+    shares = _with_shares(numbered, keys, max_runs).select(*queue, "_number", "_share")
+    tiles = F.when(F.col("_ahead") == 0, F.sequence(tile_of(-halo), tile_of(halo))).otherwise(F.array(tile_of(0)))
+    return (
+        lookup(placed, shares, queue, "inner")
+        .where("_ahead <= _share")
+        .withColumn("tile", F.explode(tiles))
+        .withColumn("is_own", F.col("tile") == tile_of(0))
+        .withColumn("doubtful", F.expr("_ahead = _share OR NOT is_own"))
+    )
+
+
+def _with_shares(queues: DataFrame, keys: Sequence[str], max_runs: int) -> DataFrame:
+    """Add how many runs of each queue its tile may see.
 
     Each side of a tile has ``max_runs`` to share out equally, and as many again for the queues
     that lie nearest to the other side, because those are used up first.
@@ -108,19 +112,17 @@ def _queue_shares(queues: DataFrame, keys: Sequence[str], max_runs: int) -> Data
     distances = []
     for other, direction in product((PRIMARY, COUNTERPART), (position.asc(), position.desc())):
         last_seen = F.last(F.when(on_side(other), position), ignorenulls=True).over(tile.orderBy(direction))
-        distances.append(F.when(~on_side(other), F.abs(position - last_seen)))
+        distances.append(F.when(~on_side(other), F.abs(position.cast("double") - last_seen)))
     nearer_runs = F.sum("count").over(side_of_tile.orderBy(F.asc_nulls_last("distance"), position)) - F.col("count")
     share = F.greatest(F.ceil(max_runs / F.count("*").over(side_of_tile)), max_runs - nearer_runs)
-    return queues.withColumn("distance", F.least(*distances)).select(*keys, "side", position, share.alias("_share"))
+    return queues.withColumn("distance", F.least(*distances)).withColumn("_share", share)
 
 
-def _still_undecided(
-    runs: DataFrame, tiles: DataFrame, keys: Sequence[str], order: Sequence[str], own_tile: Column
-) -> DataFrame:
+def _still_undecided(runs: DataFrame, tiles: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """What remains of the queues that their own tile could not finish."""
     rank = [*order, "first_rn"]
     stops = F.transform("solution.undecided", lambda stop: F.col("runs")[stop["run"]].withField("used", stop["used"]))
-    heads = tiles.select(*keys, "tile", F.inline(stops)).where(F.col("tile") == own_tile)
+    heads = tiles.select(*keys, F.inline(stops)).where("is_own")
     side = F.when(F.col("is_primary"), PRIMARY).otherwise(COUNTERPART).alias("side")
     heads = heads.select(*keys, side, "position", F.struct(*rank).alias("_head"), "used")
     remaining = lookup(runs, heads, [*keys, "side", "position"], "inner").where(F.struct(*rank) >= F.col("_head"))

@@ -11,8 +11,9 @@ Every group balances exactly and no break is in two. Round amounts can balance b
 so a ``time`` group is a proposal for a person to confirm. What is not grouped stays ``open``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,31 +83,31 @@ def _search_blocks(breaks: DataFrame, scope: Sequence[str], block_size: int) ->
 def balanced_subsets(is_primary: list[bool], amounts: list[int]) -> list[tuple[int, int]]:
     """Split off balanced two-sided groups, smallest and closest together first, until none is left.
 
-    Returns the index of each grouped member and of its group's first member.
+    Returns the index of each grouped member and of its group's first member. Equal amounts
+    are paired off before the search, because they would balance in thousands of combinations.
     """
     signed = [amount if primary else -amount for primary, amount in zip(is_primary, amounts)]
-    half = len(signed) // 2
-
-    def sums_by_mask(values: list[int]) -> list[int]:
-        sums = [0]
-        for value in values:
-            sums += [total + value for total in sums]
-        return sums
-
-    lower: dict[int, list[int]] = {}
-    for mask, total in enumerate(sums_by_mask(signed[:half])):
-        lower.setdefault(total, []).append(mask)
-    upper = enumerate(sums_by_mask(signed[half:]))
-    balanced = [low | high << half for high, total in upper for low in lower.get(-total, ())]
-    primaries = sum(1 << index for index, primary in enumerate(is_primary) if primary)
-    two_sided = [mask for mask in balanced if mask & primaries and mask & ~primaries]
-    taken, grouped = 0, []
-    for mask in sorted(two_sided, key=lambda mask: (mask.bit_count(), (mask // (mask & -mask)).bit_length(), mask)):
-        if not mask & taken:
-            taken |= mask
-            members = [index for index in range(len(signed)) if mask >> index & 1]
-            grouped += [(member, members[0]) for member in members]
-    return grouped
+    first_of: dict[int, int] = {}
+
+    def accept(groups: Iterable[tuple[int, ...]]) -> None:
+        for group in sorted(groups, key=lambda group: (len(group), group[-1] - group[0], group)):
+            if first_of.keys().isdisjoint(group) and len({is_primary[member] for member in group}) == 2:
+                first_of.update(dict.fromkeys(group, group[0]))
+
+    def subsets(members: list[int]) -> list[tuple[int, tuple[int, ...]]]:
+        found = [(0, ())]
+        for member in members:
+            found += [(total + signed[member], (*subset, member)) for total, subset in found]
+        return found
+
+    accept(pair for pair in combinations(range(len(signed)), 2) if signed[pair[0]] == -signed[pair[1]])
+    rest = [member for member in range(len(signed)) if member not in first_of]
+    lower: dict[int, list[tuple[int, ...]]] = {}
+    for total, subset in subsets(rest[: len(rest) // 2]):
+        lower.setdefault(total, []).append(subset)
+    upper = subsets(rest[len(rest) // 2 :])
+    accept(low + high for total, high in upper for low in lower.get(-total, ()) if low or high)
+    return list(first_of.items())
 
 
 def many_to_many_matching(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def carry_forward(runs: DataFrame, max_days: int = 7) -> DataFrame:
 def within_tolerance(runs: DataFrame, tolerance: int = 100) -> DataFrame:
     """Pair break runs of one flow, date and id whose amounts are close, closest first."""
     priced = runs.where(non_empty("id") & F.isnotnull("amount")).withColumn("position", F.col("amount"))
-    return pair_nearest_first(priced, ["id", DATE, FLOW], ["amount"], tolerance, tile_width=32_768)
+    return pair_nearest_first(priced, ["id", DATE, FLOW], ["amount"], tolerance, tile_queues=100_000)
 
 
 def payer() -> Column:
@@ -42,7 +42,7 @@ def by_payer_and_time(breaks: DataFrame, max_seconds: int = 300) -> DataFrame:
     keys = ["amount", "payer", DATE, FLOW]
     timed = breaks.withColumns({"payer": payer(), "position": epoch_seconds(F.col("event_time"))})
     usable = timed.where(non_empty("payer")).dropna(subset=["amount", "position"])
-    return pair_nearest_first(runs_of(usable, [*keys, "id", "position"]), keys, ["id"], max_seconds, tile_width=2_048)
+    return pair_nearest_first(runs_of(usable, [*keys, "id", "position"]), keys, ["id"], max_seconds, tile_queues=2_000)
 
 
 def paired_breaks(pairs: DataFrame, relaxed: str) -> DataFrame:

@@ -104,6 +104,6 @@ def test_pairing_in_tiles_equals_the_greedy_rule(spark):
         if (p.side, c.side) == sides and abs(p.position - c.position) <= 3
     }
     expected = [(p.name, p.rn, c.name, c.rn) for p, c in brute_force.accept_in_turn(sorted(ranks, key=ranks.get))]
-    pairs = pair_nearest_first(frame, ["key"], ["name"], reach=3, tile_width=16, max_runs=12)
+    pairs = pair_nearest_first(frame, ["key"], ["name"], reach=3, tile_queues=16, max_runs=12)
     found = pairs.selectExpr("primary.name AS p", "primary_rn", "counterpart.name AS c", "counterpart_rn")
     assert_same_rows(found, expected)
