@@ -53,7 +53,7 @@ def id_histories(reconciliation: Reconciliation) -> DataFrame:
 
 
 def write_id_histories(reconciliation: Reconciliation, table: str) -> DataFrame:
-    """Store :func:`id_histories` sorted by id, so that looking one up skips most of each file."""
+    """Store :func:`id_histories` at a new path, sorted by id so that looking one up skips most of each file."""
     histories = id_histories(reconciliation)
     histories.sortWithinPartitions("id").write.parquet(table)
     return histories.sparkSession.read.schema(histories.schema).parquet(table)

@@ -2,10 +2,22 @@ import json
 import re
 from pathlib import Path
 
+import pytest
+
 from evenbooks.catalog import all_queries
 from evenbooks.cli import main
 from tests.support.compare import rows
-from tests.support.records import DAY, NEXT_DAY, original, posting, write_feeds
+from tests.support.records import (
+    DAY,
+    NEXT_DAY,
+    line_of,
+    original,
+    posting,
+    reversal,
+    staging_of,
+    write_feeds,
+    write_file,
+)
 
 
 def test_files_go_to_reports_and_the_store_answers_queries(spark, tmp_path):
@@ -24,6 +36,43 @@ def test_files_go_to_reports_and_the_store_answers_queries(spark, tmp_path):
     assert sorted(row.id for row in rows(spark.read.parquet(f"{tmp_path}/out"))) == ["1", "2"]
 
 
+def test_a_day_from_provisional_results_to_restored_history(spark, store, tmp_path):
+    feeds, kept, reports = (f"--{name}={tmp_path / name}" for name in ("feeds", "store", "reports"))
+    day = [f"--start={DAY}", f"--end={DAY}"]
+    write_file(tmp_path / "feeds" / f"EBRA_C1_{DAY}.txt", line_of(original(1)))
+    assert main(["provisional", feeds, kept, *day]) == 0
+    assert [row.status for row in rows(store.detail.read())] == ["EBRA NOT MATCHED SCTEF"]
+    assert main(["verify", kept]) == 1
+
+    write_feeds(tmp_path / "feeds", [DAY], original(1), posting(1))
+    assert main(["reload", feeds, kept]) == 0
+    assert main(["verify", kept]) == 0
+    final = rows(store.detail.read())
+    assert [row.status for row in final] == ["SCTEF MATCHED EBRA"]
+
+    assert main(["run", kept, reports, *day, "--no-load", "--no-reconcile", "--single-files"]) == 0
+    assert (tmp_path / "reports" / "DETAIL_ALL.csv").is_file()
+    assert main(["consolidate", reports]) == 0
+    store.reset()
+    assert main(["restore", kept, reports]) == 0
+    assert rows(store.detail.read()) == final
+
+
+@pytest.mark.parametrize("job", ["results", "open_items", "hourly_totals", "replay_alerts", "reversal_links"])
+def test_a_streaming_job_fills_its_table(spark, tmp_path, job):
+    for name, arrived in staging_of(spark, original(), original(), reversal()).items():
+        arrived.write.parquet(f"{tmp_path}/inbox/{name}")
+    assert main(["stream", job, f"--inbox={tmp_path}/inbox", f"--store={tmp_path}/store"]) == 0
+    table = "reconciliation_detail" if job == "results" else job
+    assert spark.read.parquet(f"{tmp_path}/store/{table}").count() == 1
+
+
+def test_a_stage_without_its_folder_is_a_usage_error(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", f"--store={tmp_path}", f"--start={DAY}", f"--end={DAY}"])
+    assert "--no-load" in capsys.readouterr().err
+
+
 def test_faulty_input_is_reported_and_fails_the_command(spark, tmp_path, caplog):
     folders = [f"--{name}={tmp_path / name}" for name in ("feeds", "store", "reports")]
     assert main(["close", *folders, f"--date={NEXT_DAY}"]) == 1
