@@ -15,6 +15,7 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 ROWS_PER_TASK = 2_000_000
+LISTING_THRESHOLD_SETTING = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 # A run is many short jobs with wide expressions, so building and compiling plans is worth saving on.
 SESSION_DEFAULTS = {
@@ -26,7 +27,16 @@ SESSION_DEFAULTS = {
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session. Without arguments, the cluster and its settings come from ``spark-submit``."""
     builder = SparkSession.builder.appName("evenbooks").config(map=SESSION_DEFAULTS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if runs_locally(spark) and spark.conf.get(LISTING_THRESHOLD_SETTING, None) is None:
+        # On one machine, a job that lists a few hundred folders takes longer than listing them directly.
+        spark.conf.set(LISTING_THRESHOLD_SETTING, "2000")
+    return spark
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    """True if there is no cluster and all tasks run in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:

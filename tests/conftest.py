@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from evenbooks.catalog import all_queries
-from evenbooks.operators import skew
+from evenbooks.operators import runs, skew
 from evenbooks.session import build_session
 from evenbooks.sources import scratch
 from evenbooks.sources.store import Store
@@ -67,6 +67,7 @@ def everything_hot(spark):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "HOT_TASK_SHARE", 0.001)
         patch.setattr(scratch, "MAX_PINNED_ROWS", 1)
+        patch.setattr(runs, "MAX_RUN_SIZE", 3)
         yield
     spark.conf.unset(skew.HOT_KEY_ROWS_SETTING)
 

@@ -13,7 +13,7 @@ from evenbooks.operators.skew import explode_range, hot_keys, lookup
 from evenbooks.session import local_frame
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows, run_sql
-from tests.test_rematching import assert_cases_are_right
+from tests.support.expected import EXPECTED, assert_cases_are_right
 
 pytestmark = pytest.mark.usefixtures("everything_hot")
 
@@ -41,6 +41,12 @@ def test_query_equals_its_sql(query_results, data_dirs, query, tables):
     assert_same_rows(query_results(query, tables), run_sql(data_dirs[tables], query))
 
 
+@pytest.mark.parametrize("tables", ["tangled"])
+@pytest.mark.parametrize("query", ["waterfall_matching", "payer_time_matching"])
+def test_rule_equals_its_literal_version(query_results, data_dirs, query, tables):
+    assert_same_rows(query_results(query, tables), EXPECTED[query](data_dirs[tables]))
+
+
 @pytest.mark.parametrize(("query", "tables"), [("break_case_clusters", "tangled")])
 def test_cases_are_the_connected_breaks(query_results, data_dirs, query, tables):
     assert_cases_are_right(query_results(query, tables), data_dirs[tables])

@@ -1,7 +1,6 @@
 """The rules that SQL cannot state, against literal versions of them."""
 
 from collections import Counter
-from functools import cache
 from itertools import combinations
 
 import pytest
@@ -13,83 +12,12 @@ from evenbooks.plans.reconciliation import Reconciliation
 from evenbooks.rematch.balanced_groups import balanced_subsets, group_balanced
 from evenbooks.rematch.pairing import PAYER_FIELDS
 from tests.support import brute_force
-from tests.support.brute_force import gap, groups, payer, row_key
-from tests.support.compare import assert_same_rows, rows, run_sql
+from tests.support.brute_force import groups, row_key
+from tests.support.compare import assert_same_rows, rows
+from tests.support.expected import EXPECTED, assert_cases_are_right, breaks_in, net_amount
 from tests.support.records import DAY, original, posting, staging_of
 
 
-@cache
-def breaks_in(data_dir):
-    return [row for row in rows(run_sql(data_dir, "classify_flow_rows")) if row.outcome == "break"]
-
-
-def expected_carry_forward(data_dir):
-    return [
-        (old.reconciliation, old.id, old.amount, old.side, old.reconciliation_date, old.rn)
-        + (new.reconciliation_date, new.rn, (new.reconciliation_date - old.reconciliation_date).days)
-        for old, new in brute_force.carry_forward(breaks_in(data_dir))
-    ]
-
-
-def expected_tolerance(data_dir):
-    return [
-        (p.reconciliation, p.reconciliation_date, p.id, p.amount, p.rn, c.amount, c.rn, c.amount - p.amount)
-        for p, c in brute_force.tolerance(breaks_in(data_dir))
-    ]
-
-
-def expected_payer_time(data_dir):
-    return [
-        (p.reconciliation, p.reconciliation_date, p.amount, p.id, p.rn, c.id, c.rn, payer(p), gap(p, c))
-        for p, c in brute_force.payer_time(breaks_in(data_dir))
-    ]
-
-
-def expected_waterfall(data_dir):
-    return [(*row_key(row), rule) for row, rule in brute_force.waterfall(breaks_in(data_dir)).items()]
-
-
-def expected_aging(data_dir):
-    ((today,),) = rows(run_sql(data_dir, "classify_flow_rows", "SELECT max(reconciliation_date) FROM {}"))
-    cleared = {row for pair in brute_force.carry_forward(breaks_in(data_dir)) for row in pair}
-    bands = {"0-1": 1, "2-7": 7, "8-30": 30, "31-90": 90, "91+": 10**6}
-
-    def band(row):
-        return next(name for name, last in bands.items() if (today - row.reconciliation_date).days <= last)
-
-    aged = groups(set(breaks_in(data_dir)) - cleared, lambda row: (row.reconciliation, row.side, band(row)))
-    return [
-        (*key, len(group), sum(row.amount or 0 for row in group), min(row.reconciliation_date for row in group))
-        for key, group in aged.items()
-    ]
-
-
-EXPECTED = {
-    "carry_forward_matching": expected_carry_forward,
-    "amount_tolerance_matching": expected_tolerance,
-    "payer_time_matching": expected_payer_time,
-    "waterfall_matching": expected_waterfall,
-    "break_aging": expected_aging,
-}
-
-
-def net_amount(group):
-    return sum((row.amount or 0) * (1 if row.side == "primary" else -1) for row in group)
-
-
-def assert_cases_are_right(result, data_dir):
-    breaks = breaks_in(data_dir)
-    by_id = groups(breaks, lambda row: (row.reconciliation, row.id or None))
-    by_payment = groups(breaks, lambda row: (row.reconciliation_date, row.origin_account or None, row.amount))
-    expected = brute_force.connected(breaks, [*by_id.values(), *by_payment.values()])
-    cases = groups(rows(result), lambda row: (row.case_id,)).values()
-    assert result.num_rows == len(breaks)
-    assert {frozenset(map(row_key, case)) for case in cases} == {frozenset(map(row_key, case)) for case in expected}
-    for case in cases:
-        figures = (len(case), min(row.reconciliation_date for row in case), net_amount(case))
-        assert {(row.case_size, row.case_first_date, row.case_net_amount) for row in case} == {figures}
-
-
 @pytest.mark.parametrize("tables", ["tangled", "medium"])
 @pytest.mark.parametrize("query", EXPECTED)
 def test_rule_equals_its_literal_version(query_results, data_dirs, query, tables):
