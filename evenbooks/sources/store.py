@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from evenbooks.operators.placement import place_by_date
 from evenbooks.schema import DATE, DETAIL_SCHEMA, SUMMARY_SCHEMA, ddl
 from evenbooks.session import concurrently, local_frame, task_count
 from evenbooks.sources.filesystem import FileSystem, escape_pattern, is_hidden
@@ -49,7 +50,7 @@ class DatedTable:
 
         A date in ``dates`` that gets no rows is left empty, and on those dates stored rows
         that satisfy ``keep`` stay. Nothing changes until all new files are complete. Rows
-        that are already ``clustered`` by date are written without a shuffle.
+        that are already ``clustered`` by date are written without a shuffle; others are read twice.
         """
         stored = self.dates() & set(dates)
         rows = rows.select(*self.schema, F.lit(True).alias("_is_new"))
@@ -58,7 +59,7 @@ class DatedTable:
         if self._totals:
             rows = rows.repartition(task_count(self.spark), self.by)
         elif not clustered:
-            rows = rows.hint("rebalance", self.by)
+            rows = self._cluster(rows)
         written = Observation()
         (
             rows.observe(written, F.count_if("_is_new").alias("rows"), F.collect_set(self.by).alias("dates"))
@@ -79,6 +80,12 @@ class DatedTable:
         writer = self._no_rows().write.partitionBy(self.by).option("partitionOverwriteMode", "static")
         writer.parquet(self.path, mode="overwrite")
 
+    def _cluster(self, rows: DataFrame) -> DataFrame:
+        """Share the dates out to tasks by their row counts. Copies of a row part by the task that read them."""
+        sizes = dict(rows.groupBy(self.by).count().collect())
+        sourced = rows.withColumn("_source", F.spark_partition_id())
+        return place_by_date(sourced, self.by, sourced.columns, sizes).select(*rows.columns)
+
     def _empty(self, day: date) -> None:
         self._no_rows().drop(self.by).write.parquet(self._partition(day), mode="overwrite")
 
