@@ -20,15 +20,15 @@ MAX_FINAL_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame, max_final_edges: int = MAX_FINAL_EDGES, seed: int = 0) -> DataFrame:
-    """Label each ``node`` of the text edges ``(node, other)`` with its ``component``, named after one of its nodes.
+    """Label each ``node`` of the edges ``(node, other)`` with its ``component``, named after one of its nodes.
 
-    A node with no edge but to itself is left out.
+    Nodes are strings or bigints. One with no edge but to itself is left out.
     """
     ends = (F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
     edges = materialize(edges.where("node <> other").select(*ends).distinct())
     if edges.count() <= max_final_edges:
         ship_with_tasks()
-        return edges.repartition(1).mapInArrow(_union_find, "node string, component string")
+        return edges.repartition(1).mapInArrow(_union_find, edges.toDF("node", "component").schema)
 
     def ranked(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("name"))
@@ -45,9 +45,9 @@ def connected_components(edges: DataFrame, max_final_edges: int = MAX_FINAL_EDGE
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[str, str] = {}
+    parent: dict[str | int, str | int] = {}
 
-    def root(node: str) -> str:
+    def root(node: str | int) -> str | int:
         while (above := parent.setdefault(node, node)) != node:
             parent[node] = parent[above]
             node = above

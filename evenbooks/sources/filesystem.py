@@ -26,6 +26,13 @@ class Entry(NamedTuple):
     is_folder: bool
 
 
+class WorkingFolder(NamedTuple):
+    """A folder made by :meth:`FileSystem.working_folder`."""
+
+    path: str
+    remove: Callable[[], None]
+
+
 def _as_entry(status: JavaObject) -> Entry:
     path = status.getPath().toString()
     return Entry(path.rpartition("/")[2], path, status.isDirectory())
@@ -122,11 +129,18 @@ class FileSystem:
         self.make_folder(path)
         return path
 
-    def folder_until_exit(self, prefix: str) -> str:
-        """A :meth:`new_folder` that is removed when the application ends."""
+    def working_folder(self, prefix: str, until_exit: bool) -> WorkingFolder:
+        """A :meth:`new_folder` and the means to remove it. With ``until_exit``, the application's end does so too."""
         path = self.new_folder(prefix)
-        self._fs.deleteOnExit(self._path(path))
-        return path
+        made = self._path(path)
+        if until_exit:
+            self._fs.deleteOnExit(made)
+
+        def remove() -> None:
+            self._fs.delete(made, True)
+            self._fs.cancelDeleteOnExit(made)
+
+        return WorkingFolder(path, remove)
 
     @contextmanager
     def temporary_folder(self, prefix: str) -> Iterator[str]:

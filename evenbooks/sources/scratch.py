@@ -1,18 +1,19 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
 What is written here outlives any executor. Each folder is newly made under a random name
-and removed when the application ends.
+and removed when it is released, or else when the application ends.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenbooks.session import runs_locally
-from evenbooks.sources.filesystem import FileSystem
+from evenbooks.sources.filesystem import FileSystem, WorkingFolder
 
 MAX_PINNED_ROWS = 200_000
 # For tables that are soon read and dropped: giving up early on dictionaries of ids and accounts halves the writing.
@@ -20,14 +21,15 @@ WORKING_TABLE_OPTIONS = {"parquet.dictionary.page.size": 65_536}
 
 # A property of the thread and those it starts, like a job group.
 _SCOPE_PROPERTY = "evenbooks.scratchScope"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_working_tables: WeakKeyDictionary[DataFrame, WorkingFolder] = WeakKeyDictionary()
+_too_large_to_pin: WeakSet[DataFrame] = WeakSet()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make an empty working folder and return its path."""
-    if scope := spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY):
-        return FileSystem(spark, scope).new_folder(f"{scope}/{purpose}")
-    shared = _shared_folder(spark)
-    return FileSystem(spark, shared).folder_until_exit(f"{shared}/evenbooks-{purpose}")
+    return _new_folder(spark, purpose).path
 
 
 @contextmanager
@@ -43,21 +45,47 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove each action's shuffle files when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute rows once into a working table, for plans that read them several times or loop."""
-    spark = rows.sparkSession
-    path = path or f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.options(**WORKING_TABLE_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_open(rows, path) if path else _fill(_new_folder(rows.sparkSession, "table"), rows)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and remove the working tables that it made on the way."""
+    folder = _new_folder(spark, "table")
+    with scratch_scope(spark):
+        return _fill(folder, build())
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove working tables that nothing will read again. Any other frame is left as it is."""
+    for table in tables:
+        if folder := _working_tables.pop(table, None):
+            folder.remove()
 
 
 def pin(rows: DataFrame) -> DataFrame:
     """Compute rows that are usually few once. Up to a bound they become part of the plan, beyond it a table."""
-    if rows.isLocal():
+    if rows.isLocal() or rows in _too_large_to_pin:
         return rows
-    head = rows.limit(MAX_PINNED_ROWS + 1).toArrow()
+    table = rows if rows in _working_tables else materialize(rows)
+    head = table.limit(MAX_PINNED_ROWS + 1).toArrow()
     if head.num_rows > MAX_PINNED_ROWS:
-        return materialize(rows)
+        _too_large_to_pin.add(table)
+        return table
+    if table is not rows:
+        release(table)
     return rows.sparkSession.createDataFrame(head, rows.schema)
 
 
@@ -70,6 +98,24 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(pinned) if pinned.isLocal() else pinned
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> WorkingFolder:
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY):
+        return FileSystem(spark, scope).working_folder(f"{scope}/{purpose}", until_exit=False)
+    shared = _shared_folder(spark)
+    return FileSystem(spark, shared).working_folder(f"{shared}/evenbooks-{purpose}", until_exit=True)
+
+
+def _fill(folder: WorkingFolder, rows: DataFrame) -> DataFrame:
+    table = _write_and_open(rows, f"{folder.path}/rows")
+    _working_tables[table] = folder
+    return table
+
+
+def _write_and_open(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.options(**WORKING_TABLE_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
