@@ -23,6 +23,7 @@ from evenbooks.plans.flows import BANK, STANDARD_FLOWS, read_settings
 from evenbooks.schema import DATE
 from evenbooks.session import build_session
 from evenbooks.sources.feeds import FeedFolder
+from evenbooks.sources.ledgers import SENDERS
 from evenbooks.sources.reports import ReportFolder
 from evenbooks.sources.store import Store
 from evenbooks.streaming import monitors
@@ -54,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(args: argparse.Namespace) -> None:
     """Take a range of dates from feed files to daily, monthly and overall reports."""
-    stages = {stage: getattr(args, stage) for stage in ("reset", "load", "reconcile", "export", "resequence")}
+    stages = {stage: getattr(args, stage) for stage in ("reset", "load", "reconcile", "export")}
     feeds, reports = _feeds(args) if args.feeds else None, _reports(args) if args.reports else None
     run_backfill(_store(args), feeds, reports, args.start, args.end, flows=args.flows, **stages)
 
@@ -133,7 +134,13 @@ def _streaming_job(spark: SparkSession, args: argparse.Namespace) -> DataStreamW
 
 
 def _store(args: argparse.Namespace) -> Store:
-    return Store(build_session(), args.store)
+    store = Store(build_session(), args.store)
+    if args.resequence not in (None, store.resequence):
+        if args.command is _verify:
+            raise ReconciliationError(f"the store's results follow resequence={store.resequence}, unlike the settings")
+        log.info("from now on, results in this store follow resequence=%s", args.resequence)
+        store.resequence = args.resequence
+    return store
 
 
 def _feeds(args: argparse.Namespace) -> FeedFolder:
@@ -146,17 +153,35 @@ def _reports(args: argparse.Namespace) -> ReportFolder:
 
 class _ReadSettings(argparse.Action):
     def __call__(self, parser: argparse.ArgumentParser, args: argparse.Namespace, path: str, option: str = "") -> None:
-        args.bank, args.flows = read_settings(json.loads(Path(path).read_text(encoding="utf-8")))
+        settings = json.loads(Path(path).read_text(encoding="utf-8"))
+        args.bank, args.flows = read_settings(settings)
+        if args.resequence is None:
+            args.resequence = settings.get("resequence")
+
+
+class _ReadFeedFolders(argparse.Action):
+    def __call__(
+        self, parser: argparse.ArgumentParser, args: argparse.Namespace, given: list[str], option: str = ""
+    ) -> None:
+        by_sender = dict(folder.partition("=")[::2] for folder in given)
+        if len(given) > 1 and by_sender.keys() != set(SENDERS):
+            parser.error(f"give one feed folder, or {' '.join(f'{sender}=FOLDER' for sender in SENDERS)}")
+        args.feeds = by_sender if len(given) > 1 else given[0]
 
 
 _DAY = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "store": {"required": True, "help": "folder of the staging and result tables"},
-    "feeds": {"required": True, "help": "folder of the daily feed files"},
+    "feeds": {
+        "required": True,
+        "nargs": "+",
+        "action": _ReadFeedFolders,
+        "help": "folder of the daily feed files, or one for each sender: EBRA=… SCTEF=… RDAP=…",
+    },
     "reports": {"required": True, "help": "folder of the CSV reports"},
     "separator": {"default": ",", "help": "between the fields of a report"},
     "single-files": {"action": "store_true", "help": "write each consolidated report as one file"},
-    "settings": {"action": _ReadSettings, "help": "JSON file with the bank's codes and further flows"},
+    "settings": {"action": _ReadSettings, "help": "JSON file with the bank's codes, further flows and the rule"},
     "start": {**_DAY, "help": "first business date"},
     "end": {**_DAY, "help": "last business date"},
     "date": {**_DAY, "help": "business date"},
@@ -169,18 +194,19 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(function: Callable[[argparse.Namespace], None], *options: str) -> argparse.ArgumentParser:
         added = commands.add_parser(function.__name__.lstrip("_"), help=function.__doc__, description=function.__doc__)
-        added.set_defaults(command=function, bank=BANK, flows=STANDARD_FLOWS, single_files=False)
+        added.set_defaults(command=function, bank=BANK, flows=STANDARD_FLOWS, single_files=False, resequence=None)
         for option in options:
             added.add_argument(f"--{option}", **_OPTIONS[option])
         return added
 
     run = command(_run, "store", "start", "end", "separator", "single-files", "settings")
     for folder in ("feeds", "reports"):
-        run.add_argument(f"--{folder}", help=_OPTIONS[folder]["help"])
+        run.add_argument(f"--{folder}", **_OPTIONS[folder] | {"required": False})
     for stage in ("load", "reconcile", "export"):
         run.add_argument(f"--no-{stage}", dest=stage, action="store_false", help=f"skip the {stage} stage")
     run.add_argument("--reset", action="store_true", help="empty all staging and result tables first")
-    run.add_argument("--resequence", action="store_true", help="number the survivors of reversals again")
+    rule = "number the survivors of reversals again; the store keeps this rule for later commands"
+    run.add_argument("--resequence", action=argparse.BooleanOptionalAction, help=rule)
     command(_close, "store", "feeds", "reports", "date", "separator", "settings")
     command(_reload, "store", "feeds", "settings")
     command(_provisional, "store", "feeds", "start", "end", "settings")

@@ -16,6 +16,14 @@ class MissingFeedError(ReconciliationError):
         super().__init__("missing feed files: " + ", ".join(self.file_names))
 
 
+class AmbiguousFeedError(ReconciliationError):
+    """Two files that could both be loaded have the same name."""
+
+    def __init__(self, paths: Iterable[str]):
+        self.paths = sorted(paths)
+        super().__init__("feed files with the same name: " + ", ".join(self.paths))
+
+
 class UnloadableFeedError(ReconciliationError):
     """Feed files have a header or a record that cannot be bound to columns."""
 

@@ -81,6 +81,13 @@ def has_open_quote(line: Column, separator: str) -> Column:
     return line.contains('"') & line.rlike(f'^(?:{closed_field})*+"{_INSIDE_QUOTES}\\z')
 
 
+def is_well_quoted(record: Column, separator: str) -> Column:
+    """True if every field is either wholly in quotes or has none."""
+    mark = re.escape(separator)
+    field = f'(?:"{_INSIDE_QUOTES}"|[^"{mark}]*+)'
+    return record.rlike(f"^{field}(?:{mark}{field})*+\\z")
+
+
 def header_names(header: Column, separator: str) -> Column:
     """The column names in a header line, after any byte-order mark."""
     text = F.regexp_replace(without_line_ending(header), f"^{BYTE_ORDER_MARK}", "")

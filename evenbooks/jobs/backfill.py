@@ -51,7 +51,6 @@ def run_backfill(
     reconcile: bool = True,
     export: bool = True,
     flows: Sequence[Flow] = STANDARD_FLOWS,
-    resequence: bool = False,
 ) -> RunReport:
     """Take the dates from ``start`` to ``end`` through the stages that are switched on.
 
@@ -69,7 +68,7 @@ def run_backfill(
     if load:
         done.staged = load_dates(store, feeds, dates)
     if reconcile:
-        done.written = reconcile_dates(store, dates, flows, resequence)
+        done.written = reconcile_dates(store, dates, flows)
     if export:
         done.exported = export_reports(store, reports, dates, flows)
         done.consolidated = consolidate_reports(reports)

@@ -7,53 +7,55 @@ test traces would change them. This check finds both kinds of leftover.
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenbooks.functions.amounts import money
 from evenbooks.jobs.loading import load_complete_dates, restore_history
 from evenbooks.jobs.reconcile import store_results, stored_reconciliation
 from evenbooks.plans import results
 from evenbooks.plans.flows import STANDARD_FLOWS, Flow
 from evenbooks.plans.reconciliation import Reconciliation
-from evenbooks.schema import DATE, FLOW
+from evenbooks.schema import DATE, DETAIL_SCHEMA, FLOW
 from evenbooks.sources.store import Store
 from evenbooks.sources.tables import union_all
 
 
 def results_to_rerun(
-    store: Store,
-    dates: Collection[date] | None = None,
-    flows: Sequence[Flow] = STANDARD_FLOWS,
-    resequence: bool = False,
+    store: Store, dates: Collection[date] | None = None, flows: Sequence[Flow] = STANDARD_FLOWS
 ) -> DataFrame:
     """The flows and dates whose stored results are not what they should be.
 
-    Results are ``half_written`` if the summary's outcomes are not the stored detail's, and
-    ``outdated`` if the summary is not what the staging tables give now.
+    Results are ``half_written`` if the summary's outcomes are not the stored detail's, and ``outdated``
+    if the summary or any field of the detail is not what the staging tables give now. Detail rows
+    are compared by the sum of their hashes, so the stored ones are not shuffled.
     """
-    versions = {
-        "stored": store.summary.read(dates),
-        "detail": results.status_totals(store.detail.read(dates)),
-        "fresh": stored_reconciliation(store, dates, flows, resequence).summary(),
-    }
-    figures = F.struct("total", "amount")
-    columns = (rows.select(FLOW, DATE, "status", figures.alias(name)) for name, rows in versions.items())
-    tagged = union_all(columns, fill_missing=True)
-    lines = tagged.where(F.col(FLOW).isin([flow.name for flow in flows])).groupBy(FLOW, DATE, "status").agg(
-        *(F.max(name).alias(name) for name in versions)
+    fresh, figures = stored_reconciliation(store, dates, flows), F.struct("total", "amount")
+    line = [FLOW, DATE, "status"]
+    versions = (
+        store.summary.read(dates).select(*line, figures.alias("summary")),
+        fresh.summary().select(*line, figures.alias("fresh_summary")),
+        _digest(store.detail.read(dates)).select(*line, figures.alias("detail"), "content"),
+        _digest(fresh.detail()).select(*line, F.col("content").alias("fresh_content")),
     )
-
-    def differs(version: str) -> Column:
-        return ~F.col("stored").eqNullSafe(F.col(version))
-
+    tagged = union_all(versions, fill_missing=True).where(F.col(FLOW).isin([flow.name for flow in flows]))
+    lines = tagged.groupBy(*line).agg(*(F.max(name).alias(name) for name in tagged.columns if name not in line))
     is_outcome = F.isnotnull("detail") | results.stage_of_status(flows).isin(*results.OUTCOME_STAGES)
     verdicts = lines.groupBy(FLOW, DATE).agg(
-        (F.count_if(is_outcome & differs("detail")) > 0).alias("half_written"),
-        F.bool_or(differs("fresh")).alias("outdated"),
+        (F.count_if(is_outcome & F.expr("NOT summary <=> detail")) > 0).alias("half_written"),
+        F.bool_or(F.expr("NOT (summary <=> fresh_summary AND content <=> fresh_content)")).alias("outdated"),
     )
     return verdicts.where("half_written OR outdated")
 
 
+def _digest(detail: DataFrame) -> DataFrame:
+    """Hashing passes over nulls, so each field's presence is hashed beside it."""
+    row_hash = F.xxhash64(*(part for name in DETAIL_SCHEMA for part in (F.isnull(name), name)))
+    return detail.groupBy(FLOW, DATE, "status").agg(
+        F.count("*").alias("total"), F.sum(money("amount")).alias("amount"), F.sum(money(row_hash)).alias("content")
+    )
+
+
 def outdated_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the staged history, load the new files, and list the flows and dates that now need a rerun."""
     store, feeds = restore_history(spark, data_dir)

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenbooks.errors import MissingFeedError, UnloadableFeedError
-from evenbooks.functions.amounts import sum_amounts
+from evenbooks.functions.amounts import or_zero, sum_amounts
 from evenbooks.plans.normalize import normalize
 from evenbooks.schema import DATE
-from evenbooks.session import concurrently
+from evenbooks.session import concurrently, local_frame
 from evenbooks.sources.archive import DeliveryArchive
-from evenbooks.sources.feeds import FeedFolder, check_processor_parts, read_feed_parts
+from evenbooks.sources.feeds import FeedFolder, check_processor_parts, parse_feed_name, read_feed_parts
 from evenbooks.sources.ledgers import BANK_RECORDS, CLEARING_LOGS, LEDGERS, SCTEF, Ledger
 from evenbooks.sources.store import Store
 from evenbooks.sources.tables import TableFolder, Tables, across_ledgers
@@ -84,6 +84,33 @@ def staging_figures(staging: Tables) -> DataFrame:
     )
 
 
+def load_and_account(store: Store, feeds: FeedFolder) -> DataFrame:
+    """Load every complete date, and account for each file in a sender's folder, so that none goes unnoticed.
+
+    Its ``file_state`` is ``stray``, ``misfiled``, ``incomplete_date`` or ``loaded``. Only a loaded file has
+    a ``row_count`` and an ``amount``: those of the rows that were staged from it.
+    """
+    staging = store.staged(load_complete_dates(store, feeds))
+
+    def state(sender: str, file_name: str) -> str:
+        if not (feed := parse_feed_name(file_name)):
+            return "stray"
+        if feed[0].sender != sender:
+            return "misfiled"
+        return "incomplete_date" if feeds.missing([feed[1]]) else "loaded"
+
+    found = [(sender, e.name, state(sender, e.name)) for sender, entries in feeds.listings.items() for e in entries]
+    files = local_frame(feeds.spark, found, "sender string, file_name string, file_state string")
+    staged = across_ledgers(staging, lambda rows, ledger: normalize(rows, ledger, F.col("file_name"), "amount"))
+    figures = staged.groupBy("file_name").agg(F.count("*").alias("row_count"), sum_amounts().alias("amount"))
+    is_loaded = F.col("file_state") == "loaded"
+    return files.join(figures, "file_name", "left").select(
+        *files.columns,
+        F.when(is_loaded, F.coalesce("row_count", F.lit(0))).alias("row_count"),
+        F.when(is_loaded, or_zero("amount")).alias("amount"),
+    )
+
+
 def restore_history(spark: SparkSession, data_dir: str, chosen: str = "is_current") -> tuple[Store, FeedFolder]:
     """A working store that holds the staging tables of ``data_dir``, and its chosen deliveries as files."""
     tables, store = TableFolder(spark, data_dir), Store.scratch(spark)

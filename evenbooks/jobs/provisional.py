@@ -46,7 +46,7 @@ def reconcile_provisionally(
     counted = malformed.groupBy(FLOW, DATE).agg(F.count("*").alias("total"))
     quarantined = counted.withColumns({"status": F.lit(QUARANTINED), "amount": money(F.lit(None))})
 
-    usable = Reconciliation(staging, [flow.narrowed("NOT set_aside") for flow in flows], dates)
+    usable = Reconciliation(staging, [flow.narrowed("NOT set_aside") for flow in flows], dates, store.resequence)
     reconcile = partial(store_results, usable, store, more_summary=quarantined)
     written, _ = concurrently(store.spark, [reconcile, partial(store.quarantine.replace, set_aside, dates)])
     return written

@@ -40,29 +40,33 @@ def store_results(
     its outcomes from the detail as stored, so the two tables cannot disagree. They are
     written one after the other; after a stop in between, run the same dates again.
     """
-    flows = reconciliation.flows
-    detail, sources = reconciliation.detail(clustered=True), reconciliation.source_totals
+    flows, names = reconciliation.flows, _flows_to_replace(reconciliation, store)
+    detail, sources = reconciliation.detail(clustered=True), reconciliation.census.totals
     if strict:
         refuse_malformed(sources)
     dates = _dates_to_replace(reconciliation, store.detail, store.summary)
-    own_flows = F.col(FLOW).isin([flow.name for flow in flows])
-    inserted_detail = store.detail.replace(detail, dates or (), keep=~own_flows, clustered=True)
-    outcomes = results.outcome_totals(store.detail.read(dates).where(own_flows), flows)
+    inserted_detail = store.detail.replace(detail, dates or (), flows=names, clustered=True)
+    outcomes = results.outcome_totals(store.detail.read(dates).where(F.col(FLOW).isin(names)), flows)
     summary = results.summary_rows(sources.drop("malformed").unionByName(outcomes), flows)
     if more_summary is not None:
         summary = summary.unionByName(more_summary)
-    counts = WriteCounts(inserted_detail, store.summary.replace(summary, dates or (), keep=~own_flows))
+    counts = WriteCounts(inserted_detail, store.summary.replace(summary, dates or (), flows=names))
     log.info("wrote %d detail and %d summary rows", *counts)
     return counts
 
 
 def store_summary(reconciliation: Reconciliation, store: Store) -> int:
     """Replace only the summary, strictly. It needs counts alone, so no record is sorted."""
-    totals = pin(reconciliation.totals())
+    names, totals = _flows_to_replace(reconciliation, store), pin(reconciliation.totals())
     refuse_malformed(totals)
     summary = results.summary_rows(results.stack_stages(totals), reconciliation.flows)
-    other_flows = ~F.col(FLOW).isin([flow.name for flow in reconciliation.flows])
-    return store.summary.replace(summary, _dates_to_replace(reconciliation, store.summary) or (), keep=other_flows)
+    return store.summary.replace(summary, _dates_to_replace(reconciliation, store.summary) or (), flows=names)
+
+
+def _flows_to_replace(reconciliation: Reconciliation, store: Store) -> list[str]:
+    if reconciliation.resequence != store.resequence:
+        raise ValueError(f"{store.folder} holds results with resequence={store.resequence}; change its rule first")
+    return [flow.name for flow in reconciliation.flows]
 
 
 def refuse_malformed(totals: DataFrame) -> None:
@@ -77,19 +81,17 @@ def _dates_to_replace(reconciliation: Reconciliation, *tables: DatedTable) -> se
 
 
 def stored_reconciliation(
-    store: Store, dates: Collection[date] | None, flows: Sequence[Flow] = STANDARD_FLOWS, resequence: bool = False
+    store: Store, dates: Collection[date] | None, flows: Sequence[Flow] = STANDARD_FLOWS
 ) -> Reconciliation:
     """A reconciliation of some staged dates. It takes the other dates' test traces from their index."""
     history, index = store.staging[EBRA.table].read(), f"{store.folder}/test_traces"
     screens = {screen: indexed_traces(history, screen, index) for screen in screens_of(flows)}
-    return Reconciliation(store.staged(dates), flows, dates, resequence, screens)
+    return Reconciliation(store.staged(dates), flows, dates, store.resequence, screens)
 
 
-def reconcile_dates(
-    store: Store, dates: Collection[date], flows: Sequence[Flow] = STANDARD_FLOWS, resequence: bool = False
-) -> WriteCounts:
+def reconcile_dates(store: Store, dates: Collection[date], flows: Sequence[Flow] = STANDARD_FLOWS) -> WriteCounts:
     """Reconcile staged dates strictly and replace their stored results."""
-    return store_results(stored_reconciliation(store, dates, flows, resequence), store)
+    return store_results(stored_reconciliation(store, dates, flows), store)
 
 
 def reload_and_rerun(store: Store, feeds: FeedFolder, flows: Sequence[Flow] = STANDARD_FLOWS) -> WriteCounts:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from evenbooks.operators.per_group import ship_with_tasks
 from evenbooks.operators.skew import lookup
-from evenbooks.sources.scratch import materialize
+from evenbooks.sources.scratch import materialize, materialize_alone
 
 # Contraction stops at this many edges; one task then finishes faster than further passes would.
 MAX_FINAL_EDGES = 100_000
@@ -24,6 +24,10 @@ def connected_components(edges: DataFrame, max_final_edges: int = MAX_FINAL_EDGE
 
     Nodes are strings or bigints. One with no edge but to itself is left out.
     """
+    return materialize_alone(edges.sparkSession, lambda: _contract(edges, max_final_edges, seed))
+
+
+def _contract(edges: DataFrame, max_final_edges: int, seed: int) -> DataFrame:
     ends = (F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
     edges = materialize(edges.where("node <> other").select(*ends).distinct())
     if edges.count() <= max_final_edges:
@@ -41,7 +45,7 @@ def connected_components(edges: DataFrame, max_final_edges: int = MAX_FINAL_EDGE
     merged = lookup(half_merged, leaders, ["node"]).selectExpr("leader AS node", "other")
     labels = connected_components(merged, max_final_edges, seed + 1).withColumnRenamed("node", "leader")
     labelled = lookup(leaders, labels, ["leader"])
-    return materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
+    return labelled.selectExpr("node", "coalesce(component, leader) AS component")
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from evenbooks.operators.ordered import cut_into_slices, look_back_across_slices
 from evenbooks.operators.skew import explode_range, hot_keys, join_nulls_equal, split_by_keys
 from evenbooks.schema import APPLIED, BREAK, COUNTERPART, MATCHED, ORPHAN, PRIMARY, REVERSAL, REVERSED
+from evenbooks.sources.scratch import materialize, release
 
 SIDE_COUNTS = {"originals": PRIMARY, "reversals": REVERSAL, "postings": COUNTERPART}
 
@@ -98,8 +99,9 @@ def classify_usual(records: DataFrame, keys: Sequence[str], order: Sequence[str]
 def classify_hot(records: DataFrame, keys: Sequence[str], order: Sequence[str], resequence: bool) -> DataFrame:
     """:func:`classify` for a few huge keys: copies are counted before the shuffle, and the rest is cut into ranges."""
     side_keys = [*keys, "side"]
-    distinct = records.groupBy(*side_keys, *order).agg(F.count("*").alias("_copies"))
+    distinct = materialize(records.groupBy(*side_keys, *order).agg(F.count("*").alias("_copies")))
     sliced = cut_into_slices(distinct, side_keys, order)
+    release(distinct)
     counts = sliced.groupBy(*keys).agg(
         *(F.sum(F.when(on_side(side), F.col("_copies")).otherwise(0)).alias(name) for name, side in SIDE_COUNTS.items())
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenbooks.operators.skew import hot_keys, join_nulls_equal, split_by_keys
-from evenbooks.session import task_count
+from evenbooks.session import task_count, tasks_for
 from evenbooks.sources.scratch import materialize
 
 
@@ -39,10 +39,14 @@ def cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     The ranges are written out, which fixes their bounds for every later read and retry.
     """
-    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
+    ranges = rows.repartitionByRange(_slice_count(rows), *keys, *order)
     return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
 
+def _slice_count(rows: DataFrame) -> int:
+    return max(task_count(rows.sparkSession), tasks_for(rows.sparkSession, rows.count()))
+
+
 def look_back_across_slices(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, str], latest: Mapping[str, str]
 ) -> DataFrame:
@@ -60,7 +64,7 @@ def look_back_across_slices(
     carried_sums = {f"_carried_{name}": name for name in sums}
     carried_latest = {f"_carried_{name}": name for name in latest}
     carried = _look_back_in_window(per_slice, keys, ["_slice"], carried_sums, carried_latest).drop(*sums, *latest)
-    one_per_task = sliced.repartitionById(task_count(sliced.sparkSession), "_slice")
+    one_per_task = sliced.repartitionById(_slice_count(sliced), "_slice")
     within = _look_back_in_window(one_per_task, slice_keys, order, sums, latest)
     return (
         join_nulls_equal(within, F.broadcast(carried), slice_keys)

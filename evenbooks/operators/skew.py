@@ -8,19 +8,24 @@ second, spread-out path. Both paths are exact, so the sample decides speed and n
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from evenbooks import session
 from evenbooks.session import task_count
 from evenbooks.sources.scratch import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.evenbooks.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 25_000
-# A hot key also holds at least this share of an average task's rows.
+# A key is hot from this share of an average task's rows, and in any case from as many as one task should have.
 HOT_TASK_SHARE = 0.5
 # How often the smallest hot key is expected to show up in the sample.
 SAMPLE_HITS = 50
+# Enough for a trillion rows. Beyond it, the least of the hot keys take the plain path.
+MAX_HOT_KEYS = 500_000
 
 
 def sample_fraction(spark: SparkSession) -> float:
@@ -28,38 +33,36 @@ def sample_fraction(spark: SparkSession) -> float:
     return min(1.0, SAMPLE_HITS / _least_hot_rows(spark))
 
 
-def hot_size(spark: SparkSession, all_rows: int) -> int:
-    """How many of ``all_rows`` one key must hold to be hot."""
-    return max(_least_hot_rows(spark), int(all_rows * HOT_TASK_SHARE / task_count(spark)))
+def hot_hits(spark: SparkSession, all_rows: float = 0) -> float:
+    """How often a key must show up in the sample of ``all_rows`` to be hot."""
+    share = min(all_rows * HOT_TASK_SHARE / task_count(spark), session.ROWS_PER_TASK)
+    return max(_least_hot_rows(spark), share) * sample_fraction(spark)
 
 
 def _least_hot_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    return min(int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))), session.ROWS_PER_TASK)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that would overload a task, ready to broadcast, or None if there are none.
-
-    At most ``tasks / HOT_TASK_SHARE`` keys are returned, however large the input is.
-    """
-    return hot_keys_in_sample(rows.select(*keys).sample(sample_fraction(rows.sparkSession), seed=0))
-
-
-def hot_keys_in_sample(sample: DataFrame) -> DataFrame | None:
-    """:func:`hot_keys` for a caller that has a cheaper way to draw :func:`sample_fraction` of the keys."""
-    spark, keys = sample.sparkSession, sample.columns
-    most_keys = int(task_count(spark) / HOT_TASK_SHARE)
+    """The keys that would overload a task, ready to broadcast, or None if there are none."""
+    spark, keys = rows.sparkSession, list(keys)
+    sample = rows.select(*keys).sample(sample_fraction(spark), seed=0)
     largest = (
         sample.groupingSets([keys, []], *keys)
         .agg(F.count("*").alias("_hits"), (F.grouping_id() != 0).alias("_is_total"))
-        .where(F.col("_hits") >= _least_hot_rows(spark) * sample_fraction(spark))
+        .where(F.col("_hits") >= hot_hits(spark))
         .orderBy(F.desc("_hits"))
-        .limit(most_keys + 1)
+        .limit(MAX_HOT_KEYS + 1)
         .toArrow()
     )
-    sample_size = pc.max(largest["_hits"]).as_py() or 0
-    hot = largest.filter(~pc.field("_is_total") & (pc.field("_hits") >= sample_size / most_keys))
-    return F.broadcast(spark.createDataFrame(hot.select(keys), sample.schema)) if hot.num_rows else None
+    all_rows = (pc.max(largest["_hits"]).as_py() or 0) / sample_fraction(spark)
+    return hot_among(spark, largest.filter(~pc.field("_is_total")), sample.schema, all_rows)
+
+
+def hot_among(spark: SparkSession, sampled: pa.Table, keys: StructType, all_rows: float) -> DataFrame | None:
+    """:func:`hot_keys` for a caller that has counted the ``_hits`` of the frequent keys in a sample of its own."""
+    hot = sampled.filter(pc.field("_hits") >= hot_hits(spark, all_rows)).sort_by([("_hits", "descending")])
+    return F.broadcast(spark.createDataFrame(hot.select(keys.names)[:MAX_HOT_KEYS], keys)) if hot.num_rows else None
 
 
 def split_by_keys(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:

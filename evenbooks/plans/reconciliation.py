@@ -1,10 +1,9 @@
 """A reconciliation of some flows over some staging tables, seen at the grain a job needs."""
 
-from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +11,16 @@ from pyspark.sql import functions as F
 from evenbooks.operators import matching
 from evenbooks.operators.matching import has_outcome, on_side
 from evenbooks.operators.placement import TASK, place_by_date
-from evenbooks.operators.skew import hot_keys_in_sample, sample_fraction, split_by_keys
+from evenbooks.operators.skew import hot_keys, split_by_keys
 from evenbooks.plans import results
+from evenbooks.plans.census import Census, take_census
 from evenbooks.plans.flows import STANDARD_FLOWS, Flow, Screen, screens_of
 from evenbooks.plans.normalize import with_event_time
 from evenbooks.plans.routing import flow_records, routes_by_ledger
 from evenbooks.plans.screening import ScreenedTraces
 from evenbooks.schema import BREAK, COUNTERPART, DATE, DETAIL_SCHEMA, FLOW, MATCH_KEY, MATCHED, PRIMARY, ROW_KEY, SIDES
-from evenbooks.session import concurrently, task_count
+from evenbooks.session import task_count
 from evenbooks.sources.ledgers import EBRA, Ledger
-from evenbooks.sources.scratch import pin
 from evenbooks.sources.tables import TableFolder, Tables, union_all
 
 # The match key with its most telling column first, which lets Spark sort on prefixes. The task follows from the key.
@@ -115,15 +114,21 @@ class Reconciliation:
 
         ``keep`` names staging columns to carry along.
         """
-        return union_all(
-            flow_records(self.staged(ledger), routes, self.screens, keep)
-            for ledger, routes in routes_by_ledger(self.flows, sides).items()
-        )
+        if (view := (tuple(sides), tuple(keep))) not in self._record_plans:
+            self._record_plans[view] = union_all(
+                flow_records(self.staged(ledger), routes, self.screens, keep)
+                for ledger, routes in routes_by_ledger(self.flows, sides).items()
+            )
+        return self._record_plans[view]
 
     @cached_property
-    def source_totals(self) -> DataFrame:
-        """Each side's count, amount and ``malformed`` amounts per flow and date, from one scan."""
-        return pin(results.source_totals(self.records()))
+    def _record_plans(self) -> dict[tuple, DataFrame]:
+        return {}
+
+    @cached_property
+    def census(self) -> Census:
+        """The control totals, date sizes and hot keys, from one scan."""
+        return take_census(self.records())
 
     def keys(self, sides: Sequence[str] = SIDES) -> DataFrame:
         """One row per match key, with how many of its records are in each state."""
@@ -157,23 +162,21 @@ class Reconciliation:
         """
         order, extend = _tie_break_for(fields), extend or {}
 
-        def prepare() -> tuple[DataFrame, Counter[date] | None]:
-            return self.records(sides).withColumn(TASK, F.lit(0)), self._date_sizes() if clustered else None
-
         def finish(classified: DataFrame) -> DataFrame:
             timed = with_event_time(classified) if "event_time" in fields else classified
             return timed.withColumns(extend).select(*dict.fromkeys((*ROW_KEY, "outcome", *fields, *extend)))
 
-        (records, sizes), hot = concurrently(self.spark, [prepare, partial(self._hot_keys, sides)])
+        records = self.records(sides).withColumn(TASK, F.lit(0))
+        hot = self.census.hot_keys if clustered else hot_keys(records, MATCH_KEY)
         usual, crowded = (records, None) if hot is None else split_by_keys(records, hot)
         if clustered:
-            usual = place_by_date(usual, DATE, ("id", "amount"), sizes)
+            usual = place_by_date(usual, DATE, ("id", "amount"), self.census.date_sizes)
         rows = finish(matching.classify_usual(usual, WINDOW_KEY, order, self.resequence))
         if crowded is None:
             return rows
         crowded = matching.classify_hot(crowded, WINDOW_KEY, order, self.resequence)
         if clustered:
-            crowded = place_by_date(crowded, DATE, ("id", "amount", "link"), sizes)
+            crowded = place_by_date(crowded, DATE, ("id", "amount", "link"), self.census.date_sizes)
         elif extend:
             crowded = crowded.repartition(task_count(self.spark), *MATCH_KEY, "link")
         return rows.unionByName(finish(crowded))
@@ -192,18 +195,3 @@ class Reconciliation:
         """The detail table: one row per matched pair and per unmatched record."""
         borrowed = results.borrowed_fields(self.flows, WINDOW_KEY)
         return results.detail_rows(self.rows(*DETAIL_FIELDS, extend=borrowed, clustered=clustered), self.flows)
-
-    def _hot_keys(self, sides: Sequence[str]) -> DataFrame | None:
-        """Rows are sampled raw, which is cheaper, and test traffic is not screened out."""
-        fraction = sample_fraction(self.spark)
-        sample = union_all(
-            flow_records(self.staged(ledger).sample(fraction, seed=0), routes, screens={})
-            for ledger, routes in routes_by_ledger(self.flows, sides).items()
-        )
-        return hot_keys_in_sample(sample.select(*MATCH_KEY))
-
-    def _date_sizes(self) -> Counter[date]:
-        sizes: Counter[date] = Counter()
-        for day, total in self.source_totals.select(DATE, "total").collect():
-            sizes[day] += total
-        return sizes

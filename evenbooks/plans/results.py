@@ -105,13 +105,6 @@ def stack_stages(totals: DataFrame) -> DataFrame:
     return totals.selectExpr(FLOW, DATE, f"stack({len(STAGES)}, {stages}) AS (stage, total, amount)").where("total > 0")
 
 
-def source_totals(records: DataFrame) -> DataFrame:
-    """The count and amount of each side's in-scope records per flow and date, and how many are ``malformed``."""
-    return records.groupBy(FLOW, DATE, source_stage().alias("stage")).agg(
-        F.count("*").alias("total"), F.sum(money("amount")).alias("amount"), F.count_if("malformed").alias("malformed")
-    )
-
-
 def status_totals(detail: DataFrame) -> DataFrame:
     """Detail rows counted and summed into the summary table's form."""
     return detail.groupBy(FLOW, DATE, "status").agg(F.count("*").alias("total"), F.sum(money("amount")).alias("amount"))

@@ -74,12 +74,18 @@ def take_routes(staged: DataFrame, routes: Sequence[Route], screens: Mapping[Scr
     )
     for screen, traces in screens.items():
         if screened := [number for number, route in enumerate(routes) if route.side.screen == screen]:
-            flagged = traces.flag(routed, ledger.layout.id_field)
-            routed = flagged.where(~(F.col("_route").isin(screened) & F.col("is_test")))
-            routed = routed.drop("is_test", "first_test_date")
+            routed = _without_tests(routed, F.col("_route").isin(screened), traces, ledger.layout.id_field)
     return routed
 
 
+def _without_tests(routed: DataFrame, is_screened: Column, traces: ScreenedTraces, trace: str) -> DataFrame:
+    """Drop the screened routes' test rows. If that takes a shuffle, the other routes' rows stay out of it."""
+    if traces.are_few:
+        return traces.flag(routed, trace).where(~(is_screened & F.col("is_test"))).drop("is_test", "first_test_date")
+    passed = traces.flag(routed.where(is_screened), trace).where("NOT is_test").select(*routed.columns)
+    return routed.where(~is_screened).unionByName(passed)
+
+
 def flow_records(
     staged: DataFrame, routes: Sequence[Route], screens: Mapping[Screen, ScreenedTraces], keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenbooks.operators.skew import lookup
 from evenbooks.plans.flows import Screen
 from evenbooks.schema import DATE
-from evenbooks.sources.scratch import broadcast_if_small, pin
+from evenbooks.sources.scratch import pin
 
 
 def sent_by_originator(screen: Screen) -> Column:
@@ -37,6 +38,11 @@ class ScreenedTraces:
         keys = ["trace_id", DATE] if screen.same_day else ["trace_id"]
         return cls(screen, pin(tests.groupBy(*keys).agg(F.min(DATE).alias("first_test_date"))))
 
+    @property
+    def are_few(self) -> bool:
+        """True if the traces were within the bound for pinning, so that flagging rows does not shuffle them."""
+        return self.traces.isLocal()
+
     def flag(self, staged: DataFrame, trace: str = "trace_id") -> DataFrame:
         """Add ``is_test`` and ``first_test_date`` to raw staging rows.
 
@@ -49,8 +55,9 @@ class ScreenedTraces:
             | (F.isnull(trace) & self._in_force(self.traces))
             | self._in_force(self.traces.where("trace_id IS NULL"))
         )
-        listed = broadcast_if_small(self.traces).withColumnRenamed("trace_id", trace)
-        return staged.join(listed, keys, "left").withColumn("is_test", is_test)
+        listed = self.traces.withColumnRenamed("trace_id", trace)
+        joined = staged.join(F.broadcast(listed), keys, "left") if self.are_few else lookup(staged, listed, keys)
+        return joined.withColumn("is_test", is_test)
 
     def _in_force(self, traces: DataFrame) -> Column:
         """True on the business dates to which at least one of these traces applies."""

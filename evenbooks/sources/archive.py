@@ -15,7 +15,7 @@ from evenbooks.schema import DATE
 from evenbooks.sources.feeds import FeedFolder, describe_feed_files, parse_feed_name, parse_lines
 from evenbooks.sources.ledgers import FEEDS, LEDGERS
 from evenbooks.sources.reports import ReportFolder
-from evenbooks.sources.scratch import broadcast_if_small, scratch_folder
+from evenbooks.sources.scratch import broadcast_if_small, broadcast_listed, scratch_folder
 from evenbooks.sources.tables import TableFolder, Tables
 from evenbooks.sources.text_files import write_text_files
 
@@ -70,9 +70,9 @@ class DeliveryArchive:
         """Write deliveries out as they arrived, each to the path ``target`` within ``folder``."""
         files = deliveries.select("delivery_id", "file_name", "header_line", target.alias("target")).toArrow()
         headers = {file["target"]: _header_of(file["file_name"], file["header_line"]) for file in files.to_pylist()}
-        lines = self.lines.join(F.broadcast(self.spark.createDataFrame(files)), "delivery_id")
+        lines = self.lines.join(broadcast_listed(self.spark.createDataFrame(files), len(files)), "delivery_id")
         named = lines.selectExpr("target AS file_name", "line_id AS place", "line_text AS line")
-        write_text_files(named, folder, headers.get, always=headers, split_hot=True)
+        write_text_files(named, folder, headers.get, always=headers)
 
 
 def _header_of(file_name: str, header_line: str) -> str | None:
@@ -90,7 +90,7 @@ def restore_report_folder(spark: SparkSession, data_dir: str) -> ReportFolder:
     files = tables["report_files"].toArrow()
     headers = {file["file_name"]: file["header_line"] for file in files.to_pylist()}
     with_content = spark.createDataFrame(files).where("header_line IS NOT NULL")
-    lines = tables["report_lines"].join(F.broadcast(with_content), "report_id")
+    lines = tables["report_lines"].join(broadcast_listed(with_content, len(files)), "report_id")
     named = lines.selectExpr("file_name", "line_id AS place", "line_text AS line")
-    write_text_files(named, folder, headers.get, always=headers, split_hot=True)
+    write_text_files(named, folder, headers.get, always=headers)
     return ReportFolder(spark, folder)

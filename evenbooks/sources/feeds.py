@@ -1,24 +1,26 @@
 """The daily feed files: finding them by name and reading them into staging rows."""
 
+import logging
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenbooks.functions import lines, lines as text
+from evenbooks.errors import AmbiguousFeedError
+from evenbooks.functions import lines as text
 from evenbooks.schema import DATE
-from evenbooks.sources.filesystem import FileSystem, for_each_file
-from evenbooks.sources.ledgers import FEEDS, LEDGERS, PROCESSOR, SCTEF, Layout, Ledger
+from evenbooks.sources.filesystem import Entry, FileSystem, for_each_file
+from evenbooks.sources.ledgers import FEEDS, LEDGERS, PROCESSOR, SCTEF, SENDERS, Layout, Ledger
 from evenbooks.sources.text_files import TextPart, catalog_of, inspect_parts, parts_of, read_lines
 
+log = logging.getLogger(__name__)
+
 SEPARATOR = ";"
 # The two header names that the processor spells with a space.
 HEADER_ALIASES = {"TXN AMT": "txn_amt", "PURGE DATE": "purge_date"}
-# Feed files may lie in the feed folder itself or in one subfolder per sender.
-SENDER_FOLDERS = ("EBRA", "SCTEF", "RDAP")
 
 BAD_HEADER, BAD_RECORD = "bad_header", "bad_record"
 
@@ -111,13 +113,32 @@ def check_processor_parts(spark: SparkSession, parts: Sequence[TextPart]) -> lis
 
 
 class FeedFolder:
-    """The feed files that a folder held when this object was made. Other names are ignored."""
+    """The feed files that were there when this object was made.
+
+    ``folders`` gives each sender's folder. It may instead be one folder, which holds the files directly
+    or in subfolders named after their senders; a name that lies in both places is refused. A file in
+    another sender's folder is logged and never loaded, and names of no feed are ignored.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folders: str | Mapping[str, str]):
+        shared = FileSystem(spark, folders).entries(folders) if isinstance(folders, str) else []
+        folders = {sender: f"{folders}/{sender}" for sender in SENDERS} if isinstance(folders, str) else folders
+        if folders.keys() != set(SENDERS):
+            raise ValueError(f"give one folder for each of {', '.join(SENDERS)}")
         self.spark = spark
-        self._fs = FileSystem(spark, folder)
-        places = [folder, *(f"{folder}/{sender}" for sender in SENDER_FOLDERS)]
-        self._entries = {e.name: e for place in places for e in self._fs.entries(place) if parse_feed_name(e.name)}
+        self._fs = {sender: FileSystem(spark, folder) for sender, folder in folders.items()}
+        self.listings = {sender: self._fs[sender].entries(folder) for sender, folder in folders.items()}
+        self._entries: dict[str, Entry] = {entry.name: entry for entry in shared if parse_feed_name(entry.name)}
+        for sender, entries in self.listings.items():
+            for entry in entries:
+                if feed := parse_feed_name(entry.name):
+                    self._admit(entry, is_in_place=feed[0].sender == sender)
+
+    def _admit(self, entry: Entry, is_in_place: bool) -> None:
+        if not is_in_place:
+            log.warning("%s is in another sender's folder, from which it is not loaded", entry.path)
+        elif (earlier := self._entries.setdefault(entry.name, entry)) != entry:
+            raise AmbiguousFeedError([earlier.path, entry.path])
 
     def dates(self) -> list[date]:
         """The business dates for which any file has arrived."""
@@ -131,7 +152,7 @@ class FeedFolder:
     def parts(self, ledger: Ledger, dates: Iterable[date]) -> list[TextPart]:
         """The files of a ledger that have arrived for these dates, both cycles together."""
         entries = (self._entries[name] for day in dates for name in ledger.file_names(day) if name in self._entries)
-        found = for_each_file(partial(parts_of, self._fs, headed=ledger.layout.delimited), entries)
+        found = for_each_file(partial(parts_of, self._fs[ledger.sender], headed=ledger.layout.delimited), entries)
         return [part for parts in found for part in parts]
 
     def read(self, ledger: Ledger, dates: Iterable[date]) -> DataFrame:

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from typing import NamedTuple, TypeVar
 from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.fs
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -54,6 +56,28 @@ def for_each_file(action: Callable[[T], R], items: Iterable[T]) -> list[R]:
         return list(pool.map(action, items))
 
 
+def _from_task(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    if path.startswith("file:") or "://" not in path:
+        return pyarrow.fs.LocalFileSystem(), path.removeprefix("file://").removeprefix("file:")
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+
+
+def open_in_task(path: str) -> pa.NativeFile:
+    """Open a file from Python code in a task, which cannot reach Hadoop. See :meth:`FileSystem.resolve`."""
+    files, path = _from_task(path)
+    return files.open_input_file(path)
+
+
+@contextmanager
+def create_in_task(path: str) -> Iterator[pa.NativeFile]:
+    """Write a file under a name of this attempt's own and then rename it, so that a lost task leaves no half file."""
+    files, path = _from_task(path)
+    unfinished = f"{path}.{uuid4().hex}.unfinished"
+    with files.open_output_stream(unfinished, compression=None) as stream:
+        yield stream
+    files.move(unfinished, path)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``. Records never pass through this class.
 
@@ -92,19 +116,24 @@ class FileSystem:
         """A listed path as Spark's ``_metadata.file_path`` column spells it."""
         return self._path(path).toUri().toString()
 
-    def first_line(self, path: str) -> bytes:
-        """A file's header: its bytes up to the first line feed."""
+    def resolve(self, path: str) -> str:
+        """An existing path in full, with mount points followed, as :func:`open_in_task` needs it."""
+        return self._fs.resolvePath(self._path(path)).toString()
+
+    def first_line(self, path: str) -> bytes | None:
+        """A file's header: its bytes up to the first line feed. None if that is too long to be a header."""
         stream = self._fs.open(self._path(path))
         try:
             head = b""
-            while b"\n" not in head and len(head) < MAX_HEADER_BYTES:
+            while b"\n" not in head and len(head) <= MAX_HEADER_BYTES:
                 chunk = stream.readNBytes(max(READ_AHEAD_BYTES, len(head)))
                 if not chunk:
                     break
                 head += chunk
         finally:
             stream.close()
-        return head.partition(b"\n")[0]
+        line = head.partition(b"\n")[0]
+        return line if len(line) <= MAX_HEADER_BYTES else None
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
@@ -112,6 +141,15 @@ class FileSystem:
     def write_empty(self, path: str) -> None:
         self._fs.create(self._path(path), True).close()
 
+    def write_line(self, path: str, line: str) -> None:
+        """Replace a one-line file in one step."""
+        stream = self._fs.create(self._path(unfinished := f"{path}.{uuid4().hex}.unfinished"), False)
+        try:
+            stream.write(f"{line}\n".encode())
+        finally:
+            stream.close()
+        self.publish(unfinished, path)
+
     def publish(self, source: str, target: str) -> None:
         """Give something finished its final name in one step. An earlier file of that name is replaced."""
         old, new = self._path(source), self._path(target)

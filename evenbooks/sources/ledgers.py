@@ -72,11 +72,12 @@ LAYOUTS = (CLEARING, BANK_RECORD, PROCESSOR)
 
 @dataclass(frozen=True)
 class Ledger:
-    """One system's record of transactions: its name in reports, its staging table and its daily files."""
+    """One system's record of transactions: its name in reports, its staging table, and who sends what."""
 
     label: str
     table: str
     layout: Layout
+    sender: str
     feeds: tuple[str, ...]
 
     @property
@@ -93,13 +94,14 @@ class Ledger:
         return [f"{feed}_{day}.{self.extension}" for feed in self.feeds]
 
 
-EBRA = Ledger("EBRA", "ebra_raw", CLEARING, ("EBRA_C1", "EBRA_C2"))
-EBRV = Ledger("EBRV", "ebrv_raw", CLEARING, ("EBRV_C1", "EBRV_C2"))
-SCTEF = Ledger("SCTEF", "sctef_raw", PROCESSOR, ("SCTEF",))
-RDAP_1172 = Ledger("RDAP 1172", "rdap_1172_raw", BANK_RECORD, ("RDAP1172",))
-RDAP_1178 = Ledger("RDAP 1178", "rdap_1178_raw", BANK_RECORD, ("RDAP1178",))
+EBRA = Ledger("EBRA", "ebra_raw", CLEARING, "EBRA", ("EBRA_C1", "EBRA_C2"))
+EBRV = Ledger("EBRV", "ebrv_raw", CLEARING, "EBRA", ("EBRV_C1", "EBRV_C2"))
+SCTEF = Ledger("SCTEF", "sctef_raw", PROCESSOR, "SCTEF", ("SCTEF",))
+RDAP_1172 = Ledger("RDAP 1172", "rdap_1172_raw", BANK_RECORD, "RDAP", ("RDAP1172",))
+RDAP_1178 = Ledger("RDAP 1178", "rdap_1178_raw", BANK_RECORD, "RDAP", ("RDAP1178",))
 
 CLEARING_LOGS = (EBRA, EBRV)
 BANK_RECORDS = (RDAP_1172, RDAP_1178)
 LEDGERS = (*CLEARING_LOGS, SCTEF, *BANK_RECORDS)
 FEEDS = {feed: ledger for ledger in LEDGERS for feed in ledger.feeds}
+SENDERS = tuple(dict.fromkeys(ledger.sender for ledger in LEDGERS))

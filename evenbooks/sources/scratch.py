@@ -5,7 +5,7 @@ and removed when it is released, or else when the application ends.
 """
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary, WeakSet
 
@@ -56,9 +56,11 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once into a working table, for plans that read them several times or loop."""
-    return _write_and_open(rows, path) if path else _fill(_new_folder(rows.sparkSession, "table"), rows)
+    if path:
+        return _write_and_open(rows, path, partition_by)
+    return _fill(_new_folder(rows.sparkSession, "table"), rows, partition_by)
 
 
 def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
@@ -79,14 +81,18 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute rows that are usually few once. Up to a bound they become part of the plan, beyond it a table."""
     if rows.isLocal() or rows in _too_large_to_pin:
         return rows
-    table = rows if rows in _working_tables else materialize(rows)
-    head = table.limit(MAX_PINNED_ROWS + 1).toArrow()
-    if head.num_rows > MAX_PINNED_ROWS:
-        _too_large_to_pin.add(table)
-        return table
-    if table is not rows:
-        release(table)
-    return rows.sparkSession.createDataFrame(head, rows.schema)
+    is_table = rows in _working_tables
+    held = rows if is_table else rows.select("*").persist()
+    try:
+        head = held.limit(MAX_PINNED_ROWS + 1).toArrow()
+        if head.num_rows <= MAX_PINNED_ROWS:
+            return rows.sparkSession.createDataFrame(head, rows.schema)
+        table = rows if is_table else materialize(held)
+    finally:
+        if not is_table:
+            held.unpersist()
+    _too_large_to_pin.add(table)
+    return table
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -98,6 +104,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(pinned) if pinned.isLocal() else pinned
 
 
+def broadcast_listed(listing: DataFrame, size: int) -> DataFrame:
+    """One side of a join whose ``size`` is known, such as a list of files, broadcast if it is within the bound."""
+    return F.broadcast(listing) if size <= MAX_PINNED_ROWS else listing
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> WorkingFolder:
     if scope := spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY):
         return FileSystem(spark, scope).working_folder(f"{scope}/{purpose}", until_exit=False)
@@ -105,14 +116,14 @@ def _new_folder(spark: SparkSession, purpose: str) -> WorkingFolder:
     return FileSystem(spark, shared).working_folder(f"{shared}/evenbooks-{purpose}", until_exit=True)
 
 
-def _fill(folder: WorkingFolder, rows: DataFrame) -> DataFrame:
-    table = _write_and_open(rows, f"{folder.path}/rows")
+def _fill(folder: WorkingFolder, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    table = _write_and_open(rows, f"{folder.path}/rows", partition_by)
     _working_tables[table] = folder
     return table
 
 
-def _write_and_open(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.options(**WORKING_TABLE_OPTIONS).parquet(path)
+def _write_and_open(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    rows.write.options(**WORKING_TABLE_OPTIONS).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

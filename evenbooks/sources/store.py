@@ -1,34 +1,45 @@
-"""The stored staging and result tables: plain Parquet, partitioned by business date."""
+"""The stored staging and result tables: plain Parquet, partitioned by business date, and results also by flow."""
 
+import json
 from collections.abc import Collection, Iterable
 from datetime import date
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from evenbooks.operators.placement import place_by_date
-from evenbooks.schema import DATE, DETAIL_SCHEMA, SUMMARY_SCHEMA, ddl
+from evenbooks.schema import DATE, DETAIL_SCHEMA, FLOW, SUMMARY_SCHEMA, ddl
 from evenbooks.session import concurrently, local_frame, task_count
-from evenbooks.sources.filesystem import FileSystem, escape_pattern, is_hidden
+from evenbooks.sources.filesystem import FileSystem, escape_pattern, for_each_file, is_hidden
 from evenbooks.sources.ledgers import LEDGERS, Ledger
 from evenbooks.sources.scratch import scratch_folder
 from evenbooks.sources.tables import Tables
 
 
 class DatedTable:
-    """A Parquet table whose unit of change is a whole date.
+    """A Parquet table whose unit of change is a whole date, or if it is kept ``per_flow`` one flow on a date.
 
     ``by`` is the date column that it is partitioned on. A table of ``totals`` has a handful
     of rows per date; in any other, one date may be too large for a single task.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: dict[str, str], by: str = DATE, totals: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: dict[str, str],
+        by: str = DATE,
+        totals: bool = False,
+        per_flow: bool = False,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.by = by
         self._totals = totals
+        self._partitioning = [by, FLOW] if per_flow else [by]
 
     def dates(self) -> set[date]:
         """The dates that have a partition, which may be empty."""
@@ -44,32 +55,34 @@ class DatedTable:
         return reader.parquet(*(escape_pattern(self._partition(day)) for day in sorted(chosen))).select(*self.schema)
 
     def replace(
-        self, rows: DataFrame, dates: Collection[date] = (), keep: Column | None = None, clustered: bool = False
+        self,
+        rows: DataFrame,
+        dates: Collection[date] = (),
+        flows: Collection[str] | None = None,
+        clustered: bool = False,
     ) -> int:
-        """Make ``rows`` the content of their dates and of ``dates``, and return how many were written.
+        """Make ``rows`` the content of their partitions and of ``dates``, and return how many were written.
 
-        A date in ``dates`` that gets no rows is left empty, and on those dates stored rows
-        that satisfy ``keep`` stay. Nothing changes until all new files are complete. Rows
+        A partition of ``dates`` that gets no rows is left empty, but the files of a flow that is not
+        among ``flows`` are never touched. Nothing changes until all new files are complete. Rows
         that are already ``clustered`` by date are written without a shuffle; others are read twice.
         """
-        stored = self.dates() & set(dates)
-        rows = rows.select(*self.schema, F.lit(True).alias("_is_new"))
-        if keep is not None and stored:
-            rows = rows.unionByName(self.read(stored).where(keep).withColumn("_is_new", F.lit(False)))
+        earlier = self._partitions_of(self.dates() & set(dates), flows)
+        rows = rows.select(*self.schema)
         if self._totals:
             rows = rows.repartition(task_count(self.spark), self.by)
         elif not clustered:
             rows = self._cluster(rows)
         written = Observation()
         (
-            rows.observe(written, F.count_if("_is_new").alias("rows"), F.collect_set(self.by).alias("dates"))
-            .drop("_is_new")
-            .write.partitionBy(self.by)
+            rows.observe(written, F.count("*").alias("rows"), F.collect_set(self._partition_key()).alias("filled"))
+            .write.partitionBy(*self._partitioning)
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite")
         )
         figures = written.get
-        concurrently(self.spark, [partial(self._empty, day) for day in stored - set(figures["dates"])])
+        unfilled = earlier.keys() - set(figures["filled"])
+        concurrently(self.spark, [partial(self._empty, earlier[key]) for key in unfilled])
         return figures["rows"]
 
     def reset(self) -> None:
@@ -86,8 +99,27 @@ class DatedTable:
         sourced = rows.withColumn("_source", F.spark_partition_id())
         return place_by_date(sourced, self.by, sourced.columns, sizes).select(*rows.columns)
 
-    def _empty(self, day: date) -> None:
-        self._no_rows().drop(self.by).write.parquet(self._partition(day), mode="overwrite")
+    def _partition_key(self) -> Column:
+        return F.concat_ws("/", *self._partitioning)
+
+    def _partitions_of(self, dates: Collection[date], flows: Collection[str] | None) -> dict[str, str]:
+        """The folders that some flows have on stored dates, by their :meth:`_partition_key`."""
+        folders = {str(day): self._partition(day) for day in dates}
+        if FLOW not in self._partitioning:
+            return folders
+        listings = for_each_file(FileSystem(self.spark, self.path).entries, folders.values())
+        found = {}
+        for day, entries in zip(folders, listings):
+            for entry in entries:
+                if not entry.is_folder and not is_hidden(entry.name):
+                    raise ValueError(f"{self.path} is not partitioned by flow; reconcile into a new store")
+                flow = unquote(entry.name.removeprefix(f"{FLOW}="))
+                if entry.is_folder and (flows is None or flow in flows):
+                    found[f"{day}/{flow}"] = entry.path
+        return found
+
+    def _empty(self, folder: str) -> None:
+        self._no_rows().drop(*self._partitioning).write.parquet(folder, mode="overwrite")
 
     def _partition(self, day: date) -> str:
         return f"{self.path}/{self.by}={day}"
@@ -109,8 +141,8 @@ class Store:
             ledger.table: DatedTable(spark, f"{folder}/{ledger.table}", {**ledger.schema, "file_name": "string"})
             for ledger in LEDGERS
         }
-        self.detail = DatedTable(spark, f"{folder}/reconciliation_detail", DETAIL_SCHEMA)
-        self.summary = DatedTable(spark, f"{folder}/reconciliation_summary", SUMMARY_SCHEMA, totals=True)
+        self.detail = DatedTable(spark, f"{folder}/reconciliation_detail", DETAIL_SCHEMA, per_flow=True)
+        self.summary = DatedTable(spark, f"{folder}/reconciliation_summary", SUMMARY_SCHEMA, totals=True, per_flow=True)
         set_aside = {"file_name": "string", "reason": "string", "line": "string", DATE: "date"}
         self.quarantine = DatedTable(spark, f"{folder}/quarantine", set_aside)
 
@@ -124,6 +156,16 @@ class Store:
         """The staging and result tables by name."""
         return {**self.staging, "reconciliation_detail": self.detail, "reconciliation_summary": self.summary}
 
+    @property
+    def resequence(self) -> bool:
+        """Whether survivors of reversals are numbered again. The store keeps this rule, so that all jobs follow it."""
+        fs, path = FileSystem(self.spark, self.folder), f"{self.folder}/rules.json"
+        return fs.exists(path) and json.loads(fs.first_line(path))["resequence"]
+
+    @resequence.setter
+    def resequence(self, value: bool) -> None:
+        FileSystem(self.spark, self.folder).write_line(f"{self.folder}/rules.json", json.dumps({"resequence": value}))
+
     def reset(self) -> None:
         """Recreate the staging and result tables without rows, whether or not they exist."""
         concurrently(self.spark, [table.reset for table in self.tables.values()])

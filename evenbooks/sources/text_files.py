@@ -1,27 +1,33 @@
 """Reading and writing many named text files as one DataFrame of lines.
 
-A named file is normally a single file. One that is too large for a single task to write
-is a folder of that name instead, whose parts each start with the header. Both forms are
-read alike, and a large single file is read by many tasks.
+A named file is one file at every size. A large one is read by many tasks, and written by many
+as pieces, whose bytes one more task strings together. A caller that prefers a folder of parts
+asks for it with :func:`write_in_parts`; both forms are read alike.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import partial
-from itertools import accumulate, chain
+import logging
+import math
+import shutil
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenbooks.functions.lines import is_blank, without_line_ending
-from evenbooks.operators.skew import explode_range, hot_size
-from evenbooks.session import concurrently, local_frame, tasks_for
-from evenbooks.sources.filesystem import Entry, FileSystem, escape_pattern, for_each_file
+from evenbooks.operators.per_group import ship_with_tasks
+from evenbooks.operators.skew import explode_range
+from evenbooks.session import ROWS_PER_TASK, local_frame, tasks_for
+from evenbooks.sources.filesystem import Entry, FileSystem, create_in_task, escape_pattern, for_each_file, open_in_task
+from evenbooks.sources.scratch import broadcast_listed
 
-MAX_FILE_LINES_SETTING = "spark.evenbooks.maxFileLines"
-DEFAULT_MAX_FILE_LINES = 5_000_000
-# A file that is over the limit gets parts well below it.
-PARTS_PER_LIMIT = 4
+log = logging.getLogger(__name__)
+
+LINES_PER_TASK_SETTING = "spark.evenbooks.linesPerTask"
+UNREADABLE = "\N{REPLACEMENT CHARACTER}"
+COPY_BYTES = 8 << 20
 
 
 class TextPart(NamedTuple):
@@ -42,14 +48,20 @@ def parts_of(fs: FileSystem, entry: Entry, headed: bool) -> list[TextPart]:
     """The physical files behind a listed name, with their first lines if they are ``headed``."""
 
     def part(path: str) -> TextPart:
-        header = fs.first_line(path).decode("utf-8-sig", errors="replace") if headed else None
-        return TextPart(entry.name, path, fs.uri(path), header)
+        return TextPart(entry.name, path, fs.uri(path), _header_line(fs, path) if headed else None)
 
     if not entry.is_folder:
         return [part(entry.path)]
     return for_each_file(part, [inner.path for inner in fs.entries(entry.path) if inner.name.startswith("part-")])
 
 
+def _header_line(fs: FileSystem, path: str) -> str:
+    if (line := fs.first_line(path)) is None:
+        log.warning("the first line of %s is too long to be a header", path)
+        return UNREADABLE
+    return line.decode("utf-8-sig", errors="replace")
+
+
 def catalog_of(spark: SparkSession, parts: Iterable[TextPart]) -> DataFrame:
     """The parts as a DataFrame, on which whatever holds for a whole file is worked out once."""
     listed = [(part.uri, part.file_name, part.header_line) for part in parts]
@@ -59,7 +71,7 @@ def catalog_of(spark: SparkSession, parts: Iterable[TextPart]) -> DataFrame:
 def read_lines(parts: Sequence[TextPart], catalog: DataFrame) -> DataFrame:
     """Every non-blank ``line`` after the header, with its file's columns from ``catalog``.
 
-    The catalog has one row per part, so it is broadcast and lines are not shuffled. A task
+    The catalog has one row per part, so it is usually broadcast and lines are not shuffled. A task
     cannot tell which line is a file's first, so the header is known by its text. Where that
     text recurs, as in a file that was appended to itself, the further copies are put back.
     """
@@ -69,7 +81,7 @@ def read_lines(parts: Sequence[TextPart], catalog: DataFrame) -> DataFrame:
         return records
     copies = _scan(doubtful, catalog).where("is_header").groupBy("uri", "line").count()
     repeats = explode_range(copies, F.lit(2), F.col("count"), "copy").select("uri", "line")
-    return records.unionByName(with_file_columns(repeats, catalog))
+    return records.unionByName(with_file_columns(repeats, catalog, len(parts)))
 
 
 def inspect_parts(parts: Sequence[TextPart], catalog: DataFrame, finding: Column) -> list[TextPart]:
@@ -82,58 +94,49 @@ def inspect_parts(parts: Sequence[TextPart], catalog: DataFrame, finding: Column
     return [part._replace(finding=text, may_repeat_header=repeats) for part, (text, repeats) in zip(parts, notes)]
 
 
+def raw_lines(spark: SparkSession, parts: Sequence[TextPart]) -> DataFrame:
+    """The ``text`` between line feeds, with its file's ``uri`` and the ``block`` at which its task began to read."""
+    text = spark.read.text([escape_pattern(part.path) for part in parts], lineSep="\n")
+    return text.selectExpr("_metadata.file_path AS uri", "_metadata.file_block_start AS block", "value AS text")
+
+
 def _scan(parts: Sequence[TextPart], catalog: DataFrame) -> DataFrame:
-    text = catalog.sparkSession.read.text([escape_pattern(part.path) for part in parts], lineSep="\n")
-    lines = text.select(F.col("_metadata.file_path").alias("uri"), without_line_ending(F.col("value")).alias("line"))
-    is_header = F.col("line").eqNullSafe(without_line_ending(F.col("header_line")))
-    return with_file_columns(lines.where(~is_blank(F.col("line"))), catalog).withColumn("is_header", is_header)
+    lines = raw_lines(catalog.sparkSession, parts).select("uri", without_line_ending(F.col("text")).alias("line"))
+    described = with_file_columns(lines.where(~is_blank(F.col("line"))), catalog, len(parts))
+    return described.withColumn("is_header", F.col("line").eqNullSafe(without_line_ending(F.col("header_line"))))
 
 
-def with_file_columns(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Attach each file's columns by ``uri``, failing instead of losing the rows of an unlisted file."""
+def with_file_columns(rows: DataFrame, catalog: DataFrame, files: int) -> DataFrame:
+    """Attach the columns of so many ``files`` by ``uri``, failing instead of losing the rows of an unlisted one."""
     is_listed = F.assert_true(F.isnotnull("file_name"), F.concat(F.lit("unlisted file "), "uri"))
-    return rows.join(F.broadcast(catalog), "uri", "left").where(is_listed.isNull())
+    return rows.join(broadcast_listed(catalog, files), "uri", "left").where(is_listed.isNull())
 
 
 def write_text_files(
-    lines: DataFrame,
-    folder: str,
-    header_of: Callable[[str], str | None],
-    always: Iterable[str] = (),
-    split_hot: bool = False,
+    lines: DataFrame, folder: str, header_of: Callable[[str], str | None], always: Iterable[str] = ()
 ) -> dict[str, int]:
-    """Write each ``line`` to its ``file_name`` in order of ``place``, and count the lines of each file.
+    """Write each ``line`` to its ``file_name``, and count the lines of each file.
 
-    The files named in ``always`` are written even without lines. Earlier files of the same
-    names are replaced. One job writes them all. An oversized file's lines are dealt out to its
-    parts by ``place``, which should therefore differ from line to line. With ``split_hot``,
-    meant for files that no person opens, a file is also oversized if it would overload a task.
+    Lines are sorted only if they have a numeric ``place``. The files named in ``always`` are written
+    even without lines. Earlier files of the same names are replaced. An earlier folder of
+    such a name is kept in a new ``_replaced-…`` folder beside it, for a person to remove.
     """
-    spark = lines.sparkSession
-    fs = FileSystem(spark, folder)
+    fs = FileSystem(lines.sparkSession, folder)
     sizes = {**dict.fromkeys(always, 0), **dict(lines.groupBy("file_name").count().collect())}
     for name in sizes:
         if {"", ".", ".."} & set(name.split("/")):
             raise ValueError(f"{name!r} does not name a file inside the folder")
-    all_lines = sum(sizes.values())
-    most_lines = int(spark.conf.get(MAX_FILE_LINES_SETTING, str(DEFAULT_MAX_FILE_LINES)))
-    if split_hot:
-        most_lines = min(most_lines, hot_size(spark, all_lines))
-    folders = {entry.name for entry in fs.entries(folder) if entry.is_folder}
-    oversized = [name for name, size in sizes.items() if size > most_lines or name in folders]
-    targets = {name: [name] for name in sizes}
-    for name in oversized:
-        targets[name] = [f"{name}/part-{part:05}" for part in range(sizes[name] * PARTS_PER_LIMIT // most_lines + 1)]
     with fs.temporary_folder(f"{folder}/_writing") as working:
-        written = _write_targets(lines, targets, header_of, tasks_for(spark, all_lines), f"{working}/files")
-        no_lines = local_frame(spark, [], "line string")
-        emptied = [partial(write_in_parts, no_lines, f"{folder}/{name}", header_of(name)) for name in oversized]
-        concurrently(spark, emptied)
+        pieces = _write_pieces(lines, sizes, header_of, f"{working}/pieces")
+        written = _join_pieces(lines.sparkSession, pieces, working)
         for subfolder in {name.rpartition("/")[0] for name in sizes}:
             fs.make_folder(f"{folder}/{subfolder}")
-        for_each_file(lambda target: fs.publish(written[target], f"{folder}/{target}"), written)
-        textless = set(chain.from_iterable(targets.values())) - written.keys()
-        for_each_file(fs.write_empty, [f"{folder}/{target}" for target in textless])
+        for entry in fs.entries(folder):
+            if entry.is_folder and entry.name in sizes:
+                fs.publish(entry.path, kept := f"{fs.new_folder(f'{folder}/_replaced')}/{entry.name}")
+                log.warning("a file replaces the folder %s, which now lies at %s", entry.name, kept)
+        for_each_file(lambda name: fs.publish(written[name], f"{folder}/{name}"), written)
+        for_each_file(fs.write_empty, [f"{folder}/{name}" for name in sizes.keys() - written.keys()])
     return sizes
 
 
@@ -148,31 +151,71 @@ def write_in_parts(lines: DataFrame, path: str, header: str | None) -> None:
     text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
 
 
-def _write_targets(
-    lines: DataFrame,
-    targets: Mapping[str, Sequence[str]],
-    header_of: Callable[[str], str | None],
-    tasks: int,
-    working: str,
-) -> dict[str, str]:
-    """Write each name's physical files side by side, and say where those that have any text lie."""
+def _write_pieces(
+    lines: DataFrame, sizes: Mapping[str, int], header_of: Callable[[str], str | None], working: str
+) -> dict[str, list[str]]:
+    """Write all files' pieces side by side, the first with the header, and list each file's pieces in order."""
     spark = lines.sparkSession
-    firsts = accumulate(map(len, targets.values()), initial=0)
-    listed = [(name, first, len(own), header_of(name)) for (name, own), first in zip(targets.items(), firsts)]
-    files = local_frame(spark, listed, "file_name string, first int, parts int, header string")
-    body = lines.join(F.broadcast(files), "file_name").selectExpr(
-        "first + pmod(hash(place), parts) AS slot", "true AS is_body", "place", "line"
-    )
-    headers = files.dropna().selectExpr("explode(sequence(first, first + parts - 1)) AS slot", "header AS line")
+    per_task = int(spark.conf.get(LINES_PER_TASK_SETTING, str(ROWS_PER_TASK)))
+    counts = {name: max(math.ceil(size / per_task), 1) for name, size in sizes.items()}
+    listed = zip(counts, accumulate(counts.values(), initial=0), counts.values(), map(header_of, counts))
+    files = local_frame(spark, listed, "file_name string, first int, pieces int, header string")
+    order = ["place"] if "place" in lines.columns else []
+    body = _with_piece(lines.join(broadcast_listed(files, len(counts)), "file_name"), counts)
+    headers = files.dropna().selectExpr("first AS slot", "header AS line")
     (
-        body.unionByName(headers, allowMissingColumns=True)
-        .repartitionById(tasks, "slot")
-        .sortWithinPartitions("slot", "is_body", "place")
+        body.selectExpr("first + piece AS slot", "true AS is_body", *order, "line")
+        .unionByName(headers, allowMissingColumns=True)
+        .repartitionById(tasks_for(spark, sum(sizes.values())), "slot")
+        .sortWithinPartitions("slot", "is_body", *order)
         .select("slot", "line")
         .write.partitionBy("slot")
         .options(maxRecordsPerFile=0)
         .text(working)
     )
-    by_slot = list(chain.from_iterable(targets.values()))
+    name_of = [name for name, count in counts.items() for _ in range(count)]
     paths = FileSystem(spark, working).matching(f"{escape_pattern(working)}/slot=*/part-*")
-    return {by_slot[int(path.rsplit("/", 2)[1].removeprefix("slot="))]: path for path in paths}
+    pieces: dict[str, list[str]] = {}
+    for slot, path in sorted((int(path.rsplit("/", 2)[1].removeprefix("slot=")), path) for path in paths):
+        pieces.setdefault(name_of[slot], []).append(path)
+    return pieces
+
+
+def _with_piece(lines: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+    """Give each line one of its file's ``pieces``: by quantiles of its place if it has one, and else by hash."""
+    if not (cut := [count for count in counts.values() if count > 1]):
+        return lines.withColumn("piece", F.lit(0))
+    if "place" not in lines.columns:
+        return lines.withColumn("piece", F.expr("pmod(hash(line, spark_partition_id()), pieces)"))
+    steps = 4 * max(cut)
+    quantiles = F.percentile_approx("place", [step / steps for step in range(1, steps)], 100 * steps)
+    bounds = lines.where("pieces > 1").groupBy("file_name").agg(quantiles.alias("bounds"))
+    # Estimates may differ from one run to the next, so they are fixed here for any task that is retried.
+    fixed = broadcast_listed(lines.sparkSession.createDataFrame(bounds.toArrow(), bounds.schema), len(cut) * steps)
+    passed = F.array_size(F.filter("bounds", lambda bound: bound < F.col("place")))
+    piece = F.coalesce(F.floor(passed * F.col("pieces") / steps), F.lit(0)).cast("int")
+    return lines.join(fixed, "file_name", "left").withColumn("piece", piece)
+
+
+def _join_pieces(spark: SparkSession, pieces: Mapping[str, Sequence[str]], working: str) -> dict[str, str]:
+    """Where each whole file lies. One task per file of several pieces copies their bytes, without looking at them."""
+    fs = FileSystem(spark, working)
+    whole, copies = {name: paths[0] for name, paths in pieces.items()}, []
+    for name, paths in pieces.items():
+        if len(paths) > 1:
+            whole[name] = f"{working}/joined-{len(copies)}"
+            copies.append((for_each_file(fs.resolve, paths), f"{fs.resolve(working)}/joined-{len(copies)}"))
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for sources, target in map(copies.__getitem__, batch["id"].to_pylist()):
+                with create_in_task(target) as joined:
+                    for source in sources:
+                        with open_in_task(source) as piece:
+                            shutil.copyfileobj(piece, joined, COPY_BYTES)
+            yield batch
+
+    if copies:
+        ship_with_tasks()
+        spark.range(len(copies), numPartitions=len(copies)).mapInArrow(copy, "id bigint").collect()
+    return whole

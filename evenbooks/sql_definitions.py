@@ -21,5 +21,9 @@ def has_definition(name: str) -> bool:
 
 def definition(name: str) -> str:
     """One self-contained statement over the input tables."""
-    text = _files()[name].read_text(encoding="utf-8")
+    return expand(_files()[name].read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
+    """A statement with the definitions that it names written out."""
     return re.sub(r"\{\{(\w+)\}\}", lambda found: f"(\n{definition(found[1])})", text)

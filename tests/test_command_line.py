@@ -6,6 +6,7 @@ import pytest
 
 from evenbooks.catalog import all_queries
 from evenbooks.cli import main
+from evenbooks.sources.ledgers import SENDERS
 from tests.support.compare import rows
 from tests.support.records import (
     DAY,
@@ -58,6 +59,20 @@ def test_a_day_from_provisional_results_to_restored_history(spark, store, tmp_pa
     assert rows(store.detail.read()) == final
 
 
+def test_every_command_follows_the_rule_that_a_run_gave_the_store(spark, store, tmp_path):
+    for sender in SENDERS:
+        write_feeds(tmp_path / sender.lower(), [DAY], original(), original(), reversal(), posting())
+    feeds = ["--feeds", *(f"{sender}={tmp_path / sender.lower()}" for sender in SENDERS)]
+    kept = f"--store={store.folder}"
+    assert main(["run", *feeds, kept, f"--start={DAY}", f"--end={DAY}", "--no-export", "--resequence"]) == 0
+    assert main(["verify", kept]) == 0
+    assert main(["reload", *feeds, kept]) == 0
+    assert [row.status for row in rows(store.detail.read())] == ["SCTEF MATCHED EBRA"]
+    (tmp_path / "settings.json").write_text(json.dumps({"resequence": False}))
+    assert main(["reload", *feeds, kept, f"--settings={tmp_path}/settings.json"]) == 0
+    assert store.detail.read().count() == 2
+
+
 @pytest.mark.parametrize("job", ["results", "open_items", "hourly_totals", "replay_alerts", "reversal_links"])
 def test_a_streaming_job_fills_its_table(spark, tmp_path, job):
     for name, arrived in staging_of(spark, original(), original(), reversal()).items():

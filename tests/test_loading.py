@@ -4,13 +4,13 @@ from datetime import date
 
 import pytest
 
-from evenbooks.errors import MissingFeedError, UnloadableFeedError
-from evenbooks.jobs.loading import load_complete_dates, load_dates
+from evenbooks.errors import AmbiguousFeedError, MissingFeedError, UnloadableFeedError
+from evenbooks.jobs.loading import load_and_account, load_complete_dates, load_dates
 from evenbooks.quality.line_checks import quarantine_lines
 from evenbooks.sources.archive import DeliveryArchive
 from evenbooks.sources.feeds import FeedFolder, parse_feed_name
 from evenbooks.sources.ledgers import EBRA, RDAP_1178, SCTEF
-from evenbooks.sources.text_files import MAX_FILE_LINES_SETTING
+from evenbooks.sources.text_files import LINES_PER_TASK_SETTING
 from tests.support.compare import assert_same_rows, rows
 from tests.support.records import (
     BOM,
@@ -118,7 +118,9 @@ def test_a_reload_replaces_its_date_even_with_nothing_and_keeps_the_others(landi
         assert_same_rows(store.staging["sctef_raw"].read().selectExpr("int(rrn)"), [(2,)])
 
 
-def test_archived_deliveries_are_restored_byte_for_byte(spark, data_dirs, landing):
+@pytest.mark.parametrize("lines_per_task", [7, 1_000_000])
+def test_archived_deliveries_are_restored_byte_for_byte(spark, data_dirs, landing, configure, lines_per_task):
+    configure(LINES_PER_TASK_SETTING, lines_per_task)
     archive = DeliveryArchive.from_folder(spark, data_dirs["tangled"])
     archive.restore("is_first", str(landing))
     lines = sorted(rows(archive.lines))
@@ -128,16 +130,28 @@ def test_archived_deliveries_are_restored_byte_for_byte(spark, data_dirs, landin
         assert (landing / delivery.file_name).read_bytes() == "".join(f"{line}\n" for line in text).encode()
 
 
-def test_an_oversized_delivery_becomes_parts_that_load_like_one_file(spark, data_dirs, landing, configure):
-    archive = DeliveryArchive.from_folder(spark, data_dirs["small"])
-    chosen = f"is_current AND reconciliation_date = '{DAY}'"
-    whole = archive.restore(chosen)
-    configure(MAX_FILE_LINES_SETTING, 2)
-    in_parts = archive.restore(chosen, str(landing))
-    assert (landing / f"SCTEF_{DAY}.csv").is_dir()
-    for ledger in (EBRA, SCTEF):
-        columns = ["file_name", *ledger.schema]
-        assert_same_rows(in_parts.read(ledger, [DAY]).select(columns), whole.read(ledger, [DAY]).select(columns))
+def test_each_sender_has_its_own_folder_and_a_misfiled_file_never_counts(spark, store, tmp_path):
+    folders = {"EBRA": tmp_path / "a" / "clearing", "SCTEF": tmp_path / "b", "RDAP": tmp_path / "c"}
+    write_feeds(folders["EBRA"], [DAY, NEXT_DAY], original(1, 10), original(1, 10), posting(1, 99))
+    write_feeds(folders["RDAP"], [DAY, NEXT_DAY])
+    write_file(folders["SCTEF"] / f"SCTEF_{DAY}.csv", HEADER, line_of(posting(1, 30)))
+    write_file(folders["SCTEF"] / "notes.txt")
+    feeds = FeedFolder(spark, {sender: str(folder) for sender, folder in folders.items()})
+    found = {row[:2]: row[2:] for row in rows(load_and_account(store, feeds))}
+    assert len(found) == 30
+    assert found["EBRA", f"EBRA_C1_{DAY}.txt"] == ("loaded", 2, 20)
+    assert found["EBRA", f"EBRA_C2_{DAY}.txt"] == ("loaded", 0, 0)
+    assert found["SCTEF", f"SCTEF_{DAY}.csv"] == ("loaded", 1, 30)
+    assert found["EBRA", f"SCTEF_{DAY}.csv"] == ("misfiled", None, None)
+    assert found["EBRA", f"EBRA_C1_{NEXT_DAY}.txt"] == ("incomplete_date", None, None)
+    assert found["SCTEF", "notes.txt"] == ("stray", None, None)
+
+
+def test_a_name_that_lies_in_two_places_is_refused(landing, feeds):
+    for folder in (landing, landing / "SCTEF"):
+        write_file(folder / f"SCTEF_{DAY}.csv", HEADER)
+    with pytest.raises(AmbiguousFeedError, match=f"SCTEF/SCTEF_{DAY}.csv"):
+        feeds()
 
 
 def test_checking_deliveries_again_adds_nothing_to_the_quarantine(spark, data_dirs, tmp_path):

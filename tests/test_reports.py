@@ -12,9 +12,10 @@ from evenbooks.jobs.reporting import consolidate_reports, export_reports, export
 from evenbooks.plans.reconciliation import Reconciliation
 from evenbooks.schema import DETAIL_SCHEMA, ddl
 from evenbooks.session import local_frame
+from evenbooks.sources import filesystem, text_files
 from evenbooks.sources.reports import ReportFolder
 from evenbooks.sources.store import Store
-from evenbooks.sources.text_files import MAX_FILE_LINES_SETTING, write_text_files
+from evenbooks.sources.text_files import LINES_PER_TASK_SETTING, write_text_files
 from tests.support.compare import assert_same_rows
 from tests.support.records import BOM, DAY, NEXT_DAY, bank_record, original, posting, reversal, staging_of, write_file
 
@@ -86,13 +87,41 @@ def test_any_text_survives_export_consolidation_and_restore(spark, store, tmp_pa
         assert_same_rows(restored.detail.read(), detail)
 
 
-def test_an_oversized_report_is_written_in_parts(store, reports, configure):
-    configure(MAX_FILE_LINES_SETTING, 3)
-    for size in (2, 5, 1):
-        store_accounts(store, ["7"] * size)
+def test_a_report_written_by_several_tasks_is_one_file_with_one_header(store, reports, configure, monkeypatch):
+    configure(LINES_PER_TASK_SETTING, 3)
+    join, pieces = text_files._join_pieces, []
+    monkeypatch.setattr(text_files, "_join_pieces", lambda *given: pieces.append(given[1][DAILY]) or join(*given))
+    for size in (2, 20, 1):
+        store_accounts(store, map(str, range(size)))
         assert export_table(store.detail, DETAIL, reports) == {DAILY: size}
-        assert reports.open(lambda _: True).read(["id"]).count() == size
-    assert len(records_in(Path(reports.path) / DAILY)) == 1
+        header, *lines = contents(reports)[DAILY].splitlines()
+        assert header == BOM + HEADER
+        assert sorted(int(line.split(",")[2]) for line in lines) == list(range(size))
+    assert [len(paths) > 1 for paths in pieces] == [False, True, False]
+
+
+@pytest.mark.parametrize("strays", [{2: '"abc'}, {2: '"abc', 50: '"def'}, {2: 'abc"', 50: '"def'}])
+def test_a_stray_quote_costs_no_record_and_is_logged(reports, caplog, strays):
+    # The stray quotes are corruptions made up for the test.
+    write_file(Path(reports.path) / DAILY, HEADER, *(f"{n},5,{strays.get(n, 'x')}" for n in range(1, 101)))
+    consolidate_reports(reports)
+    assert sorted(int(row["id"]) for row in records_in(Path(reports.path) / OVERALL_REPORT)) == list(range(1, 101))
+    assert f"{DAILY} has a stray quote" in caplog.text
+
+
+def test_many_tasks_share_a_report_with_quoted_line_breaks(reports, configure, caplog):
+    write_file(Path(reports.path) / DAILY, HEADER, *(f'{n},"a\n\n""b""\nc","d\ne"' for n in range(300)))
+    configure("spark.sql.files.maxPartitionBytes", 512)
+    read = reports.open(lambda _: True).read(["id", "amount", "origin_account"])
+    assert_same_rows(read, [(DAILY, str(n), 'a\n\n"b"\nc', "d\ne") for n in range(300)])
+    assert not caplog.text
+
+
+def test_a_first_line_that_is_too_long_for_a_header_is_reported(reports, monkeypatch, caplog):
+    monkeypatch.setattr(filesystem, "MAX_HEADER_BYTES", 300)
+    write_file(Path(reports.path) / DAILY, HEADER + ",more" * 100, "1,5")
+    assert reports.open(lambda _: True).skipped == [DAILY]
+    assert "too long to be a header" in caplog.text
 
 
 def test_consolidation_reads_the_right_files_and_is_repeatable(reports, caplog):
@@ -119,6 +148,15 @@ def test_consolidated_reports_can_be_single_files(reports):
     assert written["DETAIL_2025-10.csv"] == written[OVERALL_REPORT] == f"{HEADER}\n1,5{',' * 9}\n"
 
 
+def test_single_files_take_the_place_of_earlier_folders_which_are_kept(reports):
+    write_file(Path(reports.path) / DAILY, HEADER, "1,5")
+    consolidate_reports(reports)
+    consolidate_reports(replace(reports, single_files=True))
+    assert (Path(reports.path) / OVERALL_REPORT).read_text() == f"{HEADER}\n1,5{',' * 9}\n"
+    (earlier,) = Path(reports.path).glob(f"_replaced-*/{OVERALL_REPORT}")
+    assert len(records_in(earlier)) == 1
+
+
 def test_consolidating_nothing_writes_nothing(reports):
     assert consolidate_reports(reports) == []
     assert not reports.names()

@@ -1,5 +1,6 @@
 """Reruns, failures and resets of the stored tables. The faulty inputs are made up for the tests."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,7 @@ from evenbooks.plans.reconciliation import Reconciliation
 from evenbooks.sources.feeds import FeedFolder
 from evenbooks.sources.reports import ReportFolder
 from evenbooks.sources.store import Store
+from evenbooks.sources.text_files import LINES_PER_TASK_SETTING
 from tests.support.compare import assert_same_rows, rows
 from tests.support.records import (
     DAY,
@@ -36,7 +38,7 @@ def stored_ids(store):
 
 
 def files_of(folder, day):
-    return {path: path.read_bytes() for path in Path(folder).glob(f"*/*={day}/*")}
+    return {path: path.read_bytes() for path in Path(folder).glob(f"*/*={day}/**/*") if path.is_file()}
 
 
 def test_a_rerun_replaces_only_its_own_flows_and_dates(spark, store):
@@ -50,6 +52,29 @@ def test_a_rerun_replaces_only_its_own_flows_and_dates(spark, store):
     assert_same_rows(store.summary.read(), Reconciliation(now).summary())
 
 
+def test_a_rerun_of_one_flow_touches_no_file_of_another(spark, store):
+    renamed = replace(BANK.incoming_eft(), name="IN/OUT: 100%")
+    store_results(Reconciliation(staging_of(spark, bank_record(3))), store)
+    before = files_of(store.folder, DAY)
+    for records, ids in (([original(1)], ["1", "3"]), ([original(2)], ["2", "3"]), ([], ["3"])):
+        store_results(Reconciliation(staging_of(spark, *records), [renamed], [DAY]), store)
+        assert stored_ids(store) == ids
+        assert before and before.items() < files_of(store.folder, DAY).items()
+
+
+@pytest.mark.parametrize("corrected", [original(2), original(1, origin_account="77"), original(1, origin_rut=None)])
+def test_results_are_outdated_when_only_a_field_of_the_detail_changes(spark, store, corrected):
+    store.import_staging(staging_of(spark, original(1)))
+    reconcile_dates(store, [DAY])
+    store.import_staging(staging_of(spark, corrected))
+    assert rows(results_to_rerun(store)) == [("INCOMING EFT", DAY, False, True)]
+
+
+def test_a_store_refuses_results_under_another_rule_than_its_own(spark, store):
+    with pytest.raises(ValueError, match="resequence=False"):
+        store_results(Reconciliation(staging_of(spark, original()), resequence=True), store)
+
+
 def test_a_rerun_that_finds_nothing_in_scope_empties_its_date(spark, store):
     store_results(Reconciliation(staging_of(spark, original(1), original(2, day=NEXT_DAY))), store)
     assert store_results(Reconciliation(staging_of(spark, original(1, response_code="051"))), store) == (0, 0)
@@ -133,6 +158,7 @@ def test_test_traces_of_other_dates_come_from_the_index_until_those_dates_are_re
 
 def test_a_run_and_its_repeat_work_on_a_file_system_other_than_the_local_one(spark, tmp_path, configure):
     configure("fs.viewfs.mounttable.books.link./mount", tmp_path.as_uri())
+    configure(LINES_PER_TASK_SETTING, 2)
     root = "viewfs://books/mount"
     store, reports = Store(spark, f"{root}/the store"), ReportFolder(spark, f"{root}/the reports")
     for number in (1, 2):
