@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenbooks.operators.matching import classify, on_side
-from evenbooks.plans.flows import BANK
+from evenbooks.plans.flows import BANK, STANDARD_FLOWS
 from evenbooks.plans.reconciliation import DETAIL_FIELDS, Reconciliation
 from evenbooks.plans.results import label_detail
-from evenbooks.schema import COUNTERPART, MATCH_KEY, PRIMARY, REVERSAL, ROW_KEY
+from evenbooks.schema import COUNTERPART, FLOW, MATCH_KEY, PRIMARY, REVERSAL, ROW_KEY
 from evenbooks.sources.scratch import materialize
 from evenbooks.sources.tables import union_all
 
@@ -52,6 +52,11 @@ class RankedJoins:
     def counterpart_breaks(self) -> DataFrame:
         return self.postings.join(self.survivors, NUMBERED_KEY, "left_anti")
 
+    def breaks(self) -> DataFrame:
+        """Both kinds of break, told apart by ``stage``."""
+        kinds = {"primary_breaks": self.primary_breaks(), "counterpart_breaks": self.counterpart_breaks()}
+        return union_all(rows.withColumn("stage", F.lit(stage)) for stage, rows in kinds.items())
+
 
 def sequence_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the records that share an id and amount, so that they can be matched one by one."""
@@ -80,16 +85,15 @@ def breaks_counterpart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matches and both kinds of break in one table, told apart by ``stage``."""
+    """The matches and both kinds of break appended into the detail table, with the fields that each flow shows."""
     joins = RankedJoins.of(Reconciliation.from_folder(spark, data_dir))
-    outcomes = {
-        "matched": joins.matched(),
-        "primary_breaks": joins.primary_breaks(),
-        "counterpart_breaks": joins.counterpart_breaks(),
-    }
-    return union_all(rows.withColumn("stage", F.lit(stage)) for stage, rows in outcomes.items())
+    borrowers: dict[tuple[str, ...], list[str]] = {}
+    for flow in STANDARD_FLOWS:
+        borrowers.setdefault(flow.borrowed, []).append(flow.name)
+    pairs = union_all(joins.matched(*fields).where(F.col(FLOW).isin(names)) for fields, names in borrowers.items())
+    return label_detail(pairs.withColumn("stage", F.lit("matched")).unionByName(joins.breaks()), STANDARD_FLOWS)
 
 
 def label_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both kinds of break as the detail shows them: with their status, and without the fields a flow withholds."""
-    return label_detail(union_detail(spark, data_dir).where("stage <> 'matched'"), BANK.flows())
+    return label_detail(RankedJoins.of(Reconciliation.from_folder(spark, data_dir)).breaks(), STANDARD_FLOWS)

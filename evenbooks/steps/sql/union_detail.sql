@@ -1,3 +1 @@
-SELECT * EXCLUDE (side, outcome), IF(outcome = 'break', side || '_breaks', outcome) AS stage
-FROM {{numbered_outcomes}}
-WHERE outcome = 'break' OR (side = 'primary' AND outcome = 'matched')
+SELECT * FROM {{recon_all_flows}}
