@@ -8,14 +8,16 @@ each primary queue looks only at its nearest counterpart queue.
 A group of ordinary size is solved in one go. A larger one is cut into tiles along the
 line. A tile sees the head of its neighbours' queues and as much of its own as fits, and
 treats the rest as *doubtful*: it keeps only the pairs that nothing out of sight could
-change. What is left goes through another pass with shifted tiles, until it is small. The
-result is exactly that of the greedy rule, and no task holds more than a bounded number of runs.
+change. The runs are stored once. A pass notes only how far it moved the head of each queue, and
+the next one, with shifted tiles, solves only the tiles near those heads. The result is exactly
+that of the greedy rule, and no task holds more than a bounded number of runs.
 """
 
 import heapq
 from bisect import bisect_left
 from collections import deque
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import count, product
 
@@ -25,16 +27,13 @@ from pyspark.sql import functions as F
 from evenbooks.operators.matching import on_side
 from evenbooks.operators.ordered import look_back
 from evenbooks.operators.per_group import on_arrays
-from evenbooks.operators.runs import PAIRINGS, expand_pairings, gather_runs
+from evenbooks.operators.runs import PAIRINGS, expand_pairings, gather_runs, with_pairings
 from evenbooks.operators.skew import lookup, split_by_keys
 from evenbooks.schema import COUNTERPART, PRIMARY
-from evenbooks.sources.scratch import broadcast_if_small, materialize, pin
-from evenbooks.sources.tables import union_all
+from evenbooks.sources.scratch import broadcast_if_small, materialize, materialize_alone, pin, release, scratch_folder
 
 MAX_GROUP_RUNS = 200_000
 
-_SOLUTION = f"struct<pairings: {PAIRINGS}, undecided: array<struct<run: int, used: bigint>>>"
-
 
 def pair_nearest_first(
     runs: DataFrame,
@@ -50,55 +49,121 @@ def pair_nearest_first(
     how many queues a task takes of a group with more than ``max_runs`` runs. The
     result is that of :func:`~evenbooks.operators.runs.expand_pairings`.
     """
-    solve = partial(_solve, order=order, reach=reach)
-    runs = runs.select(*keys, *order, "side", "first_rn", "size", "position")
-    solved = []
-    for attempt in count():
-        runs = materialize(runs)
-        large = pin(runs.groupBy(*keys).count().where(F.col("count") > max_runs).select(*keys))
-        small, crowded = (runs, None) if large.isEmpty() else split_by_keys(runs, broadcast_if_small(large))
-        solved.append(solve(small.selectExpr("*", "true AS is_own", "false AS doubtful"), keys))
-        if crowded is None:
-            return expand_pairings(union_all(solved), keys, F.col("solution.pairings"))
-        cut = _cut_into_tiles(crowded, keys, order, reach, tile_queues, max_runs, shifted=attempt % 2 == 1)
-        tiles = materialize(solve(cut, [*keys, "tile"]))
-        solved.append(tiles.drop("tile"))
-        runs = _still_undecided(crowded, tiles, keys, order)
-
-
-def _solve(runs: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int) -> DataFrame:
-    pair_up = on_arrays(partial(pair_queues, reach=reach), _SOLUTION)
-    solution = pair_up("runs.is_primary", "runs.position", "runs.size", "runs.doubtful")
-    return gather_runs(runs, keys, order, "position", "is_own", "doubtful").withColumn("solution", solution)
-
-
-def _cut_into_tiles(
-    runs: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int, size: int, max_runs: int, shifted: bool
-) -> DataFrame:
-    """Give each tile a share of each of its queues, a doubtful run for the rest of each, and its neighbours' heads.
+    runs = materialize(runs.select(*keys, *order, "side", "first_rn", "size", "position"))
+    large = pin(runs.groupBy(*keys).count().where(F.col("count") > max_runs).select(*keys))
+    small, crowded = (runs, None) if large.isEmpty() else split_by_keys(runs, broadcast_if_small(large))
+    groups = gather_runs(small.withColumn("doubtful", F.lit(False)), keys, order, "position", "doubtful")
+    in_reach = F.expr(f"try_subtract(runs[0].position, runs[1].position) BETWEEN -{reach} AND {reach}")
+    pairs = expand_pairings(with_pairings(groups, in_reach, _greedy_pairings(reach)), keys)
+    if crowded is None:
+        return pairs
+    tiling = _Tiling(list(keys), list(order), reach, tile_queues, max_runs)
+    return pairs.unionByName(materialize_alone(runs.sparkSession, partial(tiling.pair, crowded)))
+
+
+def _greedy_pairings(reach: int) -> Column:
+    pair_up = on_arrays(lambda *runs: pair_queues(*runs, reach)[0], PAIRINGS)
+    return pair_up("runs.is_primary", "runs.position", "runs.size", "runs.doubtful")
+
+
+@dataclass(frozen=True)
+class _Tiling:
+    """The passes over large groups.
 
     Queues are numbered along the line. A position has at most two, so all within reach lie
     within ``halo`` numbers, and any two of those share a tile in the plain or the shifted cut.
     """
-    halo = 2 * reach + 1
-    size = max(size, 2 * halo)
-
-    def tile_of(step: int) -> Column:
-        return F.floor((F.col("_number") + step + (size // 2 if shifted else 0)) / size)
-
-    queue, one = [*keys, "side", "position"], F.lit(1).alias("_one")
-    placed = materialize(look_back(runs.select("*", one), queue, [*order, "first_rn"], {"_ahead": "_one"}))
-    queues = materialize(placed.groupBy(*queue).count().select("*", one))
-    numbered = look_back(queues, keys, ["position", "side"], {"_number": "_one"}).withColumn("tile", tile_of(0))
-    shares = _with_shares(numbered, keys, max_runs).select(*queue, "_number", "_share")
-    tiles = F.when(F.col("_ahead") == 0, F.sequence(tile_of(-halo), tile_of(halo))).otherwise(F.array(tile_of(0)))
-    return (
-        lookup(placed, shares, queue, "inner")
-        .where("_ahead <= _share")
-        .withColumn("tile", F.explode(tiles))
-        .withColumn("is_own", F.col("tile") == tile_of(0))
-        .withColumn("doubtful", F.expr("_ahead = _share OR NOT is_own"))
-    )
+
+    keys: list[str]
+    order: list[str]
+    reach: int
+    tile_queues: int
+    max_runs: int
+
+    @property
+    def halo(self) -> int:
+        return 2 * self.reach + 1
+
+    @property
+    def size(self) -> int:
+        return max(self.tile_queues, 2 * self.halo)
+
+    def pair(self, runs: DataFrame) -> DataFrame:
+        """Solve all tiles of both cuts once, and then those near a head that moved since their last turn."""
+        spark = runs.sparkSession
+        (placed, queues), folder = self._number(runs), scratch_folder(spark, "passes")
+        heads = queues.selectExpr(*self.keys, "_number", "0L AS _done", "0L AS _used", "0 AS _turn").limit(0)
+        for turn in count():
+            moved = queues if turn < 2 else heads.where(F.col("_turn") >= turn - 2)
+            lowest, highest = moved.agg(F.min("_number"), F.max("_number")).first()
+            if lowest is None:
+                break
+            # The tables are sorted by queue, so this range lets their scans skip the rest of a long chain.
+            near = F.col("_number").between(lowest - 2 * self.size, highest + 2 * self.size)
+            solve = partial(self._solve_tiles, *(table.where(near) for table in (placed, queues, heads)), moved, turn)
+            found = materialize_alone(spark, solve)
+            pairs = _append(found, f"{folder}/pairs")
+            heads = _append(self._moved_heads(found).withColumn("_turn", F.lit(turn)), f"{folder}/heads")
+            release(found)
+        return pairs.withColumns({side: F.col(side).dropFields("_place") for side in (PRIMARY, COUNTERPART)})
+
+    def _number(self, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The runs with their queue's ``_number`` and how many are ``_ahead`` in it, and the queues themselves."""
+        queue, one = [*self.keys, "side", "position"], F.lit(1).alias("_one")
+        ranked = materialize(look_back(runs.select("*", one), queue, [*self.order, "first_rn"], {"_ahead": "_one"}))
+        counted = materialize(ranked.groupBy(*queue).count().select("*", one))
+        queues = materialize(look_back(counted, self.keys, ["position", "side"], {"_number": "_one"}).drop("_one"))
+        placed = lookup(ranked.drop("_one"), queues.drop("count"), queue, "inner")
+        placed = materialize(placed.sortWithinPartitions("_number", "_ahead"))
+        release(ranked, counted)
+        return placed, queues
+
+    def _solve_tiles(
+        self, placed: DataFrame, queues: DataFrame, heads: DataFrame, moved: DataFrame, turn: int
+    ) -> DataFrame:
+        """Give a tile a share of each of its queues, a doubtful run for the rest of each, and its neighbours' heads."""
+        queue, tile = [*self.keys, "_number"], [*self.keys, "tile"]
+
+        def tile_of(step: int) -> Column:
+            return F.floor((F.col("_number") + step + turn % 2 * (self.size // 2)) / self.size)
+
+        tiles_in_sight = F.explode(F.sequence(tile_of(-self.halo), tile_of(self.halo))).alias("tile")
+        progress = heads.groupBy(*queue).agg(F.max(F.struct("_done", "_used")).alias("head")).select(*queue, "head.*")
+        in_sight = (
+            queues.join(progress, queue, "left")
+            .fillna(0, ["_done", "_used"])
+            .withColumn("count", F.expr("count - _done"))
+            .where("count > 0")
+            .select("*", tiles_in_sight)
+            .join(moved.select(*self.keys, tiles_in_sight).distinct(), tile, "left_semi")
+        )
+        share = F.when(F.col("tile") == tile_of(0), F.col("_share")).otherwise(0).alias("_share")
+        views = _with_shares(in_sight, self.keys, self.max_runs).groupBy(*queue, "_done", "_used")
+        views = views.agg(F.collect_list(F.struct("tile", share)).alias("views"))
+        used = F.when(F.col("_ahead") == F.col("_done"), F.col("_used")).otherwise(0)
+        visible = (
+            lookup(placed, views, queue, "inner")
+            .select("*", F.inline("views"))
+            .where("_ahead BETWEEN _done AND _done + _share")
+            .withColumn("doubtful", F.expr("_ahead = _done + _share"))
+            .withColumn("_place", F.struct("_number", "_ahead", "first_rn", "size"))
+            .withColumns({"first_rn": F.col("first_rn") + used, "size": F.col("size") - used})
+        )
+        groups = gather_runs(visible, tile, self.order, "position", "doubtful", "_place")
+        return expand_pairings(groups.withColumn("pairings", _greedy_pairings(self.reach)), self.keys)
+
+    def _moved_heads(self, pairs: DataFrame) -> DataFrame:
+        """For each queue that gave a record: how many runs are ``_done``, and how much of the next is ``_used``."""
+        ends = "stack(2, primary._place, primary_rn, counterpart._place, counterpart_rn) AS (place, rn)"
+        taken = pairs.selectExpr(*self.keys, ends).selectExpr(*self.keys, "place.*", "rn - place.first_rn + 1 AS used")
+        head = F.expr("max(struct(_ahead + used DIV size AS _done, used % size AS _used)) AS head")
+        return taken.groupBy(*self.keys, "_number").agg(head).select(*self.keys, "_number", "head.*")
+
+
+def _append(rows: DataFrame, path: str) -> DataFrame:
+    """Add rows to a working table, and return all that it now holds."""
+    rows.hint("rebalance").write.parquet(path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _with_shares(queues: DataFrame, keys: Sequence[str], max_runs: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenbooks.operators.per_group import on_arrays
-from evenbooks.operators.runs import PAIRINGS, expand_pairings, gather_runs
+from evenbooks.operators.runs import PAIRINGS, expand_pairings, gather_runs, with_pairings
 
 
 def pair_oldest_first(runs: DataFrame, keys: Sequence[str], day: str, max_days: int) -> DataFrame:
@@ -19,7 +19,8 @@ def pair_oldest_first(runs: DataFrame, keys: Sequence[str], day: str, max_days:
     """
     groups = gather_runs(runs.withColumn("day_no", F.unix_date(day)), keys, [day], "day_no")
     clear = on_arrays(partial(clear_queues, max_days=max_days), PAIRINGS)
-    return expand_pairings(groups, keys, clear("runs.is_primary", "runs.day_no", "runs.size"))
+    in_time = F.expr(f"runs[1].day_no - runs[0].day_no BETWEEN 1 AND {max_days}")
+    return expand_pairings(with_pairings(groups, in_time, clear("runs.is_primary", "runs.day_no", "runs.size")), keys)
 
 
 def clear_queues(is_primary: list[bool], days: list[int], sizes: list[int], max_days: int) -> list[tuple]:

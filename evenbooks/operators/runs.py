@@ -53,8 +53,22 @@ def gather_runs(runs: DataFrame, keys: Sequence[str], order: Sequence[str], *mor
     return groups.where("array_contains(runs.is_primary, true) AND array_contains(runs.is_primary, false)")
 
 
-def expand_pairings(groups: DataFrame, keys: Sequence[str], pairings: Column) -> DataFrame:
-    """One row per pair of records: the ``primary`` and ``counterpart`` runs and the ``rn`` in each."""
+def with_pairings(groups: DataFrame, may_pair: Column, solved: Column) -> DataFrame:
+    """Add the ``pairings`` of gathered groups.
+
+    Most groups are one run per side, which pair if ``may_pair``. Only the others need the ``solved`` rule.
+    """
+    both = """named_struct(
+        'primary', int(runs[1].is_primary), 'primary_offset', 0L,
+        'counterpart', int(runs[0].is_primary), 'counterpart_offset', 0L,
+        'size', array_min(runs.size)
+    )"""
+    simple = groups.where((F.size("runs") == 2) & may_pair).withColumn("pairings", F.array(F.expr(both)))
+    return simple.unionByName(groups.where(F.size("runs") > 2).withColumn("pairings", solved))
+
+
+def expand_pairings(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per pair of records in ``pairings``: the ``primary`` and ``counterpart`` runs and the ``rn`` in each."""
 
     def resolve(pairing: Column) -> Column:
         runs = {side: F.col("runs")[pairing[side]] for side in (PRIMARY, COUNTERPART)}
@@ -64,7 +78,7 @@ def expand_pairings(groups: DataFrame, keys: Sequence[str], pairings: Column) ->
             pairing["size"].alias("size"),
         )
 
-    paired = groups.withColumn("_pairings", pairings).select(*keys, F.inline(F.transform("_pairings", resolve)))
+    paired = groups.select(*keys, F.inline(F.transform("pairings", resolve)))
     steps = explode_range(paired, F.lit(0), F.col("size") - 1, "_step")
     numbers = {name: F.col(name) + F.col("_step") for name in ("primary_rn", "counterpart_rn")}
     return steps.withColumns(numbers).drop("size", "_step")

@@ -5,7 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from evenbooks.jobs.reconcile import store_results
 from evenbooks.operators.matching import classify
+from evenbooks.operators.nearest_first import pair_nearest_first
+from evenbooks.operators.ordered import cut_into_slices
 from evenbooks.operators.placement import place_by_date
 from evenbooks.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys
 from evenbooks.plans.flows import BANK
@@ -13,9 +16,11 @@ from evenbooks.plans.reconciliation import Reconciliation
 from evenbooks.rematch.pairing import carry_forward, within_tolerance
 from evenbooks.session import concurrently
 from evenbooks.sources.filesystem import FileSystem
-from evenbooks.sources.scratch import materialize, scratch_scope
+from evenbooks.sources.ledgers import EBRA, LEDGERS
+from evenbooks.sources.scratch import materialize, pin, release, scratch_scope
 from tests.support.compare import plan_of, rows
-from tests.support.records import DAY, NEXT_DAY, original, staging_of
+from tests.support.effort import effort
+from tests.support.records import DAY, NEXT_DAY, original, posting, staging_of
 
 
 @pytest.fixture
@@ -29,12 +34,19 @@ def shuffles(plan):
 
 
 @pytest.mark.parametrize("view", [lambda r: r.detail(True), lambda r: r.pairs("event_time"), Reconciliation.keys])
-def test_all_flows_take_one_scan_per_table_and_one_shuffle_in_the_jvm(reconciliation, view):
+def test_matching_all_flows_takes_one_scan_per_table_and_one_shuffle_in_the_jvm(reconciliation, view):
     plan = plan_of(view(reconciliation))
     assert (plan.count("FileScan"), shuffles(plan)) == (5, 1)
     assert not re.search("Python|Cartesian|NestedLoop|SortMergeJoin", plan)
 
 
+def test_a_whole_run_reads_each_table_twice_and_the_log_once_more_for_test_traces(spark, reconciliation, store):
+    sizes = {ledger: reconciliation.staged(ledger).count() for ledger in LEDGERS}
+    with effort(spark) as spent:
+        written = store_results(reconciliation, store)
+    assert sum(sizes.values()) < spent.read <= 2 * sum(sizes.values()) + sizes[EBRA] + sum(written) * 2
+
+
 def test_the_summary_aggregates_before_it_shuffles_and_reads_no_payload(reconciliation):
     plan = plan_of(reconciliation.summary())
     assert "partial_count" in plan
@@ -46,6 +58,27 @@ def test_a_sequential_rule_calls_python_once_and_in_batches(reconciliation, rule
     assert re.findall(r"\w+EvalPython", plan_of(rule(reconciliation.break_runs()))) == ["ArrowEvalPython"]
 
 
+@pytest.mark.parametrize("rule", [carry_forward, within_tolerance])
+def test_groups_of_one_run_per_side_never_reach_python(spark, rule, monkeypatch):
+    for solver in ("nearest_first.pair_queues", "oldest_first.clear_queues"):
+        monkeypatch.setattr(f"evenbooks.operators.{solver}", lambda *_, **__: 1 / 0)
+    near = [original(1, 500), posting(1, 510), original(2), posting(2, day=NEXT_DAY)]
+    far = [original(3, 500), posting(3, 900), original(4), posting(4, day=NEXT_DAY.replace(day=20))]
+    assert len(rows(rule(Reconciliation(staging_of(spark, *near, *far)).break_runs()))) == 1
+
+
+def test_pairing_a_chain_twice_as_long_writes_about_twice_as_much(spark):
+    def rows_written(length):
+        side = "IF(id % 2 = 0, 'counterpart', 'primary') AS side"
+        chain = spark.range(length).selectExpr("0 AS key", "id", side, "1L AS first_rn", "1L AS size", "id AS position")
+        with effort(spark) as spent:
+            pairs = pair_nearest_first(chain, ["key"], ["id"], reach=1, tile_queues=100, max_runs=100)
+        assert sorted(rows(pairs.select("counterpart.id", "primary.id"))) == [(n, n + 1) for n in range(0, length, 2)]
+        return spent.written
+
+    assert rows_written(400) <= 2.1 * rows_written(200)
+
+
 def test_scopes_reach_the_scan(reconciliation):
     plan = plan_of(Reconciliation(reconciliation.staging, [BANK.incoming_eft()]).detail())
     for pushed in ("EqualTo(message_type,0210)", "EqualTo(destination_bank,0051)", "In(proc_code"):
@@ -72,6 +105,16 @@ def test_even_keys_are_not_hot_however_many_rows_they_have(spark, configure):
     assert hot_keys(spark.range(200_000).selectExpr("id % 50 AS key"), ["key"]) is None
 
 
+def test_a_key_above_one_tasks_rows_is_split_however_few_shuffle_partitions_there_are(spark, monkeypatch):
+    monkeypatch.setattr("evenbooks.session.ROWS_PER_TASK", 1000)
+    records = spark.range(1_000_000).selectExpr("IF(id % 40 = 0, -1, id) AS key", "'primary' AS side", "id AS payload")
+    classified = classify(records, ["key"], ["payload"]).withColumn("task", F.spark_partition_id())
+    assert rows(hot_keys(records, ["key"])) == [(-1,)]
+    assert max(size for _, size in rows(classified.where("key = -1").groupBy("task").count())) < 10_000
+    slices = cut_into_slices(records.where("key = -1"), ["key"], ["payload"])
+    assert max(size for _, size in rows(slices.groupBy("_slice").count())) < 1500
+
+
 @pytest.mark.parametrize("payload", ["0", "id"], ids=["exact copies", "distinct rows"])
 def test_no_task_gets_a_hot_keys_rows_whole(spark, configure, payload):
     configure(HOT_KEY_ROWS_SETTING, 10_000)
@@ -99,3 +142,20 @@ def test_a_scope_removes_only_the_working_tables_made_within_it(spark):
     files = FileSystem(spark, outside.inputFiles()[0])
     assert all(map(files.exists, outside.inputFiles()))
     assert not any(map(files.exists, inside.inputFiles()))
+
+
+def test_only_working_tables_can_be_released(spark, tmp_path):
+    working, given = materialize(spark.range(3)), materialize(spark.range(3), str(tmp_path / "given"))
+    files = FileSystem(spark, str(tmp_path))
+    release(working, given)
+    assert not any(map(files.exists, working.inputFiles()))
+    assert given.count() == 3
+
+
+def test_rows_that_are_too_many_to_pin_are_computed_and_stored_once(spark, monkeypatch):
+    monkeypatch.setattr("evenbooks.sources.scratch.MAX_PINNED_ROWS", 10)
+    source = materialize(spark.range(10_000))
+    with effort(spark) as spent:
+        pinned = pin(source.groupBy(F.expr("id % 100 AS key")).count())
+        assert pin(pinned) is pinned
+    assert spent.read < 11_000 and spent.written == 100
