@@ -82,10 +82,11 @@ def descend(
     rate: float,
     floor: np.ndarray | float = -np.inf,
 ) -> np.ndarray:
-    """Minimise by full-batch gradient descent with momentum, keeping every parameter at or above its ``floor``."""
-    point, velocity = start, np.zeros_like(start)
-    for _ in range(steps):
-        ahead = point + 0.9 * velocity
-        moved = np.maximum(ahead - rate * gradient(ahead), floor)
-        point, velocity = moved, moved - point
+    """Minimise by full-batch Adam, keeping every parameter at or above its ``floor``."""
+    point, mean, square = start, np.zeros_like(start), np.zeros_like(start)
+    for step in range(1, steps + 1):
+        slope = gradient(point)
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
+        point = np.maximum(point - rate * direction, floor)
     return point

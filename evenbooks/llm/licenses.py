@@ -190,9 +190,9 @@ def _fit_softmax(features: Presence, classes: np.ndarray, width: int, count: int
 
     def gradient(point: np.ndarray) -> np.ndarray:
         errors = (_softmax(features.times(point[:-1]) + point[-1]) - wanted) / len(classes)
-        return np.vstack([by_term.times(errors) + 2e-5 * point[:-1], 0.3 * errors.sum(axis=0)])
+        return np.vstack([by_term.times(errors) + 5e-5 * point[:-1], errors.sum(axis=0)])
 
-    point = descend(gradient, np.zeros((width + 1, count), np.float32), steps=100, rate=4.0)
+    point = descend(gradient, np.zeros((width + 1, count), np.float32), steps=120, rate=0.2)
     return point[:-1], point[-1]
 
 

@@ -4,10 +4,11 @@ Moderators confirm toxic texts; nobody certifies the rest as clean. The risk on
 therefore estimated as the risk on unlabelled ones, less the toxic share that the class prior
 says they hide. A model that overfits drives that estimate below zero, and training then steps back.
 
-The classifier is linear in the presence of words. No weight is negative, so padding a toxic
-passage with any amount of harmless text never lowers its score.
+The classifier is linear in the presence of words and of their beginnings, which inflected forms
+share. No weight is negative, so padding a toxic passage with harmless text never lowers its score.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,15 +16,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenbooks.llm.arrays import as_lists, from_lists
+from evenbooks.llm.arrays import as_lists, count_distinct, factorize, from_lists, owners
 from evenbooks.llm.learning import Presence, Vocabulary, bounded_sample, descend
-from evenbooks.llm.tasks import id_and_text, text_function, whole_text
-from evenbooks.llm.words import plain_words
+from evenbooks.llm.tasks import Columns, id_and_text, map_texts, text_function, whole_text
+from evenbooks.llm.words import words_and_stems
 from evenbooks.sources.scratch import materialize, release
 
 THRESHOLD = 0.3
-# A word becomes a feature if toxic texts hold it more often than unlabelled ones by this many standard errors.
-MIN_EVIDENCE = 2.0
+STEM_BYTES = (4, 5, 6, 7)
+# A term's evidence is the log-likelihood ratio of "only toxic texts hold it" to "all texts hold it alike".
+MIN_EVIDENCE = 2.5
+# A unit of weight costs this many misjudged toxic examples, and twice as many at the doubtful level of evidence.
+WEIGHT_COST = 0.05
+DOUBTFUL_EVIDENCE = 5.0
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -41,7 +46,8 @@ class ToxicityModel:
         return text_function(self._score, "double", text)
 
     def _score(self, texts: pa.Array) -> pa.Array:
-        return pa.array(_sigmoid(self.vocabulary.presence(plain_words(texts)).times(self.weights) + self.bias))
+        features = self.vocabulary.presence(*words_and_stems(texts, STEM_BYTES))
+        return pa.array(_sigmoid(features.times(self.weights) + self.bias))
 
 
 def fit_toxicity_model(
@@ -50,7 +56,7 @@ def fit_toxicity_model(
     prior: float | None = None,
     max_toxic: int = 4_000,
     max_unlabelled: int = 12_000,
-    max_words: int = 5_000,
+    max_terms: int = 3_000,
 ) -> ToxicityModel:
     """Learn from at most ``max_toxic`` documents with ``labels.toxic`` = 1 and ``max_unlabelled`` of all documents.
 
@@ -58,6 +64,8 @@ def fit_toxicity_model(
     ones; that is the only use of a label 0. Null labels and ids are ignored, a repeated id counts
     once, and of two labels for one id toxic wins. Without a toxic example every score is 0.
     """
+    if prior is not None and not 0 < prior <= 1:
+        raise ValueError("the prior must be above 0 and at most 1")
     docs = docs.select("doc_id", whole_text().alias("text")).where("doc_id IS NOT NULL")
     marks = labels.groupBy("doc_id").agg(F.max((F.col("toxic").cast("int") == 1).cast("int")).alias("toxic"))
     marks = materialize(marks.join(docs.select("doc_id"), "doc_id", "left_semi"))
@@ -67,65 +75,73 @@ def fit_toxicity_model(
     unlabelled = bounded_sample(docs, max_unlabelled, ["doc_id"])
     both = toxic.withColumn("is_toxic", F.lit(True)).unionByName(unlabelled.withColumn("is_toxic", F.lit(False)))
     sample = materialize(both)
-    vocabulary = _telling_words(sample, max_words)
+    terms, evidence = _telling_terms(sample, prior, max_terms)
+    vocabulary = Vocabulary(terms)
 
-    def known_words(texts: pa.Array) -> pa.Array:
-        return as_lists(*vocabulary.presence(plain_words(texts)))
+    def known_terms(texts: pa.Array) -> pa.Array:
+        return as_lists(*vocabulary.presence(*words_and_stems(texts, STEM_BYTES)))
 
-    rows = sample.select("doc_id", "is_toxic", text_function(known_words, "array<int>", "text").alias("words"))
+    rows = sample.select("doc_id", "is_toxic", text_function(known_terms, "array<int>", "text").alias("terms"))
     table = rows.toArrow().sort_by([("is_toxic", "ascending"), ("doc_id", "ascending")])
     release(marks, sample)
     is_toxic = table["is_toxic"].to_numpy()
     if not is_toxic.any():
         return ToxicityModel(vocabulary, np.zeros(0), -np.inf)
-    features = Presence(*from_lists(table["words"].combine_chunks()))
-    return ToxicityModel(vocabulary, *minimise_pu_risk(features, len(vocabulary), is_toxic, prior))
-
-
-def _telling_words(sample: DataFrame, max_words: int) -> Vocabulary:
-    """The words that toxic texts favour most clearly, by a two-sample test of proportions on the arcsine scale."""
-
-    def distinct_words(texts: pa.Array) -> pa.Array:
-        words = plain_words(texts)
-        seen = Vocabulary(words.hashes)
-        columns, bounds = seen.presence(words)
-        return as_lists(seen.hashes[columns].view(np.int64), bounds)
-
-    counts = (F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("unlabelled"))
-    toxic, unlabelled = (max(count, 1) for count in sample.agg(*counts).first())
-    lead = F.asin(F.sqrt(F.col("toxic") / toxic)) - F.asin(F.sqrt(F.col("unlabelled") / unlabelled))
+    features = Presence(*from_lists(table["terms"].combine_chunks()))
+    costs = WEIGHT_COST * (1 + DOUBTFUL_EVIDENCE / evidence)
+    return ToxicityModel(vocabulary, *minimise_pu_risk(features, is_toxic, prior, costs))
+
+
+def _telling_terms(sample: DataFrame, prior: float, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending hashes of the terms with most evidence, and that evidence."""
+
+    def count_holders(block: pa.RecordBatch) -> Columns:
+        terms = words_and_stems(block["text"], STEM_BYTES)
+        distinct, numbers = factorize(np.concatenate([kind.hashes for kind in terms]))
+        held, _ = count_distinct(numbers * len(block) + np.concatenate([owners(kind.bounds) for kind in terms]))
+        numbers, rows = np.divmod(held, len(block))
+        is_toxic = block["is_toxic"].to_numpy(zero_copy_only=False)[rows]
+        holders = (np.bincount(numbers[side], minlength=len(distinct)) for side in (is_toxic, ~is_toxic))
+        return [distinct.view(np.int64), *holders]
+
+    toxic, unlabelled = sample.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).first()
+    if not toxic or not unlabelled:
+        return np.zeros(0, np.uint64), np.zeros(0)
+    # The chance that a sampled text with the term is one of the toxic examples, under either hypothesis.
+    if_neutral, if_toxic = toxic / (toxic + unlabelled), toxic / (toxic + prior * unlabelled)
+    gain, loss = math.log(if_toxic / if_neutral), math.log((1 - if_toxic) / (1 - if_neutral))
     best = (
-        sample.select("is_toxic", F.explode(text_function(distinct_words, "array<bigint>", "text")).alias("word"))
-        .groupBy("word")
-        .agg(*counts)
-        .withColumn("evidence", 2 * lead / (1 / toxic + 1 / unlabelled) ** 0.5)
+        map_texts(sample, count_holders, "term bigint, toxic bigint, unlabelled bigint")
+        .groupBy("term")
+        .agg((gain * F.sum("toxic") + loss * F.sum("unlabelled")).alias("evidence"))
         .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "word")
-        .limit(max_words)
+        .orderBy(F.desc("evidence"), "term")
+        .limit(max_terms)
+        .toArrow()
     )
-    return Vocabulary(best.toArrow()["word"].to_numpy().view(np.uint64))
+    terms, order = np.unique(best["term"].to_numpy().view(np.uint64), return_index=True)
+    return terms, best["evidence"].to_numpy()[order]
 
 
 def minimise_pu_risk(
-    features: Presence, width: int, is_positive: np.ndarray, prior: float, sparsity: float = 0.02, steps: int = 600
+    features: Presence, is_positive: np.ndarray, prior: float, costs: np.ndarray, steps: int = 300
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise the non-negative risk with the sigmoid loss, plus an L1 penalty.
 
     The risk is ``prior · E₊[loss as positive] + max(0, Eᵤ[loss as negative] − prior · E₊[loss as negative])``.
-    It is divided by the prior and the penalty by the root of the positives, so the defaults suit any sample.
+    It is measured in positive examples, and so are each feature's ``costs`` per unit of weight.
     """
-    by_word = features.transposed(width)
-    positive = is_positive / is_positive.sum()
-    negative = ~is_positive / max((~is_positive).sum(), 1) / prior - positive
-    penalty = sparsity / np.sqrt(is_positive.sum())
+    by_feature, zeros = features.transposed(len(costs)), np.zeros(len(costs))
+    positive = is_positive.astype(np.float64)
+    negative = ~is_positive * positive.sum() / max((~is_positive).sum(), 1) / prior - positive
 
     def gradient(point: np.ndarray) -> np.ndarray:
         scores = _sigmoid(features.times(point[:-1]) + point[-1])
         has_overfitted = negative @ scores < 0
         slopes = scores * (1 - scores) * (-negative if has_overfitted else negative - positive)
-        return np.append(by_word.times(slopes) + penalty, prior * slopes.sum())
+        return np.append(by_feature.times(slopes) + costs, slopes.sum())
 
-    point = descend(gradient, np.append(np.zeros(width), -2.0), steps, 4.0, np.append(np.zeros(width), -np.inf))
+    point = descend(gradient, np.append(zeros, math.log(prior)), steps, rate=0.1, floor=np.append(zeros, -np.inf))
     return point[:-1], float(point[-1])
 
 

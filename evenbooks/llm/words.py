@@ -1,6 +1,7 @@
 """Splitting blocks of texts into words, each known by a 64-bit hash, without a Python object per word."""
 
 import string
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -29,40 +30,64 @@ class Words(NamedTuple):
         return Words(mix(rolled[ranges(self.bounds[:-1], sizes)]), bounds_of(sizes))
 
 
+class _Spans(NamedTuple):
+    """Where words lie in lower-cased bytes. ``eight_bytes_at`` reads a number at any place of those."""
+
+    eight_bytes_at: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    bounds: np.ndarray
+
+
 def spaced_words(texts: pa.Array) -> Words:
     """What stands between ASCII white space, with A to Z lower-cased."""
     data, bounds = from_binary(texts)
     lowered = data.tobytes().lower()
-    return _words(lowered, np.frombuffer(lowered.translate(_IS_NOT_SPACE), bool), bounds)
+    return _whole_words(_find_spans(lowered, np.frombuffer(lowered.translate(_IS_NOT_SPACE), bool), bounds))
 
 
 def plain_words(texts: pa.Array) -> Words:
     """Lower-cased words without the punctuation of ASCII, Latin-1 and U+2000 to U+203F (quotes and dashes)."""
+    return _whole_words(_plain_spans(texts))
+
+
+def words_and_stems(texts: pa.Array, stem_bytes: Sequence[int]) -> list[Words]:
+    """The :func:`plain_words`, and for each length below 8 the beginnings of those that are so long."""
+    spans = _plain_spans(texts)
+    terms, beginnings = [_whole_words(spans)], spans.eight_bytes_at[spans.starts]
+    for size in stem_bytes:
+        reaching = np.flatnonzero(spans.sizes >= size)
+        terms.append(Words(mix(beginnings[reaching] & _LOW_BYTES[size]), np.searchsorted(reaching, spans.bounds)))
+    return terms
+
+
+def _plain_spans(texts: pa.Array) -> _Spans:
     data, bounds = from_binary(pc.utf8_lower(texts))
     lowered = data.tobytes()
     in_word = np.frombuffer(lowered.translate(_IS_ALPHANUMERIC), bool).copy()
     latin, wide = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
     in_word[latin[:, None] + np.arange(2)] = False
     in_word[wide[data[wide + 1] == 0x80, None] + np.arange(3)] = False
-    return _words(lowered, in_word, bounds)
+    return _find_spans(lowered, in_word, bounds)
 
 
-def _words(data: bytes, in_word: np.ndarray, text_bounds: np.ndarray) -> Words:
+def _find_spans(data: bytes, in_word: np.ndarray, text_bounds: np.ndarray) -> _Spans:
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = in_word[1:] & in_word[:-1]
     continues[text_bounds] = False
     starts = np.flatnonzero(in_word & ~continues[:-1])
     ends = np.flatnonzero(in_word & ~continues[1:]) + 1
-    return Words(_hash_spans(data, starts, ends - starts), np.searchsorted(starts, text_bounds))
+    eight_bytes_at = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
+    return _Spans(eight_bytes_at, starts, ends - starts, np.searchsorted(starts, text_bounds))
 
 
-def _hash_spans(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Hash spans of any length, eight bytes at a time."""
-    eight_bytes_at = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
+def _whole_words(spans: _Spans) -> Words:
+    """Hash words of any length, eight bytes at a time."""
+    eight_bytes_at, starts, sizes, bounds = spans
     hashes = mix(eight_bytes_at[starts] & _LOW_BYTES[np.minimum(sizes, 8)])
     longer = np.flatnonzero(sizes > 8)
     further = (sizes[longer] - 1) // 8
     span, skipped = np.repeat(longer, further), 8 * ranges(np.ones_like(further), further)
     chunks = eight_bytes_at[starts[span] + skipped] & _LOW_BYTES[np.minimum(sizes[span] - skipped, 8)]
     hashes[longer] += np.add.reduceat(mix(mix(chunks) + skipped.view(np.uint64) * GOLDEN), bounds_of(further)[:-1])
-    return mix(hashes + sizes.view(np.uint64) * GOLDEN)
+    return Words(mix(hashes + sizes.view(np.uint64) * GOLDEN), bounds)
