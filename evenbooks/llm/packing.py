@@ -21,6 +21,9 @@ from evenbooks.operators.ordered import cut_into_slices, look_back_across_slices
 from evenbooks.session import local_frame
 from evenbooks.sources.scratch import materialize
 
+# Combinations of lengths, each with the number of bins that it fills.
+Plan = list[tuple[Counter[int], int]]
+
 
 def cut_documents(docs: DataFrame, tokenizer: DocumentTokenizer, capacity: int) -> DataFrame:
     """Encode every row, and cut only those longer than ``capacity``: into full pieces after a shorter first one.
@@ -44,12 +47,12 @@ def cut_documents(docs: DataFrame, tokenizer: DocumentTokenizer, capacity: int)
     return map_texts(id_and_text(docs), cut, schema)
 
 
-def fullest_bin(available: Mapping[int, int], capacity: int) -> dict[int, int]:
+def fullest_bin(available: Mapping[int, int], capacity: int) -> Counter[int]:
     """How many pieces of each length leave the least slack. Among equals, the one with the longest pieces wins.
 
     Bit ``s`` of ``reachable[i]`` says that the ``i`` shortest lengths can add up to ``s``.
     """
-    lengths, within = sorted(available), (2 << capacity) - 1
+    lengths, within = sorted(length for length in available if length <= capacity), (2 << capacity) - 1
     reachable = [1]
     for length in lengths:
         sums, left, batch = reachable[-1], min(available[length], capacity // length), 1
@@ -58,7 +61,7 @@ def fullest_bin(available: Mapping[int, int], capacity: int) -> dict[int, int]:
             sums |= (sums << batch * length) & within
             left, batch = left - batch, 2 * batch
         reachable.append(sums)
-    chosen, to_fill = {}, reachable.pop().bit_length() - 1
+    chosen, to_fill = Counter(), reachable.pop().bit_length() - 1
     for length, shorter in zip(reversed(lengths), reversed(reachable)):
         for count in range(min(available[length], to_fill // length), 0, -1):
             if shorter >> to_fill - count * length & 1:
@@ -68,17 +71,30 @@ def fullest_bin(available: Mapping[int, int], capacity: int) -> dict[int, int]:
     return chosen
 
 
-def plan_bins(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[dict[int, int], int]]:
-    """Each combination in turn, and how many bins take it: it stays the fullest until one of its lengths runs out."""
-    available = dict(histogram)
+def fill_bins(histogram: Mapping[int, int], capacity: int, seeds: int = 0) -> Plan:
+    """Each combination in turn, and how many bins take it: it stays the fullest until one of its lengths runs out.
+
+    With ``seeds``, a bin first takes so many times the longest piece that fits (Fleszar and Hindi,
+    2002). That keeps the first bins from using up the short pieces that later ones need.
+    """
+    available, plan = Counter(histogram), []
     while available:
-        chosen = fullest_bin(available, capacity)
+        chosen, room = Counter(), capacity
+        for _ in range(seeds):
+            if seed := next((n for n in range(room, 0, -1) if available.get(n, 0) > chosen.get(n, 0)), 0):
+                chosen[seed] += 1
+                room -= seed
+        chosen += fullest_bin({n: count - chosen[n] for n, count in available.items() if n <= room}, room)
         bins = min(available[length] // count for length, count in chosen.items())
-        for length, count in chosen.items():
-            available[length] -= bins * count
-            if not available[length]:
-                del available[length]
-        yield chosen, bins
+        available -= {length: bins * count for length, count in chosen.items()}
+        plan.append((chosen, bins))
+    return plan
+
+
+def plan_bins(histogram: Mapping[int, int], capacity: int) -> Plan:
+    """The shortest plan with 0, 1 or 2 seeds per bin, since none of them is best on every histogram."""
+    plans = (fill_bins(histogram, capacity, seeds) for seeds in range(3))
+    return min(plans, key=lambda plan: sum(bins for _, bins in plan))
 
 
 def _seats(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
