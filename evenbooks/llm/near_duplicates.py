@@ -108,7 +108,7 @@ def _label_documents(docs: DataFrame, likeness: Likeness) -> DataFrame:
     texts = materialize(texts.dropDuplicates(["node"]))
 
     first_links = _confirmed_links(_leader_tiles(members), suspects, texts, likeness)
-    first_groups = materialize(connected_components(first_links))
+    first_groups = connected_components(first_links)
     more_links = _confirmed_links(_remaining_tiles(members, first_groups), suspects, texts, likeness)
     groups = connected_components(first_groups.toDF("node", "other").unionByName(more_links))
 

@@ -12,20 +12,18 @@ A store is a folder of little-endian files:
 ``manifest.json``
     The id type and the size of each shard and index part. It is written last, so a store that has it is whole.
 
-Tasks reach the files through ``pyarrow.fs``: a shared mount, HDFS or an object store.
+Tasks reach the files through ``pyarrow.fs``: a shared mount, HDFS or an object store. A task that
+is retried writes the same bytes again.
 """
 
 import json
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import accumulate, chain
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +32,7 @@ from evenbooks.llm.arrays import GOLDEN, as_binary, bounds_of, mix, ranges, run_
 from evenbooks.llm.perfect_hash import PILOT_TYPE, bucket_count, bucket_of, find_pilots, slot_of
 from evenbooks.llm.tasks import Batches, Columns, id_and_text, map_batches, map_groups, text_blocks, whole
 from evenbooks.llm.tokenizing import ID_TYPE, DocumentTokenizer
-from evenbooks.sources.filesystem import FileSystem
+from evenbooks.sources.filesystem import FileSystem, create_in_task, open_in_task
 from evenbooks.sources.scratch import materialize, release
 
 KEY_TYPE = np.dtype([("doc_id", "<i8"), ("copy", "<i8")])
@@ -64,27 +62,6 @@ def _with_part(keyed: DataFrame, parts: int) -> DataFrame:
     return map_batches(keyed, add_part, ", ".join(f"{name} bigint" for name in [*keyed.columns, "part"]))
 
 
-def _resolve(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    if path.startswith("file:") or "://" not in path:
-        return pyarrow.fs.LocalFileSystem(), path.removeprefix("file://").removeprefix("file:")
-    return pyarrow.fs.FileSystem.from_uri(path)
-
-
-def _open(path: str) -> pa.NativeFile:
-    files, path = _resolve(path)
-    return files.open_input_file(path)
-
-
-@contextmanager
-def _create(path: str) -> Iterator[pa.NativeFile]:
-    """Write under a name of this attempt's own, then rename. A retried task writes the same bytes again."""
-    files, path = _resolve(path)
-    unfinished = f"{path}.{uuid4().hex}.unfinished"
-    with files.open_output_stream(unfinished, compression=None) as stream:
-        yield stream
-    files.move(unfinished, path)
-
-
 def _read(file: pa.NativeFile, dtype: np.dtype, first: int, count: int, skip_bytes: int = 0) -> np.ndarray:
     return np.frombuffer(file.read_at(int(count) * dtype.itemsize, skip_bytes + int(first) * dtype.itemsize), dtype)
 
@@ -108,7 +85,7 @@ class TokenStore:
 
     @classmethod
     def open(cls, folder: str) -> "TokenStore":
-        with _open(f"{folder}/manifest.json") as manifest:
+        with open_in_task(f"{folder}/manifest.json") as manifest:
             return cls(folder, **json.loads(manifest.read()))
 
     def get(self, doc_id: int, copy: int = 0) -> np.ndarray | None:
@@ -120,13 +97,13 @@ class TokenStore:
         part = int(_part_of(key, len(self.index_keys))[0])
         if not (slots := self.index_keys[part]):
             return None
-        with _open(_index_file(self.folder, part)) as index:
+        with open_in_task(_index_file(self.folder, part)) as index:
             pilot = _read(index, PILOT_TYPE, bucket_of(key, slots)[0], 1)
             pilot_bytes = bucket_count(slots) * PILOT_TYPE.itemsize
             (slot,) = _read(index, SLOT_TYPE, slot_of(key, pilot, slots)[0], 1, pilot_bytes)
         if slot["fingerprint"] != key[0] >> 32:
             return None
-        with _open(_shard_file(self.folder, slot["shard"], "ids")) as payload:
+        with open_in_task(_shard_file(self.folder, slot["shard"], "ids")) as payload:
             return _read(payload, np.dtype(self.id_type), slot["offset"], slot["length"])
 
     def keys(self, spark: SparkSession) -> DataFrame:
@@ -135,7 +112,7 @@ class TokenStore:
         def read_keys(batches: Batches) -> Iterator[Columns]:
             for shard in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
                 if self.shard_tokens[shard]:
-                    with _open(_shard_file(self.folder, shard, "keys")) as file:
+                    with open_in_task(_shard_file(self.folder, shard, "keys")) as file:
                         keys = np.frombuffer(file.read(), KEY_TYPE)
                     yield [keys["doc_id"].copy(), keys["copy"].copy()]
 
@@ -154,7 +131,7 @@ class TokenStore:
         starts = list(accumulate(self.shard_tokens, initial=0))
 
         def read_ids(shard: int, batches: Batches) -> Iterator[Columns]:
-            with _open(_shard_file(self.folder, shard, "ids")) as payload:
+            with open_in_task(_shard_file(self.folder, shard, "ids")) as payload:
                 for near in chain.from_iterable(map(_neighbours, batches)):
                     offsets, lengths = near["offset"].to_numpy(), near["length"].to_numpy()
                     span = _read(payload, np.dtype(self.id_type), offsets[0], offsets[-1] + lengths[-1] - offsets[0])
@@ -168,7 +145,7 @@ class TokenStore:
     def _probe(self, part: int, batches: Batches) -> Iterator[Columns]:
         if not (count := self.index_keys[part]):
             return
-        with _open(_index_file(self.folder, part)) as index:
+        with open_in_task(_index_file(self.folder, part)) as index:
             pilots = _read(index, PILOT_TYPE, 0, bucket_count(count))
             slots = _read(index, SLOT_TYPE, 0, count, pilots.nbytes)
         for batch in batches:
@@ -202,7 +179,7 @@ def write_token_store(
     if files.entries(folder):
         raise FileExistsError(f"{folder} is not empty")
     files.make_folder(folder)
-    folder = files.entry(folder).path
+    folder = files.resolve(folder)
     id_type = "<u2" if tokenizer.largest_id < 1 << 16 else "<u4"
     docs = id_and_text(docs).where("doc_id IS NOT NULL")
     rows, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
@@ -214,7 +191,7 @@ def write_token_store(
         if (first := next(batches, None)) is None:
             return
         shard, doc_ids, lengths = TaskContext.get().partitionId(), [], []
-        with _create(_shard_file(folder, shard, "ids")) as payload:
+        with create_in_task(_shard_file(folder, shard, "ids")) as payload:
             for block in chain.from_iterable(map(text_blocks, chain([first], batches))):
                 ids, bounds = tokenizer.encode(block["text"])
                 payload.write(ids.astype(id_type))
@@ -223,7 +200,7 @@ def write_token_store(
         doc_ids, lengths = np.concatenate(doc_ids), np.concatenate(lengths)
         repeats = np.diff(run_bounds(doc_ids))
         copies = ranges(np.zeros_like(repeats), repeats)
-        with _create(_shard_file(folder, shard, "keys")) as file:
+        with create_in_task(_shard_file(folder, shard, "keys")) as file:
             file.write(np.rec.fromarrays([doc_ids, copies], KEY_TYPE).tobytes())
         yield [doc_ids, copies, np.full(len(doc_ids), shard), bounds_of(lengths)[:-1], lengths]
 
@@ -235,7 +212,7 @@ def write_token_store(
         slots["fingerprint"][places] = hashes >> 32
         for field in ("shard", "offset", "length"):
             slots[field][places] = listed[field].to_numpy()
-        with _create(_index_file(folder, part)) as file:
+        with create_in_task(_index_file(folder, part)) as file:
             file.write(pilots.tobytes() + slots.tobytes())
         yield [[part], [len(slots)]]
 
@@ -249,6 +226,6 @@ def write_token_store(
         "shard_tokens": [tokens.get(shard, 0) for shard in range(max(tokens, default=0) + 1)],
         "index_keys": [keys.get(part, 0) for part in range(parts)],
     }
-    with _create(f"{folder}/manifest.json") as file:
+    with create_in_task(f"{folder}/manifest.json") as file:
         file.write(json.dumps(manifest).encode())
     return TokenStore.open(folder)
