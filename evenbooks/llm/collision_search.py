@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from evenbooks.llm.vector_blocks import best_of, finite_vectors, search_in_blocks
 
 # Half a window's width, in radii.
-WINDOW = 1.4
+WINDOW = 1.6
 FIRST_RADIUS = 0.125
 WIDENING = 2.0
 # Opposite unit vectors are this far apart.
@@ -39,6 +39,13 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt((vectors * vectors).sum(axis=-1))
 
 
+def _random_lines(lines: int, dimensions: int, seed: int) -> np.ndarray:
+    """Gaussian directions, at right angles in groups, so that collision counts scatter less (Yu et al., 2016)."""
+    drawn = np.random.default_rng(seed).standard_normal((lines, dimensions))
+    frames = [np.linalg.qr(drawn[start : start + dimensions].T).Q.T for start in range(0, lines, dimensions)]
+    return np.vstack(frames) * _lengths(drawn)[:, None]
+
+
 class CollisionIndex:
     """Sorted projections of every row of a matrix without zero rows."""
 
@@ -47,7 +54,7 @@ class CollisionIndex:
         self._matrix = _rescaled(matrix)
         self._lengths = _lengths(self._matrix)
         self._threshold = collision_threshold(lines, miss)
-        self._directions = np.random.default_rng(seed).standard_normal((matrix.shape[1], lines)).T
+        self._directions = _random_lines(lines, matrix.shape[1], seed)
         # The lines are laid end to end, further apart than any window reaches, so one search serves them all.
         self._origins = np.arange(lines) * 2 * (_lengths(self._directions).max() + WINDOW * LARGEST_DISTANCE)
         projected = self._directions @ (self._matrix / self._lengths[:, None]).T + self._origins[:, None]
