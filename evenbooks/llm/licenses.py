@@ -54,6 +54,11 @@ def _wordings(family: Family) -> list[str]:
     return [statement.format(name) for name in family.names for statement in STATEMENTS] + list(family.notices)
 
 
+def _templates(family: Family) -> list[str]:
+    """What confirms a family: one of its wordings, or a name of several words in any sentence."""
+    return _wordings(family) + [name for name in family.names if " " in name]
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     raised = np.exp(logits - logits.max(axis=1, keepdims=True))
     return raised / raised.sum(axis=1, keepdims=True)
@@ -125,7 +130,7 @@ def fit_license_model(
     weights, bias = _fit_softmax(*examples.draw([seen_others, *families.values()]), len(vocabulary), len(wordings) + 1)
     held_out, classes = examples.draw([unseen_others, *families.values()])
     temperature, min_confidence = _calibrate(held_out.times(weights) + bias, classes)
-    templates = tuple(vocabulary.presence(*_ngrams(group)) for group in wordings[1:])
+    templates = tuple(vocabulary.presence(*_ngrams(_templates(family))) for family in families.values())
     weights, bias = weights / temperature, bias / temperature
     return LicenseModel(tuple(families), vocabulary, weights, bias, min_confidence, templates)
 
@@ -165,6 +170,8 @@ class _Examples:
         # Stray words of the templates, out of order, state no licence.
         words = sorted({word for family in licences for wording in _wordings(family) for word in wording.split()})
         stray = [" x ".join(self.random.choice(words, size)) for size in self.random.integers(1, 12, 1_500)]
+        # Nor does a statement that neither names a licence nor speaks of one.
+        stray += [statement.format("x") for statement in STATEMENTS if "licen" not in statement.lower()] * 40
         rows, classes = list(self.prose), [_NONE] * len(self.prose)
         for label, paragraphs in enumerate([stray, *stated]):
             features = self.vocabulary.presence(*_ngrams(paragraphs))
