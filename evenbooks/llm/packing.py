@@ -116,7 +116,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     but for earlier ones of the two new names. Equal lengths are placed in order of id and piece,
     and repeated rows are each placed.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
+    needed = ("doc_id", "piece", "length", F.monotonically_increasing_id().alias("_row"))
+    stored = materialize(pieces.drop("sequence_id", "offset").select(*needed, F.struct("*").alias("given")))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(fitting).count().collect())
     if None in histogram:
@@ -137,7 +138,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             "first_offset + (rank - first_rank) % per_bin * length AS offset",
         )
     )
-    return stored.join(places.hint("shuffle_hash"), "_row").drop("_row")
+    return stored.join(places.hint("shuffle_hash"), "_row").select("given.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
