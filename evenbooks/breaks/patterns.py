@@ -6,12 +6,19 @@ from pyspark.sql import functions as F
 from evenbooks.functions.amounts import money, sum_amounts
 from evenbooks.functions.identifiers import non_empty
 from evenbooks.operators.matching import on_side
+from evenbooks.operators.ordered import look_back
+from evenbooks.operators.skew import lookup
 from evenbooks.plans.flows import CLEARING_FLOWS
+from evenbooks.plans.normalize import normalize
 from evenbooks.plans.reconciliation import Reconciliation
 from evenbooks.rematch.pairing import PAYER_FIELDS, by_payer_and_time
 from evenbooks.schema import COUNTERPART, DATE, FLOW, PRIMARY
+from evenbooks.sources.ledgers import EBRA
 from evenbooks.sources.scratch import materialize
 
+# A trace ends in a serial number that all channels share.
+SERIAL_DIGITS = 8
+
 
 def common_differences(runs: DataFrame, min_cases: int = 3) -> DataFrame:
     """The amounts by which a flow's postings keep differing from their transactions.
@@ -31,24 +38,35 @@ def common_differences(runs: DataFrame, min_cases: int = 3) -> DataFrame:
     return patterns.where(F.col("cases") >= min_cases).withColumn("total_difference", total)
 
 
-def id_shifts(breaks: DataFrame, min_pairs: int = 3) -> DataFrame:
-    """The days on which several postings of a flow carry an id that is off by one and the same number.
+def id_shifts(
+    breaks: DataFrame, transactions: DataFrame, min_pairs: int = 3, max_shift: int = 3, max_gap: int = 20
+) -> DataFrame:
+    """The runs of postings that carry the ids of their transactions' neighbours, one row per run.
 
-    Breaks are paired by payer, amount and time. ``shift`` is the posting's id less the transaction's.
+    Breaks are paired by payer, amount and time. A pair has slipped if the posting's id is that of one of
+    the day's ``transactions``, at most ``max_shift`` serial numbers away. A run slips in one ``direction``,
+    -1 or 1, and ends where more than ``max_gap`` serial numbers pass without a slip.
     """
 
-    def number(side: str) -> Column:
+    def serial(side: str) -> Column:
         text = F.col(f"{side}.id")
-        return F.when(text.rlike(r"^[0-9]{1,18}\z"), text.try_cast("bigint"))
-
-    pairs = by_payer_and_time(materialize(breaks)).withColumn("shift", number(COUNTERPART) - number(PRIMARY))
-    shifts = pairs.where("shift <> 0").groupBy(FLOW, DATE, "shift").agg(
-        F.count("*").alias("pairs"),
-        F.min(number(PRIMARY)).alias("first_id"),
-        F.max(number(PRIMARY)).alias("last_id"),
-        sum_amounts().alias("amount"),
+        return F.when(text.rlike(r"^[0-9]+\z"), F.right(text, F.lit(SERIAL_DIGITS)).try_cast("bigint"))
+
+    shift, line = serial(COUNTERPART) - serial(PRIMARY), [FLOW, DATE, "direction"]
+    near = by_payer_and_time(materialize(breaks)).where(F.abs(shift).between(1, max_shift))
+    direction = F.signum(shift).cast("int").alias("direction")
+    near = near.select(FLOW, DATE, direction, serial(PRIMARY).alias("serial"), "counterpart.id", "amount")
+    slipped = lookup(materialize(near), transactions.select(DATE, "id").distinct(), ["id", DATE], "left_semi")
+    amount = sum_amounts().alias("amount")
+    slips = materialize(slipped.groupBy(*line, "serial").agg(F.count("*").alias("pairs"), amount))
+    opens = F.expr(f"IF(serial - previous <= {max_gap}, NULL, serial) AS opens")
+    marked = materialize(look_back(slips, line, ["serial"], latest={"previous": "serial"}).select("*", opens))
+    runs = look_back(marked, line, ["serial"], latest={"opened": "opens"})
+    return (
+        runs.groupBy(*line, F.coalesce("opens", "opened").alias("first_serial"))
+        .agg(F.max("serial").alias("last_serial"), F.sum("pairs").alias("pairs"), amount)
+        .where((F.col("pairs") >= min_pairs) & (F.col("first_serial") < F.col("last_serial")))
     )
-    return shifts.where(F.col("pairs") >= min_pairs)
 
 
 def recurring_differences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +76,7 @@ def recurring_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shifted_id_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find runs of postings booked under their neighbours' ids, a sign of a counter that slipped."""
-    return id_shifts(Reconciliation.from_folder(spark, data_dir, CLEARING_FLOWS).breaks(*PAYER_FIELDS))
+    reconciliation = Reconciliation.from_folder(spark, data_dir, CLEARING_FLOWS)
+    logged = normalize(reconciliation.staged(EBRA), EBRA, DATE, "id", "short_id")
+    transactions = logged.selectExpr(DATE, "explode(array(id, short_id)) AS id")
+    return id_shifts(reconciliation.breaks(*PAYER_FIELDS), transactions)

@@ -1,113 +1,142 @@
-"""Clearing breaks in groups of any make-up whose amounts balance across the two ledgers.
+"""Clearing breaks in groups of any size and make-up whose amounts balance across the two ledgers.
 
-Finding the best such groups is the subset-sum problem, which nobody can solve for a whole
-day at once. So the search goes by evidence, and says on what ``basis`` it found each group:
+Among enough breaks almost any sum can be made up, so a group needs a reason to belong together.
+That is its ``basis``. The bases apply in this order, each to what the last left of a flow's day:
 
-``payer``        every combination of one payer's breaks of the day, in blocks by time;
-``payer_total``  all that is left of a payer's day, however many breaks that is;
-``time``         every combination of breaks that are neighbours in time, whoever paid.
+``payer_stretch``  a payer's consecutive breaks, from one break to the next moment at which the
+                   payer's two ledgers differ by as much as they did before it;
+``payer_sitting``  all of a payer's breaks between two long pauses, but for at most two strays;
+``payer_total``    all that is left of a payer's day;
+``time_stretch``   a short stretch of consecutive breaks, whoever paid.
 
-Every group balances exactly and no break is in two. Round amounts can balance by chance,
-so a ``time`` group is a proposal for a person to confirm. What is not grouped stays ``open``.
+Every group of these kinds is found, however large it is. Each has both sides and balances exactly,
+and no break is in two. Round amounts can balance by chance, so a ``time_stretch`` is a proposal
+for a person to confirm. What is not grouped stays ``open``.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import partial
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenbooks.functions.amounts import sum_amounts
+from evenbooks.functions.amounts import money
 from evenbooks.functions.identifiers import non_empty
+from evenbooks.functions.times import epoch_seconds
+from evenbooks.operators.intervals import leftmost_disjoint
 from evenbooks.operators.matching import on_side
 from evenbooks.operators.ordered import look_back
-from evenbooks.operators.per_group import on_arrays
 from evenbooks.operators.skew import lookup
 from evenbooks.plans.reconciliation import Reconciliation
 from evenbooks.rematch.pairing import PAYER_FIELDS, payer
 from evenbooks.rematch.waterfall import OPEN, apply_rules
-from evenbooks.schema import COUNTERPART, DATE, FLOW, PRIMARY, ROW_KEY
+from evenbooks.schema import DATE, FLOW, PRIMARY, ROW_KEY
+from evenbooks.sources.scratch import materialize
 
-# All 2**16 combinations of a block are covered by two tables of 2**8 sums.
-BLOCK_SIZE = 16
+DAY = (DATE, FLOW)
+PAYERS_DAY = ("payer", *DAY)
+TIME_ORDER = ("second", "side", "id", "amount", "rn")
 
 
-def group_balanced(breaks: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Every break with the ``basis`` and ``group_id`` of its group; the id is null for an open break."""
-    day, payers_day = [FLOW, DATE], [FLOW, DATE, "payer"]
+def group_balanced(breaks: DataFrame, payer_seconds: int = 3_600, stranger_seconds: int = 300) -> DataFrame:
+    """Every break with the ``basis`` and ``group_id`` of its group; the id is null for an open break.
+
+    A payer's stretch lasts at most ``payer_seconds``, and a longer pause ends a sitting. A stretch
+    across payers lasts at most ``stranger_seconds``. Breaks without a time can only be in a payer's total.
+    """
     searches = {
-        "payer": partial(_search_blocks, scope=payers_day, block_size=block_size),
-        "payer_total": partial(_take_whole, scope=payers_day),
-        "time": partial(_search_blocks, scope=day, block_size=block_size),
+        "payer_stretch": partial(_stretches, scope=PAYERS_DAY, seconds=payer_seconds),
+        "payer_sitting": partial(_sittings, pause=payer_seconds),
+        "payer_total": _whole_days,
+        "time_stretch": partial(_stretches, scope=DAY, seconds=stranger_seconds),
     }
     grouped = apply_rules(breaks.withColumn("payer", F.when(non_empty(payer()), payer())), searches)
     return grouped.select(*ROW_KEY, "payer", "event_time", F.col("resolved_by").alias("basis"), "group_id")
 
 
-def _group_id(first_member: Column) -> Column:
-    return F.md5(F.to_json(first_member))
-
+def _group_id(*names: str) -> Column:
+    return F.md5(F.to_json(F.struct(*names))).alias("group_id")
 
-def _usable(breaks: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return breaks.where("amount <> 0").dropna(subset=list(scope))
 
-
-def _take_whole(breaks: DataFrame, scope: Sequence[str]) -> DataFrame:
-    usable = _usable(breaks, scope)
-    ours, theirs = (sum_amounts(where=on_side(side)) for side in (PRIMARY, COUNTERPART))
-    balances = (ours == theirs) & F.bool_or(on_side(PRIMARY)) & F.bool_or(on_side(COUNTERPART))
-    whole = usable.groupBy(*scope).agg(balances.alias("balances")).where("balances")
-    return lookup(usable, whole, scope, "left_semi").select(*ROW_KEY, _group_id(F.struct(*scope)).alias("group_id"))
+def _signed(breaks: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The breaks that can be in a group, with their amounts counting up for one ledger and down for the other."""
+    return breaks.where("amount <> 0").dropna(subset=list(scope)).select(
+        *ROW_KEY,
+        "payer",
+        epoch_seconds(F.col("event_time")).alias("second"),
+        F.when(on_side(PRIMARY), money("amount")).otherwise(-money("amount")).alias("signed"),
+        on_side(PRIMARY).cast("int").alias("ours"),
+        F.lit(1).alias("one"),
+    )
 
 
-def _search_blocks(breaks: DataFrame, scope: Sequence[str], block_size: int) -> DataFrame:
-    counted = _usable(breaks, scope).withColumn("one", F.lit(1))
-    placed = look_back(counted, scope, ["event_time", "side", "id", "amount", "rn"], {"place": "one"})
-    member = F.struct("place", on_side(PRIMARY).alias("is_primary"), F.struct(*ROW_KEY).alias("key"))
-    search = on_arrays(balanced_subsets, "array<struct<member: int, first: int>>")
+def _whole_days(breaks: DataFrame) -> DataFrame:
+    usable = _signed(breaks, PAYERS_DAY)
+    days = usable.groupBy(*PAYERS_DAY).agg(F.expr("sum(signed) = 0 AND min(ours) < max(ours) AS balances"))
+    return lookup(usable, days.where("balances"), PAYERS_DAY, "left_semi").select(*ROW_KEY, _group_id(*PAYERS_DAY))
 
-    def describe(found: Column) -> Column:
-        key, first = (F.col("members")[found[index]]["key"] for index in ("member", "first"))
-        return key.withField("group_id", _group_id(first))
 
-    return (
-        placed.groupBy(*scope, F.expr(f"place div {block_size}"))
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
-        .where("array_contains(members.is_primary, true) AND array_contains(members.is_primary, false)")
-        .withColumn("found", search("members.is_primary", "members.key.amount"))
-        .select(F.inline(F.transform("found", describe)))
+def _stretches(breaks: DataFrame, scope: Sequence[str], seconds: int) -> DataFrame:
+    """A stretch ends where the running total is next what it was before its first break. The earlier of two wins."""
+    sums = {"place": "one", "total": "signed", "primaries": "ours"}
+    placed = materialize(look_back(_signed(breaks, scope).where("second IS NOT NULL"), scope, TIME_ORDER, sums))
+    ending = "named_struct('place', place, 'second', second, 'primaries', primaries + ours)"
+    levels = f"stack(2, total, NULL, total + signed, {ending}) AS (level, ending)"
+    visits = placed.selectExpr(*scope, "place AS first", "-place AS backwards", "second", "primaries", levels)
+    returns = (
+        look_back(visits, ["level", *scope], ["backwards"], latest={"end": "ending"})
+        .where(f"ending IS NULL AND end.second - second <= {seconds}")
+        .where("end.primaries - primaries BETWEEN 1 AND end.place - first")
     )
-
-
-def balanced_subsets(is_primary: list[bool], amounts: list[int]) -> list[tuple[int, int]]:
-    """Split off balanced two-sided groups, smallest and closest together first, until none is left.
-
-    Returns the index of each grouped member and of its group's first member. Equal amounts
-    are paired off before the search, because they would balance in thousands of combinations.
+    taken = leftmost_disjoint(materialize(returns.selectExpr(*scope, "first", "end.place AS last")), scope)
+    openings = taken.selectExpr(*scope, "first AS place", "0 AS one", "last AS opens_until")
+    timeline = placed.unionByName(openings, allowMissingColumns=True)
+    members = look_back(timeline, scope, ["place", "one"], latest={"last": "opens_until"})
+    return members.where("one = 1 AND place <= last").select(*ROW_KEY, _group_id(*scope, "last"))
+
+
+def _sittings(breaks: DataFrame, pause: int) -> DataFrame:
+    """Of breaks that would do equally well as strays, the latest are left out."""
+    timed = _signed(breaks, PAYERS_DAY).where("second IS NOT NULL")
+    after_pause = F.expr(f"int(second - previous > {pause}) AS after_pause")
+    marked = look_back(timed, PAYERS_DAY, TIME_ORDER, latest={"previous": "second"}).select("*", after_pause)
+    seated = materialize(look_back(materialize(marked), PAYERS_DAY, TIME_ORDER, sums={"pauses": "after_pause"}))
+    seated = seated.withColumn("sitting", F.expr("pauses + coalesce(after_pause, 0)"))
+    sitting = [*PAYERS_DAY, "sitting"]
+    balanced = materialize(lookup(seated, _strays(seated, sitting), sitting, "inner"))
+    ranked = look_back(balanced, ["signed", "ours", *sitting], TIME_ORDER, sums={"rank": "one"})
+    is_stray = "exists(strays, stray -> stray.signed = signed AND stray.ours = ours AND rank >= stray.kept)"
+    return ranked.where(f"NOT {is_stray}").select(*ROW_KEY, _group_id(*sitting))
+
+
+def _strays(seated: DataFrame, sitting: Sequence[str]) -> DataFrame:
+    """For each sitting that can balance, the fewest and then least ``strays``, which must be fewer than the group.
+
+    One stray has the sitting's net amount, and two add up to it, which a join on the remainder finds.
+    Each is a kind of break, by amount and side, with how many of that kind are ``kept``.
     """
-    signed = [amount if primary else -amount for primary, amount in zip(is_primary, amounts)]
-    first_of: dict[int, int] = {}
-
-    def accept(groups: Iterable[tuple[int, ...]]) -> None:
-        for group in sorted(groups, key=lambda group: (len(group), group[-1] - group[0], group)):
-            if first_of.keys().isdisjoint(group) and len({is_primary[member] for member in group}) == 2:
-                first_of.update(dict.fromkeys(group, group[0]))
-
-    def subsets(members: list[int]) -> list[tuple[int, tuple[int, ...]]]:
-        found = [(0, ())]
-        for member in members:
-            found += [(total + signed[member], (*subset, member)) for total, subset in found]
-        return found
-
-    accept(pair for pair in combinations(range(len(signed)), 2) if signed[pair[0]] == -signed[pair[1]])
-    rest = [member for member in range(len(signed)) if member not in first_of]
-    lower: dict[int, list[tuple[int, ...]]] = {}
-    for total, subset in subsets(rest[: len(rest) // 2]):
-        lower.setdefault(total, []).append(subset)
-    upper = subsets(rest[len(rest) // 2 :])
-    accept(low + high for total, high in upper for low in lower.get(-total, ()) if low or high)
-    return list(first_of.items())
+    kinds = materialize(seated.groupBy(*sitting, "signed", "ours").count())
+    totals = kinds.groupBy(*sitting).agg(
+        money(F.sum(F.col("signed") * F.col("count"))).alias("net"),
+        F.sum("count").alias("size"),
+        F.sum(F.col("ours") * F.col("count")).alias("primaries"),
+    )
+    totals = materialize(totals.where("primaries BETWEEN 1 AND size - 1"))
+    others = kinds.selectExpr(*sitting, "signed AS rest", "ours AS other_ours", "count AS other_count")
+    tried = lookup(kinds, totals, sitting, "inner").withColumn("rest", money(F.col("net") - F.col("signed")))
+    are_alike = "int(signed = rest AND ours = other_ours)"
+    pairs = tried.join(others, [*sitting, "rest"]).where(f"signed <= rest AND other_count > {are_alike}")
+    one = "named_struct('signed', signed, 'ours', ours, 'kept', count - 1)"
+    other = f"named_struct('signed', rest, 'ours', other_ours, 'kept', other_count - 1 - {are_alike})"
+    whole = [*sitting, "size", "primaries"]
+    options = (
+        pairs.selectExpr(*whole, f"array({one}, {other}) AS strays")
+        .union(tried.where("rest = 0").selectExpr(*whole, f"array({one})"))
+        .union(totals.where("net = 0").selectExpr(*whole, "array()"))
+        .where("size > 2 * size(strays)")
+        .where("primaries - size(array_remove(strays.ours, 0)) BETWEEN 1 AND size - size(strays) - 1")
+    )
+    return options.groupBy(*sitting).agg(F.min(F.struct(F.size("strays"), "strays"))["strays"].alias("strays"))
 
 
 def many_to_many_matching(spark: SparkSession, data_dir: str) -> DataFrame:

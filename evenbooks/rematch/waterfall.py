@@ -5,6 +5,7 @@ keep at least the id. Pairing by payer and time gives up the id and so comes las
 """
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from evenbooks.plans.reconciliation import Reconciliation
 from evenbooks.rematch.pairing import PAYER_FIELDS, by_payer_and_time, carry_forward, paired_breaks, within_tolerance
 from evenbooks.rematch.sums import balanced_splits
 from evenbooks.schema import DATE, FLOW, MATCH_KEY, ROW_KEY
-from evenbooks.sources.scratch import materialize
+from evenbooks.sources import scratch
+from evenbooks.sources.scratch import materialize, materialize_alone, release
 from evenbooks.sources.tables import union_all
 
 OPEN = "open"
@@ -41,16 +43,25 @@ STANDARD_RULES: Mapping[str, Rule] = {
 
 
 def apply_rules(breaks: DataFrame, rules: Mapping[str, Rule] = STANDARD_RULES) -> DataFrame:
-    """Every break with the rule that it is ``resolved_by``, or ``open``. Each rule sees only what the last left."""
-    still_open = materialize(breaks)
-    resolved = []
-    for name, rule in rules.items():
-        verdicts = rule(still_open).withColumn("resolved_by", F.lit(name))
-        # Verdicts expand from runs, so no estimate of their size is to be trusted with a broadcast.
-        judged = materialize(join_nulls_equal(still_open, verdicts.hint("merge"), JOIN_KEY, "left"))
-        resolved.append(judged.where("resolved_by IS NOT NULL"))
-        still_open = judged.where("resolved_by IS NULL").select(*breaks.columns)
-    return union_all([*resolved, still_open.withColumn("resolved_by", F.lit(OPEN))], fill_missing=True)
+    """Every break with the rule that it is ``resolved_by``, or ``open``. Each rule sees only what the last left.
+
+    The breaks are stored once and each rule adds only its verdicts. Just where those are too many to
+    broadcast is the remainder written out, which saves the next rule from shuffling it on every read.
+    """
+    spark, stored = breaks.sparkSession, materialize(breaks)
+    still_open, remainders, verdicts = stored, [], []
+    for number, (name, rule) in enumerate(rules.items(), 1):
+        found = materialize_alone(spark, partial(rule, still_open))
+        verdicts.append(found.withColumn("resolved_by", F.lit(name)))
+        if number < len(rules):
+            are_few = found.count() <= scratch.MAX_PINNED_ROWS
+            still_open = join_nulls_equal(still_open, F.broadcast(found) if are_few else found, JOIN_KEY, "left_anti")
+            if not are_few:
+                remainders.append(still_open := materialize(still_open))
+                release(*remainders[:-1])
+    release(*remainders)
+    judged = join_nulls_equal(stored, union_all(verdicts, fill_missing=True), JOIN_KEY, "left")
+    return judged.fillna(OPEN, "resolved_by")
 
 
 def waterfall_matching(spark: SparkSession, data_dir: str) -> DataFrame:

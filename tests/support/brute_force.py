@@ -1,7 +1,7 @@
 """The sequential matching rules done literally, break by break and pair by pair."""
 
 from collections import defaultdict
-from itertools import product
+from itertools import combinations, product
 
 
 def nulls_first(*values):
@@ -102,3 +102,59 @@ def connected(items, linked_sets):
         merged = set().union(*(part_of[item] for item in linked))
         part_of.update(dict.fromkeys(merged, merged))
     return {frozenset(part) for part in part_of.values()}
+
+
+def _signed(row):
+    return row.amount if row.side == "primary" else -row.amount
+
+
+def _two_sided(group):
+    return len({row.side for row in group}) == 2
+
+
+def _in_time_order(group):
+    timed = (row for row in group if row.event_time)
+    return sorted(timed, key=lambda row: nulls_first(row.event_time, row.side, row.id, row.amount, row.rn))
+
+
+def _stretches(group, seconds):
+    line, first = _in_time_order(group), 0
+    while first < len(line):
+        tried = (line[first:end] for end in range(first + 1, len(line) + 1))
+        stretch = next((rows for rows in tried if not sum(map(_signed, rows))), [])
+        if _two_sided(stretch) and gap(stretch[0], stretch[-1]) <= seconds:
+            yield stretch
+            first += len(stretch) - 1
+        first += 1
+
+
+def _sittings(group, pause):
+    sittings = []
+    for row in _in_time_order(group):
+        if not sittings or gap(sittings[-1][-1], row) > pause:
+            sittings.append([])
+        sittings[-1].append(row)
+    for sitting in sittings:
+        by_amount = sorted(reversed(sitting), key=lambda row: (_signed(row), row.side))
+        for strays in (chosen for count in range(3) for chosen in combinations(by_amount, count)):
+            rest = [row for row in sitting if row not in strays]
+            if len(rest) > len(strays) and _two_sided(rest) and not sum(map(_signed, rest)):
+                yield rest
+                break
+
+
+def balanced_groups(breaks):
+    """Each group of breaks that have a ``payer`` column as its basis and its members' row keys."""
+    searches = {
+        "payer_stretch": lambda group: _stretches(group, 3600),
+        "payer_sitting": lambda group: _sittings(group, 3600),
+        "payer_total": lambda group: [group] if _two_sided(group) and not sum(map(_signed, group)) else [],
+        "time_stretch": lambda group: _stretches(group, 300),
+    }
+    found, left = set(), {row for row in breaks if row.amount}
+    for basis, search in searches.items():
+        for scope in groups(left, lambda row: (*row_key(row)[:2], basis == "time_stretch" or row.payer)).values():
+            for group in search(scope):
+                found.add((basis, frozenset(map(row_key, group))))
+                left -= set(group)
+    return found

@@ -1,21 +1,19 @@
 """The rules that SQL cannot state, against literal versions of them."""
 
+import random
 from collections import Counter
-from itertools import combinations
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
 from evenbooks.breaks.patterns import id_shifts
 from evenbooks.plans.reconciliation import Reconciliation
-from evenbooks.rematch.balanced_groups import balanced_subsets, group_balanced
+from evenbooks.rematch.balanced_groups import group_balanced
 from evenbooks.rematch.pairing import PAYER_FIELDS
 from tests.support import brute_force
 from tests.support.brute_force import groups, row_key
-from tests.support.compare import assert_same_rows, rows
+from tests.support.compare import assert_same_rows, rows, run_sql
 from tests.support.expected import EXPECTED, assert_cases_are_right, breaks_in, net_amount
-from tests.support.records import DAY, original, posting, staging_of
+from tests.support.records import DAY, NEXT_DAY, original, posting, staging_of
 
 
 @pytest.mark.parametrize("tables", ["tangled", "medium"])
@@ -44,52 +42,90 @@ def test_free_groups_balance_and_cover_what_the_waterfall_left(query_results, da
         assert net_amount(group) == 0
         assert {row.side for row in group} == {"primary", "counterpart"}
         assert len({(row.reconciliation, row.reconciliation_date, row.basis) for row in group}) == 1
-        assert group[0].basis == "time" or len({row.payer for row in group}) == 1
-
-
-def test_free_groups_are_found_by_payer_then_by_total_then_by_time(spark):
-    two_for_two = [original(1, 700), original(2, 9_999), original(3, 310), posting(4, 505), posting(5, 505)]
-    payroll = [original(100 + n, 2**n, origin_account="55") for n in range(20, 50)]
-    payroll.append(posting(99, 2**50 - 2**20, from_acc="55"))
-    strangers = [original(6, 41, origin_account="66"), posting(7, 20, from_acc="77"), posting(8, 21, from_acc=None)]
-    breaks = Reconciliation(staging_of(spark, *two_for_two, *payroll, *strangers)).breaks(*PAYER_FIELDS)
-    found = groups(rows(group_balanced(breaks)), lambda row: (row.basis, row.group_id or ""))
-    assert {basis: {int(row.id) for row in group} for (basis, _), group in found.items()} == {
-        "payer": {1, 3, 4, 5},
-        "payer_total": {99, *range(120, 150)},
-        "time": {6, 7, 8},
-        "open": {2},
-    }
-
-
-def test_a_run_of_postings_under_their_neighbours_ids_is_one_finding(spark):
-    slipped = [record for n in range(10, 14) for record in (original(n, 100 * n), posting(n + 1, 100 * n))]
-    mistyped = [original(50, 7), posting(58, 7), original("A1", 8), posting("A2", 8), original(0, 9), posting(1, 9)]
-    breaks = Reconciliation(staging_of(spark, *slipped, *mistyped)).breaks(*PAYER_FIELDS)
-    assert rows(id_shifts(breaks)) == [("INCOMING EFT", DAY, 1, 4, 10, 13, 4600)]
+        assert group[0].basis == "time_stretch" or len({row.payer for row in group}) == 1
+    assert groups_in(result) == brute_force.balanced_groups(result)
+
+
+def groups_in(result):
+    found = groups(result, lambda row: (row.basis, row.group_id))
+    return {(basis, frozenset(map(row_key, group))) for (basis, _), group in found.items()}
+
+
+def at(minute, record, payer="12345678"):
+    """A record of some payer, moved to a minute of its day."""
+    ledger, row = record
+    day, time = row["reconciliation_date"], divmod(minute, 60)
+    ours = {"txn_timestamp": "{:%Y%m%d}{:02}{:02}".format(day, *time), "origin_account": payer}
+    return ledger, row | ours | {"purge_date": "{:%d/%m/%Y} {:02}:{:02}:00".format(day, *time), "from_acc": payer}
+
+
+def grouped(spark, records):
+    return rows(group_balanced(Reconciliation(staging_of(spark, *records)).breaks(*PAYER_FIELDS)))
+
+
+def test_free_groups_equal_their_literal_definition_among_many_chance_sums(spark):
+    dice = random.Random(0)
+    drawn = (dice.choice([original, posting])(n, dice.choice([-1, 1, 1, 2, 3, 5, 8])) for n in range(1, 900))
+    records = [at(dice.randrange(400), record, str(int(dice.paretovariate(0.3)) % 70)) for record in drawn]
+    records += [at(n, (original, posting)[n % 2](n, 4, NEXT_DAY)) for n in range(1, 22)]
+    result = grouped(spark, records)
+    assert len({row.basis for row in result}) == 5
+    assert groups_in(result) == brute_force.balanced_groups(result)
+
+
+def test_planted_groups_are_found_whatever_comes_before_them(spark):
+    def planted(day, unrelated):
+        amid_a_stray = [original(1, 700, day), original(2, 9_999, day), original(3, 310, day)]
+        yield from (at(600, record) for record in [*amid_a_stray, posting(4, 505, day), posting(5, 505, day)])
+        yield from (at(700, original(100 + n, 2**n, day), "55") for n in range(20, 50))
+        yield at(701, posting(99, 2**50 - 2**20, day), "55")
+        yield from (at(800, original(6, 41, day), "66"), at(800, posting(7, 20, day), "77"))
+        yield at(801, posting(8, 21, day), None)
+        yield from (at(300, original(9, 17, day), "88"), at(1300, posting(10, 17, day), "88"))
+        yield from (at(699, original(1000 + n, 3, day), "55") for n in range(unrelated))
+
+    days = {DAY: 0, NEXT_DAY: 15, DAY.replace(day=3): 10_000}
+    found = groups_in(grouped(spark, [record for given in days.items() for record in planted(*given)]))
+    for day in days:
+        assert {basis: {int(key[3]) for key in keys} for basis, keys in found if min(keys)[1] == day} == {
+            "payer_stretch": {99, *range(120, 150)},
+            "payer_sitting": {1, 3, 4, 5},
+            "payer_total": {9, 10},
+            "time_stretch": {6, 7, 8},
+        }
+
+
+def test_each_run_of_postings_under_their_neighbours_ids_is_one_finding(spark):
+    def slipped(traces):
+        yield from (original(trace, trace % 1000) for trace in traces)
+        yield from (posting(neighbour, trace % 1000) for trace, neighbour in zip(traces, traces[1:]))
+
+    across_channels = [channel * 10**8 + serial for channel, serial in ((2, 500), (415, 501), (2, 503), (7, 504))]
+    scattered = [r for n in (60, 5_000, 900_000) for r in (original(n, n), posting(n + 700, n), original(n + 700, 1))]
+    lone_slips = [record for n in (2_100, 3_200, 4_300) for record in slipped([n, n + 1])]
+    unowned = [record for n in (7_010, 7_012, 7_014) for record in (original(n, n), posting(n + 1, n))]
+    records = [*slipped(range(10, 15)), *slipped(across_channels), *scattered, *lone_slips, *unowned]
+    reconciliation = Reconciliation(staging_of(spark, *records))
+    assert_same_rows(
+        id_shifts(reconciliation.breaks(*PAYER_FIELDS), reconciliation.records(["primary"])),
+        [("INCOMING EFT", DAY, 1, 10, 13, 4, 46), ("INCOMING EFT", DAY, 1, 500, 503, 3, 1504)],
+    )
 
 
 @pytest.mark.parametrize(("query", "tables"), [("shifted_id_runs", "medium")])
 def test_id_shifts_are_those_of_the_literal_pairs(query_results, data_dirs, query, tables):
-    pairs = brute_force.payer_time(breaks_in(data_dirs[tables]))
-    numeric = [(p, int(c.id) - int(p.id)) for p, c in pairs if all((row.id or "").isdecimal() for row in (p, c))]
-    expected = []
-    for key, group in groups(numeric, lambda pair: (*pair[0][:2], pair[1] or None)).items():
-        ids = [int(p.id) for p, _ in group]
-        if len(ids) >= 3:
-            expected.append((*key, len(ids), min(ids), max(ids), sum(p.amount for p, _ in group)))
+    ids = "SELECT reconciliation_date, unnest([id, short_id]) FROM {} WHERE source = 'EBRA'"
+    logged, slips, runs = set(rows(run_sql(data_dirs[tables], "given_transactions", ids))), [], []
+    for ours, theirs in brute_force.payer_time(breaks_in(data_dirs[tables])):
+        if all((row.id or "").isdecimal() for row in (ours, theirs)) and (theirs[1], theirs.id) in logged:
+            serial, shift = int(ours.id[-8:]), int(theirs.id[-8:]) - int(ours.id[-8:])
+            if 1 <= abs(shift) <= 3:
+                slips.append(((*ours[:2], shift // abs(shift)), serial, ours.amount))
+    for line, serial, amount in sorted(slips):
+        if not runs or runs[-1][0] != line or serial - runs[-1][1][-1] > 20:
+            runs.append((line, [], []))
+        runs[-1][1].append(serial)
+        runs[-1][2].append(amount)
+    expected = [(*line, n[0], n[-1], len(n), sum(paid)) for line, n, paid in runs if len(n) >= 3 and n[0] < n[-1]]
     assert expected
     assert_same_rows(query_results(query, tables), expected)
-
-
-@given(st.lists(st.tuples(st.booleans(), st.integers(-3, 12).filter(bool)), max_size=9))
-def test_a_block_search_leaves_no_balanced_group_behind(members):
-    def balances(indices):
-        chosen = [members[index] for index in indices]
-        return len({side for side, _ in chosen}) == 2 and not sum(size if side else -size for side, size in chosen)
-
-    found = balanced_subsets([side for side, _ in members], [size for _, size in members])
-    assert len(dict(found)) == len(found)
-    assert all(balances([member for member, _ in group]) for group in groups(found, lambda pair: pair[1:]).values())
-    left = set(range(len(members))) - dict(found).keys()
-    assert not any(balances(subset) for size in range(2, len(left) + 1) for subset in combinations(left, size))
