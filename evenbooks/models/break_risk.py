@@ -41,10 +41,13 @@ def score_risk(transactions: DataFrame, model_path: str) -> DataFrame:
     return with_probability(transactions, _features(), model_path, "risk")
 
 
-def break_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on all but the last two weeks, and score those weeks' transactions with the stored model."""
-    reconciliation = Reconciliation.from_folder(spark, data_dir)
+def score_last_days(reconciliation: Reconciliation, model_path: str) -> DataFrame:
+    """Train on the days before the held-out ones, store the model at a new path, and score the rest."""
     examples, held_out = materialize(risk_examples(reconciliation)), is_held_out(reconciliation.date_span()[1])
-    model_path = f"{scratch_folder(spark, 'model')}/break_risk"
     train_risk_model(examples.where(~held_out), model_path)
     return score_risk(examples.where(held_out), model_path).select(*MATCH_KEY, "rn", "is_break", "risk")
+
+
+def break_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on all but the last two weeks, and score those weeks' transactions with the stored model."""
+    return score_last_days(Reconciliation.from_folder(spark, data_dir), f"{scratch_folder(spark, 'model')}/break_risk")

@@ -1,4 +1,10 @@
-"""Proposing each transaction's partner from what past pairs looked like, without reading ids."""
+"""Proposing each transaction's partner from what past pairs looked like, without reading ids.
+
+Any counterpart of the same flow, date and amount may be the partner. The model tells them apart
+only by the order of magnitude of their delay and by whether the payer is the same, another or
+unknown. So the nearest counterpart of each such class stands for all of it: the best of these is
+the best of all, and a common amount never produces all of its pairs.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,45 +14,78 @@ from evenbooks.functions.times import epoch_seconds
 from evenbooks.models.learning import category, is_held_out, magnitude, train_classifier, with_probability
 from evenbooks.operators.matching import has_outcome, is_approved, on_side
 from evenbooks.operators.ordered import look_back
+from evenbooks.operators.skew import lookup
 from evenbooks.plans.reconciliation import Reconciliation
 from evenbooks.rematch.pairing import PAYER_FIELDS, payer
 from evenbooks.schema import COUNTERPART, DATE, FLOW, MATCH_KEY, MATCHED, PRIMARY
-from evenbooks.sources.scratch import materialize, scratch_folder
+from evenbooks.sources.scratch import materialize, materialize_alone, scratch_folder
 
 TRANSACTION = (*MATCH_KEY, "rn", "outcome")
 
+# The pools of a flow's, date's and amount's counterparts: without a payer, with any, and with one in particular.
+_UNKNOWN, _KNOWN, _OWN = "'unknown'", "'known'", "'payer ' || payer"
+_POOL = ("amount", "pool", DATE, FLOW)
+# A pool is sorted forwards (1) and backwards (-1) in time. Its counterparts without a time have a lane to themselves.
+_LANE = (*_POOL, "direction")
 
-def partner_candidates(reconciliation: Reconciliation) -> DataFrame:
-    """Each approved transaction four times, each time with one ``candidate`` counterpart or null.
 
-    The candidates have its flow, date and amount: the nearest in time before it and after it,
-    among all such counterparts and among its own payer's. They are found by sorting, so a
-    common amount never produces all of its pairs.
-    """
+def pairing_records(reconciliation: Reconciliation) -> DataFrame:
+    """A table of the approved transactions and all counterparts, with ``payer`` and ``second`` where known."""
     rows = reconciliation.rows(*PAYER_FIELDS).where("amount IS NOT NULL")
     known_payer = fold_check_letter(F.when(non_empty(payer()), payer())).alias("payer")
-    records = materialize(
+    return materialize(
         rows.where(on_side(COUNTERPART) | (is_approved() & non_empty("id"))).select(
             *TRANSACTION, "side", known_payer, epoch_seconds(F.col("event_time")).alias("second")
         )
     )
+
+
+def partner_candidates(records: DataFrame) -> DataFrame:
+    """Each transaction once without a ``candidate``, and once with the nearest counterpart of each class.
+
+    Counterparts are sorted along lanes, and each class is a probe that takes the nearest one before it.
+    In the pool of all known payers a probe passes over its own payer's counterparts.
+    """
     # Counterparts that differ only in their id are one candidate, known by the least id.
     postings = records.where(on_side(COUNTERPART)).groupBy(FLOW, DATE, "amount", "side", "payer", "second")
-    candidates = postings.agg(F.struct(F.min("id").alias("id"), "payer", "second").alias("candidate"))
-    searches = "stack(4, false, 1, false, -1, true, 1, true, -1) AS (own_payer, direction)"
-    # Records without a time sort first. Such a transaction stands last in one direction, to see timed candidates too.
-    last_place = F.when(on_side(PRIMARY) & (F.col("direction") < 0), 2**63 - 1)
-    position = F.coalesce(F.col("second") * F.col("direction"), last_place)
-    timeline = (
-        records.where(on_side(PRIMARY))
-        .unionByName(candidates, allowMissingColumns=True)
-        .selectExpr("*", searches)
-        .where("payer IS NOT NULL OR NOT own_payer")
-        .withColumns({"among": F.expr("IF(own_payer, payer, '')"), "position": position})
+    postings = postings.agg(F.struct(F.min("id").alias("id"), "payer", "second").alias("candidate"))
+    pools = f"explode(IF(payer IS NULL, array({_UNKNOWN}), array({_KNOWN}, {_OWN}))) AS pool"
+    pooled = materialize(postings.selectExpr("*", pools))
+    lanes = pooled.selectExpr("*", "explode(IF(second IS NULL, array(0), array(1, -1))) AS direction")
+    lanes = lanes.withColumn("position", F.expr("coalesce(second * direction, 0)"))
+    lanes = look_back(lanes, _LANE, ["position", "payer"], latest={"previous": "candidate"})
+    # Where the payer changes along a lane, the counterpart before is the way past the run that begins.
+    lanes = lanes.withColumn("way_past", F.expr("IF(previous.payer <> payer, previous, NULL)")).drop("previous")
+
+    transactions = records.where(on_side(PRIMARY))
+    timeline = materialize(_probes(transactions, pooled).unionByName(lanes, allowMissingColumns=True))
+    latest = {"nearest": "candidate", "other": "way_past"}
+    probed = look_back(timeline, _LANE, ["position", "side", "payer", "id", "rn", "bucket"], latest=latest)
+    found = probed.where(on_side(PRIMARY)).withColumn(
+        "candidate", F.expr(f"IF(pool = {_KNOWN} AND nearest.payer = payer, other, nearest)")
+    )
+    in_class = found.where(F.isnotnull("candidate") & magnitude(_delay()).eqNullSafe(F.col("bucket")))
+    columns = (*TRANSACTION, "payer", "second")
+    return in_class.select(*columns, "candidate").unionByName(transactions.select(*columns), allowMissingColumns=True)
+
+
+def _probes(transactions: DataFrame, pooled: DataFrame) -> DataFrame:
+    """Per transaction and pool, a probe for each ``bucket`` of delays that the pool spans, and one for no delay."""
+    spans = pooled.groupBy(*_POOL).agg(
+        F.min("second").alias("earliest"), F.max("second").alias("latest"), F.expr("bool_or(second IS NULL) AS untimed")
+    )
+    asking = transactions.selectExpr("*", f"explode(array_compact(array({_UNKNOWN}, {_KNOWN}, {_OWN}))) AS pool")
+    timed = F.sequence(*(magnitude(F.col(end) - F.col("second")) for end in ("earliest", "latest")))
+    untimed = F.array_repeat(F.lit(None).cast("int"), F.expr("int(untimed OR second IS NULL)"))
+    direction = "CASE WHEN bucket > 0 THEN -1 WHEN bucket IS NULL AND untimed THEN 0 ELSE 1 END"
+    nearest_delay = "bigint(sign(bucket)) * shiftleft(1L, abs(bucket)) DIV 2"
+    return (
+        lookup(asking, spans, _POOL, "inner")
+        .withColumn("bucket", F.explode(F.concat(F.coalesce(timed, F.array()), untimed)))
+        .withColumn("direction", F.expr(direction))
+        .withColumn("position", F.expr(f"coalesce((second + {nearest_delay}) * direction, {2**63 - 1})"))
+        .drop("earliest", "latest", "untimed")
     )
-    keys, order = ["amount", "among", DATE, FLOW, "direction"], ["position", "side", "payer", "id", "rn"]
-    nearest = look_back(timeline, keys, order, latest={"nearest": "candidate"}).where(on_side(PRIMARY))
-    return nearest.select(*TRANSACTION, "payer", "second", F.col("nearest").alias("candidate"))
 
 
 def _delay() -> Column:
@@ -79,10 +118,15 @@ def suggest_partners(candidates: DataFrame, model_path: str) -> DataFrame:
     )
 
 
+def suggest_for_last_days(reconciliation: Reconciliation, model_path: str) -> DataFrame:
+    """Train on the days before the held-out ones, store the model at a new path, and suggest for the rest."""
+    records, held_out = pairing_records(reconciliation), is_held_out(reconciliation.date_span()[1])
+    candidates = materialize_alone(records.sparkSession, lambda: partner_candidates(records))
+    train_partner_model(candidates.where(~held_out), model_path)
+    return suggest_partners(candidates.where(held_out), model_path)
+
+
 def learned_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from all but the last two weeks, and propose a partner for each of those weeks' transactions."""
-    reconciliation = Reconciliation.from_folder(spark, data_dir)
-    candidates, held_out = partner_candidates(reconciliation), is_held_out(reconciliation.date_span()[1])
     model_path = f"{scratch_folder(spark, 'model')}/partners"
-    train_partner_model(candidates.where(~held_out), model_path)
-    return suggest_partners(candidates.where(held_out), model_path)
+    return suggest_for_last_days(Reconciliation.from_folder(spark, data_dir), model_path)

@@ -5,14 +5,20 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import timedelta
+from itertools import product
 from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
 from evenbooks.analytics import estimates
+from evenbooks.models.break_risk import score_last_days
+from evenbooks.models.learning import magnitude
+from evenbooks.models.partners import partner_candidates, suggest_for_last_days, suggest_partners, train_partner_model
 from evenbooks.models.volumes import forecast_volumes, score_daily_mix
 from evenbooks.plans.reconciliation import Reconciliation
+from evenbooks.session import local_frame
+from evenbooks.sources.scratch import materialize
 from evenbooks.sources.store import DatedTable
 from tests.support.brute_force import gap, groups
 from tests.support.compare import assert_same_rows, rows, run_sql
@@ -161,6 +167,62 @@ def test_exactly_the_transactions_with_a_posting_of_their_amount_get_a_suggestio
         assert row.suggested_id in (ids or {None})
 
 
+def test_the_suggestion_scores_as_high_as_the_best_of_all_candidates(spark, tmp_path):
+    dice, given = random.Random(0), []
+    for n in range(600):
+        key = ("INCOMING EFT", DAY + timedelta(n % 3), str(n), dice.choice([5, 7]), 1, "matched")
+        payer, second = dice.choice(["a", "a", "b", "c", None]), dice.randrange(20_000)
+        given.append((*key, "primary", payer, dice.choice([second] * 9 + [None])))
+        posted = dice.choice([second + dice.randrange(70, 120)] * 9 + [None])
+        given.append((*key, "counterpart", dice.choice([payer, payer, "b", None]), posted))
+    schema = "reconciliation string, reconciliation_date date, id string, amount bigint, rn bigint, outcome string"
+    records = local_frame(spark, given, f"{schema}, side string, payer string, second bigint")
+    candidates, model = materialize(partner_candidates(records)), str(tmp_path / "model")
+    train_partner_model(candidates, model)
+    scope = ["reconciliation", "reconciliation_date", "amount"]
+    postings = records.where("side = 'counterpart'").selectExpr(*scope, "struct(id, payer, second) AS candidate")
+    every_pair = records.where("side = 'primary'").join(postings, scope)
+
+    def classes(pairs):
+        delay = F.expr("candidate.second - second")
+        alike = pairs.where("candidate IS NOT NULL").groupBy("id", magnitude(delay), F.expr("payer = candidate.payer"))
+        return alike.agg(F.min(F.abs(delay)))
+
+    assert_same_rows(classes(candidates), classes(every_pair))
+    assert_same_rows(*(suggest_partners(pairs, model).select("id", "score") for pairs in (candidates, every_pair)))
+
+
+def daily_pairs(days, last_days=lambda n: n):
+    """Postings come 100 seconds after their transactions, and an unrelated one of the same amount comes sooner."""
+    for offset, n in product(range(days), range(1, 6)):
+        day, posted_id = DAY + timedelta(offset), n if offset < days - 14 else last_days(n)
+        yield original(n, n, day)
+        yield posting(posted_id, n, day, purge_date=f"{day:%d/%m/%Y} 14:31:40")
+        yield posting(50 + n, n, day)
+
+
+def test_the_true_partner_may_be_second_nearest_and_held_out_ids_change_no_choice(spark, tmp_path):
+    def suggestions(name, posted_id):
+        reconciliation = Reconciliation(staging_of(spark, *daily_pairs(24, posted_id)))
+        return sorted(rows(suggest_for_last_days(reconciliation, str(tmp_path / name))))
+
+    plain, renumbered = suggestions("plain", lambda n: n), suggestions("renumbered", lambda n: n + 100)
+    assert len(plain) == 70 and all(row.suggested_id == row.id for row in plain)
+    assert {row.outcome for row in renumbered} == {"break"}
+    assert [int(row.suggested_id) for row in renumbered] == [int(row.id) + 100 for row in plain]
+    assert [row.score for row in renumbered] == pytest.approx([row.score for row in plain])
+
+
+def test_held_out_outcomes_change_no_risk(spark, tmp_path):
+    def risks(name, posted_id):
+        reconciliation = Reconciliation(staging_of(spark, *daily_pairs(24, posted_id)))
+        return sorted(rows(score_last_days(reconciliation, str(tmp_path / name))))
+
+    matching, broken = risks("matching", lambda n: n), risks("broken", lambda n: n + 100)
+    assert [{row.is_break for row in result} for result in (matching, broken)] == [{False}, {True}]
+    assert [row.risk for row in broken] == pytest.approx([row.risk for row in matching])
+
+
 @on("daily_volume_forecast", "medium")
 def test_the_forecast_beats_the_mean(result, classified):
     primaries = [row for row in classified if row.side == "primary"]
