@@ -1,6 +1,7 @@
 """A running ledger of open items, into which each period's breaks are merged exactly once."""
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +9,13 @@ from pyspark.sql import functions as F
 from evenbooks.functions.amounts import money
 from evenbooks.functions.times import month_of
 from evenbooks.plans.reconciliation import Reconciliation
-from evenbooks.schema import DATE, FLOW, MONEY, ddl
-from evenbooks.session import local_frame
-from evenbooks.sources.filesystem import FileSystem
+from evenbooks.schema import DATE, FLOW, ddl
+from evenbooks.sources.filesystem import FileSystem, escape_pattern
 from evenbooks.sources.scratch import materialize, scratch_folder
 
 ITEM = (FLOW, "id", "amount")
 
-LEDGER_SCHEMA = {
+ITEM_SCHEMA = {
     FLOW: "string",
     "id": "string",
     "amount": "bigint",
@@ -23,20 +23,28 @@ LEDGER_SCHEMA = {
     "counterpart_breaks": "bigint",
     "first_date": "date",
     "last_date": "date",
-    "open_amount": MONEY,
-    "item_state": "string",
 }
+FIRST_TOTAL = 8
 
 _BATCH_NAME = r"[\w.-]+"
 
 
+class _Part(NamedTuple):
+    """A folder of the ledger: one batch, or if ``batch`` is None the total of all up to its number."""
+
+    number: int
+    path: str
+    batch: str | None
+
+
 class OpenItemLedger:
     """One row per flow, id and amount that has ever had a break.
 
-    Each merge writes the ledger as it stands after that batch, to ``<number>-after-<batch>``,
-    and the folder gets this name only once it is complete. The last one is the ledger and
-    the names say what has been merged, so a merge that stops leaves no trace and one that is
-    repeated does nothing. Earlier folders stay as period-end copies. One writer at a time.
+    A merge writes only its own batch's items, to ``<number>-batch-<name>``, and the folder gets this
+    name only once it is complete. The names say what has been merged, so a merge that stops leaves
+    no trace and one that is repeated does nothing. Reading adds the batches up. So that this stays
+    cheap, their sum is also stored as ``<number>-total`` whenever the number of batches has
+    doubled; all totals together are about twice the last. One writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -46,39 +54,52 @@ class OpenItemLedger:
 
     def batches(self) -> list[str]:
         """The batches merged so far, in order."""
-        return [batch for _, batch, _ in self._versions()]
+        return [part.batch for part in self._parts() if part.batch]
 
     def read(self) -> DataFrame:
         """The ledger as the last merge left it."""
-        if versions := self._versions():
-            return self.spark.read.schema(ddl(LEDGER_SCHEMA)).parquet(versions[-1][2])
-        return local_frame(self.spark, [], ddl(LEDGER_SCHEMA))
+        surplus = F.expr("primary_breaks - counterpart_breaks")
+        state = F.when(surplus == 0, "cleared").when(surplus > 0, "awaiting_counterpart").otherwise("awaiting_primary")
+        return self._items().withColumns({"open_amount": money(money("amount") * surplus), "item_state": state})
 
     def merge(self, batch: str, keys: DataFrame) -> bool:
         """Merge the breaks among settled match keys, unless ``batch`` was merged before; say whether it was new."""
         if not re.fullmatch(_BATCH_NAME, batch):
             raise ValueError(f"a batch name may hold only letters, digits, '_', '.' and '-': {batch!r}")
-        if batch in self.batches():
+        if batch in (merged := self.batches()):
             return False
-        counts = ["primary_breaks", "counterpart_breaks"]
-        arrivals = with_open_items(keys).selectExpr(*ITEM, *counts, f"{DATE} AS first_date", f"{DATE} AS last_date")
-        items = self.read().select(*arrivals.columns).unionByName(arrivals).groupBy(*ITEM).agg(
-            *(F.sum(count).alias(count) for count in counts),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-        )
-        surplus = F.expr("primary_breaks - counterpart_breaks")
-        state = F.when(surplus == 0, "cleared").when(surplus > 0, "awaiting_counterpart").otherwise("awaiting_primary")
-        merged = items.withColumns({"open_amount": money(money("amount") * surplus), "item_state": state})
-        number = max((number for number, _, _ in self._versions()), default=0) + 1
-        with self._fs.temporary_folder(f"{self.folder}/_merging") as working:
-            merged.write.parquet(f"{working}/ledger")
-            self._fs.publish(f"{working}/ledger", f"{self.folder}/{number:06}-after-{batch}")
+        number = len(merged) + 1
+        arrivals = with_open_items(keys).withColumns({"first_date": F.col(DATE), "last_date": F.col(DATE)})
+        self._publish(_added_up(arrivals), f"{number:06}-batch-{batch}")
+        if number >= max(FIRST_TOTAL, 2 * self._last_total()):
+            self._publish(self._items(), f"{number:06}-total")
         return True
 
-    def _versions(self) -> list[tuple[int, str, str]]:
-        named = ((re.fullmatch(rf"(\d+)-after-({_BATCH_NAME})", e.name), e.path) for e in self._fs.entries(self.folder))
-        return sorted((int(found[1]), found[2], path) for found, path in named if found)
+    def _items(self) -> DataFrame:
+        since = self._last_total()
+        paths = [p.path for p in self._parts() if (p.number > since if p.batch else p.number == since)]
+        return _added_up(self.spark.read.schema(ddl(ITEM_SCHEMA)).parquet(*map(escape_pattern, paths)))
+
+    def _publish(self, items: DataFrame, name: str) -> None:
+        with self._fs.temporary_folder(f"{self.folder}/_merging") as working:
+            items.write.parquet(f"{working}/items")
+            self._fs.publish(f"{working}/items", f"{self.folder}/{name}")
+
+    def _last_total(self) -> int:
+        return max((part.number for part in self._parts() if not part.batch), default=0)
+
+    def _parts(self) -> list[_Part]:
+        pattern = rf"(\d+)-(?:total|batch-({_BATCH_NAME}))"
+        named = ((re.fullmatch(pattern, entry.name), entry.path) for entry in self._fs.entries(self.folder))
+        return sorted(_Part(int(found[1]), path, found[2]) for found, path in named if found)
+
+
+def _added_up(items: DataFrame) -> DataFrame:
+    return items.groupBy(*ITEM).agg(
+        *(F.sum(count).alias(count) for count in ("primary_breaks", "counterpart_breaks")),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )
 
 
 def with_open_items(keys: DataFrame) -> DataFrame:

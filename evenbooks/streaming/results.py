@@ -2,12 +2,11 @@
 
 One late record can renumber its neighbours, and one late test trace can withdraw records
 of any date. Running counts cannot express either, so each batch is added to a stored history
-and the dates that it affects are reconciled again by the batch plan.
+and the dates that it affects are reconciled again by the batch plan. Records of other dates are not read.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from evenbooks.jobs.reconcile import store_results
-from evenbooks.plans.flows import STANDARD_FLOWS, Flow, Screen, screens_of
+from evenbooks.plans.flows import STANDARD_FLOWS, Flow, screens_of
 from evenbooks.plans.reconciliation import Reconciliation
-from evenbooks.plans.screening import ScreenedTraces, sent_by_originator
-from evenbooks.schema import DATE, ddl
-from evenbooks.sources.filesystem import FileSystem
-from evenbooks.sources.ledgers import EBRA, LEDGERS
+from evenbooks.sources.ledgers import LEDGERS
 from evenbooks.sources.scratch import scratch_scope
 from evenbooks.sources.store import Store
 from evenbooks.sources.tables import TableFolder, Tables, union_all
+from evenbooks.streaming.arrivals import Arrivals
 from evenbooks.streaming.replay import replay_staging
 
-_INDEXED_FIELDS = ("trace_id", "origin_rut", "origin_account", "origin_name")
-
 
 def keep_results_current(
     streams: Tables, checkpoint: str, store: Store, flows: Sequence[Flow] = STANDARD_FLOWS
@@ -41,70 +36,25 @@ def keep_results_current(
     return arrivals.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_Refresh(store, flows))
 
 
-@dataclass(frozen=True)
-class _Arrivals:
-    """Every batch as it came, and an index by which later batches avoid reading it.
-
-    The index lists a batch's dates and the traces of the test originator's rows in it.
-    """
-
-    spark: SparkSession
-    folder: str
-
-    def add(self, batch: DataFrame, batch_id: int, screens: Collection[Screen]) -> None:
-        """Store a batch, in place of an earlier attempt at it."""
-        path = f"{self.folder}/rows/batch={batch_id}"
-        batch.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partitionBy="table_name")
-        by_originator = F.array_contains(F.array(F.lit(False), *map(sent_by_originator, screens)), True)
-        is_test = by_originator & (F.col("table_name") == EBRA.table)
-        noted = (F.when(is_test, F.col(name)).alias(name) for name in _INDEXED_FIELDS)
-        entries = self.spark.read.schema(batch.schema).parquet(path).select(DATE, *noted).distinct()
-        entries.write.parquet(f"{self.folder}/index/batch={batch_id}", "overwrite")
-
-    def index(self) -> DataFrame:
-        schema = {DATE: "date", **dict.fromkeys(_INDEXED_FIELDS, "string"), "batch": "bigint"}
-        return self.spark.read.schema(ddl(schema)).parquet(f"{self.folder}/index")
-
-    def staging(self, batches: Collection[int]) -> Tables:
-        """The staging tables as far as these batches fill them."""
-        fs = FileSystem(self.spark, self.folder)
-        tables = {}
-        for ledger in LEDGERS:
-            paths = (f"{self.folder}/rows/batch={batch}/table_name={ledger.table}" for batch in batches)
-            tables[ledger.table] = self.spark.read.schema(ddl(ledger.schema)).parquet(*filter(fs.exists, paths))
-        return tables
-
-
 @dataclass(frozen=True)
 class _Refresh:
     store: Store
     flows: Sequence[Flow]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = _Arrivals(self.store.spark, f"{self.store.folder}/arrivals")
-        arrivals.add(batch, batch_id, screens_of(self.flows))
-        index = arrivals.index()
-        dates_of = dict(index.groupBy("batch").agg(F.collect_set(DATE)).collect())
-        dates = set(dates_of.get(batch_id, ()))
-        with scratch_scope(self.store.spark):
-            traces = {screen: ScreenedTraces.find(index, screen) for screen in screens_of(self.flows)}
-            if earlier := dates_of.keys() - {batch_id}:
-                for screen, now in traces.items():
-                    before = ScreenedTraces.find(index.where(F.col("batch") != batch_id), screen)
-                    if now.traces.count() > before.traces.count():
-                        dates |= self._newly_screened_dates(arrivals.staging(earlier), before, now)
-            staging = arrivals.staging([number for number, held in dates_of.items() if not dates.isdisjoint(held)])
-            store_results(Reconciliation(staging, self.flows, dates, known_screens=traces), self.store, strict=False)
-
-    def _newly_screened_dates(self, staging: Tables, before: ScreenedTraces, now: ScreenedTraces) -> set[date]:
-        """The dates with a row that passed the earlier test traces and fails the present ones."""
-        sides = (side for flow in self.flows for side in flow.sides.values() if side.screen == now.screen)
-        changed = []
-        for ledger in {side.ledger for side in sides}:
-            trace = ledger.layout.id_field
-            passed = before.flag(staging[ledger.table], trace).where("NOT is_test").select(trace, DATE)
-            changed.append(now.flag(passed, trace).where("is_test").select(DATE))
-        return {day for (day,) in union_all(changed).distinct().collect()}
+        """Rerun all flows on the batch's dates, and only the screened ones where a new test trace withdraws a row."""
+        store, arrivals = self.store, Arrivals(self.store.spark, f"{self.store.folder}/arrivals", self.flows)
+        with scratch_scope(store.spark):
+            dates = arrivals.add(batch, batch_id)
+            traces = {screen: arrivals.test_traces(screen, until=batch_id) for screen in screens_of(self.flows)}
+            reruns = [(self.flows, dates)]
+            for screen, now in traces.items():
+                screened = [flow for flow in self.flows if screen in flow.screens]
+                reruns.append((screened, arrivals.newly_screened_dates(now, batch_id) - dates))
+            for flows, days in reruns:
+                if days:
+                    rerun = Reconciliation(arrivals.staging(days), flows, days, store.resequence, traces)
+                    store_results(rerun, store, strict=False)
 
 
 def stream_recon_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,8 @@ STATE_DEFAULTS = {
 
 # Spark would pass over a file that is dated a week before the newest one.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# A backlog is worked off in batches of this size per table.
+MAX_BYTES_PER_BATCH = 32 << 30
 
 _starting = Lock()
 
@@ -44,7 +46,7 @@ def staging_streams(spark: SparkSession, inbox: str, ledgers: Iterable[Ledger] =
         folder = f"{inbox}/{ledger.table}"
         FileSystem(spark, folder).make_folder(folder)
         reader = spark.readStream.schema(ddl(ledger.schema)).options(recursiveFileLookup=True, **ANY_FILE_AGE)
-        streams[ledger.table] = reader.parquet(folder)
+        streams[ledger.table] = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(folder)
     return streams
 
 

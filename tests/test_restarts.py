@@ -18,6 +18,7 @@ from evenbooks.streaming.ingest import ingest_deliveries, staged_files
 from evenbooks.streaming.results import keep_results_current
 from evenbooks.streaming.running import catch_up, staging_streams
 from tests.support.compare import assert_same_rows, rows
+from tests.support.effort import effort
 from tests.support.records import (
     DAY,
     HEADER,
@@ -143,6 +144,21 @@ def test_results_follow_late_postings_reversals_and_test_traces(spark, tmp_path,
     assert {row.id: row.status for row in rows(store.detail.read())} == outcomes
 
 
+def test_a_late_row_or_test_trace_reads_no_record_of_an_unaffected_date(spark, tmp_path, store):
+    stream = Stream(spark, tmp_path, keep_results_current, store)
+    quiet, long_ago, declined_test = DAY - timedelta(30), DAY - timedelta(90), {"response_code": "051", **TESTER}
+    history = [original(n, day=day, **OUTGOING) for n, day in ((1, quiet), (2, long_ago), (3, DAY))]
+    history += [original(4, day=long_ago), original(9, day=quiet, **declined_test)]
+    stream.receive(*history)
+    untouched = set(tmp_path.glob(f"store/reconciliation_*/*={long_ago}/*=INCOMING EFT/*"))
+    for path in (corrupted := list(tmp_path.glob(f"store/arrivals/rows/*={quiet}/*/*.parquet"))):
+        path.write_bytes(b"corrupted on purpose, so that reading it would fail")
+    late = [posting(3, proc_code="111123"), original(2, day=NEXT_DAY, **declined_test)]
+    stream.receive(*late)
+    assert corrupted and untouched and all(path.exists() for path in untouched)
+    assert_same_rows(store.summary.read(), Reconciliation(staging_of(spark, *history, *late)).summary())
+
+
 def test_a_corrected_cycle_replaces_only_itself_whatever_the_order_of_arrival(spark, tmp_path, store):
     job = ingest_deliveries(str(tmp_path), str(tmp_path / "checkpoint"), store)
     first, second, extract = f"EBRA_C1_{DAY}.txt", f"EBRA_C2_{DAY}.txt", f"SCTEF_{DAY}.csv"
@@ -190,3 +206,14 @@ def test_the_open_item_ledger_takes_each_batch_exactly_once(spark, tmp_path, mon
     assert merge("third", posting(day=NEXT_DAY + timedelta(1)))
     assert states() == [("awaiting_primary", -25000)]
     assert OpenItemLedger(spark, str(tmp_path)).batches() == ["first", "second", "third"]
+
+
+def test_a_merge_writes_in_proportion_to_its_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("evenbooks.breaks.open_items.FIRST_TOTAL", 2)
+    ledger, written = OpenItemLedger(spark, str(tmp_path)), []
+    for batch, size in enumerate([50, 1, 1, 1, 1]):
+        with effort(spark) as spent:
+            ledger.merge(str(batch), Reconciliation(staging_of(spark, *map(original, range(1, size + 1)))).keys())
+        written.append(spent.written)
+    assert written == [50, 1 + 50, 1, 1 + 50, 1]
+    assert sorted(row.primary_breaks for row in rows(ledger.read())) == [1] * 49 + [5]
