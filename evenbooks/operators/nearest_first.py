@@ -5,8 +5,10 @@ closest, breaking ties by the primary's order and then the counterpart's, and re
 Candidate pairs are never listed. Records at one position on one side form a queue, and
 each primary queue looks only at its nearest counterpart queue.
 
-A group of ordinary size is solved in one go. A larger one is cut into tiles along the
-line. A tile sees the head of its neighbours' queues and as much of its own as fits, and
+A group of ordinary size is solved in one go. In a larger one, records at equal positions pair by
+rank, and what remains is cut into tiles along the line.
+
+A tile sees the head of its neighbours' queues and as much of its own as fits, and
 treats the rest as *doubtful*: it keeps only the pairs that nothing out of sight could
 change. The runs are stored once. A pass notes only how far it moved the head of each queue, and
 the next one, with shifted tiles, solves only the tiles near those heads. The result is exactly
@@ -27,13 +29,15 @@ from pyspark.sql import functions as F
 from evenbooks.operators.matching import on_side
 from evenbooks.operators.ordered import look_back
 from evenbooks.operators.per_group import on_arrays
-from evenbooks.operators.runs import PAIRINGS, expand_pairings, gather_runs, with_pairings
-from evenbooks.operators.skew import lookup, split_by_keys
+from evenbooks.operators.runs import PAIRINGS, as_run, expand_pairings, gather_runs, with_pairings
+from evenbooks.operators.skew import explode_range, lookup, split_by_keys
 from evenbooks.schema import COUNTERPART, PRIMARY
 from evenbooks.sources.scratch import broadcast_if_small, materialize, materialize_alone, pin, release, scratch_folder
 
 MAX_GROUP_RUNS = 200_000
 
+_TILE_FIELDS = ("position", "doubtful", "_place")
+
 
 def pair_nearest_first(
     runs: DataFrame,
@@ -92,8 +96,11 @@ class _Tiling:
         """Solve all tiles of both cuts once, and then those near a head that moved since their last turn."""
         spark = runs.sparkSession
         (placed, queues), folder = self._number(runs), scratch_folder(spark, "passes")
-        heads = queues.selectExpr(*self.keys, "_number", "0L AS _done", "0L AS _used", "0 AS _turn").limit(0)
+        found = materialize_alone(spark, partial(self._pair_equal_positions, placed, queues))
         for turn in count():
+            pairs = _append(found, f"{folder}/pairs")
+            heads = _append(self._moved_heads(found).withColumn("_turn", F.lit(turn - 1)), f"{folder}/heads")
+            release(found)
             moved = queues if turn < 2 else heads.where(F.col("_turn") >= turn - 2)
             lowest, highest = moved.agg(F.min("_number"), F.max("_number")).first()
             if lowest is None:
@@ -102,22 +109,34 @@ class _Tiling:
             near = F.col("_number").between(lowest - 2 * self.size, highest + 2 * self.size)
             solve = partial(self._solve_tiles, *(table.where(near) for table in (placed, queues, heads)), moved, turn)
             found = materialize_alone(spark, solve)
-            pairs = _append(found, f"{folder}/pairs")
-            heads = _append(self._moved_heads(found).withColumn("_turn", F.lit(turn)), f"{folder}/heads")
-            release(found)
         return pairs.withColumns({side: F.col(side).dropFields("_place") for side in (PRIMARY, COUNTERPART)})
 
     def _number(self, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The runs with their queue's ``_number`` and how many are ``_ahead`` in it, and the queues themselves."""
+        """The runs with their queue's ``_number`` and the runs ``_ahead`` and records ``_before``; and the queues."""
         queue, one = [*self.keys, "side", "position"], F.lit(1).alias("_one")
-        ranked = materialize(look_back(runs.select("*", one), queue, [*self.order, "first_rn"], {"_ahead": "_one"}))
-        counted = materialize(ranked.groupBy(*queue).count().select("*", one))
-        queues = materialize(look_back(counted, self.keys, ["position", "side"], {"_number": "_one"}).drop("_one"))
-        placed = lookup(ranked.drop("_one"), queues.drop("count"), queue, "inner")
+        sums = {"_ahead": "_one", "_before": "size"}
+        ranked = materialize(look_back(runs.select("*", one), queue, [*self.order, "first_rn"], sums))
+        counted = ranked.groupBy(*queue).agg(F.count("*").alias("count"), F.sum("size").alias("records"), one)
+        queues = materialize(look_back(materialize(counted), self.keys, ["position", "side"], {"_number": "_one"}))
+        placed = lookup(ranked, queues.select(*queue, "_number"), queue, "inner")
         placed = materialize(placed.sortWithinPartitions("_number", "_ahead"))
-        release(ranked, counted)
+        release(ranked)
         return placed, queues
 
+    def _pair_equal_positions(self, placed: DataFrame, queues: DataFrame) -> DataFrame:
+        """Nothing is closer than no distance, so the two queues of a position pair rank for rank, however long."""
+        point = [*self.keys, "position"]
+        shared = queues.groupBy(*point).agg(F.min("records").alias("_pairs"), F.count("*").alias("_sides"))
+        meeting = lookup(placed, shared.where("_sides = 2"), point, "inner").withColumn("doubtful", F.lit(False))
+        last_rank = F.expr("least(_before + size, _pairs) - 1")
+        records = explode_range(_with_place(meeting), F.col("_before"), last_rank, "_rank")
+        run, rn = as_run(self.order, *_TILE_FIELDS), F.expr("first_rn + _rank - _before")
+        primaries, counterparts = (
+            records.where(on_side(side)).select(*point, "_rank", run.alias(side), rn.alias(f"{side}_rn"))
+            for side in (PRIMARY, COUNTERPART)
+        )
+        return primaries.join(counterparts.hint("merge"), [*point, "_rank"]).drop("position", "_rank")
+
     def _solve_tiles(
         self, placed: DataFrame, queues: DataFrame, heads: DataFrame, moved: DataFrame, turn: int
     ) -> DataFrame:
@@ -142,14 +161,13 @@ class _Tiling:
         views = views.agg(F.collect_list(F.struct("tile", share)).alias("views"))
         used = F.when(F.col("_ahead") == F.col("_done"), F.col("_used")).otherwise(0)
         visible = (
-            lookup(placed, views, queue, "inner")
+            _with_place(lookup(placed, views, queue, "inner"))
             .select("*", F.inline("views"))
             .where("_ahead BETWEEN _done AND _done + _share")
             .withColumn("doubtful", F.expr("_ahead = _done + _share"))
-            .withColumn("_place", F.struct("_number", "_ahead", "first_rn", "size"))
             .withColumns({"first_rn": F.col("first_rn") + used, "size": F.col("size") - used})
         )
-        groups = gather_runs(visible, tile, self.order, "position", "doubtful", "_place")
+        groups = gather_runs(visible, tile, self.order, *_TILE_FIELDS)
         return expand_pairings(groups.withColumn("pairings", _greedy_pairings(self.reach)), self.keys)
 
     def _moved_heads(self, pairs: DataFrame) -> DataFrame:
@@ -160,6 +178,11 @@ class _Tiling:
         return taken.groupBy(*self.keys, "_number").agg(head).select(*self.keys, "_number", "head.*")
 
 
+def _with_place(runs: DataFrame) -> DataFrame:
+    """Note where each whole run stands in its queue, so that its pairs tell how far the head has moved."""
+    return runs.withColumn("_place", F.struct("_number", "_ahead", "first_rn", "size"))
+
+
 def _append(rows: DataFrame, path: str) -> DataFrame:
     """Add rows to a working table, and return all that it now holds."""
     rows.hint("rebalance").write.parquet(path, mode="append")

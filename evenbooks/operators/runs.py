@@ -43,13 +43,17 @@ def expand_runs(runs: DataFrame) -> DataFrame:
     return explode_range(runs, first, first + F.col("size") - 1, "rn").drop("first_rn", "size")
 
 
+def as_run(order: Sequence[str], *more: str) -> Column:
+    """A row as the struct by which pairings describe its run. Such structs sort in ``order``."""
+    return F.struct(*order, "first_rn", on_side(PRIMARY).alias("is_primary"), "size", *more)
+
+
 def gather_runs(runs: DataFrame, keys: Sequence[str], order: Sequence[str], *more: str) -> DataFrame:
     """The groups that have both sides, each with its ``runs`` as an array in ``order``.
 
     The caller must know a bound on the number of runs in a group.
     """
-    run = F.struct(*order, "first_rn", on_side(PRIMARY).alias("is_primary"), "size", *more)
-    groups = runs.groupBy(*keys).agg(F.sort_array(F.collect_list(run)).alias("runs"))
+    groups = runs.groupBy(*keys).agg(F.sort_array(F.collect_list(as_run(order, *more))).alias("runs"))
     return groups.where("array_contains(runs.is_primary, true) AND array_contains(runs.is_primary, false)")
 
 
