@@ -64,7 +64,9 @@ def places_in(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Each wanted value's place in an ascending array, or -1."""
     if not len(ordered):
         return np.full(len(wanted), -1)
-    places = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
+    # Searching in ascending order keeps a large array's pages in the cache.
+    order, places = np.argsort(wanted), np.empty(len(wanted), np.int64)
+    places[order] = np.minimum(np.searchsorted(ordered, wanted[order]), len(ordered) - 1)
     return np.where(ordered[places] == wanted, places, -1)
 
 

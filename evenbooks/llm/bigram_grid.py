@@ -87,7 +87,7 @@ class BlockBigrams:
         """Per address: the texts that its bigrams are from, and their shortened contexts and words, and counts."""
         for address, chosen in positions_by_label(addresses).items():
             contexts, words = self._shortened(self._contexts[chosen]), self._shortened(self._words[chosen])
-            yield address, self.text_numbers[chosen], (*contexts, *words, self._counts[chosen])
+            yield address, self.text_numbers[chosen], (*contexts, *words, self._counts[chosen].astype(np.int32))
 
     def _shortened(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         codes = self._codes[words]

@@ -5,7 +5,6 @@ bigrams go to their tiles, and one partial sum per text and tile comes back.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -30,7 +29,6 @@ SUMS_PER_SENDING = 1 << 19
 TILES_PER_ADDING_TASK = 2
 
 _SUMS = ("ends", "n_tokens", "n_known", "base_cost", "cost")
-_Arrays = list[tuple[np.ndarray, ...]]
 
 
 def score_texts(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
@@ -70,7 +68,7 @@ def score_texts(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
 def _model_parcels(model: PitmanYorModel, usual_copies: int) -> DataFrame:
     """Address each tile's parcels, and those of its two stripes, to every copy of the tile.
 
-    A stripe's parcels take its number into their tags, after the sweep's.
+    A stripe's parcels take its number into their tags, after the sample's.
     """
     stripes, tiles = model.grid.stripes, model.grid.tiles
     row = f"sequence(address * {stripes}, (address + 1) * {stripes} - 1)"
@@ -120,15 +118,11 @@ class _Scorer:
     adders: int
 
     def score_tile(self, address: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
-        held, tile, sums, waiting = defaultdict(list), None, [], 0
+        tile, sums, waiting = _TileModel(self, address % self.grid.tiles), [], 0
         for _, kind, tag, arrays in parcels:
             if kind != Kind.TEXT:
-                held[tag % self.grid.stripes if kind <= Kind.WORD_SAMPLE else "tile"].append(arrays)
+                tile.take_in(kind, tag, arrays)
                 continue
-            if tile is None:
-                context_stripe, word_stripe = self.grid.stripes_of(address % self.grid.tiles)
-                tile = _TileModel(self, held[context_stripe], held[word_stripe], held["tile"])
-                held.clear()
             sums.append(self._sum_by_text(tile, *arrays))
             if (waiting := waiting + len(arrays[0])) >= SUMS_PER_SENDING:
                 yield from self._to_adders(sums)
@@ -144,9 +138,10 @@ class _Scorer:
         base = (seen + 1) / (self.tokens + self.distinct_tokens + 1)
         costs = (np.rint(np.log10(chance) / -LOG_UNIT).astype(np.int64) for chance in (base, probability))
         starts = np.cumsum(sizes) - sizes
-        return ids, variants, *(np.add.reduceat(counts * one, starts) for one in (words == BOUNDARY, 1, seen > 0, *costs))
+        per_token = (words == BOUNDARY, 1, seen > 0, *costs)
+        return ids, variants, *(np.add.reduceat(counts * amount, starts) for amount in per_token)
 
-    def _to_adders(self, sums: _Arrays) -> Iterator[Parcel]:
+    def _to_adders(self, sums: list[tuple[np.ndarray, ...]]) -> Iterator[Parcel]:
         columns = [np.concatenate(column) for column in zip(*sums)]
         for adder, chosen in positions_by_label(columns[1] % self.adders).items():
             yield Parcel(adder, Kind.TEXT, 0, tuple(column[chosen] for column in columns))
@@ -159,44 +154,59 @@ class _TileModel:
     where ``opening`` is the strength plus the discount for each of the context's tables.
     """
 
-    def __init__(self, model: _Scorer, context_stripe: _Arrays, word_stripe: _Arrays, tile: _Arrays):
-        prior, samples = model.prior, len(model.parent_totals)
-        self._contexts, counts, tables, _, _ = self._open_stripe(context_stripe, samples)
-        self._room = prior.strength + counts
-        self._opening = prior.strength + prior.discount * tables
-
-        self._words, self._counts, _, customers, tables = self._open_stripe(word_stripe, samples)
-        all_customers, all_tables = model.parent_totals.T
-        uniform = (prior.parent_strength + prior.parent_discount * all_tables) / (model.distinct_tokens + 1)
-        self._in_parent = customers - prior.parent_discount * tables + uniform
-        self._in_parent /= prior.parent_strength + all_customers
-
-        self._cells, self._own = np.zeros(0, np.int64), np.zeros(1)
-        if tile:
-            (contexts, words, rows, columns, counts), *seatings = tile
-            rows, columns = places_in(self._contexts, contexts)[rows], places_in(self._words, words)[columns]
-            self._cells = self._cell(rows, columns)
-            self._own = np.append(counts - prior.discount, 0)
-            self._own[np.flatnonzero(counts > 1)] -= prior.discount * sum(extra for (extra,) in seatings) / samples
-
-    @staticmethod
-    def _open_stripe(stripe: _Arrays, samples: int) -> tuple[np.ndarray, ...]:
-        """Words, counts, and with a column per sample: tables as context, parent's customers, parent's tables."""
-        if not stripe:
-            return np.zeros(0, np.uint64), np.zeros(1, np.int64), *np.zeros((3, 1, samples))
-        (words, counts, followers, predecessors), *seatings = stripe
-        sampled = np.zeros((3, len(words) + 1, samples))
-        for sample, extras in enumerate(seatings):
-            for target, first, extra in zip(sampled, (followers, predecessors, 1), extras):
-                target[:-1, sample] = first + extra
-        return words, np.append(counts, 0), *sampled
-
-    def _cell(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        return rows * (len(self._words) + 1) + columns
+    def __init__(self, model: _Scorer, tile: int):
+        self._prior, self._stripes = model.prior, model.grid.stripes
+        self._context_stripe, self._word_stripe = model.grid.stripes_of(tile)
+        customers, tables = model.parent_totals.T
+        self._parent_room = self._prior.parent_strength + customers
+        self._uniform = self._prior.parent_pull(tables, model.distinct_tokens)
+        no_words, nothing = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self._start_contexts(no_words, nothing, nothing)
+        self._start_words(no_words, nothing, nothing)
+        self._cells, self._own = nothing, np.zeros(1)
+
+    def take_in(self, kind: int, tag: int, arrays: tuple[np.ndarray, ...]) -> None:
+        """Fold in the model's parcels one at a time, keeping only what predictions need."""
+        prior, (sample, stripe) = self._prior, divmod(tag, self._stripes)
+        if kind == Kind.WORDS:
+            words, counts, followers, predecessors = arrays
+            if stripe == self._context_stripe:
+                self._start_contexts(words, counts, followers)
+            if stripe == self._word_stripe:
+                self._start_words(words, counts, predecessors)
+        elif kind == Kind.WORD_SAMPLE:
+            as_context, as_dish, in_parent = arrays
+            if stripe == self._context_stripe:
+                self._opening[:-1, sample] += prior.discount * as_context
+            if stripe == self._word_stripe:
+                gained = as_dish - prior.parent_discount * in_parent
+                self._in_parent[:-1, sample] += gained / self._parent_room[sample]
+        elif kind == Kind.BIGRAMS:
+            contexts, words, rows, columns, counts = arrays
+            self._cells = self._first_cell(places_in(self._contexts, contexts))[rows]
+            self._cells += places_in(self._words, words)[columns]
+            self._own, self._repeated = np.append(counts - prior.discount, 0), np.flatnonzero(counts > 1)
+        else:
+            self._own[self._repeated] -= prior.discount * arrays[0] / len(self._uniform)
+
+    def _start_contexts(self, contexts: np.ndarray, counts: np.ndarray, followers: np.ndarray) -> None:
+        """With one table per follower in every sample; the samples' parcels add the extra ones."""
+        self._contexts, self._room = contexts, self._prior.strength + np.append(counts, 0)
+        opening = self._prior.strength + self._prior.discount * np.append(followers, 0)
+        self._opening = np.repeat(opening[:, None], len(self._uniform), axis=1)
+
+    def _start_words(self, words: np.ndarray, counts: np.ndarray, predecessors: np.ndarray) -> None:
+        """With one customer per predecessor at one table of the parent, likewise."""
+        self._words, self._counts = words, np.append(counts, 0)
+        self._in_parent = np.append(predecessors - self._prior.parent_discount, 0)[:, None] + self._uniform
+        self._in_parent /= self._parent_room
+
+    def _first_cell(self, rows: np.ndarray) -> np.ndarray:
+        return rows * (len(self._words) + 1)
 
     def predict(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's count in training, and its probability after its context, averaged over the seatings."""
         rows, columns = places_in(self._contexts, contexts), places_in(self._words, words)
-        own = self._own[places_in(self._cells, self._cell(rows, columns))]
-        shared = np.einsum("ij,ij->i", self._opening[rows], self._in_parent[columns]) / self._opening.shape[1]
-        return self._counts[columns], (own + shared) / self._room[rows]
+        own = self._own[places_in(self._cells, self._first_cell(rows) + columns)]
+        shared = np.einsum("ij,ij->i", self._opening.take(rows, axis=0), self._in_parent.take(columns, axis=0))
+        return self._counts[columns], (own + shared / len(self._uniform)) / self._room[rows]

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenbooks.llm.arrays import factorize
+from evenbooks.llm.arrays import factorize, run_bounds
 from evenbooks.llm.bigram_grid import TEXT_BYTES_PER_BLOCK, BigramGrid, BlockBigrams
 from evenbooks.llm.parcels import PARCEL_SCHEMA, Parcel, as_columns, deliver, unpack
 from evenbooks.llm.seating import draw_readiness, draw_tables
@@ -57,6 +57,10 @@ class Prior:
     parent_discount: float = 0.5
     parent_strength: float = 10.0
 
+    def parent_pull(self, tables: np.ndarray | int, distinct_tokens: int) -> np.ndarray | float:
+        """The weight with which the parent opens a table for any one word, the unknown word included."""
+        return (self.parent_strength + self.parent_discount * tables) / (distinct_tokens + 1)
+
 
 @dataclass(frozen=True)
 class PitmanYorModel:
@@ -98,7 +102,7 @@ def fit_pitman_yor(
         stripes, tiles, parent_totals = [of_kind(words, Kind.WORDS)], [of_kind(counted, Kind.BIGRAMS)], []
         seated, parent_tables, made = counted, distinct_tokens, [counted, words]
         for sweep in range(burn_in + samples):
-            parent_pull = (prior.parent_strength + prior.parent_discount * parent_tables) / (distinct_tokens + 1)
+            parent_pull = prior.parent_pull(parent_tables, distinct_tokens)
             to_stripes = of_kind(words, Kind.WORDS).union(of_kind(seated, Kind.AS_CONTEXT, Kind.AS_DISH))
             step = _Sweep(grid, prior, seed, sweep)
             drawn = materialize(deliver(to_stripes, grid.stripes, partial(step.reseat_stripe, parent_pull)))
@@ -109,7 +113,7 @@ def fit_pitman_yor(
                 release(made.pop(), made.pop())
             made += [drawn, seated]
             if sweep >= burn_in:
-                stripes.append(of_kind(drawn, Kind.WORD_SAMPLE))
+                stripes.append(of_kind(drawn, Kind.WORD_SAMPLE).withColumn("tag", F.col("tag") - burn_in))
                 tiles.append(of_kind(seated, Kind.BIGRAM_SAMPLE))
                 parent_totals.append((parent_customers, parent_tables))
         stripes, tiles = materialize(union_all(stripes)), materialize(union_all(tiles))
@@ -132,15 +136,28 @@ def _sum_by(places: np.ndarray, values: np.ndarray | int, size: int) -> np.ndarr
     return sums
 
 
+def _merge_blocks(grid: BigramGrid, parcels: Iterator[Parcel]) -> tuple[np.ndarray, ...]:
+    """The arrays of a BIGRAMS parcel. These are a task's largest, so each step lets go of its input."""
+    parts = list(zip(*(parcel.arrays for parcel in parcels)))
+
+    def next_array() -> np.ndarray:
+        return np.concatenate(parts.pop(0))
+
+    contexts, cells = factorize(grid.decode(next_array(), next_array()))
+    words, columns = factorize(grid.decode(next_array(), next_array()))
+    cells *= len(words)
+    cells += columns
+    del columns
+    counts = next_array()[np.argsort(cells)]
+    cells.sort()
+    starts = run_bounds(cells)[:-1]
+    cells, counts = cells[starts], np.add.reduceat(counts, starts, dtype=np.int64)
+    return contexts, words, (cells // len(words)).astype(np.int32), (cells % len(words)).astype(np.int32), counts
+
+
 def _count_tile(grid: BigramGrid, tile: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
     """Merge the blocks' counts, tell both stripes their words' totals, and seat each bigram at one table."""
-    parts = [np.concatenate(part) for part in zip(*(parcel.arrays for parcel in parcels))]
-    contexts, rows = factorize(grid.decode(*parts[:2]))
-    words, columns = factorize(grid.decode(*parts[2:4]))
-    cells, places = np.unique(rows * len(words) + columns, return_inverse=True)
-    counts = _sum_by(places, parts[4], len(cells))
-    del parts, places
-    rows, columns = np.divmod(cells, len(words))
+    contexts, words, rows, columns, counts = _merge_blocks(grid, parcels)
     yield Parcel(tile, Kind.BIGRAMS, 0, (contexts, words, rows, columns, counts))
     if (copies := -(-int(counts.sum()) // MAX_TOKENS_PER_TILE)) > 1:
         yield Parcel(tile, Kind.TOTALS, copies, ())

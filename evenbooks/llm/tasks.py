@@ -64,6 +64,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
     def run(batches: Batches) -> Batches:
         for columns in work(batches):
             yield pa.record_batch(list(map(typed, columns, fields.types)), schema=fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 
