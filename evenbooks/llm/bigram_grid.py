@@ -6,15 +6,15 @@ tile needs the statistics of only two stripes. The grid grows with the corpus; a
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenbooks.llm.arrays import count_distinct, factorize, owners, places_in, positions_by_label
+from evenbooks.llm.arrays import count_distinct, factorize, owners, places_in
 from evenbooks.llm.tasks import Columns, map_texts
 from evenbooks.llm.words import spaced_words
 
@@ -28,9 +28,19 @@ MAX_CODED_WORDS = 1 << 18
 CODE_SAMPLE_BYTES = 48 << 20
 
 
+class Bigrams(NamedTuple):
+    """Distinct bigrams with their tiles and texts. Frequent ``contexts`` and ``words`` are given by their codes."""
+
+    tiles: np.ndarray
+    texts: np.ndarray
+    contexts: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+
+
 @dataclass(frozen=True)
 class BigramGrid:
-    """``coded`` holds the hashes of frequent words, the most frequent first. A word's code is its place plus one."""
+    """``coded`` holds the hashes of frequent words, the most frequent first. A word's code is its place there."""
 
     stripes: int
     coded: np.ndarray
@@ -58,37 +68,23 @@ class BigramGrid:
         """The stripe of a tile's contexts and that of its words."""
         return divmod(tile, self.stripes)
 
-    def decode(self, codes: np.ndarray, uncoded: np.ndarray) -> np.ndarray:
-        """The hashes of words that :meth:`BlockBigrams.by_address` has shortened."""
-        hashes = self.coded[codes - 1]
-        hashes[codes == 0] = uncoded
-        return hashes
-
-
-class BlockBigrams:
-    """The distinct bigrams of a block of texts with their counts: per text, or else in the whole block."""
-
-    def __init__(self, grid: BigramGrid, texts: pa.Array, per_text: bool):
+    def count(self, texts: pa.Array, per_text: bool) -> Bigrams:
+        """The bigrams of a block of texts, counted in each text or else in the whole block."""
         hashes, bounds = spaced_words(texts)
-        self._hashes, words = factorize(np.insert(hashes, bounds[1:], BOUNDARY))
-        size = len(self._hashes)
+        hashes, words = factorize(np.insert(hashes, bounds[1:], BOUNDARY))
+        size = len(hashes)
         keys = np.roll(words, 1) * size + words
         if per_text:
             keys += owners(bounds + np.arange(len(bounds))) * size**2
-        keys, self._counts = count_distinct(keys)
-        keys, self._words = np.divmod(keys, size)
-        self.text_numbers, self._contexts = np.divmod(keys, size)
-        stripes = (self._hashes % grid.stripes).astype(np.int64)
-        self.tiles = stripes[self._contexts] * grid.stripes + stripes[self._words]
-        self._codes = np.zeros(size + 1, np.int32)
-        self._codes[places_in(self._hashes, grid.coded)] = np.arange(1, len(grid.coded) + 1)
-
-    def by_address(self, addresses: np.ndarray) -> Iterator[tuple[int, np.ndarray, tuple[np.ndarray, ...]]]:
-        """Per address: the texts that its bigrams are from, and their shortened contexts and words, and counts."""
-        for address, chosen in positions_by_label(addresses).items():
-            contexts, words = self._shortened(self._contexts[chosen]), self._shortened(self._words[chosen])
-            yield address, self.text_numbers[chosen], (*contexts, *words, self._counts[chosen].astype(np.int32))
-
-    def _shortened(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        codes = self._codes[words]
-        return codes, self._hashes[words[codes == 0]]
+        keys, counts = count_distinct(keys)
+        keys, words = np.divmod(keys, size)
+        numbers, contexts = np.divmod(keys, size)
+        stripes = (hashes % self.stripes).astype(np.int32)
+        codes = np.flatnonzero((places := places_in(hashes, self.coded)) >= 0)
+        hashes[places[codes]] = codes
+        tiles = stripes[contexts] * self.stripes + stripes[words]
+        return Bigrams(tiles, numbers, hashes[contexts], hashes[words], counts.astype(np.int32))
+
+    def decode(self, words: np.ndarray) -> np.ndarray:
+        """The hashes of words, of which some are given by their codes."""
+        return np.where(words < len(self.coded), self.coded.take(words.view(np.int64), mode="clip"), words)

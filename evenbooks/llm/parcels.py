@@ -5,37 +5,55 @@ one task, in order of kind and tag.
 """
 
 import json
-import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from evenbooks.llm.arrays import positions_by_label, run_bounds
 from evenbooks.llm.tasks import Batches, Columns, map_groups
 
 PARCEL_SCHEMA = "address bigint, kind int, tag bigint, body binary"
-MAX_TASKS = 100_000
+# No task sorts its items into more parcels than this, so that parcels stay large however many addresses there are.
+FAN_OUT = 128
+ITEMS_PER_SENDING = 1 << 19
+
+Arrays = Sequence[np.ndarray]
 
 
 class Parcel(NamedTuple):
     address: int
     kind: int
     tag: int
-    arrays: tuple[np.ndarray, ...]
+    arrays: Arrays
 
 
-def pack(arrays: Iterable[np.ndarray]) -> bytes:
+def pack(arrays: Arrays) -> bytes:
     """Compress flat arrays one byte position at a time, which makes the high bytes of small numbers nearly free."""
-    arrays = [(array.dtype, np.ascontiguousarray(_narrowed(array))) for array in arrays]
-    layout = json.dumps([(dtype.str, array.dtype.str, len(array)) for dtype, array in arrays])
+    forms = [(array.dtype.str, *_compact(array)) for array in arrays]
+    layout = [(dtype, form, [(part.dtype.str, len(part)) for part in parts]) for dtype, form, parts in forms]
     stream = zstandard.ZstdCompressor(level=1).compressobj()
-    parts = [stream.compress(layout.encode() + b"\n")]
-    for _, array in arrays:
-        for plane in array.view(np.uint8).reshape(-1, array.itemsize).T:
-            parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*parts, stream.flush()])
+    packed = [stream.compress(json.dumps(layout).encode() + b"\n")]
+    for part in (part for _, _, parts in forms for part in parts):
+        for plane in np.ascontiguousarray(part).view(np.uint8).reshape(-1, part.itemsize).T:
+            packed += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*packed, stream.flush()])
+
+
+def _compact(array: np.ndarray) -> tuple[str, list[np.ndarray]]:
+    """An array as ``runs`` of equal values, ``split`` into small numbers and the fewer large ones, or ``plain``."""
+    array = _narrowed(array)
+    if array.dtype == np.uint64 and 2 * np.count_nonzero(is_large := array >= 1 << 24) < len(array):
+        return "split", [_narrowed(np.where(is_large, 0, array + 1)), array[is_large]]
+    if array.itemsize > 1 and 2 * np.count_nonzero(array[1:] == array[:-1]) > len(array) and array.dtype.kind != "f":
+        bounds = run_bounds(array)
+        return "runs", [array[bounds[:-1]], _narrowed(np.diff(bounds))]
+    return "plain", [array]
 
 
 def _narrowed(array: np.ndarray) -> np.ndarray:
@@ -43,15 +61,22 @@ def _narrowed(array: np.ndarray) -> np.ndarray:
     return array.astype(np.min_scalar_type(array.max(initial=0)), copy=False) if can_shrink else array
 
 
-def unpack(body: bytes) -> tuple[np.ndarray, ...]:
+def unpack(body: bytes) -> Arrays:
     data = zstandard.ZstdDecompressor().decompressobj().decompress(body)
     arrays, start = [], data.index(b"\n") + 1
-    for dtype, stored, count in json.loads(data[:start]):
-        shape = (np.dtype(stored).itemsize, count)
-        planes = np.frombuffer(data, np.uint8, math.prod(shape), start).reshape(shape)
-        arrays.append(np.stack(planes, axis=1).reshape(-1).view(stored).astype(dtype, copy=False))
-        start += planes.size
-    return tuple(arrays)
+    for dtype, form, shapes in json.loads(data[:start]):
+        parts = []
+        for stored, count in shapes:
+            width = np.dtype(stored).itemsize
+            planes = np.frombuffer(data, np.uint8, width * count, start).reshape(width, count)
+            parts.append(np.stack(planes, axis=1).reshape(-1).view(stored))
+            start += planes.size
+        array = parts[0].astype(dtype, copy=False)
+        if form == "split":
+            array = array - 1
+            array[parts[0] == 0] = parts[1]
+        arrays.append(np.repeat(array, parts[1]) if form == "runs" else array)
+    return arrays
 
 
 def as_columns(parcels: Iterable[Parcel]) -> Columns:
@@ -75,4 +100,56 @@ def deliver(
     def work(address: int, batches: Batches) -> Iterator[Columns]:
         return (as_columns([parcel]) for parcel in handle(address, opened(batches)))
 
-    return map_groups(parcels, "address", work, PARCEL_SCHEMA, ["kind", "tag"], min(addresses, MAX_TASKS))
+    return map_groups(parcels, "address", work, PARCEL_SCHEMA, ["kind", "tag"], addresses)
+
+
+def gathered(portions: Iterable[Arrays]) -> Iterator[Arrays]:
+    """String small portions of items together into ones that are worth sending."""
+    waiting, items = [], 0
+    for portion in portions:
+        waiting.append(portion)
+        if (items := items + len(portion[0])) >= ITEMS_PER_SENDING:
+            yield list(map(np.concatenate, zip(*waiting)))
+            waiting, items = [], 0
+    if waiting:
+        yield list(map(np.concatenate, zip(*waiting)))
+
+
+@dataclass(frozen=True)
+class Route:
+    """Carries items, one value of each array, to so many ``addresses``.
+
+    Up to :data:`FAN_OUT` addresses take one shuffle. Each further factor of that takes one more,
+    through relays that sort the items of a range of addresses into narrower ranges.
+    """
+
+    kind: int
+    addresses: int
+
+    def send(self, to: np.ndarray, arrays: Arrays) -> Iterator[Parcel]:
+        """From within a task, start items on their way ``to`` their addresses."""
+        return self._sort_out(self._widths()[0], to, arrays)
+
+    def relayed(self, sent: DataFrame) -> DataFrame:
+        """Take sent parcels through any relays, so that they are ready to :func:`deliver`."""
+        widest, *narrower = self._widths()
+        for width in narrower:
+            sent = deliver(sent, self.addresses + widest, partial(self._relay, width))
+        return sent
+
+    def _widths(self) -> list[int]:
+        widths = [1]
+        while widths[0] * FAN_OUT < self.addresses:
+            widths.insert(0, widths[0] * FAN_OUT)
+        return widths
+
+    def _relay(self, width: int, _: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+        for to, *arrays in gathered(parcel.arrays for parcel in parcels):
+            yield from self._sort_out(width, to, arrays)
+
+    def _sort_out(self, width: int, to: np.ndarray, arrays: Arrays) -> Iterator[Parcel]:
+        """A range has a relay per address. The sender's partition picks one, so a retried task picks the same."""
+        relay = TaskContext.get().partitionId() % width
+        carried = arrays if width == 1 else [to, *arrays]
+        for number, chosen in positions_by_label(to // width).items():
+            yield Parcel(number * width + relay, self.kind, 0, [array[chosen] for array in carried])

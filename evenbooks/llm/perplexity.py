@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenbooks.llm.arrays import places_in, positions_by_label, run_bounds
-from evenbooks.llm.bigram_grid import BOUNDARY, TEXT_BYTES_PER_BLOCK, TEXT_BYTES_PER_TILE, BigramGrid, BlockBigrams
-from evenbooks.llm.parcels import MAX_TASKS, PARCEL_SCHEMA, Parcel, as_columns, deliver, opened
+from evenbooks.llm.arrays import places_in, run_bounds
+from evenbooks.llm.bigram_grid import BOUNDARY, TEXT_BYTES_PER_BLOCK, TEXT_BYTES_PER_TILE, BigramGrid
+from evenbooks.llm.parcels import PARCEL_SCHEMA, Arrays, Parcel, Route, as_columns, deliver, gathered, opened
 from evenbooks.llm.pitman_yor import Kind, PitmanYorModel, Prior
 from evenbooks.llm.tasks import ROW_BYTES, Batches, Columns, id_and_text, map_groups, map_texts
 from evenbooks.session import local_frame
@@ -24,9 +24,6 @@ from evenbooks.sources.scratch import materialize
 
 # Logarithms are added as whole multiples of this, so that the order of adding changes nothing.
 LOG_UNIT = 2.0**-30
-# Partial sums are sent on when a tile has this many.
-SUMS_PER_SENDING = 1 << 19
-TILES_PER_ADDING_TASK = 2
 
 _SUMS = ("ends", "n_tokens", "n_known", "base_cost", "cost")
 
@@ -44,17 +41,19 @@ def score_texts(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
     docs = id_and_text(docs).selectExpr("*", "coalesce(doc_id, 0) AS id", "hash(doc_id, text) AS variant")
     rows = materialize(docs.selectExpr("doc_id", "id", "variant", f"octet_length(text) + {ROW_BYTES} AS bytes"))
     portions = math.ceil((rows.agg(F.sum("bytes")).first()[0] or 1) / TEXT_BYTES_PER_TILE)
-    adders = min(max(portions // TILES_PER_ADDING_TASK, spark.sparkContext.defaultParallelism), MAX_TASKS)
+    to_adders = Route(Kind.TEXT, max(portions, spark.sparkContext.defaultParallelism))
     # All tiles are copied if there is more to score than the grid was made for, and crowded ones more often.
     usual_copies = max(portions // grid.tiles, 1)
     copies = np.full(grid.tiles, usual_copies, np.int32)
     copies[list(model.tile_copies)] *= np.array(list(model.tile_copies.values()), np.int32)
+    to_tiles = Route(Kind.TEXT, grid.tiles * int(copies.max()))
 
-    asked = map_texts(docs.drop("doc_id"), partial(_ask_tiles, grid, copies), PARCEL_SCHEMA, TEXT_BYTES_PER_BLOCK)
-    scorer = _Scorer(grid, model.prior, model.tokens, model.distinct_tokens, model.parent_totals, adders)
+    ask = partial(_ask_tiles, grid, copies, to_tiles)
+    asked = to_tiles.relayed(map_texts(docs.drop("doc_id"), ask, PARCEL_SCHEMA, TEXT_BYTES_PER_BLOCK))
+    scorer = _Scorer(grid, model.prior, model.tokens, model.distinct_tokens, model.parent_totals, to_adders)
     partial_sums = deliver(_model_parcels(model, usual_copies).union(asked), int(copies.sum()), scorer.score_tile)
     schema = "id bigint, variant int, " + ", ".join(f"{name} bigint" for name in _SUMS)
-    sums = map_groups(partial_sums, "address", _add_up, schema, tasks=adders)
+    sums = map_groups(to_adders.relayed(partial_sums), "address", _add_up, schema, tasks=to_adders.addresses)
     scored = rows.join(sums, ["id", "variant"]).selectExpr(
         "doc_id",
         "n_tokens DIV ends AS n_tokens",
@@ -85,18 +84,11 @@ def _model_parcels(model: PitmanYorModel, usual_copies: int) -> DataFrame:
     )
 
 
-def _ask_tiles(grid: BigramGrid, copies: np.ndarray, block: pa.RecordBatch) -> Columns:
-    ids, variants = block["id"].to_numpy(), block["variant"].to_numpy()
-    bigrams = BlockBigrams(grid, block["text"], per_text=True)
-    copy = (variants[bigrams.text_numbers] % copies[bigrams.tiles]).astype(np.int64)
-
-    def parcels() -> Iterator[Parcel]:
-        for address, texts, arrays in bigrams.by_address(bigrams.tiles + copy * grid.tiles):
-            bounds = run_bounds(texts)
-            listed = texts[bounds[:-1]]
-            yield Parcel(address, Kind.TEXT, 0, (ids[listed], variants[listed], np.diff(bounds), *arrays))
-
-    return as_columns(parcels())
+def _ask_tiles(grid: BigramGrid, copies: np.ndarray, route: Route, block: pa.RecordBatch) -> Columns:
+    found = grid.count(block["text"], per_text=True)
+    ids, variants = (block[name].to_numpy()[found.texts] for name in ("id", "variant"))
+    addresses = found.tiles + (variants % copies[found.tiles]).astype(np.int64) * grid.tiles
+    return as_columns(route.send(addresses, (ids, variants, found.contexts, found.words, found.counts)))
 
 
 def _add_up(_: int, batches: Batches) -> Iterator[Columns]:
@@ -115,36 +107,25 @@ class _Scorer:
     tokens: int
     distinct_tokens: int
     parent_totals: np.ndarray
-    adders: int
+    to_adders: Route
 
     def score_tile(self, address: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
-        tile, sums, waiting = _TileModel(self, address % self.grid.tiles), [], 0
+        for sums in gathered(self._partial_sums(_TileModel(self, address % self.grid.tiles), parcels)):
+            yield from self.to_adders.send(sums[1] % self.to_adders.addresses, sums)
+
+    def _partial_sums(self, tile: "_TileModel", parcels: Iterator[Parcel]) -> Iterator[Arrays]:
+        """Each text's id and variant, and its :data:`_SUMS` over the bigrams of this tile."""
         for _, kind, tag, arrays in parcels:
             if kind != Kind.TEXT:
                 tile.take_in(kind, tag, arrays)
                 continue
-            sums.append(self._sum_by_text(tile, *arrays))
-            if (waiting := waiting + len(arrays[0])) >= SUMS_PER_SENDING:
-                yield from self._to_adders(sums)
-                sums, waiting = [], 0
-        if sums:
-            yield from self._to_adders(sums)
-
-    def _sum_by_text(
-        self, tile: "_TileModel", ids: np.ndarray, variants: np.ndarray, sizes: np.ndarray, *bigrams: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        contexts, words, counts = self.grid.decode(*bigrams[:2]), self.grid.decode(*bigrams[2:4]), bigrams[4]
-        seen, probability = tile.predict(contexts, words)
-        base = (seen + 1) / (self.tokens + self.distinct_tokens + 1)
-        costs = (np.rint(np.log10(chance) / -LOG_UNIT).astype(np.int64) for chance in (base, probability))
-        starts = np.cumsum(sizes) - sizes
-        per_token = (words == BOUNDARY, 1, seen > 0, *costs)
-        return ids, variants, *(np.add.reduceat(counts * amount, starts) for amount in per_token)
-
-    def _to_adders(self, sums: list[tuple[np.ndarray, ...]]) -> Iterator[Parcel]:
-        columns = [np.concatenate(column) for column in zip(*sums)]
-        for adder, chosen in positions_by_label(columns[1] % self.adders).items():
-            yield Parcel(adder, Kind.TEXT, 0, tuple(column[chosen] for column in columns))
+            ids, variants, contexts, words, counts = arrays
+            seen, probability = tile.predict(self.grid.decode(contexts), words := self.grid.decode(words))
+            base = (seen + 1) / (self.tokens + self.distinct_tokens + 1)
+            costs = (np.rint(np.log10(chance) / -LOG_UNIT).astype(np.int64) for chance in (base, probability))
+            starts = np.union1d(run_bounds(ids), run_bounds(variants))[:-1]
+            per_token = (words == BOUNDARY, 1, seen > 0, *costs)
+            yield ids[starts], variants[starts], *(np.add.reduceat(counts * each, starts) for each in per_token)
 
 
 class _TileModel:

@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenbooks.llm.arrays import factorize, run_bounds
-from evenbooks.llm.bigram_grid import TEXT_BYTES_PER_BLOCK, BigramGrid, BlockBigrams
-from evenbooks.llm.parcels import PARCEL_SCHEMA, Parcel, as_columns, deliver, unpack
+from evenbooks.llm.bigram_grid import TEXT_BYTES_PER_BLOCK, BigramGrid
+from evenbooks.llm.parcels import PARCEL_SCHEMA, Parcel, Route, as_columns, deliver, unpack
 from evenbooks.llm.seating import draw_readiness, draw_tables
 from evenbooks.llm.tasks import Columns, id_and_text, map_texts
 from evenbooks.sources.scratch import materialize, release, short_lived_shuffles
@@ -88,13 +88,14 @@ def fit_pitman_yor(
     docs = id_and_text(docs)
     with short_lived_shuffles(docs.sparkSession):
         grid = BigramGrid.for_corpus(docs)
+        route = Route(Kind.TEXT, grid.tiles)
 
         def count_block(block: pa.RecordBatch) -> Columns:
-            bigrams = BlockBigrams(grid, block["text"], per_text=False)
-            return as_columns(Parcel(to, Kind.TEXT, 0, arrays) for to, _, arrays in bigrams.by_address(bigrams.tiles))
+            found = grid.count(block["text"], per_text=False)
+            return as_columns(route.send(found.tiles, (found.contexts, found.words, found.counts)))
 
         blocks = map_texts(docs.select("text"), count_block, PARCEL_SCHEMA, TEXT_BYTES_PER_BLOCK)
-        counted = materialize(deliver(blocks, grid.tiles, partial(_count_tile, grid)))
+        counted = materialize(deliver(route.relayed(blocks), grid.tiles, partial(_count_tile, grid)))
         words = materialize(deliver(of_kind(counted, Kind.WORDS), grid.stripes, _count_stripe))
         tile_copies = {row.address: row.tag for row in of_kind(counted, Kind.TOTALS).collect()}
         tokens, distinct_tokens = _add_totals(words)
@@ -143,8 +144,8 @@ def _merge_blocks(grid: BigramGrid, parcels: Iterator[Parcel]) -> tuple[np.ndarr
     def next_array() -> np.ndarray:
         return np.concatenate(parts.pop(0))
 
-    contexts, cells = factorize(grid.decode(next_array(), next_array()))
-    words, columns = factorize(grid.decode(next_array(), next_array()))
+    contexts, cells = factorize(grid.decode(next_array()))
+    words, columns = factorize(grid.decode(next_array()))
     cells *= len(words)
     cells += columns
     del columns

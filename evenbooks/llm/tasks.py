@@ -26,6 +26,8 @@ BLOCK_BYTES = 1 << 20
 ROW_BYTES = 256
 # A smaller table in a few files would leave most cores idle, and costs little to deal out.
 SMALL_INPUT_BYTES = 64 << 20
+# Beyond so many groups, a task works through several in turn.
+MAX_TASKS = 100_000
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -111,7 +113,7 @@ def map_groups(
 
     Keys are dealt to the tasks in turn, so keys that count from zero load them evenly.
     """
-    tasks = tasks or task_count(rows.sparkSession)
+    tasks = min(tasks or task_count(rows.sparkSession), MAX_TASKS)
 
     def by_key(batches: Batches) -> Iterator[Columns]:
         parts = (batch[a:b] for batch in batches for a, b in pairwise(run_bounds(batch[key].to_numpy()).tolist()))

@@ -18,7 +18,6 @@ from evenbooks.sources.scratch import materialize
 
 VALUES_PER_BLOCK = 1 << 20
 MAX_QUERIES_PER_BLOCK = 8_192
-MAX_TASKS = 100_000
 
 
 class BlockIndex(Protocol):
@@ -82,7 +81,7 @@ def search_in_blocks(
     asking = queries.select("*", F.lit(True), every(row_blocks), own(query_blocks)).toDF(*names)
     tiles = indexed.unionByName(asking).selectExpr(f"row_block * {query_blocks} + query_block AS tile", *names[:3])
     schema = f"query_id bigint, vec_id bigint, score {score_type}"
-    hits = map_groups(tiles, "tile", search_tile, schema, order=["id"], tasks=min(row_blocks * query_blocks, MAX_TASKS))
+    hits = map_groups(tiles, "tile", search_tile, schema, order=["id"], tasks=row_blocks * query_blocks)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

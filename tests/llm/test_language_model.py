@@ -49,7 +49,9 @@ def test_the_approximation_for_many_customers_agrees_with_the_table(pull):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_pitman_yor(documents(spark, [(1, text) for text in TRAINING]), PRIOR, burn_in=1, samples=1)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("evenbooks.llm.parcels.FAN_OUT", 3)
+        return fit_pitman_yor(documents(spark, [(1, text) for text in TRAINING]), PRIOR, burn_in=1, samples=1)
 
 
 def possible_scores(texts):
@@ -79,13 +81,14 @@ def test_scores_are_those_of_one_valid_seating(spark, model):
     assert any(np.allclose(found, scores, rtol=0, atol=1e-8) for scores in possible_scores(texts))
 
 
-def test_odd_rows_score_alike_however_often_tiles_are_copied(spark, model):
+def test_odd_rows_score_alike_however_often_tiles_are_copied_and_parcels_relayed(spark, model, monkeypatch):
     given_rows = [(None, text) for text in ODD_TEXTS] + [(1, "a b")] * 3 + [(1, "b a"), (2, "a b " * 300_000)]
     found = rows(score_texts(documents(spark, given_rows), model))
     assert Counter(row[:2] for row in found) == Counter((doc_id, len(tokens(text))) for doc_id, text in given_rows)
     assert all(-math.inf < row.score < 0 and row.perplexity > 1 for row in found)
     reversed_words, *usual = sorted(row.score for row in found if row.doc_id == 1)
     assert reversed_words < usual[0] == usual[2]
+    monkeypatch.setattr("evenbooks.llm.parcels.FAN_OUT", 3)
     copied = replace(model, tile_copies=dict.fromkeys(range(0, 9, 2), 3))
     assert_same_rows(score_texts(documents(spark, given_rows), copied), found)
 
