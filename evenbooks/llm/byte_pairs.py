@@ -17,8 +17,9 @@ from evenbooks.llm.tasks import Batches, Columns, PerWorker, id_and_text, map_ba
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARACTERS = 16_384
 
-# A match always ends here, and the pattern never looks back, so both sides split as they do together.
-_SAFE_CUT = regex.compile(r"(?<=\S)\s|(?<=[^\s\p{P}\p{S}\p{M}\p{C}])(?<=[\x00-龥])[,.;:!?，。、]")
+# A match always ends before white space, and between a letter and punctuation; and the pattern never looks back.
+# Letters beyond U+9FA5 do not count, because two Unicode versions may disagree about them.
+_SAFE_CUT = regex.compile(r"(?<=\S)\s|(?<=[\p{L}\p{N}])(?<=[\x00-\u9fa5])[,.;:!?，。、]")
 # The library's pattern matcher runs out of stack on about a million white space characters in a row.
 _LONG_BLANK = regex.compile(r"(?<!\s)\s{4096,}(?!\S)")
 

@@ -127,7 +127,7 @@ def _character_kinds() -> np.ndarray:
     for character in map(chr, range(0x3001)):
         *earlier, last = character.encode()
         ending = (earlier[-1] if earlier else slice(None), last)
-        if character.isspace() or character == "᠎":
+        if character.isspace() or character == "\u180e":
             kinds[ending] = 0
         elif len(earlier) < 2 and (character.isalpha() or character in string.digits):
             kinds[ending] = _LETTER

@@ -16,11 +16,13 @@ ODD_TEXTS = [
     " \t\n\v\f\r ",
     "word",
     "12 345 !?",
-    "It's  DON'T\r\n\r\n  we'll    go　,  ",
-    "ÀÉ Straße İ 😀👍🏽 漢字。かな、 á, \x00 \x1c x",
+    "It's  DON'T\r\n\r\n  we'll\u00a0 \u2003 go\u3000,  ",
+    "ÀÉ Straße İ 😀👍🏽 漢字。かな、 a\u0301, \x00 \x1c x",
     "before <|endoftext|> after",
     "x" * 5_000,
 ]
+# Characters at which the split pattern's matches begin and end.
+TRICKY = "astl'1.,! \t\n\r\x1c\x85\xa0\u180e\u2003\u3000é×²д漢\u0301😀"
 # Names that the operators use for their own columns.
 CLASHING = ("score", "id", "length", "piece", "offset", "node", "kept", "count", "row", "rank", "vector", "_row")
 

@@ -12,7 +12,7 @@ from evenbooks.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, RankCodec
 from evenbooks.llm.queries import RANK_FILE, byte_pair_round_trip
 from evenbooks.llm.tokenizing import vocabulary_file
 from evenbooks.session import local_frame
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, TRICKY, documents, prose
 from tests.support.compare import assert_same_rows, rows
 
 
@@ -29,7 +29,7 @@ def codec():
 
 
 @settings(max_examples=500, deadline=None)
-@given(text=st.text("astl'1.,! \t\n\x1c\x85\xa0　é²漢。́😀", max_size=40) | st.text(), size=st.integers(1, 8))
+@given(text=st.text(TRICKY, max_size=40) | st.text(), size=st.integers(1, 8))
 def test_cutting_at_safe_places_changes_no_id(codec, whole_ids, text, size):
     assert codec.encode(pa.array([text]), size).to_pylist() == [whole_ids(text)]
 

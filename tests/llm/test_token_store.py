@@ -14,11 +14,9 @@ from evenbooks.llm.queries import TOKENIZER_FILE, stored_token_ids
 from evenbooks.llm.token_store import TokenStore, write_token_store
 from evenbooks.llm.tokenizing import DocumentTokenizer, WordwiseEncoder, vocabulary_file
 from evenbooks.session import local_frame
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, TRICKY, documents, prose
 from tests.support.compare import rows
 
-TRICKY = "astl'1.,! \t\n\r\x1c\x85\xa0᠎ 　é×²д漢́😀"
-
 
 @pytest.fixture(scope="module")
 def encoder():

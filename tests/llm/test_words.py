@@ -46,4 +46,4 @@ def test_a_sample_is_bounded_even_and_the_same_in_any_partitioning(spark):
 
 
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
-    assert rows(id_and_text(spark.sql("SELECT 1 AS doc_id, CAST(X'61C2' AS string) AS text"))) == [(1, "a�")]
+    assert rows(id_and_text(spark.sql("SELECT 1 AS doc_id, CAST(X'61C2' AS string) AS text"))) == [(1, "a\ufffd")]
