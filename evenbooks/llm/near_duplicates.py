@@ -6,7 +6,8 @@ Only the groups are wanted, so no table of all similar pairs is ever made:
 2. Nodes that agree in a band of registers share a bucket. Each is compared with its bucket's
    leader, which joins most of a large group in linear time.
 3. Where a bucket still holds several groups, members of different groups are compared. This
-   takes care of all that step 2 left, so no bucket is capped.
+   takes care of all that step 2 left, so no bucket is capped. A bucket that a common passage
+   has crowded is first rid of the members whose own shingles prove that they have no link in it.
 
 Comparisons happen in *tiles* of bounded size, and a tile emits only links that join two of its groups.
 """
@@ -14,23 +15,27 @@ Comparisons happen in *tiles* of bounded size, and a tile emits only links that
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenbooks.llm.arrays import as_binary, bounds_of, factorize, from_binary, ranges
+from evenbooks.llm.arrays import as_binary, bounds_of, factorize, from_binary, owners, ranges
 from evenbooks.llm.set_sketch import REGISTER_TYPE, JointEstimate, sketch_sets
-from evenbooks.llm.tasks import Batches, Columns, id_and_text, map_groups, map_texts, whole, whole_text
+from evenbooks.llm.tasks import Batches, Columns, id_and_text, lean_actions, map_groups, map_texts, whole, whole_text
 from evenbooks.llm.words import Words, spaced_words
 from evenbooks.operators.components import connected_components
 from evenbooks.operators.skew import join_nulls_equal, lookup
-from evenbooks.sources.scratch import broadcast_if_small, materialize, materialize_alone, short_lived_shuffles
+from evenbooks.sources.scratch import broadcast_if_small, materialize, materialize_alone
 
 # A tile holds two blocks of about this weight. A node weighs its shingles plus NODE_WEIGHT.
 BLOCK_WEIGHT = 1_000_000
 NODE_WEIGHT = 400
+# With more blocks outside its main group, counting a bucket's shingles is cheaper than comparing its sketches.
+CROWDED_BLOCKS = 4
+TILE_ROWS_PER_TASK = 20_000
 # Within a tile, every LEFT member is compared with every RIGHT one. A member may be both.
 LEFT, RIGHT = 1, 2
 
@@ -73,7 +78,7 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     has no word is linked with nothing. Rows that share an id are judged each by its own text. A
     null id counts as larger than any other.
     """
-    with short_lived_shuffles(docs.sparkSession):
+    with lean_actions(docs.sparkSession):
         return materialize_alone(docs.sparkSession, lambda: _label_documents(docs, likeness))
 
 
@@ -109,7 +114,10 @@ def _label_documents(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     first_links = _confirmed_links(_leader_tiles(members), suspects, texts, likeness)
     first_groups = connected_components(first_links)
-    more_links = _confirmed_links(_remaining_tiles(members, first_groups), suspects, texts, likeness)
+    followers = members.where("node <> leader").join(first_groups, "node", "left")
+    followers = _in_mixed_buckets(followers.withColumn("component", F.coalesce("component", "node")))
+    followers = _without_loners(followers, texts, likeness)
+    more_links = _confirmed_links(_remaining_tiles(followers), suspects, texts, likeness)
     groups = connected_components(first_groups.toDF("node", "other").unionByName(more_links))
 
     grouped = nodes.join(groups, "node", "left").where("component IS NOT NULL OR copies > 1")
@@ -171,10 +179,9 @@ def _leader_tiles(members: DataFrame) -> DataFrame:
     return both.selectExpr("tile", "0 AS band", "side", "node", "node AS component")
 
 
-def _remaining_tiles(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Tiles in which any two followers of one bucket meet, unless both are in the bucket's largest group."""
-    followers = members.where("node <> leader").join(groups, "node", "left")
-    followers = materialize(followers.withColumn("component", F.coalesce("component", "node")))
+def _in_mixed_buckets(followers: DataFrame) -> DataFrame:
+    """The followers of buckets that hold several groups, with the ``main`` group and the blocks for it and the rest."""
+    followers = materialize(followers.select("bucket", "band", "node", "component", "weight"))
     mixed = (
         followers.groupBy("bucket", "component")
         .agg(F.sum("weight").alias("weight"))
@@ -188,12 +195,39 @@ def _remaining_tiles(members: DataFrame, groups: DataFrame) -> DataFrame:
             _blocks(F.col("total") - F.col("largest.weight")).alias("rest_blocks"),
         )
     )
+    return materialize(lookup(followers, mixed, ["bucket"], "inner"))
+
+
+def _without_loners(followers: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Take out of crowded buckets each node with too many shingles that no other node of such a bucket has.
+
+    This is exact and takes linear time. What stays shares most of its text with others.
+    """
+    is_crowded = F.col("rest_blocks") > CROWDED_BLOCKS
+    if followers.where(is_crowded).isEmpty():
+        return followers
+    crowd = materialize(followers.where(is_crowded).selectExpr("node", f"weight - {NODE_WEIGHT} AS size").distinct())
+
+    def holders(block: pa.RecordBatch) -> Columns:
+        shingles, bounds = shingle_sets(block["text"], likeness.words)
+        distinct, first, counts = np.unique(shingles, return_index=True, return_counts=True)
+        return [distinct.view(np.int64), block["node"].take(owners(bounds)[first]), counts]
+
+    held = map_texts(texts.join(crowd, "node", "left_semi"), holders, "shingle bigint, node bigint, holders bigint")
+    private = held.groupBy("shingle").agg(F.min("node").alias("node"), F.sum("holders").alias("holders"))
+    counted = private.where("holders = 1").groupBy("node").count().join(crowd, "node")
+    loners = counted.where(f"100 * (size - count) < {likeness.percent} * size")
+    hopeful = followers.where(is_crowded).join(loners, "node", "left_anti")
+    return _in_mixed_buckets(followers.where(~is_crowded).unionByName(hopeful))
+
+
+def _remaining_tiles(followers: DataFrame) -> DataFrame:
+    """Tiles in which any two followers of one bucket meet, unless both are in the bucket's main group."""
     is_main, rest_blocks = F.col("component") == F.col("main"), F.col("rest_blocks")
     block = F.when(is_main, rest_blocks + _block_of_node("main_blocks")).otherwise(_block_of_node(rest_blocks))
     partners = F.when(is_main, rest_blocks).otherwise(rest_blocks + F.col("main_blocks"))
     return (
-        lookup(followers, mixed, ["bucket"], "inner")
-        .withColumn("block", block)
+        followers.withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .selectExpr(
             "xxhash64(bucket, least(block, partner), greatest(block, partner)) AS tile",
@@ -207,7 +241,9 @@ def _remaining_tiles(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _confirmed_links(tiles: DataFrame, sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Sift each tile by its sketches, and send texts only to the members that then still have a partner."""
-    sketched = lookup(materialize(tiles), sketches.select("node", "n_shingles", "registers"), ["node"])
+    tiles, cores = materialize(tiles), tiles.sparkSession.sparkContext.defaultParallelism
+    by_tile = partial(map_groups, key="tile", tasks=max(2 * cores, tiles.count() // TILE_ROWS_PER_TASK))
+    sketched = lookup(tiles, sketches.select("node", "n_shingles", "registers"), ["node"])
 
     def sift(_: int, batches: Batches) -> Iterator[Columns]:
         tile = _Tile(whole(batches), likeness)
@@ -217,8 +253,8 @@ def _confirmed_links(tiles: DataFrame, sketches: DataFrame, texts: DataFrame, li
     def confirm(_: int, batches: Batches) -> Iterator[Columns]:
         return _Tile(whole(batches), likeness).links()
 
-    hopeful = materialize(map_groups(sketched, "tile", sift, sketched.schema.toDDL()))
-    return materialize(map_groups(lookup(hopeful, texts, ["node"]), "tile", confirm, "node bigint, other bigint"))
+    hopeful = materialize(by_tile(sketched, work=sift, schema=sketched.schema.toDDL()))
+    return materialize(by_tile(lookup(hopeful, texts, ["node"]), work=confirm, schema="node bigint, other bigint"))
 
 
 class _Tile:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenbooks.llm.arrays import as_binary, bounds_of, owners
-from evenbooks.llm.tasks import Columns, id_and_text, map_texts
+from evenbooks.llm.tasks import Columns, id_and_text, lean_actions, map_texts
 from evenbooks.llm.tokenizing import DocumentTokenizer
 from evenbooks.operators.ordered import cut_into_slices, look_back_across_slices
 from evenbooks.session import local_frame
@@ -117,7 +117,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     and repeated rows are each placed.
     """
     needed = ("doc_id", "piece", "length", F.monotonically_increasing_id().alias("_row"))
-    stored = materialize(pieces.drop("sequence_id", "offset").select(*needed, F.struct("*").alias("given")))
+    with lean_actions(pieces.sparkSession):
+        stored = materialize(pieces.drop("sequence_id", "offset").select(*needed, F.struct("*").alias("given")))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(fitting).count().collect())
     if None in histogram:

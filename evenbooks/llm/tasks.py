@@ -1,6 +1,7 @@
 """Handing Spark partitions to Python in portions of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import groupby, pairwise
 from typing import Generic, TypeVar
 
@@ -14,7 +15,7 @@ from pyspark.sql.types import DataType, StructType
 
 from evenbooks.llm.arrays import bounds_of, run_bounds
 from evenbooks.operators.per_group import ship_with_tasks
-from evenbooks.session import task_count
+from evenbooks.session import SHORT_LIVED_SHUFFLES, configured, task_count
 
 T = TypeVar("T")
 Batches = Iterator[pa.RecordBatch]
@@ -30,6 +31,11 @@ SMALL_INPUT_BYTES = 64 << 20
 MAX_TASKS = 100_000
 
 
+def lean_actions(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, Arrow batches are small, since the JVM and Python both hold each, and shuffles short-lived."""
+    return configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", **SHORT_LIVED_SHUFFLES})
+
+
 def whole_text(column: Column | str = "text") -> Column:
     """A text as the operators see it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
     column = F.col(column) if isinstance(column, str) else column

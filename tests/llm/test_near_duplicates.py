@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from evenbooks.llm import near_duplicates
 from evenbooks.llm.arrays import mix
 from evenbooks.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from evenbooks.llm.queries import near_duplicate_groups
@@ -42,7 +43,7 @@ def shingles(text):
 
 
 def test_groups_equal_comparing_all_pairs_even_when_buckets_span_many_tiles(spark, monkeypatch):
-    monkeypatch.setattr("evenbooks.llm.near_duplicates.BLOCK_WEIGHT", 8_000)
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 8_000)
     dice, base, road, long = random.Random(0), prose(1, 104).split(), prose(2, 400).split(), prose(3, 30_000)
     edited = [[f"w{dice.randrange(3)}" if dice.random() < 0.025 else word for word in base] for _ in range(250)]
     chain = [road[start : start + 49] for start in [*range(0, 150, 5), *range(151, 300, 5)]]
@@ -56,6 +57,16 @@ def test_groups_equal_comparing_all_pairs_even_when_buckets_span_many_tiles(spar
     assert_same_rows(find_near_duplicates(documents(spark, enumerate(texts))).drop("text_sha256"), expected)
 
 
+def test_a_passage_that_all_documents_share_neither_links_them_nor_has_them_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 5_000)
+    tiles, compared = near_duplicates._remaining_tiles, []
+    monkeypatch.setattr(near_duplicates, "_remaining_tiles", lambda rest: compared.append(rest.count()) or tiles(rest))
+    texts = [f"{prose(0, 150)} {prose(n, 50)}" for n in range(1, 1_001)]
+    found = find_near_duplicates(documents(spark, enumerate([*texts, f"{texts[7]} more"])))
+    assert rows(found.where("NOT kept").select("doc_id", "component_id")) == [(1_000, 7)]
+    assert compared[0] < 200
+
+
 def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
     text, other = prose(0, 100), prose(1, 100)
     kept = [(1, text), (2, other), (3, None), (4, None), (None, "alone")]
