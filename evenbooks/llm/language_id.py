@@ -146,7 +146,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, wanted: Sequence[str] | None = None, min_score: float = 0.3
+    docs: DataFrame, model: LanguageModel, wanted: Sequence[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
     """The rows that are in a ``wanted`` language (by default any learned one) with a score of ``min_score`` or more."""
     found = model.predict()
