@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from evenbooks.plans.normalize import with_event_time
 from evenbooks.plans.routing import flow_records, routes_by_ledger
 from evenbooks.plans.screening import ScreenedTraces
 from evenbooks.schema import BREAK, COUNTERPART, DATE, DETAIL_SCHEMA, FLOW, MATCH_KEY, MATCHED, PRIMARY, ROW_KEY, SIDES
-from evenbooks.session import task_count
+from evenbooks.session import concurrently, task_count
 from evenbooks.sources.ledgers import EBRA, Ledger
 from evenbooks.sources.tables import TableFolder, Tables, union_all
 
@@ -166,8 +166,11 @@ class Reconciliation:
             timed = with_event_time(classified) if "event_time" in fields else classified
             return timed.withColumns(extend).select(*dict.fromkeys((*ROW_KEY, "outcome", *fields, *extend)))
 
-        records = self.records(sides).withColumn(TASK, F.lit(0))
-        hot = self.census.hot_keys if clustered else hot_keys(records, MATCH_KEY)
+        if clustered:
+            records, hot = self.records(sides), self.census.hot_keys
+        else:
+            records, hot = concurrently(self.spark, [partial(self.records, sides), partial(self._hot_keys, sides)])
+        records = records.withColumn(TASK, F.lit(0))
         usual, crowded = (records, None) if hot is None else split_by_keys(records, hot)
         if clustered:
             usual = place_by_date(usual, DATE, ("id", "amount"), self.census.date_sizes)
@@ -195,3 +198,9 @@ class Reconciliation:
         """The detail table: one row per matched pair and per unmatched record."""
         borrowed = results.borrowed_fields(self.flows, WINDOW_KEY)
         return results.detail_rows(self.rows(*DETAIL_FIELDS, extend=borrowed, clustered=clustered), self.flows)
+
+    def _hot_keys(self, sides: Sequence[str]) -> DataFrame | None:
+        """Test traffic is not screened out of the sample, so that it need not wait for the search for test traces."""
+        routes = routes_by_ledger(self.flows, sides).items()
+        unscreened = union_all(flow_records(self.staged(ledger), own, screens={}) for ledger, own in routes)
+        return hot_keys(unscreened, MATCH_KEY)
