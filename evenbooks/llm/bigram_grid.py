@@ -21,7 +21,7 @@ from evenbooks.llm.words import spaced_words
 # Stands for the end of a text as a word, and for its start as a context.
 BOUNDARY = 0
 TEXT_BYTES_PER_TILE = 24 << 20
-TEXT_BYTES_PER_BLOCK = 4 << 20
+TEXT_BYTES_PER_BLOCK = 5 << 20
 MIN_STRIPES = 3
 # Frequent words travel as short codes, and the others as their hashes. This saves space and changes no result.
 MAX_CODED_WORDS = 1 << 18

@@ -18,7 +18,7 @@ from evenbooks.llm.arrays import places_in, run_bounds
 from evenbooks.llm.bigram_grid import BOUNDARY, TEXT_BYTES_PER_BLOCK, TEXT_BYTES_PER_TILE, BigramGrid
 from evenbooks.llm.parcels import PARCEL_SCHEMA, Arrays, Parcel, Route, as_columns, deliver, gathered, opened
 from evenbooks.llm.pitman_yor import Kind, PitmanYorModel, Prior
-from evenbooks.llm.tasks import ROW_BYTES, Batches, Columns, id_and_text, map_groups, map_texts
+from evenbooks.llm.tasks import ROW_BYTES, Batches, Columns, id_and_text, lean_actions, map_groups, map_texts
 from evenbooks.session import local_frame
 from evenbooks.sources.scratch import materialize
 
@@ -54,6 +54,8 @@ def score_texts(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
     partial_sums = deliver(_model_parcels(model, usual_copies).union(asked), int(copies.sum()), scorer.score_tile)
     schema = "id bigint, variant int, " + ", ".join(f"{name} bigint" for name in _SUMS)
     sums = map_groups(to_adders.relayed(partial_sums), "address", _add_up, schema, tasks=to_adders.addresses)
+    with lean_actions(spark):
+        sums = materialize(sums)
     scored = rows.join(sums, ["id", "variant"]).selectExpr(
         "doc_id",
         "n_tokens DIV ends AS n_tokens",
