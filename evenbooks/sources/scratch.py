@@ -21,7 +21,6 @@ WORKING_TABLE_OPTIONS = {"parquet.dictionary.page.size": 65_536}
 
 # A property of the thread and those it starts, like a job group.
 _SCOPE_PROPERTY = "evenbooks.scratchScope"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _working_tables: WeakKeyDictionary[DataFrame, WorkingFolder] = WeakKeyDictionary()
 _too_large_to_pin: WeakSet[DataFrame] = WeakSet()
@@ -45,17 +44,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark remove each action's shuffle files when it ends, and not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
-
-
 def materialize(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once into a working table, for plans that read them several times or loop."""
     if path:
