@@ -13,14 +13,20 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenbooks.llm.arrays import ranges
 from evenbooks.llm.vector_blocks import best_of, finite_vectors, search_in_blocks
 
 # Half a window's width, in radii.
 WINDOW = 1.6
-FIRST_RADIUS = 0.125
+FIRST_RADIUS = 0.25
 WIDENING = 2.0
 # Opposite unit vectors are this far apart.
 LARGEST_DISTANCE = 2.0
+# Counting an entry that came into a window costs about as much as testing so many ranks.
+RANK_TESTS_PER_ENTRY = 12
+LINES_PER_STEP = 16
+
+_WINDOW_ENDS = np.array([[-WINDOW], [WINDOW]])
 
 
 def collision_threshold(lines: int, miss: float) -> int:
@@ -60,19 +66,19 @@ class CollisionIndex:
         projected = self._directions @ (self._matrix / self._lengths[:, None]).T + self._origins[:, None]
         order = np.argsort(projected, axis=1)
         self._rows, self._positions = order.ravel(), np.take_along_axis(projected, order, axis=1).ravel()
+        self._ranks = np.empty(order.shape, np.min_scalar_type(len(matrix)))
+        np.put_along_axis(self._ranks, order, np.arange(len(matrix)), axis=1)
 
     def search(self, query: np.ndarray, k: int, skip: int) -> tuple[np.ndarray, np.ndarray]:
         query = _rescaled(query)
         centres = self._directions @ (query / _lengths(query)) + self._origins
-        low = high = np.searchsorted(self._positions, centres).tolist()
-        collisions, is_open = np.zeros(len(self._matrix), np.int64), np.arange(len(self._matrix)) != skip
-        rows, scores, radius = np.zeros(0, np.int64), np.zeros(0), FIRST_RADIUS
+        window = np.tile(np.searchsorted(self._positions, centres), (2, 1))
+        collisions = np.zeros(len(self._matrix), np.min_scalar_type(len(centres)))
+        is_open, rows, scores = np.arange(len(self._matrix)) != skip, np.zeros(0, np.int64), np.zeros(0)
+        radius = FIRST_RADIUS
         while True:
-            lower = np.searchsorted(self._positions, centres - WINDOW * radius).tolist()
-            higher = np.searchsorted(self._positions, centres + WINDOW * radius, side="right").tolist()
-            entered = [self._rows[start:end] for start, end in zip(lower + high, low + higher)]
-            np.add.at(collisions, np.concatenate(entered), 1)
-            low, high = lower, higher
+            earlier, window = window, np.searchsorted(self._positions, centres + _WINDOW_ENDS * radius)
+            self._count_collisions(collisions, earlier, window)
             fresh = np.flatnonzero(is_open & ((collisions >= self._threshold) | (radius >= LARGEST_DISTANCE)))
             is_open[fresh] = False
             rows, scores = best_of(np.append(rows, fresh), np.append(scores, self._cosines(fresh, query)), k)
@@ -81,6 +87,20 @@ class CollisionIndex:
                 return rows, scores
             radius = min(radius * WIDENING if radius < 1 else radius + 0.1, reach)
 
+    def _count_collisions(self, collisions: np.ndarray, earlier: np.ndarray, window: np.ndarray) -> None:
+        """Bring the counts up to the widened windows: from the entries that came in, or if they are many from ranks."""
+        starts, ends = np.append(window[0], earlier[1]), np.append(earlier[0], window[1])
+        if (ends - starts).sum() * RANK_TESTS_PER_ENTRY < self._ranks.size:
+            np.add.at(collisions, self._rows[ranges(starts, ends - starts)], collisions.dtype.type(1))
+            return
+        first, end = (window - len(collisions) * np.arange(len(self._ranks))).astype(self._ranks.dtype)[:, :, None]
+        collisions[:] = 0
+        for start in range(0, len(self._ranks), LINES_PER_STEP):
+            lines = slice(start, start + LINES_PER_STEP)
+            # The subtraction is unsigned, so a rank before the window wraps around to beyond it.
+            is_inside = self._ranks[lines] - first[lines] < end[lines] - first[lines]
+            collisions += is_inside.view(np.uint8).sum(axis=0, dtype=np.uint8)
+
     def _cosines(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
         """Summed row by row and not by a matrix product, so that equal vectors tie exactly."""
         self.rows_verified += len(rows)
