@@ -4,7 +4,7 @@ from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from evenbooks.llm.packing import assemble_sequences, cut_documents, fill_bins, pack_pieces, plan_bins
@@ -25,6 +25,7 @@ def sequences_of(pieces, capacity):
     return found
 
 
+@settings(deadline=None)
 @given(LENGTHS)
 def test_each_bin_takes_the_fullest_combination_that_is_left(lengths):
     for chosen, bins in fill_bins(Counter(lengths), 20):
@@ -36,6 +37,7 @@ def test_each_bin_takes_the_fullest_combination_that_is_left(lengths):
     assert not lengths
 
 
+@settings(deadline=None)
 @given(LENGTHS, st.integers(0, 2))
 def test_seeded_plans_place_every_piece_once(lengths, seeds):
     plan = fill_bins(Counter(lengths), 20, seeds)

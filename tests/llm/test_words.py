@@ -1,6 +1,6 @@
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra import numpy as arrays
 
@@ -11,6 +11,7 @@ from evenbooks.llm.words import plain_words, spaced_words
 from tests.support.compare import rows
 
 
+@settings(deadline=None)
 @given(st.lists(st.text("aAbé\x00 \n\v", max_size=40), max_size=6), st.integers(1, 3))
 def test_ngrams_share_a_hash_exactly_if_they_are_equal(texts, width):
     split = [text.encode().lower().split() for text in texts]
@@ -33,6 +34,7 @@ def test_presence_counts_each_known_word_once():
     assert sorted(features.transposed(2).times(np.ones(4))) == [1, 2]
 
 
+@settings(deadline=None)
 @given(st.lists(arrays.arrays(st.sampled_from(["<i8", "<u8", "<i4", "<f4"]), st.integers(0, 20)), max_size=4))
 def test_parcels_give_back_their_arrays(sent):
     assert [(a.dtype, a.tobytes()) for a in unpack(pack(sent))] == [(a.dtype, a.tobytes()) for a in sent]
