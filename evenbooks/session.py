@@ -34,11 +34,6 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if runs_locally(spark) and spark.conf.get(LISTING_THRESHOLD_SETTING, None) is None:
         # On one machine, a job that lists a few hundred folders takes longer than listing them directly.
         spark.conf.set(LISTING_THRESHOLD_SETTING, "2000")
-    if runs_locally(spark):
-        # A checksum file beside every local file makes small writes half again as slow. Parquet has checksums inside.
-        hadoop = spark._jsc.hadoopConfiguration()
-        hadoop.set("parquet.page.verify-checksum.enabled", "true")
-        spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(hadoop).setWriteChecksum(False)
     return spark
 
 
