@@ -6,11 +6,12 @@ A store is a folder of little-endian files:
     Nothing but ids, 16 bits wide if the vocabulary allows and else 32. The shards in order of N
     hold the documents in ascending order of ``doc_id``.
 ``shard-N.keys``
-    The shard's keys in the same order: ``doc_id`` and ``copy``, which numbers rows that share an id.
+    The shard's keys in the same order: ``doc_id`` and ``copy``, which numbers the shard's rows that share an id.
 ``index-N.mph``
     One part of the index: its pilots, then per key a slot of fingerprint, shard, offset and length.
 ``manifest.json``
-    The id type and the size of each shard and index part. It is written last, so a store that has it is whole.
+    The id type, the size of each shard and index part, and how many copies of each shard's first id lie in
+    earlier shards. It is written last, so a store that has it is whole.
 
 Tasks reach the files through ``pyarrow.fs``: a shared mount, HDFS or an object store. A task that
 is retried writes the same bytes again.
@@ -18,26 +19,29 @@ is retried writes the same bytes again.
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from evenbooks.llm.arrays import GOLDEN, as_binary, bounds_of, mix, ranges, run_bounds
 from evenbooks.llm.perfect_hash import PILOT_TYPE, bucket_count, bucket_of, find_pilots, slot_of
 from evenbooks.llm.tasks import Batches, Columns, id_and_text, map_batches, map_groups, text_blocks, whole
 from evenbooks.llm.tokenizing import ID_TYPE, DocumentTokenizer
+from evenbooks.session import local_frame
 from evenbooks.sources.filesystem import FileSystem, create_in_task, open_in_task
-from evenbooks.sources.scratch import materialize, release
+from evenbooks.sources.scratch import broadcast_listed, materialize, release
 
 KEY_TYPE = np.dtype([("doc_id", "<i8"), ("copy", "<i8")])
 SLOT_TYPE = np.dtype([("fingerprint", "<u4"), ("shard", "<u4"), ("offset", "<i8"), ("length", "<u4")])
 TOKENS_PER_READ = 1 << 20
+# Spark samples sort keys into the application to choose ranges, so a key cannot hold a whole text.
+SORT_KEY_CHARACTERS = 32
 
 _ENTRY_SCHEMA = "doc_id bigint, copy bigint, shard bigint, offset bigint, length bigint"
 
@@ -82,6 +86,7 @@ class TokenStore:
     id_type: str
     shard_tokens: list[int]
     index_keys: list[int]
+    earlier_copies: list[int]
 
     @classmethod
     def open(cls, folder: str) -> "TokenStore":
@@ -114,7 +119,8 @@ class TokenStore:
                 if self.shard_tokens[shard]:
                     with open_in_task(_shard_file(self.folder, shard, "keys")) as file:
                         keys = np.frombuffer(file.read(), KEY_TYPE)
-                    yield [keys["doc_id"].copy(), keys["copy"].copy()]
+                    doc_ids = keys["doc_id"].copy()
+                    yield [doc_ids, keys["copy"] + (doc_ids == doc_ids[0]) * self.earlier_copies[shard]]
 
         shards = len(self.shard_tokens)
         return map_batches(spark.range(shards, numPartitions=shards), read_keys, "doc_id bigint, copy bigint")
@@ -162,6 +168,30 @@ def _neighbours(entries: pa.RecordBatch) -> Batches:
     return (entries[start:end] for start, end in zip(bounds, bounds[1:]))
 
 
+def _in_shards(docs: DataFrame, shards: int) -> DataFrame:
+    """One sorted partition per shard. A frequent id spans several; equal rows part by the task that read them."""
+    order = ["doc_id", F.substring("text", 1, SORT_KEY_CHARACTERS), F.xxhash64("text")]
+    dealt = docs.withColumn("reader", F.spark_partition_id()).repartitionByRange(shards, *order, "reader")
+    return dealt.sortWithinPartitions(*order).drop("reader")
+
+
+def _continued_ids(shards: Sequence[Row]) -> dict[int, int]:
+    """For each shard whose ``first_id`` began in an earlier one, how many copies of it came before."""
+    earlier = {}
+    for before, shard in pairwise(shards):
+        if shard.first_id == before.last.doc_id:
+            carried = earlier.get(before.shard, 0) if before.first_id == shard.first_id else 0
+            earlier[shard.shard] = carried + before.last.copy + 1
+    return earlier
+
+
+def _numbered_across_shards(entries: DataFrame, shards: Sequence[Row], earlier: dict[int, int]) -> DataFrame:
+    listed = [(one.shard, one.first_id, earlier[one.shard]) for one in shards if one.shard in earlier]
+    continued = local_frame(entries.sparkSession, listed, "shard bigint, doc_id bigint, earlier bigint")
+    joined = entries.join(broadcast_listed(continued, len(listed)), ["shard", "doc_id"], "left")
+    return joined.withColumn("copy", F.expr("copy + coalesce(earlier, 0)")).select(*entries.columns)
+
+
 def write_token_store(
     docs: DataFrame,
     folder: str,
@@ -172,7 +202,8 @@ def write_token_store(
     """Encode every whole text and write a store into ``folder``, which must be new or empty.
 
     A null or empty text is stored as the end id alone. Rows that share a ``doc_id`` are all stored,
-    as copies 0, 1, … in order of their text. A row without an id has no key and is left out.
+    in as many shards as they need, as copies 0, 1, … in order of how their text begins and then of
+    its hash. A row without an id has no key and is left out.
     """
     spark = docs.sparkSession
     files = FileSystem(spark, folder)
@@ -216,15 +247,19 @@ def write_token_store(
             file.write(pilots.tobytes() + slots.tobytes())
         yield [[part], [len(slots)]]
 
-    in_order = docs.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
-    entries = materialize(map_batches(in_order, write_shard, _ENTRY_SCHEMA))
-    indexed = map_groups(_with_part(entries, parts), "part", write_index_part, "part int, keys bigint", tasks=parts)
-    keys, tokens = dict(indexed.collect()), dict(entries.groupBy("shard").agg(F.sum("length")).collect())
+    entries = materialize(map_batches(_in_shards(docs, shards), write_shard, _ENTRY_SCHEMA))
+    ends = (F.min("doc_id").alias("first_id"), F.max(F.struct("doc_id", "copy")).alias("last"))
+    written = sorted(entries.groupBy("shard").agg(F.sum("length").alias("tokens"), *ends).collect())
+    tokens, earlier = {one.shard: one.tokens for one in written}, _continued_ids(written)
+    keyed = _with_part(_numbered_across_shards(entries, written, earlier), parts)
+    keys = dict(map_groups(keyed, "part", write_index_part, "part int, keys bigint", tasks=parts).collect())
     release(entries)
+    numbers = range(max(tokens, default=0) + 1)
     manifest = {
         "id_type": id_type,
-        "shard_tokens": [tokens.get(shard, 0) for shard in range(max(tokens, default=0) + 1)],
+        "shard_tokens": [tokens.get(shard, 0) for shard in numbers],
         "index_keys": [keys.get(part, 0) for part in range(parts)],
+        "earlier_copies": [earlier.get(shard, 0) for shard in numbers],
     }
     with create_in_task(f"{folder}/manifest.json") as file:
         file.write(json.dumps(manifest).encode())

@@ -78,3 +78,16 @@ def test_the_corpus_comes_back_in_order(spark, data_dirs, small_documents, libra
     starts = accumulate(map(len, ids), initial=0)
     expected = [(doc.doc_id, start, len(own), zlib.crc32(own)) for doc, start, own in zip(small_documents, starts, ids)]
     assert sorted(rows(stored_token_ids(spark, data_dirs["small"]))) == expected
+
+
+def test_an_id_that_most_rows_share_spans_shards_and_keeps_one_numbering(spark, tmp_path, tokenizer, library_ids):
+    given = sorted([(n, f"text {n}") for n in range(100)] + [(50, "same")] * 400 + [(50, f"{n}") for n in range(300)])
+    docs = documents(spark, given).repartition(16)
+    store = write_token_store(docs, str(tmp_path), tokenizer, keys_per_index_part=100)
+    assert max(store.shard_tokens) < 0.3 * sum(store.shard_tokens)
+    fetched = sorted(rows(store.fetch(store.keys(spark))))
+    assert [row.copy for row in fetched if row.doc_id == 50] == list(range(701))
+    expected = [library_ids(text) for _, text in given]
+    assert [np.frombuffer(row.token_ids, "<u4").tolist() for row in fetched] == expected
+    assert [row.start for row in fetched] == np.cumsum([0, *map(len, expected[:-1])]).tolist()
+    assert store.get(50, copy=700).tolist() == library_ids("text 50")
