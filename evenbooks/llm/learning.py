@@ -17,8 +17,8 @@ _SIEVE_BITS = 18
 def bounded_sample(rows: DataFrame, size: int, key: Sequence[str], stratum: str | None = None) -> DataFrame:
     """At most ``size`` rows with distinct keys, chosen by hash, so that partitioning and retries change nothing.
 
-    With a ``stratum`` column, which must not be null, its values share the sample about
-    equally, and a rare one is taken whole.
+    Of rows that share a key, the greatest stands for all. With a ``stratum`` column, which must not
+    be null, its values share the sample about equally, and a rare one is taken whole.
     """
     if stratum:
         counted = rows.join(broadcast_if_small(rows.groupBy(stratum).agg(F.count("*").alias("_among"))), stratum)
@@ -28,7 +28,8 @@ def bounded_sample(rows: DataFrame, size: int, key: Sequence[str], stratum: str
     drawn = counted.withColumn("_draw", (F.xxhash64(*key) / 2.0**64 + 0.5) * F.col("_among"))
     first = drawn.select("_draw").where(F.col("_draw") <= 4 * size).distinct().orderBy("_draw").limit(size)
     last_draw = first.agg(F.max("_draw")).first()[0]
-    return drawn.where(F.col("_draw") <= F.lit(last_draw)).dropDuplicates(["_draw"]).select(*rows.columns)
+    chosen = drawn.where(F.col("_draw") <= F.lit(last_draw))
+    return chosen.groupBy("_draw").agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*")
 
 
 class Presence(NamedTuple):
