@@ -73,12 +73,14 @@ class DatedTable:
             rows = rows.repartition(task_count(self.spark), self.by)
         elif not clustered:
             rows = self._cluster(rows)
+        # A new table has nothing to replace, which spares its files a second move, one partition at a time.
+        mode = "overwrite" if FileSystem(self.spark, self.path).exists(self.path) else "errorifexists"
         written = Observation()
         (
             rows.observe(written, F.count("*").alias("rows"), F.collect_set(self._partition_key()).alias("filled"))
             .write.partitionBy(*self._partitioning)
             .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite")
+            .parquet(self.path, mode=mode)
         )
         figures = written.get
         unfilled = earlier.keys() - set(figures["filled"])
