@@ -55,6 +55,14 @@ def store_results(
     return counts
 
 
+def store_detail(reconciliation: Reconciliation, store: Store) -> int:
+    """Replace only the detail, strictly, for a store whose summary nobody reads."""
+    names, detail = _flows_to_replace(reconciliation, store), reconciliation.detail(clustered=True)
+    refuse_malformed(reconciliation.census.totals)
+    dates = _dates_to_replace(reconciliation, store.detail)
+    return store.detail.replace(detail, dates or (), flows=names, clustered=True)
+
+
 def store_summary(reconciliation: Reconciliation, store: Store) -> int:
     """Replace only the summary, strictly. It needs counts alone, so no record is sorted."""
     names, totals = _flows_to_replace(reconciliation, store), pin(reconciliation.totals())
