@@ -146,9 +146,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, wanted: Sequence[str] | None = None, min_score: float = 0.5
+    docs: DataFrame, model: LanguageModel, wanted: Sequence[str] | None = None, min_score: float = 0.3
 ) -> DataFrame:
-    """The rows that are in a ``wanted`` language (by default any learned one) with a score of ``min_score`` or more."""
+    """The rows that are in a ``wanted`` language (by default any learned one) with a score of ``min_score`` or more.
+
+    Scores are not probabilities: figures, quoted passages and brevity all lower them, so clean prose
+    can score below a half. A text in a script that was never learned scores near 0.
+    """
     found = model.predict()
     wanted = model.languages if wanted is None else wanted
     return docs.where(found["lang_pred"].isin(*wanted) & (found["score"] >= min_score))

@@ -49,6 +49,13 @@ def test_the_filter_keeps_wanted_languages_and_all_columns(spark, model):
     assert rows(keep_languages(docs, model, ["bb"])) == rows(docs)[1:2]
 
 
+def test_the_filter_keeps_prose_whose_score_a_table_of_figures_has_lowered(spark, model):
+    docs = documents(spark, [(1, f"{EXAMPLES[30][1]} {' '.join(map(str, range(100, 300)))}")])
+    (found,) = rows(identify_languages(docs, model))
+    assert found.lang_pred == EXAMPLES[30][2] and found.score < 0.5
+    assert rows(keep_languages(docs, model)) == rows(docs), found
+
+
 def test_without_examples_everything_is_undetermined(spark):
     nothing = documents(spark, [], ", lang string")
     model = fit_language_model(nothing)
