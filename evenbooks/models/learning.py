@@ -22,15 +22,18 @@ def is_held_out(last_date: date | None, days: int = HELD_OUT_DAYS) -> Column:
     return F.datediff(F.lit(last_date), DATE) < days
 
 
-def train_classifier(examples: DataFrame, features: Mapping[str, Column], label: Column, model_path: str) -> None:
+def train_classifier(
+    examples: DataFrame, features: Mapping[str, Column], label: Column, model_path: str, copies: Column | int = 1
+) -> None:
     """Fit a logistic regression of a boolean ``label`` on text ``features``, and store it at a new path.
 
     Equal examples are counted first and enter once, with that weight. The fit is the same,
     and its iterations read a table whose size hardly depends on the number of examples.
     Half an example of each label keeps the fit defined when history is empty or one-sided.
+    A row may stand for several ``copies`` of an example.
     """
     pattern = [feature.alias(name) for name, feature in features.items()]
-    counted = examples.groupBy(*pattern, label.cast("double").alias("label")).agg(F.count("*").alias("weight"))
+    counted = examples.groupBy(*pattern, label.cast("double").alias("label")).agg(F.sum(F.lit(copies)).alias("weight"))
     prior = local_frame(examples.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label double, weight double")
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=1 << 14),

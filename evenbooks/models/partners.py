@@ -6,18 +6,24 @@ unknown. So the nearest counterpart of each such class stands for all of it: the
 the best of all, and a common amount never produces all of its pairs.
 """
 
+from collections.abc import Callable
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenbooks.functions.identifiers import fold_check_letter, non_empty
 from evenbooks.functions.times import epoch_seconds
 from evenbooks.models.learning import category, is_held_out, magnitude, train_classifier, with_probability
+from evenbooks.models.partner_search import CLASSES, SCOPE, Pairs, best_scored, counted_examples, every_class, search
 from evenbooks.operators.matching import has_outcome, is_approved, on_side
 from evenbooks.operators.ordered import look_back
-from evenbooks.operators.skew import lookup
+from evenbooks.operators.skew import hot_keys, lookup, split_by_keys
 from evenbooks.plans.reconciliation import Reconciliation
 from evenbooks.rematch.pairing import PAYER_FIELDS, payer
 from evenbooks.schema import COUNTERPART, DATE, FLOW, MATCH_KEY, MATCHED, PRIMARY
+from evenbooks.session import local_frame
 from evenbooks.sources.scratch import materialize, materialize_alone, scratch_folder
 
 TRANSACTION = (*MATCH_KEY, "rn", "outcome")
@@ -40,9 +46,26 @@ def pairing_records(reconciliation: Reconciliation) -> DataFrame:
     )
 
 
-def partner_candidates(records: DataFrame) -> DataFrame:
+def partner_candidates(records: DataFrame, keep: Callable[[pa.Table], Pairs] = every_class) -> DataFrame:
     """Each transaction once without a ``candidate``, and once with the nearest counterpart of each class.
 
+    A common amount has dozens of classes, so ``keep`` may count or weigh them in the task that finds them.
+    A row then stands for so many ``copies``.
+    """
+    columns = (*TRANSACTION, "payer", "second")
+    found = records.where(on_side(PRIMARY)).select(*columns)
+    usual = records.select(*columns, "side").dropna(subset=list(SCOPE))
+    if (hot := hot_keys(usual, SCOPE)) is not None:
+        usual, crowded = split_by_keys(usual, hot)
+        probed = materialize_alone(records.sparkSession, partial(_crowded_candidates, crowded))
+        found = found.unionByName(probed, allowMissingColumns=True)
+    searched = search(usual, keep).select(*columns, "candidate", "copies")
+    return searched.unionByName(found.withColumn("copies", F.lit(1)), allowMissingColumns=True)
+
+
+def _crowded_candidates(records: DataFrame) -> DataFrame:
+    """The candidates of the flows, dates and amounts that have too many records for one task.
+
     Counterparts are sorted along lanes, and each class is a probe that takes the nearest one before it.
     In the pool of all known payers a probe passes over its own payer's counterparts.
     """
@@ -65,8 +88,7 @@ def partner_candidates(records: DataFrame) -> DataFrame:
         "candidate", F.expr(f"IF(pool = {_KNOWN} AND nearest.payer = payer, other, nearest)")
     )
     in_class = found.where(F.isnotnull("candidate") & magnitude(_delay()).eqNullSafe(F.col("bucket")))
-    columns = (*TRANSACTION, "payer", "second")
-    return in_class.select(*columns, "candidate").unionByName(transactions.select(*columns), allowMissingColumns=True)
+    return in_class.select(*TRANSACTION, "payer", "second", "candidate")
 
 
 def _probes(transactions: DataFrame, pooled: DataFrame) -> DataFrame:
@@ -93,7 +115,11 @@ def _delay() -> Column:
 
 
 def _features() -> dict[str, Column]:
-    delay, same_payer = category(magnitude(_delay())), category(F.col("payer") == F.col("candidate.payer"))
+    return _class_features(magnitude(_delay()), F.col("payer") == F.col("candidate.payer"))
+
+
+def _class_features(bucket: Column, same_payer: Column) -> dict[str, Column]:
+    delay, same_payer = category(bucket), category(same_payer)
     return {
         "delay": delay,
         "delay_in_flow": F.concat_ws("|", FLOW, delay),
@@ -105,7 +131,17 @@ def _features() -> dict[str, Column]:
 def train_partner_model(candidates: DataFrame, model_path: str) -> None:
     """Learn which past candidates were the true partner. A break's candidates teach what no partner looks like."""
     is_partner = has_outcome(MATCHED) & F.col("candidate.id").eqNullSafe(F.col("id"))
-    train_classifier(candidates.where("candidate IS NOT NULL"), _features(), is_partner, model_path)
+    copies = F.col("copies") if "copies" in candidates.columns else 1
+    train_classifier(candidates.where("candidate IS NOT NULL"), _features(), is_partner, model_path, copies)
+
+
+def class_scores(spark: SparkSession, flows: list[str], model_path: str) -> dict[str, list[float]]:
+    """Per flow, the probability that the stored model gives each of :data:`CLASSES`."""
+    listed = [(flow, *one) for flow in flows for one in CLASSES]
+    classes = local_frame(spark, listed, f"{FLOW} string, bucket int, same_payer boolean")
+    scored = with_probability(classes, _class_features(F.col("bucket"), F.col("same_payer")), model_path, "score")
+    scores = {row[:-1]: row.score for row in scored.collect()}
+    return {flow: [scores[(flow, *one)] for one in CLASSES] for flow in flows}
 
 
 def suggest_partners(candidates: DataFrame, model_path: str) -> DataFrame:
@@ -121,9 +157,9 @@ def suggest_partners(candidates: DataFrame, model_path: str) -> DataFrame:
 def suggest_for_last_days(reconciliation: Reconciliation, model_path: str) -> DataFrame:
     """Train on the days before the held-out ones, store the model at a new path, and suggest for the rest."""
     records, held_out = pairing_records(reconciliation), is_held_out(reconciliation.date_span()[1])
-    candidates = materialize_alone(records.sparkSession, lambda: partner_candidates(records))
-    train_partner_model(candidates.where(~held_out), model_path)
-    return suggest_partners(candidates.where(held_out), model_path)
+    train_partner_model(partner_candidates(records.where(~held_out), counted_examples), model_path)
+    scores = class_scores(records.sparkSession, [flow.name for flow in reconciliation.flows], model_path)
+    return suggest_partners(partner_candidates(records.where(held_out), partial(best_scored, scores)), model_path)
 
 
 def learned_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 from itertools import product
 from statistics import mean
 
@@ -14,14 +15,23 @@ from pyspark.sql import functions as F
 from evenbooks.analytics import estimates
 from evenbooks.models.break_risk import score_last_days
 from evenbooks.models.learning import magnitude
-from evenbooks.models.partners import partner_candidates, suggest_for_last_days, suggest_partners, train_partner_model
+from evenbooks.models.partner_search import best_scored, counted_examples
+from evenbooks.models.partners import (
+    class_scores,
+    partner_candidates,
+    suggest_for_last_days,
+    suggest_partners,
+    train_partner_model,
+)
 from evenbooks.models.volumes import forecast_volumes, score_daily_mix
+from evenbooks.operators.skew import HOT_KEY_ROWS_SETTING
 from evenbooks.plans.reconciliation import Reconciliation
 from evenbooks.session import local_frame
 from evenbooks.sources.scratch import materialize
 from evenbooks.sources.store import DatedTable
 from tests.support.brute_force import gap, groups
 from tests.support.compare import assert_same_rows, rows, run_sql
+from tests.support.effort import effort
 from tests.support.records import DAY, original, posting, staging_of
 
 
@@ -192,6 +202,57 @@ def test_the_suggestion_scores_as_high_as_the_best_of_all_candidates(spark, tmp_
     assert_same_rows(*(suggest_partners(pairs, model).select("id", "score") for pairs in (candidates, every_pair)))
 
 
+def mixed_records(spark):
+    """Records of two flows and two amounts, with ties, and with ids, payers and times missing."""
+    return materialize(
+        spark.range(3000).selectExpr(
+            "IF(id % 8 < 6, 'INCOMING EFT', 'OUTGOING EFT') AS reconciliation",
+            f"date '{DAY}' AS reconciliation_date",
+            "IF(id % 50 = 1, NULL, string(id DIV 2)) AS id",
+            "id DIV 8 % 2 AS amount",
+            "1L AS rn",
+            "IF(id DIV 2 % 7 = 0, 'break', 'matched') AS outcome",
+            "IF(id % 2 = 0, 'primary', 'counterpart') AS side",
+            "nullif(string(pmod(hash(id DIV 3), 4)), '0') AS payer",
+            "IF(id % 97 = 0, NULL, pmod(hash(id DIV 2), 200) * 60L + id % 2 * (id % 3) * 30) AS second",
+        )
+    )
+
+
+def test_a_crowded_amount_gets_the_same_candidates_as_one_that_fits_a_task(spark, configure, monkeypatch):
+    monkeypatch.setattr("evenbooks.models.partner_search.CHUNK_ROWS", 100)
+    monkeypatch.setattr("evenbooks.models.partner_search.tasks_for", lambda *_: 1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
+    records = mixed_records(spark)
+    in_one_task = rows(partner_candidates(records).select("*", "candidate.*").drop("candidate"))
+    configure(HOT_KEY_ROWS_SETTING, 4)
+    monkeypatch.setattr("evenbooks.operators.skew.HOT_TASK_SHARE", 0.001)
+    assert_same_rows(partner_candidates(records).select("*", "candidate.*").drop("candidate"), in_one_task)
+
+
+def test_counting_and_weighing_candidates_early_changes_no_example_and_no_suggestion(spark, tmp_path):
+    records, model = mixed_records(spark), str(tmp_path / "model")
+    every, counted = partner_candidates(records), partner_candidates(records, counted_examples)
+    kind = [F.expr("payer = candidate.payer"), F.expr("outcome = 'matched' AND id <=> candidate.id"), "reconciliation"]
+    kind += [magnitude(F.expr("candidate.second - second")), F.isnull("candidate")]
+    assert_same_rows(counted.groupBy(kind).sum("copies"), every.groupBy(kind).count())
+    train_partner_model(counted, model)
+    best = partial(best_scored, class_scores(spark, ["INCOMING EFT", "OUTGOING EFT"], model))
+    assert_same_rows(suggest_partners(partner_candidates(records, best), model), suggest_partners(every, model))
+
+
+def test_suggesting_for_a_common_amount_writes_about_one_row_per_record(spark, tmp_path):
+    records = []
+    for day, n in product([DAY, DAY + timedelta(20)], range(1, 501)):
+        hour, minute = divmod(2 * n, 60)
+        records.append(original(n, 5000, day, txn_timestamp=f"{day:%Y%m%d}{hour:02}{minute:02}"))
+        records.append(posting(n, 5000, day, purge_date=f"{day:%d/%m/%Y} {hour:02}:{minute:02}:05"))
+    with effort(spark) as spent:
+        result = rows(suggest_for_last_days(Reconciliation(staging_of(spark, *records)), str(tmp_path / "model")))
+    assert len(result) == 500 and all(row.suggested_id == row.id for row in result)
+    assert spent.written < 1.1 * len(records)
+
+
 def daily_pairs(days, last_days=lambda n: n):
     """Postings come 100 seconds after their transactions, and an unrelated one of the same amount comes sooner."""
     for offset, n in product(range(days), range(1, 6)):
