@@ -25,6 +25,10 @@ from evenbooks.sources.tables import TableFolder, Tables, union_all
 
 # The match key with its most telling column first, which lets Spark sort on prefixes. The task follows from the key.
 WINDOW_KEY = ("id", "amount", DATE, FLOW, TASK)
+# A date's ids begin alike, so a task of few dates first sorts on one number, made of date, flow and the key's hash.
+_PLACE = "_place"
+# The same order, spelled so that a writer of folders by date and flow need not sort again.
+_FOLDER_KEY = (DATE, FLOW, _PLACE, "id", "amount", TASK)
 
 # Records that share a match key are numbered in this order.
 TIE_BREAK = (
@@ -51,6 +55,12 @@ def _tie_break_for(fields: Sequence[str]) -> Sequence[str]:
     return TIE_BREAK[: max(places, default=-1) + 1]
 
 
+def _sort_place(flows: Sequence[Flow]) -> Column:
+    day = F.unix_date(DATE).cast("bigint")
+    flow = F.array_position(F.lit(sorted(flow.name for flow in flows)), F.col(FLOW))
+    return F.shiftleft(day, 40) + F.shiftleft(flow, 32) + F.hash("id", "amount")
+
+
 @dataclass(frozen=True)
 class Reconciliation:
     """All ``flows`` on all ``dates`` (every staged date if None) as one Spark plan.
@@ -153,33 +163,39 @@ class Reconciliation:
         sides: Sequence[str] = SIDES,
         extend: dict[str, Column] | None = None,
         clustered: bool = False,
+        needed: Column | None = None,
     ) -> DataFrame:
         """Every record with its ``rn`` and ``outcome``, and fields of :data:`TIE_BREAK` or ``event_time``.
 
         The columns in ``extend`` are added while a key's records are still together, so they can
         use :func:`partner` without another shuffle. If ``clustered``, the matching shuffle also lays
-        the rows out by date, ready to be written.
+        the rows out by date, ready to be written. Classified rows that are not ``needed`` are dropped
+        before ``extend`` sees them.
         """
         order, extend = _tie_break_for(fields), extend or {}
 
         def finish(classified: DataFrame) -> DataFrame:
-            timed = with_event_time(classified) if "event_time" in fields else classified
+            kept = classified if needed is None else classified.where(needed)
+            timed = with_event_time(kept) if "event_time" in fields else kept
             return timed.withColumns(extend).select(*dict.fromkeys((*ROW_KEY, "outcome", *fields, *extend)))
 
+        def cluster(unplaced: DataFrame, *spread: str) -> DataFrame:
+            placed = place_by_date(unplaced, DATE, spread, self.census.date_sizes)
+            return placed.withColumn(_PLACE, _sort_place(self.flows))
+
         if clustered:
             records, hot = self.records(sides), self.census.hot_keys
         else:
             records, hot = concurrently(self.spark, [partial(self.records, sides), partial(self._hot_keys, sides)])
         records = records.withColumn(TASK, F.lit(0))
         usual, crowded = (records, None) if hot is None else split_by_keys(records, hot)
-        if clustered:
-            usual = place_by_date(usual, DATE, ("id", "amount"), self.census.date_sizes)
-        rows = finish(matching.classify_usual(usual, WINDOW_KEY, order, self.resequence))
+        usual, keys = (cluster(usual, "id", "amount"), (_PLACE, *WINDOW_KEY)) if clustered else (usual, WINDOW_KEY)
+        rows = finish(matching.classify_usual(usual, keys, order, self.resequence))
         if crowded is None:
             return rows
         crowded = matching.classify_hot(crowded, WINDOW_KEY, order, self.resequence)
         if clustered:
-            crowded = place_by_date(crowded, DATE, ("id", "amount", "link"), self.census.date_sizes)
+            crowded = cluster(crowded, "id", "amount", "link")
         elif extend:
             crowded = crowded.repartition(task_count(self.spark), *MATCH_KEY, "link")
         return rows.unionByName(finish(crowded))
@@ -196,8 +212,9 @@ class Reconciliation:
 
     def detail(self, clustered: bool = False) -> DataFrame:
         """The detail table: one row per matched pair and per unmatched record."""
-        borrowed = results.borrowed_fields(self.flows, WINDOW_KEY)
-        return results.detail_rows(self.rows(*DETAIL_FIELDS, extend=borrowed, clustered=clustered), self.flows)
+        borrowed = results.borrowed_fields(self.flows, _FOLDER_KEY if clustered else WINDOW_KEY)
+        rows = self.rows(*DETAIL_FIELDS, extend=borrowed, clustered=clustered, needed=results.feeds_detail(self.flows))
+        return results.detail_rows(rows, self.flows)
 
     def _hot_keys(self, sides: Sequence[str]) -> DataFrame | None:
         """Test traffic is not screened out of the sample, so that it need not wait for the search for test traces."""

@@ -62,6 +62,12 @@ def borrowed_fields(flows: Sequence[Flow], keys: Sequence[str]) -> dict[str, Col
     return fields
 
 
+def feeds_detail(flows: Sequence[Flow]) -> Column:
+    """True for a classified row that the detail shows, or that lends a field to one."""
+    borrows = F.col(FLOW).isin([flow.name for flow in flows if flow.borrowed])
+    return F.col("outcome").isin(BREAK, F.when(on_side(PRIMARY) | borrows, MATCHED))
+
+
 def detail_rows(classified: DataFrame, flows: Sequence[Flow]) -> DataFrame:
     """One row per matched pair and per break."""
     return label_detail(classified.withColumn("stage", outcome_stage()).dropna(subset="stage"), flows)

@@ -10,13 +10,13 @@ from evenbooks.functions.report_names import DETAIL, OVERALL_REPORT
 from evenbooks.jobs.reconcile import store_results
 from evenbooks.jobs.reporting import consolidate_reports, export_reports, export_table, restore_detail
 from evenbooks.plans.reconciliation import Reconciliation
-from evenbooks.schema import DETAIL_SCHEMA, ddl
+from evenbooks.schema import DATE, DETAIL_SCHEMA, FLOW, ddl
 from evenbooks.session import local_frame
 from evenbooks.sources import filesystem, text_files
 from evenbooks.sources.reports import ReportFolder
 from evenbooks.sources.store import Store
 from evenbooks.sources.text_files import LINES_PER_TASK_SETTING, write_text_files
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
 from tests.support.records import BOM, DAY, NEXT_DAY, bank_record, original, posting, reversal, staging_of, write_file
 
 HEADER = ",".join(DETAIL_SCHEMA)
@@ -87,6 +87,21 @@ def test_any_text_survives_export_consolidation_and_restore(spark, store, tmp_pa
         assert_same_rows(restored.detail.read(), detail)
 
 
+def test_the_detail_leaves_matching_in_the_order_of_its_folders(spark):
+    records = [make(n, day=day) for make in (original, posting, bank_record) for n in (1, 2) for day in (DAY, NEXT_DAY)]
+    reconciliation = Reconciliation(staging_of(spark, *records, reversal(1)))
+    in_folders = reconciliation.detail(clustered=True).sortWithinPartitions(DATE, FLOW)
+    assert plan_of(in_folders).count("Sort [") == 2
+    assert_same_rows(in_folders, reconciliation.detail())
+
+
+def test_reading_a_report_looks_for_quotes_once_per_line_and_not_per_column(reports):
+    write_file(Path(reports.path) / DAILY, HEADER, '1,5,"a,""b""",""', "2,,c")
+    files, columns = reports.open(lambda _: True), list(DETAIL_SCHEMA)[:4]
+    assert len({plan_of(files.read(some)).count("regexp_extract(") for some in (["id"], DETAIL_SCHEMA)}) == 1
+    assert_same_rows(files.read(columns), [(DAILY, "1", "5", 'a,"b"', None), (DAILY, "2", None, "c", None)])
+
+
 def test_a_report_written_by_several_tasks_is_one_file_with_one_header(store, reports, configure, monkeypatch):
     configure(LINES_PER_TASK_SETTING, 3)
     join, pieces = text_files._join_pieces, []
