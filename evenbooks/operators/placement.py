@@ -12,16 +12,19 @@ from evenbooks.session import local_frame, tasks_for
 TASK = "_task"
 
 
-def place_by_date(rows: DataFrame, day: str, spread: Sequence[str], sizes: Mapping[date, int]) -> DataFrame:
+def place_by_date(
+    rows: DataFrame, day: str, spread: Sequence[str], sizes: Mapping[date, int], weight: int = 1
+) -> DataFrame:
     """Shuffle rows so that each task holds neighbouring dates, and note each row's task in :data:`TASK`.
 
     The dates are laid end to end by their ``sizes`` and the line is cut into equal tasks, so a
     large date gets many. Within a date, a hash of the ``spread`` columns places a row. Rows that agree
     in date and ``spread`` share a task, and a window whose keys include :data:`TASK` needs no shuffle.
+    Tasks are sized for rows that each take the memory of ``weight`` plain ones.
     """
     spark = rows.sparkSession
     total = max(sum(sizes.values()), 1)
-    tasks = tasks_for(spark, total)
+    tasks = tasks_for(spark, total * weight)
     days = sorted(sizes)
     widths = [tasks * sizes[one] / total for one in days]
     starts = accumulate(widths, initial=0.0)

@@ -29,6 +29,8 @@ WINDOW_KEY = ("id", "amount", DATE, FLOW, TASK)
 _PLACE = "_place"
 # The same order, spelled so that a writer of folders by date and flow need not sort again.
 _FOLDER_KEY = (DATE, FLOW, _PLACE, "id", "amount", TASK)
+# A record with the detail's fields is twice as wide as its key alone, and its task holds it in two sorts at once.
+_RECORD_WEIGHT = 4
 
 # Records that share a match key are numbered in this order.
 TIE_BREAK = (
@@ -180,7 +182,7 @@ class Reconciliation:
             return timed.withColumns(extend).select(*dict.fromkeys((*ROW_KEY, "outcome", *fields, *extend)))
 
         def cluster(unplaced: DataFrame, *spread: str) -> DataFrame:
-            placed = place_by_date(unplaced, DATE, spread, self.census.date_sizes)
+            placed = place_by_date(unplaced, DATE, spread, self.census.date_sizes, _RECORD_WEIGHT)
             return placed.withColumn(_PLACE, _sort_place(self.flows))
 
         if clustered:

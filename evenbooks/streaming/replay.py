@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from evenbooks.schema import DATE
-from evenbooks.session import concurrently
+from evenbooks.session import concurrently, configured
 from evenbooks.sources.filesystem import FileSystem
 from evenbooks.sources.ledgers import Ledger
 from evenbooks.sources.scratch import WORKING_TABLE_OPTIONS, scratch_folder
@@ -42,7 +42,9 @@ def replay_staging(
         batched = rows.withColumn("batch", F.least(batch, F.lit(batches - 1)))
         batched.write.options(**WORKING_TABLE_OPTIONS).parquet(f"{folder}/held/{name}", partitionBy="batch")
 
-    concurrently(spark, [partial(hold_back, name, rows) for name, rows in tables.items()])
+    # With a file open for every batch, a task need not hold all its rows to sort them by batch.
+    with configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(batches + 1)}):
+        concurrently(spark, [partial(hold_back, name, rows) for name, rows in tables.items()])
     writer = job(staging_streams(spark, f"{folder}/inbox", ledgers), f"{folder}/checkpoint")
     fs = FileSystem(spark, folder)
     for batch in range(batches):

@@ -7,7 +7,7 @@ from uuid import uuid4
 
 @contextmanager
 def effort(spark):
-    """Gives an object whose ``read`` and ``written`` are filled in when the block ends."""
+    """Gives an object whose ``read``, ``written`` and bytes of working ``memory`` are filled in when the block ends."""
     context, group, figures = spark.sparkContext, uuid4().hex, SimpleNamespace()
     context.setJobGroup(group, "measured")
     try:
@@ -20,3 +20,4 @@ def effort(spark):
     stages = [context._jsc.sc().statusStore().lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
     figures.read = sum(stage.inputRecords() for stage in stages)
     figures.written = sum(stage.outputRecords() for stage in stages)
+    figures.memory = max((stage.peakExecutionMemory() for stage in stages), default=0)
