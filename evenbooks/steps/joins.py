@@ -7,39 +7,46 @@ of every join key, so no join fans out and a hot key is spread over all tasks.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from evenbooks.operators.matching import classify, on_side
+from evenbooks.operators.matching import all_present, classify, on_side
 from evenbooks.plans.flows import BANK, STANDARD_FLOWS
 from evenbooks.plans.reconciliation import DETAIL_FIELDS, Reconciliation
 from evenbooks.plans.results import label_detail
-from evenbooks.schema import COUNTERPART, FLOW, MATCH_KEY, PRIMARY, REVERSAL, ROW_KEY
+from evenbooks.schema import COUNTERPART, DATE, FLOW, PRIMARY, REVERSAL, ROW_KEY, SIDES
 from evenbooks.sources.scratch import materialize
 from evenbooks.sources.tables import union_all
 
-NUMBERED_KEY = [*MATCH_KEY, "rn"]
+# The match key with its most telling column first, which lets Spark sort on prefixes.
+SORT_KEY = ["id", "amount", DATE, FLOW]
+NUMBERED_KEY = [*SORT_KEY, "rn"]
 
 
 def numbered_records(reconciliation: Reconciliation) -> DataFrame:
     """Every in-scope record with its occurrence number among those of its side and match key."""
-    return classify(reconciliation.records(), MATCH_KEY, DETAIL_FIELDS).select(*ROW_KEY, *DETAIL_FIELDS)
+    return classify(reconciliation.records(), SORT_KEY, DETAIL_FIELDS).select(*ROW_KEY, *DETAIL_FIELDS)
 
 
 @dataclass(frozen=True)
 class RankedJoins:
-    """The originals that survive their reversals, and the counterpart records, ready to be joined."""
+    """The numbered originals, reversals and counterpart records, ready to be joined."""
 
-    survivors: DataFrame
-    postings: DataFrame
+    numbered: DataFrame
 
     @classmethod
-    def of(cls, reconciliation: Reconciliation) -> "RankedJoins":
-        numbered = materialize(numbered_records(reconciliation))
-        originals, reversals, postings = (
-            numbered.where(on_side(side)).drop("side") for side in (PRIMARY, REVERSAL, COUNTERPART)
-        )
-        return cls(originals.join(reversals, NUMBERED_KEY, "left_anti"), postings)
+    def of(cls, reconciliation: Reconciliation, stored: bool = True) -> "RankedJoins":
+        """Number the records. They need not be ``stored`` for :meth:`breaks` alone, which reads them once."""
+        numbered = numbered_records(reconciliation)
+        return cls(materialize(numbered) if stored else numbered)
+
+    @property
+    def survivors(self) -> DataFrame:
+        return _without(self._side(PRIMARY), self._side(REVERSAL))
+
+    @property
+    def postings(self) -> DataFrame:
+        return self._side(COUNTERPART)
 
     def matched(self, *borrowed: str) -> DataFrame:
         """The pairs, with the primary's fields but for those ``borrowed`` from the counterpart."""
@@ -47,15 +54,31 @@ class RankedJoins:
         return pairs.select(*self.survivors.columns)
 
     def primary_breaks(self) -> DataFrame:
-        return self.survivors.join(self.postings, NUMBERED_KEY, "left_anti")
+        return _without(self.survivors, self.postings)
 
     def counterpart_breaks(self) -> DataFrame:
-        return self.postings.join(self.survivors, NUMBERED_KEY, "left_anti")
+        return _without(self.postings, self.survivors)
 
     def breaks(self) -> DataFrame:
-        """Both kinds of break, told apart by ``stage``."""
-        kinds = {"primary_breaks": self.primary_breaks(), "counterpart_breaks": self.counterpart_breaks()}
-        return union_all(rows.withColumn("stage", F.lit(stage)) for stage, rows in kinds.items())
+        """Both kinds of break, told apart by ``stage``.
+
+        The three sides meet on the numbered key all at once. It has at most one record of each, and
+        numbering has put those in one task, so they are not shuffled again for every anti join.
+        As in a join, a key with a null in it meets nothing.
+        """
+        present = {side: F.bool_or(on_side(side)).over(Window.partitionBy(NUMBERED_KEY)) for side in SIDES}
+        survivor = F.col(PRIMARY) & ~F.col(REVERSAL)
+        is_alone = F.when(on_side(PRIMARY), survivor & ~F.col(COUNTERPART)).when(on_side(COUNTERPART), ~survivor)
+        is_break = F.when(all_present(NUMBERED_KEY), is_alone).otherwise(~on_side(REVERSAL))
+        breaks = self.numbered.withColumns(present).where(is_break)
+        return breaks.withColumn("stage", F.concat("side", F.lit("_breaks"))).drop("side", *SIDES)
+
+    def _side(self, side: str) -> DataFrame:
+        return self.numbered.where(on_side(side)).drop("side")
+
+
+def _without(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return rows.join(others, NUMBERED_KEY, "left_anti").select(*rows.columns)
 
 
 def sequence_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,4 +119,5 @@ def union_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both kinds of break as the detail shows them: with their status, and without the fields a flow withholds."""
-    return label_detail(RankedJoins.of(Reconciliation.from_folder(spark, data_dir)).breaks(), STANDARD_FLOWS)
+    joins = RankedJoins.of(Reconciliation.from_folder(spark, data_dir), stored=False)
+    return label_detail(joins.breaks(), STANDARD_FLOWS)
