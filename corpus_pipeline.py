@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. The first
 three return the columns of ``documents``. This module belongs to ``evenbooks.llm``.
+
+Spark sizes Arrow batches when a plan runs, so a stage whose result hands texts to Python leaves
+the session set to small batches. :func:`run` puts the earlier setting back when it ends.
 """
 
 from functools import partial
@@ -13,17 +16,21 @@ from evenbooks.llm.language_id import fit_language_model, keep_languages
 from evenbooks.llm.near_duplicates import Likeness, drop_near_duplicates
 from evenbooks.llm.packing import cut_documents, pack_pieces
 from evenbooks.llm.queries import SEQUENCE_TOKENS, read_table, standard_tokenizer
+from evenbooks.llm.tasks import SMALL_BATCHES, use_small_batches
 from evenbooks.llm.toxicity import drop_toxic, fit_toxicity_model
+from evenbooks.session import configured
 from evenbooks.sources.scratch import materialize_alone, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the documents that ``labels`` confirms as toxic, and drop all that are like them."""
+    use_small_batches(spark)
     return drop_toxic(docs, fit_toxicity_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop documents that have no letter or are in none of them."""
+    use_small_batches(spark)
     return keep_languages(docs, fit_language_model(docs))
 
 
@@ -34,6 +41,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document: its token ids, their checksum, and its sequence and offset there."""
+    use_small_batches(spark)
     pieces = cut_documents(docs, standard_tokenizer(spark), SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")), SEQUENCE_TOKENS)
 
@@ -49,7 +57,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet, and removed once the next one is."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        earlier, docs = docs, materialize_alone(spark, partial(stage, spark, docs, sf_dir))
-        release(earlier)
+    with configured(spark, SMALL_BATCHES):
+        for _, stage in STAGES:
+            earlier, docs = docs, materialize_alone(spark, partial(stage, spark, docs, sf_dir))
+            release(earlier)
     return docs

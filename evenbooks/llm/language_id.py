@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 COLUMN_BITS = 15
 COLUMNS = 1 << COLUMN_BITS
 TEXTS_PER_PRODUCT = 64
+LANDMARKS_PER_PRODUCT = 128
 FITTING_TASKS = 8
 
 _LETTER = r"\p{L}"
@@ -115,16 +116,31 @@ def _unpacked(bits: pa.Array) -> np.ndarray:
     return unit_rows(np.unpackbits(from_binary(bits)[0]).reshape(-1, COLUMNS).view(bool))
 
 
+def _portions(rows: pa.Array, size: int) -> Iterator[pa.Array]:
+    return (rows[start : start + size] for start in range(0, len(rows), size))
+
+
+def _kernel(bits: pa.Array, landmark_bits: pa.Array) -> np.ndarray:
+    """Each text's kernel with each landmark. Unpacked rows are 32 times as large, so few are held at a time."""
+
+    def against(landmarks: pa.Array) -> np.ndarray:
+        basis = _unpacked(landmarks)
+        return np.vstack([_unpacked(texts) @ basis.T for texts in _portions(bits, TEXTS_PER_PRODUCT)])
+
+    return np.hstack([against(landmarks) for landmarks in _portions(landmark_bits, LANDMARKS_PER_PRODUCT)])
+
+
 def _solve(sample: DataFrame, landmark_bits: pa.Array, languages: Sequence[str], ridge: float) -> np.ndarray:
     """Solve (KᵀK + ridge · L) a = KᵀY: K holds the sample's kernel with the landmarks, and L their own."""
     count = len(landmark_bits)
 
     def normal_equations(batches: Batches) -> Iterator[Columns]:
-        basis, total = _unpacked(landmark_bits), np.zeros((count, count + len(languages)))
+        total = np.zeros((count, count + len(languages)))
         for batch in batches:
+            batch_kernel = _kernel(batch["bits"], landmark_bits)
             for start in range(0, len(batch), TEXTS_PER_PRODUCT):
                 block = batch[start : start + TEXTS_PER_PRODUCT]
-                kernel = (_unpacked(block["bits"]) @ basis.T).astype(np.float64)
+                kernel = batch_kernel[start : start + TEXTS_PER_PRODUCT].astype(np.float64)
                 is_language = block["lang"].to_numpy(zero_copy_only=False)[:, None] == np.array(languages, object)
                 total += kernel.T @ np.hstack([kernel, is_language])
         yield [[total.tobytes()]]

@@ -8,16 +8,17 @@ times faster than encoding whole texts and gives the same ids. Other tokenizers
 import json
 import os
 import string
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from evenbooks.llm.arrays import as_binary, bounds_of, from_binary
 from evenbooks.llm.tasks import PerWorker
+from evenbooks.llm.word_memory import WordMemory
 
 # Token ids in a binary column are little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -66,7 +67,7 @@ class WordwiseEncoder:
         self._tokenizer.no_padding()
         self._can_cut = _is_plain_byte_level(json.loads(definition))
         self._kind_by_ending = _character_kinds()
-        self._known: dict[bytes, bytes] = {}
+        self._known = WordMemory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a block of texts, and the texts' bounds among them."""
@@ -75,7 +76,7 @@ class WordwiseEncoder:
         data, text_bounds = from_binary(texts)
         cuts = self._safe_cuts(data, text_bounds)
         words = as_binary(data, cuts).dictionary_encode()
-        ids, word_bounds = from_binary(self._ids_of(words.dictionary.to_pylist()).take(words.indices), ID_TYPE)
+        ids, word_bounds = from_binary(self._ids_of(words.dictionary).take(words.indices), ID_TYPE)
         return ids, word_bounds[np.searchsorted(cuts, text_bounds)]
 
     def _safe_cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -87,17 +88,17 @@ class WordwiseEncoder:
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
         if len(self._known) > MAX_REMEMBERED_WORDS:
             # The words that were met first are the likeliest to be frequent.
-            self._known = dict(islice(self._known.items(), MAX_REMEMBERED_WORDS * 3 // 4))
-        encoded = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(new, self._through_library([words[place].decode() for place in new]).to_pylist()):
-            encoded[place] = ids
-            if len(words[place]) <= MAX_REMEMBERED_WORD_BYTES:
-                self._known[words[place]] = ids
-        return pa.array(encoded, pa.large_binary())
+            self._known.keep_first(MAX_REMEMBERED_WORDS * 3 // 4)
+        remembered = self._known.recall(words)
+        is_new = remembered.is_null()
+        new = words.filter(is_new)
+        ids = self._through_library(new.cast(pa.large_string()).to_pylist())
+        is_short = pc.less_equal(pc.binary_length(new), MAX_REMEMBERED_WORD_BYTES)
+        self._known.add(new.filter(is_short), ids.filter(is_short))
+        return pc.replace_with_mask(remembered, is_new, ids)
 
     def _through_library(self, texts: list[str]) -> pa.Array:
         ids, sizes = [], []

@@ -61,6 +61,12 @@ def words_and_stems(texts: pa.Array, stem_bytes: Sequence[int]) -> list[Words]:
     return terms
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """The hashes of words that are already cut apart, byte for byte as they are. None may be empty."""
+    data, bounds = from_binary(words)
+    return _whole_words(_Spans(_eight_bytes_at(data.tobytes()), bounds[:-1], np.diff(bounds), bounds)).hashes
+
+
 def _plain_spans(texts: pa.Array) -> _Spans:
     data, bounds = from_binary(pc.utf8_lower(texts))
     lowered = data.tobytes()
@@ -77,8 +83,11 @@ def _find_spans(data: bytes, in_word: np.ndarray, text_bounds: np.ndarray) -> _S
     continues[text_bounds] = False
     starts = np.flatnonzero(in_word & ~continues[:-1])
     ends = np.flatnonzero(in_word & ~continues[1:]) + 1
-    eight_bytes_at = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
-    return _Spans(eight_bytes_at, starts, ends - starts, np.searchsorted(starts, text_bounds))
+    return _Spans(_eight_bytes_at(data), starts, ends - starts, np.searchsorted(starts, text_bounds))
+
+
+def _eight_bytes_at(data: bytes) -> np.ndarray:
+    return np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
 
 
 def _whole_words(spans: _Spans) -> Words:
