stream_recon_summary: write each batch straight into a history kept by table

Symptom: The stream read 18 rows for every staged row while keeping the detail and summary current.
Fix: A batch is read once, into one history folder per date, table and batch, and its dates are noted during that write; the indexes and the matching read only the folders of the table they need. This makes up to five times as many history files, and a history in the mixed layout is refused and must be streamed anew.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2171 -> 2690 s, shuffle 4.13 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 8.17 -> 5.71 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 11420 -> 7904 s, shuffle 24.74 -> 24.84 GB, spill 0.00 -> 0.00 GB, read 47.85 -> 38.82 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 1 GB of input CPU 2726 -> 2591 s, shuffle 4.05 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 7.96 -> 5.57 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -1,7 +1,7 @@
 """The history of a stream of staging rows, laid out so that a batch reads only what it affects.
 
 ``rows``
-    Every record, by business date and then batch.
+    Every record, by business date and then ``part``: one table's records of one batch, such as ``ebra_raw-7``.
 ``tests``
     The traces that a test originator has used.
 ``traces``
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from evenbooks.plans.flows import Flow, Screen, screens_of
@@ -25,14 +25,14 @@ from evenbooks.schema import DATE, ddl
 from evenbooks.session import concurrently
 from evenbooks.sources.filesystem import FileSystem, escape_pattern
 from evenbooks.sources.ledgers import EBRA, LEDGERS
-from evenbooks.sources.scratch import materialize, pin
+from evenbooks.sources.scratch import pin
 from evenbooks.sources.tables import Tables, union_all
 
 TRACE_BUCKETS = 16
 # Up to so many new traces are named in a filter, by which the scan of the index skips row groups.
 MAX_LISTED_TRACES = 1_000
 
-_ROW_SCHEMA = {"table_name": "string", **{name: kind for ledger in LEDGERS for name, kind in ledger.schema.items()}}
+_ROW_SCHEMA = {"part": "string", **{name: kind for ledger in LEDGERS for name, kind in ledger.schema.items()}}
 _TEST_SCHEMA = {DATE: "date", **dict.fromkeys(("trace_id", "origin_rut", "origin_account", "origin_name"), "string")}
 _TRACE_SCHEMA = {"trace_id": "string", DATE: "date"}
 
@@ -42,7 +42,10 @@ def _bucket() -> Column:
 
 
 def _by_table(rows: DataFrame) -> Tables:
-    return {ledger.table: rows.where(F.col("table_name") == ledger.table).select(*ledger.schema) for ledger in LEDGERS}
+    """Stored rows as staging tables, each of which reads only its own parts."""
+    part = F.coalesce("part", F.raise_error("the history is not kept by table; stream into a new store"))
+    table = F.substring_index(part, "-", 1)
+    return {ledger.table: rows.where(table == ledger.table).select(*ledger.schema) for ledger in LEDGERS}
 
 
 @dataclass(frozen=True)
@@ -53,20 +56,19 @@ class Arrivals:
 
     def add(self, batch: DataFrame, batch_id: int) -> set[date]:
         """Store and index a batch of rows that are tagged with their ``table_name``, and return its dates."""
-        batch = materialize(batch)
-        staging, writes = _by_table(batch), [partial(self._write, "rows", batch, batch_id, [DATE], "table_name")]
-        if screens := screens_of(self.flows):
+        dates = self._store(batch, batch_id)
+        if dates and (screens := screens_of(self.flows)):
+            staging = _by_table(self._rows(dates).where(F.col("part").endswith(f"-{batch_id}")))
             by_originator = F.array_contains(F.array(*map(sent_by_originator, screens)), True)
             tests = staging[EBRA.table].where(by_originator).select(*_TEST_SCHEMA).distinct()
             traces = self._screened_traces(staging).distinct().select("*", _bucket())
-            writes.append(partial(self._write, "tests", tests, batch_id, [], "trace_id"))
-            writes.append(partial(self._write, "traces", traces, batch_id, ["bucket"], "trace_id"))
-        dates, *_ = concurrently(self.spark, [batch.select(DATE).distinct().collect, *writes])
-        return {day for (day,) in dates}
+            index = partial(self._index, batch_id=batch_id)
+            concurrently(self.spark, [partial(index, "tests", tests, []), partial(index, "traces", traces, ["bucket"])])
+        return dates
 
     def staging(self, dates: Collection[date]) -> Tables:
         """The staging tables on some dates. Other dates' folders are not even listed."""
-        return _by_table(self._read("rows", _ROW_SCHEMA, [f"{DATE}={day}" for day in sorted(dates)]))
+        return _by_table(self._rows(dates))
 
     def test_traces(self, screen: Screen, until: int) -> ScreenedTraces:
         """The test traces as they were known after batch ``until``."""
@@ -97,11 +99,25 @@ class Arrivals:
                 found.append(in_scope.select(F.col(ledger.layout.id_field).alias("trace_id"), DATE))
         return union_all(found)
 
-    def _write(self, table: str, rows: DataFrame, batch_id: int, folders: Sequence[str], order: str) -> None:
-        arranged = rows.hint("rebalance", *folders).withColumn("batch", F.lit(batch_id))
-        writer = arranged.sortWithinPartitions(*folders, "batch", order).write.partitionBy(*folders, "batch")
+    def _store(self, batch: DataFrame, batch_id: int) -> set[date]:
+        """Read a batch once, into the history, and note its dates on the way. In a struct, a null date counts too."""
+        seen = Observation()
+        rows = batch.hint("rebalance", DATE).observe(seen, F.collect_set(F.struct(DATE)).alias("dates"))
+        part = F.concat("table_name", F.lit(f"-{batch_id}"))
+        self._write("rows", rows.withColumn("part", part).drop("table_name"), [DATE, "part"])
+        return {day for (day,) in seen.get["dates"]}
+
+    def _index(self, table: str, entries: DataFrame, folders: Sequence[str], batch_id: int) -> None:
+        arranged = entries.hint("rebalance", *folders).withColumn("batch", F.lit(batch_id))
+        self._write(table, arranged, [*folders, "batch"], "trace_id")
+
+    def _write(self, table: str, rows: DataFrame, folders: Sequence[str], *order: str) -> None:
+        writer = rows.sortWithinPartitions(*folders, *order).write.partitionBy(*folders)
         writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.folder}/{table}", mode="overwrite")
 
+    def _rows(self, dates: Collection[date]) -> DataFrame:
+        return self._read("rows", _ROW_SCHEMA, [f"{DATE}={day}" for day in sorted(dates)])
+
     def _read(self, table: str, schema: dict[str, str], subfolders: Collection[str]) -> DataFrame:
         root = f"{self.folder}/{table}"
         paths = filter(FileSystem(self.spark, root).exists, (f"{root}/{subfolder}" for subfolder in subfolders))
