@@ -5,6 +5,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from evenbooks.functions.report_names import DETAIL, OVERALL_REPORT
 from evenbooks.jobs.reconcile import store_results
@@ -16,7 +17,8 @@ from evenbooks.sources import filesystem, text_files
 from evenbooks.sources.reports import ReportFolder
 from evenbooks.sources.store import Store
 from evenbooks.sources.text_files import LINES_PER_TASK_SETTING, write_text_files
-from tests.support.compare import assert_same_rows, plan_of
+from tests.support.compare import assert_same_rows, plan_of, rows
+from tests.support.effort import effort
 from tests.support.records import BOM, DAY, NEXT_DAY, bank_record, original, posting, reversal, staging_of, write_file
 
 HEADER = ",".join(DETAIL_SCHEMA)
@@ -87,6 +89,36 @@ def test_any_text_survives_export_consolidation_and_restore(spark, store, tmp_pa
         assert_same_rows(restored.detail.read(), detail)
 
 
+def test_an_export_reads_the_table_once_and_its_reports_are_read_back_in_one_pass(spark, store, reports):
+    size = len(store_accounts(store, map(str, range(100))))
+    with effort(spark) as exporting:
+        written = export_table(store.detail, DETAIL, reports)
+    assert written == {DAILY: size}
+    assert exporting.read <= size + len(store.detail.read().inputFiles())
+    with effort(spark) as reading:
+        assert len(rows(reports.open(written.__contains__, written.plain).read(["id"]))) == size
+    assert reading.read == size + 1
+
+
+def test_only_reports_with_a_line_break_or_a_row_like_the_header_are_not_plain(spark, reports):
+    # The odd values are made up for the test.
+    plain = [("plain", value) for value in (None, None, "twice", "twice", 'a,"b', "return\r")]
+    records = [*plain, ("broken", "two\nlines"), ("broken", "one"), ("name", "value")]
+    written = reports.write_daily(local_frame(spark, records, "name string, value string"), F.col("name"))
+    assert written.plain == {"plain"}
+    read = reports.open(written.__contains__, written.plain).read(["name", "value"])
+    assert_same_rows(read.drop("file_name"), records)
+
+
+def test_flows_that_share_a_report_name_are_counted_together_and_no_rows_give_no_lines(spark, store, reports):
+    assert export_table(store.detail, DETAIL, reports) == {}
+    detail = [(*[None] * 8, DAY, None, flow) for flow in ("INCOMING EFT", "INCOMING EFT", "incoming/eft")]
+    for records in (detail, []):
+        store.detail.replace(local_frame(spark, records, ddl(DETAIL_SCHEMA)), [DAY])
+        assert export_table(store.detail, DETAIL, reports) == {DAILY: len(records)}
+        assert len(contents(reports)[DAILY].splitlines()) == 1 + len(records)
+
+
 def test_the_detail_leaves_matching_in_the_order_of_its_folders(spark):
     records = [make(n, day=day) for make in (original, posting, bank_record) for n in (1, 2) for day in (DAY, NEXT_DAY)]
     reconciliation = Reconciliation(staging_of(spark, *records, reversal(1)))
