@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
@@ -154,8 +155,12 @@ def recon_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rerun_reloaded_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the staged history, then rerun the dates that new files replace; return the stored summary."""
+    """Reconcile the staged history, then rerun the dates that new files replace; return the stored summary.
+
+    Both runs take their test traces from the store's index, so the rerun searches only the dates that it loaded.
+    """
     store, feeds = restore_history(spark, data_dir)
-    store_results(Reconciliation.from_folder(spark, data_dir), store)
+    indexed = stored_reconciliation(store, dates=()).screens
+    store_results(replace(Reconciliation.from_folder(spark, data_dir), known_screens=indexed), store)
     reload_and_rerun(store, feeds)
     return store.summary.read()

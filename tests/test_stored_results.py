@@ -1,6 +1,7 @@
 """Reruns, failures and resets of the stored tables. The faulty inputs are made up for the tests."""
 
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -9,10 +10,17 @@ from evenbooks.errors import MalformedAmountError, MissingFeedError
 from evenbooks.jobs.backfill import close_date, run_backfill
 from evenbooks.jobs.integrity import results_to_rerun
 from evenbooks.jobs.provisional import reconcile_provisionally
-from evenbooks.jobs.reconcile import reconcile_dates, store_results, store_summary
+from evenbooks.jobs.reconcile import (
+    reconcile_dates,
+    reload_and_rerun,
+    rerun_reloaded_dates,
+    store_results,
+    store_summary,
+)
 from evenbooks.plans.flows import BANK
 from evenbooks.plans.reconciliation import Reconciliation
 from evenbooks.sources.feeds import FeedFolder
+from evenbooks.sources.ledgers import EBRA, LEDGERS
 from evenbooks.sources.reports import ReportFolder
 from evenbooks.sources.store import Store
 from evenbooks.sources.text_files import LINES_PER_TASK_SETTING
@@ -27,10 +35,12 @@ from tests.support.records import (
     line_of,
     original,
     posting,
+    rows_of,
     staging_of,
     write_feeds,
     write_file,
 )
+from tests.support.tangled import write_tables
 
 
 def stored_ids(store):
@@ -156,6 +166,28 @@ def test_test_traces_of_other_dates_come_from_the_index_until_those_dates_are_re
     assert stored_ids(store) == ["1"]
 
 
+def test_a_rerun_does_not_search_the_dates_that_the_first_run_searched_for_test_traces(spark, tmp_path, monkeypatch):
+    tests = [original(n, day=day, response_code="051", **TESTER) for n, day in ((1, DAY), (1, DAY), (2, NEXT_DAY))]
+    history = [*tests, *(original(n, **OUTGOING) for n in (2, 3, None))]
+    corrected = [original(n, day=NEXT_DAY, **OUTGOING) for n in (1, 2, 2, None)]
+    names = [name for ledger in LEDGERS for name in ledger.file_names(NEXT_DAY)]
+    tables = {
+        EBRA.table: rows_of(EBRA, history),
+        "feed_files": [(delivery, name, datetime(2025, 10, 3), HEADER) for delivery, name in enumerate(names)],
+        "feed_lines": [(number, 0, line_of(record)) for number, record in enumerate(corrected)],
+    }
+
+    def without_history(store, feeds):
+        (path,) = Path(store.staging[EBRA.table].path.removeprefix("file:")).glob(f"*={DAY}")
+        for part in path.glob("*.parquet"):
+            part.write_bytes(b"corrupted on purpose, so that reading it would fail")
+        reload_and_rerun(store, feeds)
+
+    monkeypatch.setattr("evenbooks.jobs.reconcile.reload_and_rerun", without_history)
+    summary = rows(rerun_reloaded_dates(spark, write_tables(tmp_path / "tables", tables)))
+    assert {row.reconciliation_date: row.total for row in summary if row.status == "EBRA"} == {DAY: 1, NEXT_DAY: 2}
+
+
 def test_a_run_and_its_repeat_work_on_a_file_system_other_than_the_local_one(spark, tmp_path, configure):
     configure("fs.viewfs.mounttable.books.link./mount", tmp_path.as_uri())
     configure(LINES_PER_TASK_SETTING, 2)
